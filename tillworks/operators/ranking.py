@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.frames import derive, project, summarize
 from tillworks.operators.joins import join_null_safe
+from tillworks.sources.scratch import materialize
 
 
 def top(rows: DataFrame, count: int, by: str, ties: Sequence[str]) -> DataFrame:
@@ -23,6 +24,19 @@ def top_per_group(rows: DataFrame, count: int, group: str, order: str) -> DataFr
     return numbered.where(f"position <= {count}")
 
 
+def with_rank(rows: DataFrame, by: str, ties: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in the order of :func:`top`, without sorting them in one task.
+
+    Rows are range-sorted and numbered within their partitions; the partitions' sizes give the offsets. The
+    numbering is stored when this is called, so a retried task can't change it.
+    """
+    ordered = rows.orderBy(F.desc_nulls_last(by), *map(F.asc_nulls_last, ties))
+    placed = materialize(derive(ordered, _part="spark_partition_id()", _id="monotonically_increasing_id()"))
+    parts = summarize(placed, ["_part"], _rows="count(*)", _first_id="min(_id)")
+    shifts = project(parts, "_part", _shift="sum(_rows) OVER (ORDER BY _part) - _rows - _first_id + 1")
+    return derive(placed.join(shifts, "_part"), **{name: "_id + _shift"}).drop("_part", "_id", "_shift")
+
+
 def with_percent_rank(rows: DataFrame, group: Sequence[str], amount: str, name: str, band: int = 1000) -> DataFrame:
     """Add ``percent_rank`` of a money amount within each group, nulls ranking highest.
 
