@@ -15,7 +15,8 @@ def distinct_baskets(lines: DataFrame) -> DataFrame:
 
     Most purchases repeat a few common sets, so all later work is done once per set. The result is stored.
     """
-    purchases = summarize(lines, ["purchase_key"], items="sort_array(collect_list(item_key))")
+    by_purchase = lines.repartition("purchase_key")
+    purchases = summarize(by_purchase, ["purchase_key"], items="sort_array(collect_list(item_key))")
     return materialize(summarize(purchases, ["items"], basket="min(purchase_key)", purchases="count(*)"))
 
 

@@ -1,17 +1,16 @@
 """The two facts: priced lines and whole purchases."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tillworks.functions.numbers import money, percent, quotient, sum_if
-from tillworks.models.pricing import price_timeline, with_prices
+from tillworks.models.pricing import PriceTimeline, price_timeline
 from tillworks.operators.frames import derive, summarize
 from tillworks.settings import DEFAULTS, Settings
 
 # What a purchase repeats on each of its lines.
 PURCHASE_HEADER = """
-    customer_key order_date delivery_distance_meters service_fee courier_base_fee total_basket_value
+    customer_key time_order_received_utc order_date delivery_distance_meters
+    service_fee courier_base_fee total_basket_value
 """.split()
 
 FEE_MEASURES = {
@@ -20,10 +19,10 @@ FEE_MEASURES = {
 }
 
 
-def price_lines(staged_lines: DataFrame, timeline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def price_lines(staged_lines: DataFrame, timeline: PriceTimeline) -> DataFrame:
     """Value lines by a price timeline. Each amount is rounded once, from the unrounded unit price."""
     return derive(
-        with_prices(staged_lines, timeline, settings),
+        timeline.attach(staged_lines),
         unit_price_at_purchase=money("price_paid"),
         line_item_value_before_discount=money("try_multiply(item_count, product_price_incl_vat)"),
         line_item_value_after_discount=money("try_multiply(item_count, price_paid)"),
@@ -35,20 +34,20 @@ def line_items(
     staged_lines: DataFrame, items: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """``fact_purchase_line_items``: lines priced with the item version and promotion of their order time."""
-    return price_lines(staged_lines, price_timeline(items, promotions, settings), settings)
+    return price_lines(staged_lines, price_timeline(items, promotions, settings))
 
 
-def purchases(lines: DataFrame, header: Sequence[str] = (), **measures: str) -> DataFrame:
-    """``fact_purchases``: priced lines rolled up, with further ``header`` columns and measures in the same pass.
+def purchases(lines: DataFrame, **measures: str) -> DataFrame:
+    """``fact_purchases``: priced lines rolled up, with any further aggregates in the same pass.
 
     The header is that of the latest order time, which matters once an incremental load has left lines of a
     purchase's earlier state in place.
     """
     rolled_up = summarize(
-        lines,
+        # A purchase's few lines are scattered by the item join, so aggregating before the shuffle gains nothing.
+        lines.repartition("purchase_key"),
         ["purchase_key"],
-        time_order_received_utc="max(time_order_received_utc)",
-        **{column: f"max_by({column}, time_order_received_utc)" for column in (*PURCHASE_HEADER, *header)},
+        header=f"max_by(struct({', '.join(PURCHASE_HEADER)}), time_order_received_utc)",
         total_basket_value_before_discounts="sum(line_item_value_before_discount)",
         total_items="sum(item_count)",
         unique_items="count(*)",
@@ -58,7 +57,7 @@ def purchases(lines: DataFrame, header: Sequence[str] = (), **measures: str) ->
         **measures,
     )
     return derive(
-        rolled_up,
+        rolled_up.selectExpr("* EXCEPT (header)", "header.*"),
         **FEE_MEASURES,
         total_order_value="total_basket_value + service_fee + courier_base_fee",
         avg_item_price=quotient("total_basket_value", "total_items"),

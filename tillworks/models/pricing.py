@@ -4,14 +4,18 @@ Item versions and promotions are combined on the small side, into one timeline w
 lines then need a single join, which can't multiply them however many promotions compete.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import start_of_day
 from tillworks.operators.dedup import ascending
 from tillworks.operators.frames import derive, project
-from tillworks.operators.intervals import DayGrid, interval_join, settle_overlaps
+from tillworks.operators.intervals import DayGrid, crowded_cells, interval_join, settle_overlaps
+from tillworks.operators.joins import BROADCAST_LIMIT_BYTES, size_in_memory
 from tillworks.settings import DEFAULTS, Settings
+from tillworks.sources.scratch import materialize
 
 VERSION_COLUMNS = """
     item_name_en item_category brand_name product_price_incl_vat product_price_excl_vat vat_rate_percent
@@ -27,17 +31,47 @@ _DISCOUNTED_PRICE = (
 )
 
 
+@dataclass(frozen=True)
+class PriceTimeline:
+    """Every item's prices over time, ready to be joined to purchase lines.
+
+    ``stretches`` has one row per item and interval ``[price_from, price_to)`` within one grid cell, with one
+    version and one promotion or none. Its ``price_paid`` is the unrounded unit price.
+    """
+
+    stretches: DataFrame
+    crowded: DataFrame
+    grid: DayGrid
+    strategy: str = "shuffle_hash"
+
+    def stored(self) -> "PriceTimeline":
+        """The timeline computed once, for repeated use. If it proves small, lines are priced without a shuffle."""
+        stretches = materialize(self.stretches)
+        strategy = "broadcast" if size_in_memory(stretches) <= BROADCAST_LIMIT_BYTES else self.strategy
+        return PriceTimeline(stretches, materialize(self.crowded), self.grid, strategy)
+
+    def attach(self, lines: DataFrame) -> DataFrame:
+        """Lines with the stretch of their order time. A line without an item version at that time is dropped."""
+        return interval_join(
+            lines.drop("is_on_promotion"),
+            self.stretches,
+            key="item_key",
+            at="time_order_received_utc",
+            start="price_from",
+            end="price_to",
+            grid=self.grid,
+            crowded=self.crowded,
+            strategy=self.strategy,
+        )
+
+
 def trading_grid(settings: Settings) -> DayGrid:
-    """The grid for joins over time, which is fine for the days on which orders are expected."""
+    """The grid for joins over time, with regular cells over the days on which orders are expected."""
     return DayGrid(settings.calendar_start, min(settings.calendar_end, settings.as_of_date), settings.time_zone)
 
 
-def price_timeline(items: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per item and stretch of time ``[price_from, price_to)`` with one version and one promotion or none.
-
-    Among competing promotions the highest discount applies. ``price_paid`` is the unrounded unit price.
-    Stretches are also cut at the cells of the trading grid.
-    """
+def price_timeline(items: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS) -> PriceTimeline:
+    """Combine item versions and promotions. Among competing promotions the highest discount applies."""
     grid = trading_grid(settings)
     stretches = settle_overlaps(
         promotions, "item_key", "promo_start_date", "promo_end_date", _PROMOTION, _BEST_PROMOTION_FIRST, grid
@@ -65,17 +99,6 @@ def price_timeline(items: DataFrame, promotions: DataFrame, settings: Settings =
         promo_start_date="winner.promo_start_date",
         promo_end_date="winner.promo_end_date",
     )
-    return derive(timeline, price_paid=f"IF(is_on_promotion, {_DISCOUNTED_PRICE}, product_price_incl_vat)")
-
-
-def with_prices(lines: DataFrame, timeline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Lines with the timeline's columns at their order time. A line without an item version then is dropped."""
-    return interval_join(
-        lines.drop("is_on_promotion"),
-        timeline,
-        key="item_key",
-        at="time_order_received_utc",
-        start="price_from",
-        end="price_to",
-        grid=trading_grid(settings),
-    )
+    paid = derive(timeline, price_paid=f"IF(is_on_promotion, {_DISCOUNTED_PRICE}, product_price_incl_vat)")
+    prices = PriceTimeline(paid, crowded_cells(items, "item_key", "valid_from", grid), grid)
+    return prices.stored() if settings.small_catalog else prices

@@ -3,43 +3,74 @@
 from pyspark.sql import DataFrame
 
 from tillworks.functions import labels
-from tillworks.functions.numbers import growth, percent, quotient, rounded_mean, sum_if
-from tillworks.models.tables import PRODUCT_METRICS, PRODUCT_MONTH_KEY
-from tillworks.operators.frames import derive, summarize
+from tillworks.functions.numbers import growth, percent, quotient, sum_if
+from tillworks.models.tables import LINE_MONEY, PRODUCT_METRICS, PRODUCT_MONTH_KEY
+from tillworks.operators.frames import derive, stack, summarize
 from tillworks.operators.joins import join_null_safe
 from tillworks.operators.ranking import with_percent_rank
 from tillworks.sources.scratch import materialize
 
 CATEGORY_MONTH = ("item_category", "year", "month")
 
+# The columns of the sales mart that the product mart is made from.
+SALES_COLUMNS = """
+    item_category item_key year month item_name_en brand_name customer_key time_order_received_utc item_count
+    is_on_promotion product_price_incl_vat
+""".split() + LINE_MONEY
+
+_SUMS = {
+    "revenue": "sum(line_item_value_after_discount)",
+    "revenue_before_discount": "sum(line_item_value_before_discount)",
+    "total_discount_amount": "sum(discount_amount)",
+    "quantity_sold": "sum(item_count)",
+    # A purchase has one line per item, so lines count purchases.
+    "purchase_count": "count(*)",
+    "quantity_on_promotion": sum_if("is_on_promotion", "item_count"),
+    "revenue_on_promotion": sum_if("is_on_promotion", "line_item_value_after_discount"),
+    "purchases_with_promotion": "count_if(is_on_promotion)",
+    "price_sum": "sum(unit_price_at_purchase)",
+    "prices": "count(unit_price_at_purchase)",
+    "base_price_sum": "sum(product_price_incl_vat)",
+    "base_prices": "count(product_price_incl_vat)",
+}
+
 
 def monthly_metrics(sales: DataFrame) -> DataFrame:
     """Revenue, quantity, buyers, promotion shares and prices per category, product and month.
 
     Name and brand are those of the month's last order, so renaming a product doesn't split its month.
+
+    ``sales`` is scanned twice. In one pass, every sum would be shuffled once per buyer for the sake of the
+    distinct count. Lines are summed per name before one is chosen, since choosing a text needs a sort.
     """
-    months = summarize(
-        sales.where("year IS NOT NULL"),
-        [*PRODUCT_MONTH_KEY, "quarter", "month_name", "season"],
-        item_name_en="max_by(item_name_en, time_order_received_utc)",
-        brand_name="max_by(brand_name, time_order_received_utc)",
-        revenue="sum(line_item_value_after_discount)",
-        revenue_before_discount="sum(line_item_value_before_discount)",
-        total_discount_amount="sum(discount_amount)",
-        quantity_sold="sum(item_count)",
-        # A purchase has one line per item, so lines count purchases.
-        purchase_count="count(*)",
-        customer_count="count(DISTINCT customer_key)",
-        quantity_on_promotion=sum_if("is_on_promotion", "item_count"),
-        revenue_on_promotion=sum_if("is_on_promotion", "line_item_value_after_discount"),
-        purchases_with_promotion="count_if(is_on_promotion)",
-        avg_price=rounded_mean("unit_price_at_purchase"),
+    dated = sales.where("year IS NOT NULL")
+    per_name = summarize(
+        dated,
+        [*PRODUCT_MONTH_KEY, "item_name_en", "brand_name"],
+        last_order="max(time_order_received_utc)",
         min_price="min(unit_price_at_purchase)",
         max_price="max(unit_price_at_purchase)",
-        avg_base_price=rounded_mean("product_price_incl_vat"),
+        **_SUMS,
+    )
+    buyers = summarize(dated, PRODUCT_MONTH_KEY, customer_count="count(DISTINCT customer_key)")
+    months = summarize(
+        stack([per_name, buyers]),
+        ["item_key", *CATEGORY_MONTH],
+        naming="max_by(struct(item_name_en, brand_name), last_order)",
+        min_price="min(min_price)",
+        max_price="max(max_price)",
+        **{measure: f"sum({measure})" for measure in (*_SUMS, "customer_count")},
     )
+    first_day = "make_date(year, month, 1)"
     return derive(
         months,
+        item_name_en="naming.item_name_en",
+        brand_name="naming.brand_name",
+        quarter=f"quarter({first_day})",
+        month_name=f"date_format({first_day}, 'MMMM')",
+        season=labels.season("month"),
+        avg_price=quotient("price_sum", "prices"),
+        avg_base_price=quotient("base_price_sum", "base_prices"),
         discount_percentage=percent("total_discount_amount", "revenue_before_discount"),
         avg_quantity_per_purchase=quotient("quantity_sold", "purchase_count"),
         revenue_per_unit=quotient("revenue", "quantity_sold"),

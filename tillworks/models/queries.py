@@ -88,7 +88,9 @@ def mart_category_product_performance(
 
 def product_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, quantity, buyers, promotion shares and prices per product and month. Nothing is stored."""
-    return with_doubles(products.monthly_metrics(Shop.reading(spark, data_dir)[t.SALES]))
+    shop = Shop.reading(spark, data_dir)
+    sales = shop.for_rescans(t.SALES, shop[t.SALES].selectExpr(*products.SALES_COLUMNS))
+    return with_doubles(products.monthly_metrics(sales))
 
 
 def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillworks.functions import labels
 from tillworks.functions.numbers import rounded_mean
 from tillworks.models import facts
-from tillworks.models.pricing import VERSION_COLUMNS, price_timeline, with_prices
+from tillworks.models.pricing import VERSION_COLUMNS, price_timeline
 from tillworks.models.tables import CUSTOMER_ATTRIBUTES, DAY_ATTRIBUTES
 from tillworks.operators.frames import derive, project
 from tillworks.operators.joins import lookup
@@ -26,7 +26,7 @@ def sales_summary(
     again. ``is_first_purchase`` holds for all orders of a customer's first day.
     """
     if not set(VERSION_COLUMNS) <= set(lines.columns):
-        lines = with_prices(lines, price_timeline(items, promotions, settings), settings)
+        lines = price_timeline(items, promotions, settings).attach(lines)
     with_customers = lookup(lines, project(customers, "customer_key", *CUSTOMER_ATTRIBUTES), ["customer_key"])
     return derive(
         with_calendar(with_customers, dates),
@@ -41,14 +41,14 @@ def with_calendar(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return rows.join(project(dates, *DAY_ATTRIBUTES, order_date="date"), "order_date", "left")
 
 
-def product_baskets(sales: DataFrame) -> DataFrame:
+def product_baskets(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """``mart_product_baskets``: one row per purchase with ordered lists of its items and categories.
 
     A list is never longer than the basket that arrived in one row of the feed.
     """
     baskets = facts.purchases(
         sales,
-        header=["year", "quarter", "month", "season", "is_weekend", "first_purchase_date"],
+        first_purchase_date="max_by(first_purchase_date, time_order_received_utc)",
         item_keys="sort_array(collect_list(item_key))",
         item_names="sort_array(collect_list(IF(item_name_en IS NULL, NULL, struct(item_key, item_name_en))))",
         categories="sort_array(collect_set(item_category))",
@@ -56,7 +56,7 @@ def product_baskets(sales: DataFrame) -> DataFrame:
         max_item_quantity_in_basket="max(item_count)",
     )
     return derive(
-        baskets,
+        with_calendar(baskets, dates),
         is_repeat_purchase="(order_date > first_purchase_date) IS TRUE",
         item_names_list=_joined("item_names.item_name_en", " | "),
         item_keys_list=_joined("item_keys", ","),

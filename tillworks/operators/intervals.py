@@ -9,9 +9,13 @@ from pyspark.sql.types import DateType
 
 from tillworks.functions.times import day_literal, day_of
 from tillworks.operators.frames import derive, project, summarize
+from tillworks.operators.ranking import top
 
 OPEN_END = "TIMESTAMP_LTZ'9999-12-31 00:00:00Z'"
 
+CHANGES_PER_SLICE = 32
+MAX_CROWDED_CELLS = 10_000
+
 # Days before and after every date with a four-digit year.
 _FAR_PAST = "date_from_unix_date(-1000000)"
 _FAR_FUTURE = "date_from_unix_date(3000000)"
@@ -50,7 +54,7 @@ class DayGrid:
     def start(self, cell: str) -> str:
         """The first day of a cell; for the cell after the last, the day that ends all time."""
         regular = f"date_add({day_literal(self.first_day)}, ({cell}) * {self.width})"
-        return f"CASE WHEN {cell} < 0 THEN {_FAR_PAST} WHEN {cell} > {self.last_cell} THEN {_FAR_FUTURE} ELSE {regular} END"
+        return f"IF({cell} < 0, {_FAR_PAST}, IF({cell} > {self.last_cell}, {_FAR_FUTURE}, {regular}))"
 
 
 def close_intervals(changes: DataFrame, key: str, time: str, tiebreak: str) -> DataFrame:
@@ -103,15 +107,43 @@ def settle_overlaps(
     return cut.selectExpr(key, "cell", stretches)
 
 
+def crowded_cells(changes: DataFrame, key: str, time: str, grid: DayGrid) -> DataFrame:
+    """The cells in which one key changes so often that :func:`interval_join` should slice them finer.
+
+    Only the most crowded are listed, each by a hash, so the result has a small, fixed size limit and can be
+    broadcast. Any others are joined unsliced, with the same result.
+    """
+    cells = summarize(
+        changes,
+        [f"xxhash64({key}, {grid.cell(day_of(time, grid.zone))}) AS _crowd"],
+        _slices=f"count(*) div {CHANGES_PER_SLICE}",
+        _earliest=f"min(unix_micros({time}))",
+        _latest=f"max(unix_micros({time}))",
+    )
+    return top(cells.where("_slices > 1"), MAX_CROWDED_CELLS, by="_slices", ties=["_crowd"])
+
+
 def interval_join(
-    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str, grid: DayGrid, how: str = "inner"
+    points: DataFrame,
+    intervals: DataFrame,
+    key: str,
+    at: str,
+    start: str,
+    end: str,
+    grid: DayGrid,
+    how: str = "inner",
+    crowded: DataFrame | None = None,
+    strategy: str = "shuffle_hash",
 ) -> DataFrame:
     """Join each point to the intervals of its key with ``start <= at < end``, on dates or on timestamps.
 
-    The join is on key and grid cell. That spreads a hot key over time and lets a point meet only the
-    intervals near it, not its key's whole history. Both sides are shuffled for this join, so adaptive
-    execution splits a cell that is still too large. The strategy is fixed because Spark's size estimates
-    ignore exploded rows, and would broadcast a side that is many times larger than it seems.
+    The join is on key and grid cell, and within the ``crowded`` cells of a timestamp join also on a slice of
+    the cell. That spreads a hot key over time and lets a point meet only the intervals near it, not its key's
+    whole history. Both sides are shuffled for this join, so adaptive execution splits a cell that still has
+    too many points.
+
+    The ``strategy`` isn't left to Spark, whose size estimates ignore exploded rows and would broadcast a side
+    many times larger than it seems. Pass 'broadcast' only for intervals whose size has been measured.
 
     With ``how="right"`` every non-empty interval is kept; it has a row without a point for each cell in
     which it meets none.
@@ -120,7 +152,24 @@ def interval_join(
         cell, cells = grid.cell(at), grid.cells(start, f"date_sub({end}, 1)")
     else:
         cell, cells = grid.cell(day_of(at, grid.zone)), grid.cells_of_times(start, end)
-    spread = derive(intervals.where(f"{start} < {end}"), _cell=cells)
-    placed = derive(points, _point_cell=cell).withColumnRenamed(key, "_point_key")
+    placed = project(points, f"* EXCEPT ({key})", _point_key=key, _point_cell=cell)
+    spread = project(intervals.where(f"{start} < {end}"), "*", _cell=cells)
     meet = f"_point_key = {key} AND _point_cell = _cell AND {start} <= {at} AND {at} < {end}"
-    return placed.join(spread.hint("shuffle_hash"), F.expr(meet), how).drop("_point_key", "_point_cell", "_cell")
+    if crowded is not None:
+        slices = f"explode(sequence({_slice(f'unix_micros({start})')}, {_slice(f'unix_micros({end}) - 1')}))"
+        placed = _sliced(placed, crowded, "_point_key, _point_cell", _point_slice=_slice(f"unix_micros({at})"))
+        spread = _sliced(spread, crowded, f"{key}, _cell", _slice=slices)
+        meet += " AND _point_slice = _slice"
+    joined = placed.join(spread.hint(strategy), F.expr(meet), how)
+    return joined.drop("_point_key", "_point_cell", "_point_slice", "_cell", "_slice")
+
+
+def _slice(micros: str) -> str:
+    """The slice of a time within a crowded cell; 0 in any other cell."""
+    unbounded = f"({micros} - _earliest) div ((_latest - _earliest) div _slices + 1)"
+    return f"greatest(0, least(_slices, {unbounded}))"
+
+
+def _sliced(rows: DataFrame, crowded: DataFrame, key_and_cell: str, **slice_column: str) -> DataFrame:
+    matched = rows.join(F.broadcast(crowded), F.expr(f"xxhash64({key_and_cell}) = _crowd"), "left")
+    return project(matched, "* EXCEPT (_crowd, _slices, _earliest, _latest)", **slice_column)

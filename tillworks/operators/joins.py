@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.frames import project
 
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+
+def size_in_memory(rows: DataFrame) -> int:
+    """An upper bound on the bytes that flat rows take up once broadcast, measured from their values."""
+    texts = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{24 * len(rows.columns)}L", *texts])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with hot keys to a dimension, in a form that adaptive execution can split.

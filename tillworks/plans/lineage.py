@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import customers, dimensions, facts, products, sales, staging
 from tillworks.models import tables as t
+from tillworks.session import tune
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, read_feed
+from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Table, Warehouse
 
 AUDIT_COLUMNS = ("load_time", "load_run")
@@ -20,12 +22,14 @@ class Model:
     """How a table is computed.
 
     ``compute`` takes the frames of ``inputs`` in order, and by keyword the attributes of the
-    :class:`Shop` that are named in ``context``.
+    :class:`Shop` that are named in ``context``. ``rescans`` lists the columns of the first input that it
+    reads more than once.
     """
 
     inputs: Sequence[Table]
     compute: Callable[..., DataFrame]
     context: Sequence[str] = ()
+    rescans: Sequence[str] = ()
 
 
 # Upstream tables come first.
@@ -40,8 +44,8 @@ MODELS = {
     t.LINE_FACT: Model([t.STAGED_LINES, t.ITEMS, t.PROMOTIONS], facts.line_items, ["settings"]),
     t.PURCHASE_FACT: Model([t.LINE_FACT], facts.purchases),
     t.SALES: Model([t.LINE_FACT, t.ITEMS, t.PROMOTIONS, t.CUSTOMERS, t.DATES], sales.sales_summary, ["settings"]),
-    t.BASKETS: Model([t.SALES], sales.product_baskets),
-    t.PRODUCT_PERFORMANCE: Model([t.SALES], products.product_performance),
+    t.BASKETS: Model([t.SALES, t.DATES], sales.product_baskets),
+    t.PRODUCT_PERFORMANCE: Model([t.SALES], products.product_performance, rescans=products.SALES_COLUMNS),
     t.CUSTOMER_SUMMARY: Model([t.PURCHASE_FACT, t.CUSTOMERS], customers.customer_summary, ["settings"]),
     t.CUSTOMER_MONTHS: Model([t.PURCHASE_FACT, t.CUSTOMERS, t.DATES], customers.monthly_metrics),
     t.CUSTOMER_HISTORY: Model([t.CUSTOMER_MONTHS], customers.monthly_summary, ["settings"]),
@@ -99,14 +103,14 @@ class Shop:
     @classmethod
     def reading(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Shop":
         """The data in a folder, which is either a warehouse or holds the raw feeds."""
-        return cls(spark, data_dir, Warehouse(spark, data_dir), settings)
+        return cls(tune(spark), data_dir, Warehouse(spark, data_dir), settings)
 
     @classmethod
     def writing(
         cls, spark: SparkSession, data_dir: str | None, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
     ) -> "Shop":
         """Raw feeds and the warehouse to fill from them. Without ``data_dir`` they are its landing tables."""
-        return cls(spark, data_dir, Warehouse(spark, warehouse_dir), settings)
+        return cls(tune(spark), data_dir, Warehouse(spark, warehouse_dir), settings)
 
     def using(self, frames: Mapping[Table, DataFrame]) -> "Shop":
         """The same shop with these frames in place of some tables."""
@@ -142,5 +146,11 @@ class Shop:
     def compute(self, table: Table, inputs: Sequence[DataFrame] | None = None, **options) -> DataFrame:
         """Apply a table's model to its inputs, whether or not the table itself is stored."""
         model = MODELS[table]
-        context = {name: getattr(self, name) for name in model.context}
-        return model.compute(*(self.read(*model.inputs) if inputs is None else inputs), **context, **options)
+        inputs = self.read(*model.inputs) if inputs is None else list(inputs)
+        if model.rescans:
+            inputs[0] = self.for_rescans(model.inputs[0], inputs[0].selectExpr(*model.rescans))
+        return model.compute(*inputs, **{name: getattr(self, name) for name in model.context}, **options)
+
+    def for_rescans(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows of a table, made cheap to read repeatedly: unless it is stored, they are put in scratch space."""
+        return rows if table in self.given or self.warehouse.head(table) else materialize(rows)

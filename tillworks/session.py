@@ -1,16 +1,24 @@
-"""A Spark session with the options that these jobs are tuned for."""
+"""The Spark options that these jobs are tuned for. They affect speed only, never results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_OPTIONS = {
+# Options that can be changed in a running session.
+TUNING = {
+    # Split the joins of best sellers and of the shared guest account even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM doesn't compile larger methods, and a fused stage over a wide mart would run several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loads and streams repeat the same stages, which can then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# Options for a session of the library's own.
+STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Best sellers and the shared guest account are split at run time, even where that costs a later shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams keep one state row per purchase, which must not have to fit on the heap.
@@ -22,6 +30,14 @@ RECOMMENDED_OPTIONS = {
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Results are the same in any other session; only speed differs."""
-    builder = SparkSession.builder.appName("tillworks").config(map={**RECOMMENDED_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session; ``options`` take precedence over the recommended ones."""
+    builder = SparkSession.builder.appName("tillworks").config(map={**STARTUP, **(options or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Set those tuning options for which the session has no value of its own."""
+    for option, value in TUNING.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+    return spark

@@ -17,7 +17,6 @@ from tillworks.models import tables as t
 from tillworks.operators.frames import summarize
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import PURCHASE_LOGS
-from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Month, Table
 from tillworks.streaming.runner import StreamJob
 
@@ -52,7 +51,7 @@ def customer_totals(shop: Shop) -> StreamJob:
 
     def entries(changes: DataFrame) -> DataFrame:
         purchases = staging.type_purchases(changes.where("customer_key IS NOT NULL"), shop.settings)
-        return purchases.selectExpr("purchase_key", "time_order_received_utc", *facts.PURCHASE_HEADER)
+        return purchases.selectExpr("purchase_key", *facts.PURCHASE_HEADER)
 
     def per_month(purchases: DataFrame) -> DataFrame:
         return summarize(
@@ -157,5 +156,5 @@ def _months(changes: DataFrame) -> set[Month]:
 
 
 def _pricer(shop: Shop) -> Step:
-    timeline = materialize(pricing.price_timeline(*shop.read(t.ITEMS, t.PROMOTIONS), shop.settings))
-    return lambda lines: facts.price_lines(lines, timeline, shop.settings)
+    timeline = pricing.price_timeline(*shop.read(t.ITEMS, t.PROMOTIONS), shop.settings).stored()
+    return lambda lines: facts.price_lines(lines, timeline)
