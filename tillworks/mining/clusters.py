@@ -1,6 +1,6 @@
 """Customer segments learned from recency, frequency and value."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from tillworks.sources.scratch import materialize
 # Each coordinate and the column of the customer mart that it is made from.
 COORDINATES = {"recency_z": "days_since_last_purchase", "frequency_z": "total_purchases", "value_z": "total_revenue"}
 
+MAX_ATTEMPTS = 5
+
 
 def standardized_customers(summary: DataFrame) -> DataFrame:
     """The buying customers with each coordinate on a log scale, at mean 0 and standard deviation 1."""
@@ -41,7 +43,7 @@ def customer_clusters(summary: DataFrame, clusters: int = 4, seed: int = 1) -> D
         placed = project(points, *COORDINATES, cluster_id="rank() OVER (ORDER BY value_z, frequency_z, recency_z) - 1")
         return customers.join(placed, list(COORDINATES)).selectExpr("customer_key", *COORDINATES, "cluster_id")
 
-    model = KMeans(k=clusters, seed=seed, weightCol="customers", maxIter=30, tol=1e-3).fit(_with_features(points))
+    model = _fit(_with_features(points), clusters, seed)
     values = summarize(
         model.transform(_with_features(points)), ["prediction"], mean_value="sum(customers * value_z) / sum(customers)"
     )
@@ -50,5 +52,15 @@ def customer_clusters(summary: DataFrame, clusters: int = 4, seed: int = 1) -> D
     return assigned.selectExpr("customer_key", *COORDINATES, "cluster_id")
 
 
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """The starting centres are sampled and can come out too few; then sample again, for longer."""
+    for attempt in range(MAX_ATTEMPTS):
+        learner = KMeans(k=clusters, weightCol="customers", seed=seed + attempt, initSteps=2 << attempt, tol=1e-3)
+        model = learner.setMaxIter(30).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model
+    raise RuntimeError(f"k-means left a cluster empty in {MAX_ATTEMPTS} attempts")
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*COORDINATES)))

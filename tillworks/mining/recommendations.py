@@ -1,48 +1,49 @@
 """Products that a customer hasn't tried but is likely to buy, from an item-to-item nearest-neighbour model."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from tillworks.functions.times import day_literal
 from tillworks.mining import affinity
-from tillworks.operators.frames import project, stack, summarize
+from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group, with_rank
 from tillworks.sources.scratch import materialize
 
+TRIAL_WINDOW = timedelta(days=90)
+
 
 def recommend(lines: DataFrame, cut_off: date, count: int = 5, neighbours: int = 50) -> DataFrame:
     """The ``count`` best new items for every customer who ordered before the cut-off. Later lines aren't read.
 
-    An item's neighbours are those most alike by the cosine of their purchases. A candidate's score adds up its
-    likeness to the items that the customer has bought, weighted by how often. Candidates that are nobody's
-    neighbour score 0 and follow by popularity, so a list is short only if the candidates run out. Staples,
-    which more than half of all customers have bought, are neither evidence nor candidates.
+    Every item that a customer has bought votes for its neighbours, the more so the more often it was bought.
+    All other candidates score 0 and follow by popularity, so a list is short only if the candidates run out.
+    Staples, which more than half of all customers have bought, neither vote nor are recommended.
     """
     known = lines.where(f"customer_key IS NOT NULL AND order_date < {day_literal(cut_off)}")
-    training = materialize(known.selectExpr("purchase_key", "customer_key", "item_key"))
-    bought = summarize(training, ["customer_key", "item_key"], times="count(*)")
-    customer_count = training.selectExpr("count(DISTINCT customer_key)").first()[0]
-    specialties = summarize(bought, ["item_key"], buyers="count(*)").where(f"2 * buyers <= {customer_count}")
-    catalog = with_rank(specialties, "buyers", ["item_key"], "popularity_rank")
+    training = materialize(known.selectExpr("purchase_key", "customer_key", "item_key", "order_date"))
+    bought = materialize(summarize(training, ["customer_key", "item_key"], times="count(*)", since="min(order_date)"))
+    catalog = _recommendable(bought, cut_off)
     history = lookup(bought, catalog, ["item_key"])
 
-    alike = project(
-        lookup(history, _nearest(training.join(catalog, "item_key", "semi"), neighbours), ["item_key"], "inner"),
+    nearest = _nearest(training.join(catalog, "item_key", "semi"), catalog, neighbours)
+    votes = project(
+        lookup(bought, nearest, ["item_key"], "inner"),
         "customer_key",
         item_key="partner",
-        score="ln(1 + times) * likeness",
+        # As decimals, votes add up to the same score in any order.
+        vote="CAST(ln(1 + times) * weight AS DECIMAL(8, 6))",
     )
     # Whatever a customer has bought, their most popular candidates lie within that many ranks plus `count`.
     shortlists = summarize(history, ["customer_key"], depth=f"count(popularity_rank) + {count}")
     ranks = project(shortlists, "customer_key", popularity_rank="explode(sequence(1, depth))")
-    popular = project(lookup(ranks, catalog, ["popularity_rank"], "inner"), "customer_key", "item_key", "popularity_rank")
+    popular = lookup(ranks, catalog, ["popularity_rank"], "inner")
 
     options = summarize(
-        stack([alike, popular, bought]),
+        stack([votes, popular, bought]),
         ["customer_key", "item_key"],
-        score="double(coalesce(sum(CAST(score AS DECIMAL(8, 6))), 0))",
+        score="double(coalesce(sum(vote), 0))",
         popularity_rank="min(popularity_rank)",
         tried="count(times) > 0",
     )
@@ -51,7 +52,23 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 5, neighbours: int =
     return best.selectExpr("customer_key", "position", "item_key", "score")
 
 
-def _nearest(lines: DataFrame, neighbours: int) -> DataFrame:
+def _recommendable(bought: DataFrame, cut_off: date) -> DataFrame:
+    """The items other than staples, with their rank by buyers and the rate at which non-buyers now try them."""
+    customers = bought.selectExpr("count(DISTINCT customer_key)").first()[0]
+    items = summarize(
+        bought, ["item_key"], buyers="count(*)", newcomers=f"count_if(since >= {day_literal(cut_off - TRIAL_WINDOW)})"
+    )
+    specialties = derive(
+        items.where(f"2 * buyers <= {customers}"),
+        trial_rate=f"(newcomers + 1) / ({customers} - buyers + newcomers + 1)",
+    )
+    return with_rank(specialties, "buyers", ["item_key"], "popularity_rank")
+
+
+def _nearest(lines: DataFrame, catalog: DataFrame, neighbours: int) -> DataFrame:
+    """Each item's closest partners by the cosine of their purchases, weighted up if they are being tried a lot."""
     pairs = affinity.partners(affinity.pair_counts(affinity.distinct_baskets(lines)))
-    scored = project(pairs, "item_key", "partner", likeness="pair_purchases / sqrt(double(purchases) * partner_purchases)")
-    return top_per_group(scored, neighbours, "item_key", "likeness DESC, partner")
+    scored = derive(pairs, likeness="pair_purchases / sqrt(double(purchases) * partner_purchases)")
+    closest = top_per_group(scored, neighbours, "item_key", "likeness DESC, partner")
+    rated = lookup(closest, project(catalog, "trial_rate", partner="item_key"), ["partner"])
+    return project(rated, "item_key", "partner", weight="likeness * sqrt(trial_rate)")

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.operators.frames import derive, project, summarize
 from tillworks.sources.folders import Folder
 
 DIALECT = {
@@ -41,6 +42,29 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**DIALECT, **options, mode="FAILFAST").csv(path)
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of every line of the text files in a folder.
+
+    A long file is read in blocks. Lines are numbered within their block, and the sizes of the blocks before it
+    give the offset.
+    """
+    lines = project(
+        spark.read.text(path),
+        file_name="_metadata.file_name",
+        block="_metadata.file_block_start",
+        read_order="monotonically_increasing_id()",
+        line_text="value",
+    )
+    blocks = derive(
+        summarize(lines, ["file_name", "block"], size="count(*)"),
+        lines_before="sum(size) OVER (PARTITION BY file_name ORDER BY block) - size",
+    )
+    within_block = derive(lines, place="row_number() OVER (PARTITION BY file_name, block ORDER BY read_order)")
+    return within_block.join(blocks, ["file_name", "block"]).selectExpr(
+        "file_name", "lines_before + place AS line_no", "line_text"
+    )
+
+
 def current_extract(spark: SparkSession, extract_dir: str) -> str:
     """The path of an extract's newest complete edition."""
     folder = Folder(spark, extract_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.sources.csv_files import DIALECT, read_csv
 from tillworks.sources.feeds import LANDING, MAIN_FEEDS, PURCHASE_LOGS, Feed
+from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.warehouse import Table, Warehouse
 
 # The fields of a record in a purchase file, in order.
@@ -76,10 +77,12 @@ def classify_purchase_lines(lines: DataFrame) -> DataFrame:
     return derive(typed, reason=reason).drop("record")
 
 
-def land_purchase_files(warehouse: Warehouse, classified: DataFrame) -> None:
+def land_purchase_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Add good records to the landing table and bad lines to the quarantine. A file loaded again adds nothing."""
-    warehouse.upsert(LOADED_PURCHASES, LOADED_PURCHASES.conform(classified.where("reason IS NULL")))
-    warehouse.upsert(QUARANTINE, QUARANTINE.conform(classified.where("reason IS NOT NULL")))
+    with scratch_folder(warehouse.spark) as scratch:
+        classified = materialize(classify_purchase_lines(lines), scratch)
+        warehouse.upsert(LOADED_PURCHASES, LOADED_PURCHASES.conform(classified.where("reason IS NULL")))
+        warehouse.upsert(QUARANTINE, QUARANTINE.conform(classified.where("reason IS NOT NULL")))
 
 
 def purchase_file_outcomes(warehouse: Warehouse) -> DataFrame:

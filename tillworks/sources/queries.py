@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources import landing
 from tillworks.sources.feeds import PURCHASE_FILE_LINES, read_feed
-from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -18,7 +17,5 @@ def load_csv_feeds(spark: SparkSession, delivery_dir: str, warehouse_dir: str |
 def load_purchase_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the lines of delivered purchase files, quarantine the bad ones and return what became of each."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with scratch_folder(spark) as scratch:
-        lines = read_feed(spark, data_dir, PURCHASE_FILE_LINES)
-        landing.land_purchase_files(warehouse, materialize(landing.classify_purchase_lines(lines), scratch))
+    landing.land_purchase_files(warehouse, read_feed(spark, data_dir, PURCHASE_FILE_LINES))
     return landing.purchase_file_outcomes(warehouse)
