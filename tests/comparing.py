@@ -1,14 +1,14 @@
 """Comparing Spark results with DuckDB's."""
 
-import math
-from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Result = DataFrame | duckdb.DuckDBPyRelation
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every Parquet file in a folder."""
@@ -18,55 +18,38 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def records(result: DataFrame | duckdb.DuckDBPyRelation) -> list[dict]:
-    """Rows as dictionaries, with times in UTC without a zone and decimals as floats."""
-    return _records(_arrow(result))
-
-
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The sorted values of some columns, or of all."""
-    return _sorted(tuple(row.values()) for row in records(frame.selectExpr(*columns) if columns else frame))
+    """The sorted values of some columns, or of all, with nulls last."""
+    table = _normalized(frame.selectExpr(*columns) if columns else frame)
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
+def assert_same_rows(actual: DataFrame, expected: Result) -> None:
     """Both have the same columns and types, and the same rows in any order."""
-    got, wanted = _arrow(actual), _arrow(expected)
-    assert [(field.name, _kind(field.type)) for field in got.schema] == [
-        (field.name, _kind(field.type)) for field in wanted.schema
-    ]
-    got_rows, wanted_rows = (_sorted(tuple(row.values()) for row in _records(table)) for table in (got, wanted))
-    for got_row, wanted_row in zip(got_rows, wanted_rows):
-        cells = zip(got.column_names, got_row, wanted_row, strict=True)
-        differences = {name: (left, right) for name, left, right in cells if not _equal(left, right)}
-        assert not differences, f"row {got_row[:4]} differs in {differences}"
-    assert len(got_rows) == len(wanted_rows)
-
-
-def _arrow(result) -> pa.Table:
-    return result.toArrow() if isinstance(result, DataFrame) else result.to_arrow_table()
-
-
-def _records(table: pa.Table) -> list[dict]:
-    return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
-
-
-def _kind(arrow_type: pa.DataType) -> str:
-    if pa.types.is_timestamp(arrow_type):
-        return "timestamp"
-    return "double" if pa.types.is_decimal(arrow_type) else str(arrow_type)
+    got, wanted = _normalized(actual), _normalized(expected)
+    assert got.schema == wanted.schema, f"{got.schema}\ninstead of\n{wanted.schema}"
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+    for name in got.column_names:
+        if pa.types.is_floating(got[name].type):
+            np.testing.assert_allclose(got[name], wanted[name], rtol=1e-12, atol=1e-12, err_msg=name)
+            assert got[name].is_null() == wanted[name].is_null(), name
+        else:
+            assert got[name] == wanted[name], _first_difference(got, wanted)
 
 
-def _plain(value):
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None)
-    return float(value) if isinstance(value, Decimal) else value
+def _normalized(result: Result) -> pa.Table:
+    """Sorted rows, with times in UTC without a zone and decimals as doubles."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result.to_arrow_table()
+    plain = pa.table([_plain(column) for column in table.columns], table.column_names)
+    return plain.sort_by([(name, "ascending") for name in plain.column_names])
 
 
-def _sorted(rows) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    if pa.types.is_timestamp(column.type):
+        return column.cast(pa.timestamp("us"))
+    return column.cast(pa.string()).cast(pa.float64()) if pa.types.is_decimal(column.type) else column
 
 
-def _equal(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-12)
-    return left == right
+def _first_difference(got: pa.Table, wanted: pa.Table) -> str:
+    pairs = zip(got.to_pylist(), wanted.to_pylist(), strict=True)
+    return next(f"{left}\ninstead of\n{right}" for left, right in pairs if left != right)

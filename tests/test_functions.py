@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from tests.comparing import records
+from tests.comparing import tuples
 from tillworks.functions import documents, labels, numbers, times
 from tillworks.settings import DEFAULTS, Settings
 
@@ -13,8 +13,8 @@ from tillworks.settings import DEFAULTS, Settings
 @pytest.fixture
 def values(spark):
     def evaluate(expressions):
-        [row] = records(spark.sql("SELECT " + ", ".join(f"{sql} AS v{n}" for n, sql in enumerate(expressions))))
-        return list(row.values())
+        [row] = tuples(spark.sql("SELECT " + ", ".join(f"{sql} AS v{n}" for n, sql in enumerate(expressions))))
+        return list(row)
 
     return evaluate
 

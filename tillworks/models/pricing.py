@@ -85,9 +85,10 @@ def price_timeline(items: DataFrame, promotions: DataFrame, settings: Settings =
         offer_to=start_of_day("stretch_to", grid.zone),
     )
     versions = derive(items.where("valid_from < valid_to"), cell=grid.cells_of_times("valid_from", "valid_to"))
-    overlap = "item_key = offer_item AND cell = offer_cell AND valid_from < offer_to AND offer_from < valid_to"
+    # With the null-safe comparison both sides are shuffled for this join, so Spark can split a hot item's cell.
+    overlap = "item_key = offer_item AND cell <=> offer_cell AND valid_from < offer_to AND offer_from < valid_to"
     timeline = project(
-        versions.join(offers.hint("rebalance"), F.expr(overlap), "left"),
+        versions.join(offers, F.expr(overlap), "left"),
         "item_key",
         *VERSION_COLUMNS,
         price_from=f"greatest(valid_from, coalesce(offer_from, {start_of_day(grid.start('cell'), grid.zone)}))",

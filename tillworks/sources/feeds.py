@@ -61,8 +61,16 @@ MAIN_FEEDS = (PURCHASE_LOGS, ITEM_LOGS, PROMOS)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed from the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(feed.schema).parquet(f"{data_dir}/{feed.name}.parquet")
+    """A feed from the Parquet file or folder ``<data_dir>/<name>.parquet``.
+
+    Item payloads compress so well that a small file holds much parsing work. If the item log has fewer splits
+    than the cluster has cores, its rows are spread over them.
+    """
+    rows = spark.read.schema(feed.schema).parquet(f"{data_dir}/{feed.name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if feed is ITEM_LOGS and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def stream_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
