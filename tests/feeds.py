@@ -110,7 +110,9 @@ def awkward(seed: int = 7) -> dict[str, list[dict]]:
     def purchase_row(key: str, attempt: int, **fields) -> dict:
         ordered = moment()
         wanted = draw.choices(ITEMS, weights=range(len(ITEMS) + 2, 2, -1), k=draw.choice([1, 2, 2, 3, 4, 7, 16]))
-        basket = [(mostly(item, item, None, "unlisted"), mostly(draw.randint(1, 4), None, 0, -1, 2.5)) for item in wanted]
+        basket = [
+            (mostly(item, item, None, "unlisted"), mostly(draw.randint(1, 4), None, 0, -1, 2.5)) for item in wanted
+        ]
         return purchase(
             key,
             mostly(f"{ordered} Z", f"{ordered} Z", *BAD_TIMES),
@@ -157,7 +159,7 @@ def awkward(seed: int = 7) -> dict[str, list[dict]]:
     purchases = [purchase_row(f"p{key}", attempt) for key in range(900) for attempt in range(mostly(1, 2, 3))]
     purchases.append(purchase("future", "2031-01-01 00:00:00 Z", [("item00", 1)], datetime(2024, 7, 1)))
     moments = [(item, logged) for item in ITEMS for logged in [datetime(2021, 6, 1), *(moment() for _ in range(5))]]
-    changes = [change_row(f"log{key}", *logged) for key, logged in enumerate(moments) for _ in range(draw.randint(1, 3))]
+    changes = [change_row(f"log{n}", *logged) for n, logged in enumerate(moments) for _ in range(draw.randint(1, 3))]
     promos = [promo_row() for _ in range(160)]
     updates = [
         purchase_row(f"p{key}", attempt, courier_tip=mostly(None, 1.2345))

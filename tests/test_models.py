@@ -65,7 +65,8 @@ def test_twins_prefer_a_positive_price_then_any_then_the_later_landing(shop_of):
         for key, (first, second) in twins.items()
         for row in (change(key, price=first), change(key, price=second, vat=7, landed=later))
     ]
-    assert tuples(shop_of(item_logs=log)[t.STAGED_ITEMS], "log_item_id", "product_price_incl_vat", "vat_rate_percent") == [
+    staged = shop_of(item_logs=log)[t.STAGED_ITEMS]
+    assert tuples(staged, "log_item_id", "product_price_incl_vat", "vat_rate_percent") == [
         ("a", 2.0, 19),
         ("b", 2.0, 19),
         ("c", 3.0, 7),

@@ -35,7 +35,8 @@ def day(offset: int) -> date:
 
 
 def test_keep_one_puts_nulls_last(spark):
-    rows = spark.createDataFrame([("k", None, "a"), ("k", 2, None), ("k", 2, "b"), (None, 1, "c")], "k STRING, a INT, b STRING")
+    values = [("k", None, "a"), ("k", 2, None), ("k", 2, "b"), (None, 1, "c")]
+    rows = spark.createDataFrame(values, "k STRING, a INT, b STRING")
     assert tuples(keep_one(rows, "k", ascending("a", "b"))) == [("k", 2, "b"), (None, 1, "c")]
 
 
@@ -48,7 +49,9 @@ def test_explode_summed(spark, draw):
     for row, entries in enumerate(arrays):
         for key, amount in entries:
             amounts[row, key].extend([] if amount is None else [amount])
-    rows = spark.createDataFrame([*enumerate(arrays), (-1, None)], "id INT, entries ARRAY<STRUCT<k: STRING, n: BIGINT>>")
+    rows = spark.createDataFrame(
+        [*enumerate(arrays), (-1, None)], "id INT, entries ARRAY<STRUCT<k: STRING, n: BIGINT>>"
+    )
     assert Counter(tuples(explode_summed(rows, "entries", "k", "n"))) == Counter(
         (*line, sum(known) if known else None) for line, known in amounts.items()
     )
@@ -59,7 +62,10 @@ def test_close_intervals_equals_one_window_per_key(spark, draw):
     changes = derive(spark.createDataFrame(log, "k STRING, at BIGINT, id STRING"), at="timestamp_micros(at)")
     following = "lead(at) OVER (PARTITION BY k ORDER BY at, id)"
     plain = derive(
-        changes, valid_from="at", valid_to=f"coalesce({following}, {intervals.OPEN_END})", is_current=f"isnull({following})"
+        changes,
+        valid_from="at",
+        valid_to=f"coalesce({following}, {intervals.OPEN_END})",
+        is_current=f"isnull({following})",
     )
     assert_same_rows(intervals.close_intervals(changes, "k", "at", "id"), plain)
 

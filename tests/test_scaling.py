@@ -99,4 +99,5 @@ def test_no_window_gathers_the_products_of_a_category(stored):
 
 
 def test_top_per_group_limits_before_the_shuffle(stored):
-    assert re.search("WindowGroupLimit .*Partial", plan_of(top_per_group(stored[t.LINE_FACT], 50, "item_key", "order_date")))
+    earliest = top_per_group(stored[t.LINE_FACT], 50, "item_key", "order_date")
+    assert re.search("WindowGroupLimit .*Partial", plan_of(earliest))

@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import tuples
 from tillworks.plans.statistics import refresh_column_statistics
 from tillworks.sources import catalog, scratch
-from tillworks.sources.warehouse import Table, Warehouse
+from tillworks.sources.warehouse import PERIOD_OPTION, Table, Warehouse
 
 EVENTS = Table("events", "facts", ["k", "day", "v"], key=["k"], dated_by="day", sorted_by=["k"], filtered_by=["v"])
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 15) for month in (1, 2, 3))
@@ -86,6 +86,17 @@ def test_a_date_range_reads_only_its_months(warehouse):
     assert len(found.inputFiles()) == 1
 
 
+def test_day_folders_narrow_merges_and_lookups_and_mix_with_month_folders(spark, warehouse, events, configure):
+    configure({PERIOD_OPTION: "day"})
+    by_day = Warehouse(spark, warehouse.root.location)
+    by_day.upsert(EVENTS, events(*((f"day{day}", date(2023, 2, day), day) for day in (10, 15, 20))))
+    by_day.upsert(EVENTS, events(("day20", date(2023, 2, 20), 0)))
+    assert [path.rpartition("=")[2] for path in by_day.superseded(EVENTS)] == ["2023-02-20"]
+    assert by_day.read(EVENTS, ["2023-02-01"]).count() == 4
+    found = by_day.read_between(EVENTS, FEBRUARY, FEBRUARY)
+    assert tuples(found, "k") == [("c",), ("day15",)] and len(found.inputFiles()) == 2
+
+
 def test_reading_an_unbuilt_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="facts.events"):
         Warehouse(spark, str(tmp_path)).read(EVENTS)

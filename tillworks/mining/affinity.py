@@ -76,23 +76,14 @@ def bought_together(lines: DataFrame, items: DataFrame, count: int = 5) -> DataF
     )
 
 
-def frequent_itemsets(lines: DataFrame, min_purchases: int = 10, max_size: int = 4) -> DataFrame:
-    """All sets of two to ``max_size`` items that at least ``min_purchases`` purchases contain.
+def frequent_sets(baskets: DataFrame, min_purchases: int, max_size: int) -> DataFrame:
+    """All sorted sets of up to ``max_size`` ``items`` whose ``purchase_count`` is at least ``min_purchases``.
 
     Sets grow by one item per pass. A basket proposes a larger set only by joining two frequent sets that it
     contains and that differ in their last item, so a large basket's rare subsets are never listed.
     """
-    if max_size < 2:
-        raise ValueError("an itemset has at least two items")
-    baskets = distinct_baskets(lines)
     itemset = ["stem", "tip"]
-    contained = project(
-        baskets.where("size(items) > 1"),
-        "basket",
-        "purchases",
-        stem="CAST(array() AS ARRAY<STRING>)",
-        tip="explode(items)",
-    )
+    contained = project(baskets, "basket", "purchases", stem="CAST(array() AS ARRAY<STRING>)", tip="explode(items)")
     frequent = []
     for size in range(1, max_size + 1):
         counted = summarize(contained, itemset, purchase_count="sum(purchases)")
@@ -102,15 +93,49 @@ def frequent_itemsets(lines: DataFrame, min_purchases: int = 10, max_size: int =
             forks = summarize(survivors, ["basket", "purchases", "stem"], tips="sort_array(collect_list(tip))")
             grown = pairs_of(materialize(forks.where("size(tips) > 1")), "tips")
             contained = project(grown, "basket", "purchases", stem="array_append(stem, first)", tip="second")
+    return project(stack(frequent), "purchase_count", items="array_append(stem, tip)")
+
+
+def frequent_itemsets(lines: DataFrame, min_purchases: int = 10, max_size: int = 4) -> DataFrame:
+    """All sets of two to ``max_size`` items that at least ``min_purchases`` purchases contain."""
+    baskets = distinct_baskets(lines)
     return project(
-        stack(frequent[1:]),
-        "array_join(array_append(stem, tip), ',') AS item_keys_list",
-        "size(stem) + 1 AS set_size",
+        frequent_sets(baskets, min_purchases, max_size).where("size(items) > 1"),
+        "array_join(items, ',') AS item_keys_list",
+        "size(items) AS set_size",
         "purchase_count",
         support=f"purchase_count / {_all_purchases(baskets)}",
     )
 
 
+def completion_rules(
+    lines: DataFrame, min_purchases: int = 10, max_size: int = 4, min_percent: float = 10
+) -> DataFrame:
+    """Rules "a basket with these items also has that one" that hold in at least ``min_percent`` of the cases.
+
+    Every frequent set gives one rule per item. ``lift`` says how much likelier the item is in such a basket
+    than in any; a best seller has a high confidence after everything, but a lift near one.
+    """
+    baskets = distinct_baskets(lines)
+    frequent = frequent_sets(baskets, min_purchases, max_size)
+    rules = project(
+        derive(frequent.where("size(items) > 1"), item_key="explode(items)"),
+        "item_key",
+        "purchase_count",
+        given="array_remove(items, item_key)",
+    )
+    conditions = project(frequent, given="items", given_purchases="purchase_count")
+    confident = lookup(rules, conditions, ["given"]).where(f"100 * purchase_count >= {min_percent} * given_purchases")
+    return project(
+        lookup(confident, item_counts(baskets), ["item_key"]),
+        "array_join(given, ',') AS given_item_keys",
+        "item_key AS added_item_key",
+        "purchase_count",
+        confidence="purchase_count / given_purchases",
+        lift=f"double(purchase_count) * {_all_purchases(baskets)} / (double(given_purchases) * purchases)",
+    )
+
+
 def copurchase_groups(lines: DataFrame, min_purchases: int = 5, min_percent: float = 3) -> DataFrame:
     """Every item with the group of items that it is linked to, directly or through others.
 

@@ -25,6 +25,11 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_purchases: int = 1
     return affinity.frequent_itemsets(Shop.reading(spark, data_dir)[t.LINE_FACT], min_purchases, max_size)
 
 
+def basket_completion_rules(spark: SparkSession, data_dir: str, min_percent: float = 10) -> DataFrame:
+    """Which item to offer at checkout, given up to three that are already in the basket."""
+    return affinity.completion_rules(Shop.reading(spark, data_dir)[t.LINE_FACT], min_percent=min_percent)
+
+
 def copurchase_groups(spark: SparkSession, data_dir: str, min_purchases: int = 5, min_percent: float = 3) -> DataFrame:
     """The groups of products that are linked by being bought together."""
     return affinity.copurchase_groups(Shop.reading(spark, data_dir)[t.LINE_FACT], min_purchases, min_percent)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.times import day_literal
 from tillworks.mining import affinity
-from tillworks.operators.frames import derive, project, stack, summarize
+from tillworks.operators.frames import derive, project, spread, stack, summarize
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group, with_rank
 from tillworks.sources.scratch import materialize
@@ -25,31 +25,29 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 5, neighbours: int =
     training = materialize(known.selectExpr("purchase_key", "customer_key", "item_key", "order_date"))
     bought = materialize(summarize(training, ["customer_key", "item_key"], times="count(*)", since="min(order_date)"))
     catalog = _recommendable(bought, cut_off)
-    history = lookup(bought, catalog, ["item_key"])
+    history = lookup(bought, catalog, ["item_key"]).selectExpr("customer_key", "rank", "times")
 
+    # From here on an item is known by its popularity rank, which is much lighter to shuffle than its key.
     nearest = _nearest(training.join(catalog, "item_key", "semi"), catalog, neighbours)
     votes = project(
-        lookup(bought, nearest, ["item_key"], "inner"),
+        lookup(spread(history, "customer_key", "rank"), nearest, ["rank"], "inner"),
         "customer_key",
-        item_key="partner",
-        # As decimals, votes add up to the same score in any order.
-        vote="CAST(ln(1 + times) * weight AS DECIMAL(8, 6))",
+        rank="partner_rank",
+        # In whole billionths, votes add up to the same score in any order.
+        vote="bigint(ln(1 + times) * weight * 1e9)",
     )
     # Whatever a customer has bought, their most popular candidates lie within that many ranks plus `count`.
-    shortlists = summarize(history, ["customer_key"], depth=f"count(popularity_rank) + {count}")
-    ranks = project(shortlists, "customer_key", popularity_rank="explode(sequence(1, depth))")
-    popular = lookup(ranks, catalog, ["popularity_rank"], "inner")
+    shortlists = summarize(history, ["customer_key"], depth=f"count(rank) + {count}")
+    popular = project(shortlists, "customer_key", rank="explode(sequence(1, depth))")
 
     options = summarize(
-        stack([votes, popular, bought]),
-        ["customer_key", "item_key"],
-        score="double(coalesce(sum(vote), 0))",
-        popularity_rank="min(popularity_rank)",
+        stack([votes, popular, history]),
+        ["customer_key", "rank"],
+        score="coalesce(sum(vote), 0) / 1e9",
         tried="count(times) > 0",
     )
-    order = "score DESC, popularity_rank NULLS LAST, item_key"
-    best = top_per_group(options.where("NOT tried"), count, "customer_key", order)
-    return best.selectExpr("customer_key", "position", "item_key", "score")
+    best = top_per_group(options.where("NOT tried"), count, "customer_key", "score DESC, rank")
+    return lookup(best, catalog, ["rank"], "inner").selectExpr("customer_key", "position", "item_key", "score")
 
 
 def _recommendable(bought: DataFrame, cut_off: date) -> DataFrame:
@@ -62,7 +60,7 @@ def _recommendable(bought: DataFrame, cut_off: date) -> DataFrame:
         items.where(f"2 * buyers <= {customers}"),
         trial_rate=f"(newcomers + 1) / ({customers} - buyers + newcomers + 1)",
     )
-    return with_rank(specialties, "buyers", ["item_key"], "popularity_rank")
+    return with_rank(specialties, "buyers", ["item_key"], "rank")
 
 
 def _nearest(lines: DataFrame, catalog: DataFrame, neighbours: int) -> DataFrame:
@@ -70,5 +68,6 @@ def _nearest(lines: DataFrame, catalog: DataFrame, neighbours: int) -> DataFrame
     pairs = affinity.partners(affinity.pair_counts(affinity.distinct_baskets(lines)))
     scored = derive(pairs, likeness="pair_purchases / sqrt(double(purchases) * partner_purchases)")
     closest = top_per_group(scored, neighbours, "item_key", "likeness DESC, partner")
-    rated = lookup(closest, project(catalog, "trial_rate", partner="item_key"), ["partner"])
-    return project(rated, "item_key", "partner", weight="likeness * sqrt(trial_rate)")
+    rated = lookup(closest, project(catalog, "trial_rate", partner="item_key", partner_rank="rank"), ["partner"])
+    ranked = lookup(rated, project(catalog, "item_key", "rank"), ["item_key"])
+    return project(ranked, "rank", "partner_rank", weight="likeness * sqrt(trial_rate)")

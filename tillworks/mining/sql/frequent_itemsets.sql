@@ -1,14 +1,3 @@
-WITH RECURSIVE contained AS (
-    SELECT purchase_key, [item_key] AS items FROM fact_purchase_line_items
-    UNION ALL
-    SELECT purchase_key, list_append(items, item_key)
-    FROM contained
-    JOIN fact_purchase_line_items USING (purchase_key)
-    WHERE item_key > items[-1] AND len(items) < 4
-    QUALIFY count(*) OVER (PARTITION BY items, item_key) >= 10
-)
-SELECT array_to_string(items, ',') AS item_keys_list, len(items)::INTEGER AS set_size, count(*) AS purchase_count,
-    count(*) / (SELECT count(*) FROM fact_purchases) AS support
-FROM contained
+SELECT array_to_string(items, ',') AS item_keys_list, len(items)::INTEGER AS set_size, purchase_count, support
+FROM frequent_sets
 WHERE len(items) > 1
-GROUP BY items

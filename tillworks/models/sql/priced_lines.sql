@@ -2,8 +2,8 @@ WITH matched AS (
     SELECT DISTINCT ON (l.purchase_key, l.item_key) l.*, v.* EXCLUDE (item_key), p.* EXCLUDE (item_key),
         p.item_key IS NOT NULL AS is_on_promotion
     FROM stg_purchase_logs l
-    JOIN dim_items v
-        ON v.item_key = l.item_key AND v.valid_from <= l.time_order_received_utc AND v.valid_to > l.time_order_received_utc
+    JOIN dim_items v ON v.item_key = l.item_key
+        AND v.valid_from <= l.time_order_received_utc AND v.valid_to > l.time_order_received_utc
     LEFT JOIN stg_promos p
         ON p.item_key = l.item_key AND p.promo_start_date <= l.order_date AND p.promo_end_date > l.order_date
     ORDER BY l.purchase_key, l.item_key, p.discount_percentage DESC, p.promo_start_date, p.promo_end_date, p.promo_type

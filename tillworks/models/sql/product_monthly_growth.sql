@@ -13,8 +13,8 @@ SELECT item_category, item_key, year, month, earlier.revenue AS revenue_previous
     (sum(customer_count) OVER product)::BIGINT AS customer_count_till_date,
     cents{avg(revenue) OVER product} AS avg_monthly_revenue_till_date,
     cents{avg(quantity_sold) OVER product} AS avg_monthly_quantity_till_date,
-    cents{100 * (sum(revenue) OVER peers - sum(earlier.revenue) OVER peers) / nullif(sum(earlier.revenue) OVER peers, 0)}
-        AS category_total_growth_pct,
+    cents{100 * (sum(revenue) OVER peers - sum(earlier.revenue) OVER peers)
+        / nullif(sum(earlier.revenue) OVER peers, 0)} AS category_total_growth_pct,
     cents{100 * revenue / nullif(sum(revenue) OVER peers, 0)} AS market_share_pct,
     percent_rank() OVER (peers ORDER BY revenue NULLS LAST) AS revenue_percentile
 FROM months

@@ -28,6 +28,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Distribute rows that are about to be multiplied over all shuffle partitions.
+
+    The number is fixed, since Spark would otherwise merge partitions by their size before the expansion.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_doubles(frame: DataFrame) -> DataFrame:
     """Turn exact decimals into doubles, once all arithmetic is done and a result is handed out."""
     return frame.selectExpr(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators.frames import derive
+from tillworks.operators.frames import derive, spread
 
 TILE = 128
 
@@ -21,7 +21,5 @@ def pairs_of(rows: DataFrame, members: str, tile: int = TILE) -> DataFrame:
         _firsts=f"slice({members}, _row * {tile} + 1, {tile})",
         _seconds=f"slice({members}, _column * {tile} + 1, {tile})",
     ).drop(members, "_row", "_column")
-    # A fixed number of partitions: Spark would merge them by their size before the expansion.
-    spread = tiles.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tiles.columns)
-    pairs = derive(derive(spread, first="explode(_firsts)"), second="explode(_seconds)")
+    pairs = derive(derive(spread(tiles, *tiles.columns), first="explode(_firsts)"), second="explode(_seconds)")
     return pairs.where("first < second").drop("_firsts", "_seconds")

@@ -4,7 +4,8 @@ WITH loaded AS (
     FROM stg_purchase_logs
     JOIN settled_purchases USING (purchase_key)
     WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
-    QUALIFY (order_date <= max(order_date) OVER (ORDER BY load_run RANGE BETWEEN 2 PRECEDING AND 1 PRECEDING)) IS NOT TRUE
+    QUALIFY (order_date <= max(order_date) OVER (ORDER BY load_run RANGE BETWEEN 2 PRECEDING AND 1 PRECEDING))
+        IS NOT TRUE
 )
 SELECT customer_key, min(order_date) AS first_purchase_date, max(order_date) AS last_purchase_date,
     min(order_date) AS customer_since_date, (as_of_date - min(order_date))::INTEGER AS days_since_first_purchase,

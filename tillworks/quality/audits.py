@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillworks.functions.labels import first_match
-from tillworks.functions.numbers import percent
+from tillworks.functions.numbers import percent, sum_if
 from tillworks.models.pricing import trading_grid
 from tillworks.models.sales import with_calendar
 from tillworks.models.staging import parse_payloads
@@ -85,9 +85,7 @@ def promo_overlaps(staged_lines: DataFrame, staged_promos: DataFrame, settings:
     Identical promotion rows go through the join as one and are repeated only in the result.
     """
     campaigns = summarize(staged_promos, STAGED_PROMOS.columns, copies="count(*)")
-    covered = interval_join(
-        staged_lines, campaigns, "item_key", "order_date", "promo_start_date", "promo_end_date", trading_grid(settings)
-    )
+    covered = _within_windows(staged_lines, campaigns, settings)
     contested = derive(covered, match_count="sum(copies) OVER (PARTITION BY purchase_key, item_key)")
     repeated = derive(contested.where("match_count > 1"), copy="explode(sequence(1, copies))")
     return repeated.selectExpr(
@@ -95,6 +93,41 @@ def promo_overlaps(staged_lines: DataFrame, staged_promos: DataFrame, settings:
     )
 
 
+def promotion_outcomes(
+    sales: DataFrame, items: DataFrame, staged_promos: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What became of each distinct promotion: 'applied', or the first reason for which it priced no line.
+
+    'outbid' means that its item sold during its window, but always under a better promotion.
+    """
+    campaign, terms = STAGED_PROMOS.columns, "promo_start_date, promo_end_date, promo_type"
+    campaigns = summarize(staged_promos, campaign, copies="count(*)")
+    days = summarize(
+        sales.where("is_on_promotion"),
+        ["item_key", "order_date", f"struct({terms}, promo_discount_percentage AS discount_percentage) AS winner"],
+        lines="count(*)",
+    )
+    usage = summarize(
+        stack([campaigns, _within_windows(days, campaigns.drop("copies"), settings)]),
+        campaign,
+        copies="sum(copies)",
+        lines_covered="coalesce(sum(lines), 0)",
+        lines_priced=sum_if(f"winner = struct({terms}, discount_percentage)", "lines"),
+    )
+    reasons = {
+        "unreadable_window": "promo_start_date IS NULL OR promo_end_date IS NULL",
+        "empty_window": "promo_end_date <= promo_start_date",
+        "unknown_item": "is_current IS NULL",
+        "no_sales": "lines_covered = 0",
+        "outbid": "lines_priced = 0",
+    }
+    return project(
+        lookup(usage, project(items.where("is_current"), "item_key", "is_current"), ["item_key"]),
+        *usage.columns,
+        outcome=first_match(list(reasons.values()), [*reasons, "applied"]),
+    )
+
+
 def basket_mismatches(staged_lines: DataFrame, priced_lines: DataFrame) -> DataFrame:
     """Purchases whose logged basket value can't be checked, or is off by more than a cent per priced line."""
     logged = project(staged_lines, "purchase_key", "order_date", logged="total_basket_value", staged="true")
@@ -110,3 +143,8 @@ def basket_mismatches(staged_lines: DataFrame, priced_lines: DataFrame) -> DataF
         difference="max(logged) - sum(priced)",
     )
     return purchases.where("difference IS NULL OR abs(difference) > 0.01 * priced_lines")
+
+
+def _within_windows(orders: DataFrame, promos: DataFrame, settings: Settings) -> DataFrame:
+    window = ("promo_start_date", "promo_end_date")
+    return interval_join(orders, promos, "item_key", "order_date", *window, trading_grid(settings))

@@ -82,6 +82,11 @@ def promo_overlap_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.promo_overlaps(*Shop.reading(spark, data_dir).read(t.STAGED_LINES, t.STAGED_PROMOS))
 
 
+def promotion_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each promotion ever priced a line, and if not, why."""
+    return audits.promotion_outcomes(*Shop.reading(spark, data_dir).read(t.SALES, t.ITEMS, t.STAGED_PROMOS))
+
+
 def basket_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose logged basket value disagrees with catalog prices and promotions."""
     return with_doubles(audits.basket_mismatches(*Shop.reading(spark, data_dir).read(t.STAGED_LINES, t.LINE_FACT)))

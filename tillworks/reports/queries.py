@@ -38,6 +38,11 @@ def promo_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(sales.promo_items_by_month(_mart(spark, data_dir, t.SALES)))
 
 
+def promo_items_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units on promotion and their discount cost in each quarter."""
+    return with_doubles(sales.promo_items_by_quarter(_mart(spark, data_dir, t.SALES)))
+
+
 def fees_vs_basket_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service and courier fees against basket value in each month."""
     return with_doubles(sales.fees_vs_basket_by_month(_mart(spark, data_dir, t.SALES)))

@@ -75,6 +75,18 @@ def promo_items_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def promo_items_by_quarter(sales: DataFrame) -> DataFrame:
+    """Units on promotion in each quarter, their share of all units, and the discount that they cost."""
+    promoted_units = sum_if("is_on_promotion", "item_count")
+    return summarize(
+        sales,
+        ["year", "quarter"],
+        items_on_promo=promoted_units,
+        promotion_percentage=percent(promoted_units, "sum(item_count)"),
+        discount_cost="sum(discount_amount)",
+    )
+
+
 def fees_vs_basket_by_month(sales: DataFrame) -> DataFrame:
     """How service and courier fees compare with basket value in each month."""
     return summarize(

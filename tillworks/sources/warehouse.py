@@ -3,8 +3,11 @@
 Data files are never changed. Every write goes to a new folder and counts only once a small commit file lists
 it, so a job that stops at any point leaves the previous state of the table readable::
 
-    <root>/<layer>/<table>/data/write_id=<random>[/stored_month=2023-04-01]/*.parquet
+    <root>/<layer>/<table>/data/write_id=<random>[/period_start=2023-04-01]/*.parquet
     <root>/<layer>/<table>/commits/0000000007.json
+
+A dated table gets one folder per write and month, or per day if ``spark.tillworks.folderPeriod`` is 'day'. A
+merge rewrites the folders that it touches, so large tables are better kept in days.
 """
 
 import json
@@ -22,8 +25,11 @@ from tillworks.sources.folders import Folder
 from tillworks.sources.scratch import new_location
 
 WRITE_COLUMN = "write_id"
-MONTH_COLUMN = "stored_month"
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+PERIOD_COLUMN = "period_start"
+PERIOD_OPTION = "spark.tillworks.folderPeriod"
+
+_PERIOD_STARTS = {"month": "trunc({}, 'MM')", "day": "{}"}
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 # A month is named by its first day as ISO text; None stands for the rows without a date.
 Month = str | None
@@ -36,7 +42,7 @@ class Table:
     Attributes:
         columns: the published columns, in order.
         key: the columns that identify a row; empty if rows may repeat.
-        dated_by: a date column or expression; the table gets one folder for each of its months.
+        dated_by: a date column or expression; the table is kept in folders by its periods.
         sorted_by: the order within files, which lets lookups skip row groups and pages.
         filtered_by: further lookup columns, which get Bloom filters.
         internal: columns that are stored for other jobs but not published.
@@ -78,10 +84,16 @@ class Commit:
         return sorted(set(self.folders) - set(left_out))
 
 
+def period_of(folder: str) -> str | None:
+    """The first day, as ISO text, of the period that a data folder holds; None for rows without a date."""
+    start = folder.partition(f"/{PERIOD_COLUMN}=")[2]
+    return None if start in ("", _NO_PERIOD) else start
+
+
 def month_of(folder: str) -> Month:
-    """The month that a data folder holds."""
-    month = folder.partition(f"/{MONTH_COLUMN}=")[2]
-    return None if month in ("", _NO_MONTH) else month
+    """The month to which a data folder belongs."""
+    start = period_of(folder)
+    return start and f"{start[:-2]}01"
 
 
 class Warehouse:
@@ -93,6 +105,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root or new_location(spark))
+        self.period = spark.conf.get(PERIOD_OPTION, "month")
+        if self.period not in _PERIOD_STARTS:
+            raise ValueError(f"{PERIOD_OPTION} must be 'month' or 'day', not {self.period!r}")
 
     def data_path(self, table: Table) -> str:
         """The folder above all data folders of a table."""
@@ -117,10 +132,13 @@ class Warehouse:
         return self._scan(table, head.schema, head.folders_of(months))
 
     def read_between(self, table: Table, since: date = date.min, until: date = date.max) -> DataFrame:
-        """The rows of a dated table from one day through another. Other months aren't even listed."""
-        first, last = since.replace(day=1).isoformat(), until.isoformat()
-        months = [month for month in self.months(table) if month and first <= month <= last]
-        return self.read(table, months).where(f"{table.dated_by} BETWEEN DATE'{since}' AND DATE'{until}'")
+        """The rows of a dated table from one day through another. Other periods aren't even listed."""
+        head = self._existing(table)
+        starts = {folder: period_of(folder) or "" for folder in head.folders}
+        first, last, first_month = since.isoformat(), until.isoformat(), since.replace(day=1).isoformat()
+        folders = [folder for folder, start in starts.items() if first <= start <= last or start == first_month]
+        in_range = f"{table.dated_by} BETWEEN DATE'{since}' AND DATE'{until}'"
+        return self._scan(table, head.schema, folders).where(in_range)
 
     def replace(
         self, table: Table, rows: DataFrame, run: str | None = None, months: Collection[Month] | None = None
@@ -176,7 +194,7 @@ class Warehouse:
         data = f"{table.layer}/{table.name}/data"
         folders = self.root.names(data)
         if table.dated_by:
-            folders = [f"{write}/{month}" for write in folders for month in self.root.names(f"{data}/{write}")]
+            folders = [f"{write}/{period}" for write in folders for period in self.root.names(f"{data}/{write}")]
         unused = set(folders) - set(head.folders if head else ())
         return [self.root.path(f"{data}/{folder}") for folder in sorted(unused)]
 
@@ -206,9 +224,9 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows in the table's layout and name the new folders. Rebalancing evens out the file sizes."""
-        partitions = [MONTH_COLUMN] if table.dated_by else []
+        partitions = [PERIOD_COLUMN] if table.dated_by else []
         if table.dated_by:
-            rows = derive(rows, **{MONTH_COLUMN: f"trunc({table.dated_by}, 'MM')"})
+            rows = derive(rows, **{PERIOD_COLUMN: _PERIOD_STARTS[self.period].format(table.dated_by)})
         order = [*partitions, *table.sorted_by]
         if order:
             rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
@@ -218,7 +236,7 @@ class Warehouse:
         rows.write.options(**options).partitionBy(*partitions).parquet(f"{self.data_path(table)}/{write}")
         if not partitions:
             return [write]
-        return [f"{write}/{month}" for month in self.root.names(f"{table.layer}/{table.name}/data/{write}")]
+        return [f"{write}/{period}" for period in self.root.names(f"{table.layer}/{table.name}/data/{write}")]
 
     def _commit(
         self, table: Table, base: Commit | None, schema: StructType, folders: Sequence[str], run: str | None
