@@ -90,7 +90,13 @@ ORDER_DAYS = [
     date(2024, 1, 31),
 ]
 BAD_TIMES = [None, "", "unknown", "2023-02-30 10:00:00 Z", "2023-05-01 10:00:00", "2023-05-01T10:00:00 Z"]
-BAD_BASKETS = [None, "", "[]", "null", '{"item_key":"item00"}', '[{"item_key":"item00","item_c', '[{"item_key":"a"}] x']
+BAD_BASKETS = [
+    *(None, "", "[]", "null"),
+    '{"item_key":"item00"}',
+    '[{"item_key":"item00","item_c',
+    '[{"item_key":"item00"}] x',
+    '[1, null, {"item_key":"item00","item_count":"2"}, {"item_count":true}]',
+]
 
 
 def awkward(seed: int = 7) -> dict[str, list[dict]]:

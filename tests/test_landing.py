@@ -54,6 +54,7 @@ def test_every_line_of_a_purchase_file_is_loaded_or_quarantined_once(spark, tmp_
         "t,p,c,1,1,1,1": "bad_shape",
         "t,p,c,1,1,1,1,b,": "bad_shape",
         't,p,c,1,1,1,1,"[{""a': "bad_shape",
+        ' "t,u",p,c,1,1,1,1,b': "bad_shape",
         "t,,c,2.4 km,1,1,1,b": "bad_number",
         "t,p,c,2147483648,1,1,1,b": "bad_number",
         "t,p,c,1.0,1,1,1,b": "bad_number",

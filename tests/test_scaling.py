@@ -55,7 +55,7 @@ def hot_lines(stored):
 def test_pricing_a_hot_item_is_split_over_tasks(stored, hot_lines, configure):
     configure(AS_IF_LARGE)
     plan = plan_of(t.LINE_FACT.conform(facts.line_items(hot_lines, *stored.read(t.ITEMS, t.PROMOTIONS))), run=True)
-    assert re.search(r"ShuffledHashJoin\(skew=true\) \[_point_key", plan)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[_point_key", plan)
 
 
 def test_a_hot_customer_is_split_even_against_a_freshly_aggregated_dimension(hot_lines, configure):
@@ -69,7 +69,7 @@ def test_prices_are_broadcast_only_below_the_measured_limit(stored, monkeypatch)
     timeline = pricing.price_timeline(*stored.read(t.ITEMS, t.PROMOTIONS))
     assert "BroadcastHashJoin [_point_key" in plan_of(timeline.stored().attach(stored[t.STAGED_LINES]))
     monkeypatch.setattr(pricing, "BROADCAST_LIMIT_BYTES", 1000)
-    assert "ShuffledHashJoin [_point_key" in plan_of(timeline.stored().attach(stored[t.STAGED_LINES]))
+    assert "SortMergeJoin [_point_key" in plan_of(timeline.stored().attach(stored[t.STAGED_LINES]))
 
 
 def test_a_report_on_raw_feeds_parses_once_stays_in_the_jvm_and_drops_unused_joins(spark, shop_data):

@@ -14,6 +14,11 @@ def parse_enveloped(text: str, schema: str) -> str:
     return f"from_json({envelope}, 'body {schema}, complete BOOLEAN', {_STANDARD_JSON_ONLY})"
 
 
-def unwrap(envelope: str) -> str:
-    """The value in an envelope column; null unless the whole text was well formed and of the declared shape."""
-    return f"IF({envelope}.complete, {envelope}.body, NULL)"
+def unwrap(envelope: str, if_misshapen: str = "NULL") -> str:
+    """The value in an envelope column; null for broken text, and ``if_misshapen`` for JSON of another shape."""
+    return f"IF({envelope}.complete, coalesce({envelope}.body, {if_misshapen}), NULL)"
+
+
+def parse_piecewise(text: str, schema: str) -> str:
+    """JSON text as the given type, where an element of the wrong shape is null and doesn't void its array."""
+    return f"try_variant_get(try_parse_json({text}), '$', '{schema}')"

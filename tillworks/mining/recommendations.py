@@ -30,9 +30,10 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 5, neighbours: int =
     # From here on an item is known by its popularity rank, which is much lighter to shuffle than its key.
     nearest = _nearest(training.join(catalog, "item_key", "semi"), catalog, neighbours)
     votes = project(
-        lookup(spread(history, "customer_key", "rank"), nearest, ["rank"], "inner"),
+        lookup(spread(history, "customer_key", "rank"), nearest, ["rank"]),
         "customer_key",
-        rank="partner_rank",
+        # An item without neighbours votes for itself, which is void since it has been tried.
+        rank="coalesce(partner_rank, rank)",
         # In whole billionths, votes add up to the same score in any order.
         vote="bigint(ln(1 + times) * weight * 1e9)",
     )

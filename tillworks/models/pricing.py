@@ -42,7 +42,7 @@ class PriceTimeline:
     stretches: DataFrame
     crowded: DataFrame
     grid: DayGrid
-    strategy: str = "shuffle_hash"
+    strategy: str = "merge"
 
     def stored(self) -> "PriceTimeline":
         """The timeline computed once, for repeated use. If it proves small, lines are priced without a shuffle."""

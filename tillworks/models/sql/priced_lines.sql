@@ -9,8 +9,8 @@ WITH matched AS (
     ORDER BY l.purchase_key, l.item_key, p.discount_percentage DESC, p.promo_start_date, p.promo_end_date, p.promo_type
 )
 SELECT *, CAST(product_price_incl_vat AS DECIMAL(30, 6)) AS gross,
-    IF(is_on_promotion, product_price_excl_vat * (100 - discount_percentage) * (100 + vat_rate_percent) * 0.0001, gross)
-        AS paid,
+    product_price_excl_vat * (100 - discount_percentage::BIGINT) * 0.01 AS discounted_net,
+    IF(is_on_promotion, discounted_net * (100 + vat_rate_percent::BIGINT) * 0.01, gross) AS paid,
     cents{paid} AS unit_price_at_purchase, cents{item_count * gross} AS line_item_value_before_discount,
     cents{item_count * paid} AS line_item_value_after_discount,
     cents{IF(is_on_promotion, item_count * (gross - paid), 0)} AS discount_amount

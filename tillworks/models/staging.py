@@ -5,7 +5,7 @@ Nothing is repaired or filtered here. What can't be read becomes null and is lef
 
 from pyspark.sql import DataFrame
 
-from tillworks.functions.documents import parse_enveloped, unwrap
+from tillworks.functions.documents import parse_enveloped, parse_piecewise, unwrap
 from tillworks.functions.numbers import money, percent, whole
 from tillworks.functions.times import day_of, parse_day, parse_time, utc_micros
 from tillworks.operators.dedup import ascending, explode_summed, keep_one
@@ -45,8 +45,9 @@ def type_purchases(deliveries: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def parse_baskets(purchase_logs: DataFrame) -> DataFrame:
     """Raw purchase rows with the basket text replaced by ``entries``, which is null unless it is a JSON array."""
-    parsed = derive(purchase_logs, entries=parse_enveloped("item_basket_description", BASKET_SCHEMA))
-    return derive(parsed, entries=unwrap("entries")).drop("item_basket_description")
+    text = "item_basket_description"
+    parsed = derive(purchase_logs, entries=parse_enveloped(text, BASKET_SCHEMA))
+    return derive(parsed, entries=unwrap("entries", if_misshapen=parse_piecewise(text, BASKET_SCHEMA))).drop(text)
 
 
 def expand_baskets(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

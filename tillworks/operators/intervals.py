@@ -133,7 +133,7 @@ def interval_join(
     grid: DayGrid,
     how: str = "inner",
     crowded: DataFrame | None = None,
-    strategy: str = "shuffle_hash",
+    strategy: str = "merge",
 ) -> DataFrame:
     """Join each point to the intervals of its key with ``start <= at < end``, on dates or on timestamps.
 
@@ -143,7 +143,8 @@ def interval_join(
     too many points.
 
     The ``strategy`` isn't left to Spark, whose size estimates ignore exploded rows and would broadcast a side
-    many times larger than it seems. Pass 'broadcast' only for intervals whose size has been measured.
+    many times larger than it seems. A sort-merge join can spill; pass 'broadcast' only for intervals whose size
+    has been measured.
 
     With ``how="right"`` every non-empty interval is kept; it has a row without a point for each cell in
     which it meets none.

@@ -62,16 +62,16 @@ def classify_purchase_lines(lines: DataFrame) -> DataFrame:
     Lines are parsed one by one, so an unclosed quote can't swallow the records after it and a long file is
     spread over many tasks.
     """
-    as_text = ", ".join(f"{field} STRING" for field in PURCHASE_FIELDS)
-    records = lines.where("line_no != 1").withColumn("record", F.from_csv("line_text", as_text, DIALECT))
+    as_text = ", ".join(f"{field} STRING" for field in (*PURCHASE_FIELDS, "miscounted"))
+    parsed = F.from_csv("line_text", as_text, {**DIALECT, "columnNameOfCorruptRecord": "miscounted"})
+    records = lines.where("line_no != 1").withColumn("record", parsed)
     texts = {field: f"nullif(record.{field}, '')" for field in PURCHASE_FIELDS}
     typed = derive(records, **{field: _typed(text, PURCHASE_LOGS.types[field]) for field, text in texts.items()})
 
     open_quote = """regexp_count(line_text, '"') % 2 = 1"""
-    separators = """char_length(regexp_replace(line_text, '"[^"]*"|[^",]+', ''))"""
     bad_number = " OR ".join(f"({text} IS NOT NULL AND {field} IS NULL)" for field, text in texts.items())
     reason = f"""CASE
-        WHEN {open_quote} OR {separators} != {len(PURCHASE_FIELDS) - 1} THEN 'bad_shape'
+        WHEN line_text = '' OR {open_quote} OR record.miscounted IS NOT NULL THEN 'bad_shape'
         WHEN {bad_number} THEN 'bad_number'
         WHEN purchase_key IS NULL THEN 'missing_key' END"""
     return derive(typed, reason=reason).drop("record")

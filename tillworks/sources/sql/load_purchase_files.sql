@@ -1,6 +1,6 @@
 WITH split AS (
     SELECT file_name, line_no, len(string_split(line_text, '"')) % 2 = 0 AS open_quote, list_transform(
-        regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^",])*),', 1),
+        regexp_extract_all(line_text || ',', '((?:"[^"]*")*[^,]*),', 1),
         lambda field: nullif(IF(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
     ) AS fields
     FROM purchase_file_lines

@@ -11,6 +11,7 @@ merge rewrites the folders that it touches, so large tables are better kept in d
 """
 
 import json
+import zlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -30,6 +31,7 @@ PERIOD_OPTION = "spark.tillworks.folderPeriod"
 
 _PERIOD_STARTS = {"month": "trunc({}, 'MM')", "day": "{}"}
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_HASH = "crc32(substring_index(substring_index(_metadata.file_path, '/data/', -1), '/part-', 1))"
 
 # A month is named by its first day as ISO text; None stands for the rows without a date.
 Month = str | None
@@ -213,13 +215,19 @@ class Warehouse:
     def _withdraw(
         self, table: Table, head: Commit, keys: DataFrame, months: Collection[Month] | None = None
     ) -> tuple[list[str], DataFrame]:
-        """The folders that hold any of the keys, found from the key columns alone, and their other rows."""
+        """The folders that hold any of the keys, and their other rows.
+
+        The search reads only the key columns and moves only hashes of keys and folders. At worst, a collision
+        has a folder rewritten unchanged.
+        """
         touched = []
         if searched := head.folders_of(months):
-            folder_of_row = f"regexp_extract(path, '.*/({WRITE_COLUMN}=.*)/', 1)"
-            located = project(self._scan(table, head.schema, searched), *keys.columns, path="_metadata.file_path")
-            files = join_null_safe(located, keys, keys.columns, "semi")
-            touched = sorted(folder for (folder,) in files.selectExpr(folder_of_row).distinct().collect())
+            as_stored = (f"CAST({key} AS {head.schema[key].dataType.simpleString()})" for key in keys.columns)
+            key_hash = f"xxhash64({', '.join(as_stored)}) AS key_hash"
+            located = self._scan(table, head.schema, searched).selectExpr(key_hash, f"{_FOLDER_HASH} AS folder_hash")
+            found = located.join(keys.selectExpr(key_hash), "key_hash", "semi").selectExpr("folder_hash").distinct()
+            hashes = {folder_hash for (folder_hash,) in found.collect()}
+            touched = [folder for folder in searched if zlib.crc32(folder.encode()) in hashes]
         return touched, join_null_safe(self._scan(table, head.schema, touched), keys, keys.columns, "anti")
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

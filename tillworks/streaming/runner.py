@@ -1,9 +1,10 @@
 """How a streaming job is put together, started and backfilled."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.times import utc_micros
@@ -35,13 +36,14 @@ class StreamJob:
         The checkpoint lies with the table, so starting again resumes where the last run stopped.
         """
         changes = self.track(stream_feed(self.warehouse.spark, inbox, self.feed))
-        return (
+        writer = (
             changes.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", self.warehouse.root.path(f"{self.table.layer}/{self.table.name}/checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with _one_state_store_per_core(self.warehouse.spark):
+            return writer.start()
 
     def backfill(self, archive: DataFrame, batches: int = 3) -> DataFrame:
         """Feed rows that have already landed through the stream, in equal spans of landing time; return the table."""
@@ -61,5 +63,19 @@ class StreamJob:
             self.apply(materialize(changes, scratch))
 
 
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Every state partition commits files in every batch, so an unset number isn't left at Spark's 200."""
+    option = "spark.sql.shuffle.partitions"
+    if spark.conf.get(option, None) is not None:
+        yield
+        return
+    spark.conf.set(option, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(option)
+
+
 def _landing(micros: int) -> str:
     return f"timestampadd(MICROSECOND, {micros}L, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
