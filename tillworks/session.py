@@ -17,6 +17,8 @@ TUNING = {
 # Options for a session of the library's own.
 STARTUP = {
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, which is slow in the default format.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
