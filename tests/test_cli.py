@@ -27,6 +27,9 @@ def test_from_delivered_files_to_reports(spark, tmp_path, capsys):
     code, findings = run("check", "--select", "dim_promotions")
     assert code == 1 and "promo_end_date" in findings
 
-    assert run("superseded")[1] == ""
+    def tables_with_superseded_folders() -> list[str]:
+        return [path.split("/")[-3] for path in run("superseded")[1].splitlines()]
+
+    assert tables_with_superseded_folders() == ["check_results"]
     run("build", "--select", "dim_dates")
-    assert "dim_dates" in run("superseded")[1]
+    assert tables_with_superseded_folders() == ["dim_dates", "check_results"]

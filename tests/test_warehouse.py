@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import tuples
 from tillworks.plans.statistics import refresh_column_statistics
 from tillworks.sources import catalog, scratch
-from tillworks.sources.warehouse import PERIOD_OPTION, Table, Warehouse
+from tillworks.sources.warehouse import PERIOD_OPTION, Table, Warehouse, period_of
 
 EVENTS = Table("events", "facts", ["k", "day", "v"], key=["k"], dated_by="day", sorted_by=["k"], filtered_by=["v"])
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 15) for month in (1, 2, 3))
@@ -48,14 +48,14 @@ def test_upsert_matches_null_keys_moves_rows_and_leaves_other_months_alone(wareh
 
 def test_new_keys_and_columns_rewrite_nothing(warehouse, events):
     warehouse.upsert(EVENTS, events(("d", JANUARY, 5)).selectExpr("k", "day", "'new' AS note"))
-    assert warehouse.superseded(EVENTS) == []
+    assert warehouse.superseded() == []
     assert content(warehouse)[2:4] == [("c", FEBRUARY, 3, None), ("d", JANUARY, None, "new")]
 
 
 def test_exchange_can_withdraw_without_replacement(warehouse, events):
     warehouse.exchange(EVENTS, events(*STORED[:2]).select("k"), events(("b", MARCH, 9)))
     assert content(warehouse) == [("b", MARCH, 9), *STORED[2:]]
-    assert [path.rpartition("=")[2] for path in warehouse.superseded(EVENTS)] == ["2023-01-01"]
+    assert [path.rpartition("=")[2] for path in warehouse.superseded()] == ["2023-01-01"]
 
 
 def test_months_are_replaced_on_their_own(warehouse, events):
@@ -90,8 +90,9 @@ def test_day_folders_narrow_merges_and_lookups_and_mix_with_month_folders(spark,
     configure({PERIOD_OPTION: "day"})
     by_day = Warehouse(spark, warehouse.root.location)
     by_day.upsert(EVENTS, events(*((f"day{day}", date(2023, 2, day), day) for day in (10, 15, 20))))
+    before = by_day.head(EVENTS)
     by_day.upsert(EVENTS, events(("day20", date(2023, 2, 20), 0)))
-    assert [path.rpartition("=")[2] for path in by_day.superseded(EVENTS)] == ["2023-02-20"]
+    assert [period_of(folder) for folder in before.folders_but(by_day.head(EVENTS).folders)] == ["2023-02-20"]
     assert by_day.read(EVENTS, ["2023-02-01"]).count() == 4
     found = by_day.read_between(EVENTS, FEBRUARY, FEBRUARY)
     assert tuples(found, "k") == [("c",), ("day15",)] and len(found.inputFiles()) == 2

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from functools import partial
 
@@ -18,8 +19,9 @@ from tillworks.quality import queries as quality_queries
 from tillworks.quality import suites
 from tillworks.reports import queries as report_queries
 from tillworks.session import build_session
-from tillworks.settings import DEFAULTS, Settings
+from tillworks.settings import Settings
 from tillworks.sources import catalog, csv_files, landing
+from tillworks.sources.feeds import ITEM_LOGS
 from tillworks.streaming import items, monitors, purchases
 
 REPORTS = {
@@ -43,13 +45,8 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 if data tests have found errors."""
     options = _parser().parse_args(arguments)
-    settings = Settings(
-        as_of_date=options.as_of,
-        time_zone=options.time_zone,
-        calendar_start=options.calendar[0],
-        calendar_end=options.calendar[1],
-        small_catalog=options.small_catalog,
-    )
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
+    settings = Settings(**{name: value for name, value in given.items() if value is not None})
     shop = Shop.writing(spark or build_session(), options.feeds, options.warehouse, settings)
     try:
         options.command(shop, options)
@@ -81,13 +78,15 @@ def _build(shop: Shop, options: argparse.Namespace) -> None:
 def _load(shop: Shop, options: argparse.Namespace) -> None:
     """Bring tables and those upstream of them up to date incrementally."""
     tables = select(*options.select)
-    load(shop, LoadRun(options.run, options.as_of, options.landed_before), tables, _publisher(shop, options))
+    run = LoadRun(options.run, shop.settings.as_of_date, options.landed_before)
+    load(shop, run, tables, _publisher(shop, options))
     _show(inventory(shop.warehouse, tables), options)
 
 
 def _restate(shop: Shop, options: argparse.Namespace) -> None:
     """Reprice the line fact with item versions that have landed late."""
-    _show(corrections.restate_line_fact(shop), options)
+    late_rows = shop[ITEM_LOGS].where(f"landed_at >= TIMESTAMP_NTZ'{options.landed_since}'")
+    _show(corrections.restate_line_fact(shop, late_rows), options)
 
 
 def _check(shop: Shop, options: argparse.Namespace) -> None:
@@ -116,9 +115,8 @@ def _stream(shop: Shop, options: argparse.Namespace) -> None:
 
 def _superseded(shop: Shop, options: argparse.Namespace) -> None:
     """List the data folders that the tables no longer use."""
-    for table in select(*options.select):
-        for path in shop.warehouse.superseded(table):
-            print(path)
+    for path in shop.warehouse.superseded():
+        print(path)
 
 
 def _publisher(shop: Shop, options: argparse.Namespace) -> TableStep:
@@ -132,41 +130,44 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    add = shared.add_argument
-    add("--warehouse", required=True, help="root folder of the stored tables")
-    add("--feeds", help="folder of raw Parquet feeds, for a warehouse without landing tables")
-    add("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of_date, help="day up to which ages are counted")
-    add("--time-zone", default=DEFAULTS.time_zone, help="zone in which the shop's days begin")
-    add("--calendar", type=date.fromisoformat, nargs=2, default=(DEFAULTS.calendar_start, DEFAULTS.calendar_end))
-    add("--small-catalog", action="store_true", help="broadcast the prices if they prove small")
-    add("--catalog-prefix", default="", help="put before the layer names in Spark's catalog")
-    add("--csv", help="also publish the whole result as a CSV extract in this folder")
-    add("--rows", type=int, default=50, help="rows of the result to print")
+    places, business, selection = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    places.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    places.add_argument("--feeds", help="folder of raw Parquet feeds to read instead of the landing tables")
+    places.add_argument("--catalog-prefix", default="", help="put before the layer names in Spark's catalog")
+    places.add_argument("--csv", help="also publish the whole result as a CSV extract in this folder")
+    places.add_argument("--rows", type=int, default=50, help="rows of the result to print")
+    business.add_argument("--as-of", dest="as_of_date", type=date.fromisoformat, help="day up to which ages count")
+    business.add_argument("--time-zone", help="zone in which the shop's days begin")
+    business.add_argument("--calendar-start", type=date.fromisoformat)
+    business.add_argument("--calendar-end", type=date.fromisoformat)
+    business.add_argument("--frequency-limits", type=int, nargs=3, metavar="PURCHASES")
+    business.add_argument("--value-limits", type=float, nargs=3, metavar="REVENUE")
+    business.add_argument("--small-catalog", action="store_true", help="broadcast the prices if they prove small")
+    selection.add_argument("--select", nargs="+", default=[], help="tables or layers; name+ adds dependents")
 
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, function, selective: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, parents=[shared], help=function.__doc__, description=function.__doc__)
+    def command(name: str, function, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, parents=[places, *groups], help=function.__doc__, description=function.__doc__)
         sub.set_defaults(command=function)
-        if selective:
-            sub.add_argument("--select", nargs="+", default=[], help="tables or layers; name+ adds dependents")
         return sub
 
     command("land", _land).add_argument("folder")
     command("land-purchase-files", _land_purchase_files).add_argument("folder")
-    command("build", _build, selective=True).add_argument("--run", help="a name under which a stopped build resumes")
-    loading = command("load", _load, selective=True)
+    building = command("build", _build, business, selection)
+    building.add_argument("--run", help="a name under which a stopped build resumes")
+    loading = command("load", _load, business, selection)
     loading.add_argument("--run", type=int, required=True, help="a new number for each run; repeat it to resume")
     loading.add_argument("--landed-before", type=datetime.fromisoformat, help="ignore rows from this UTC time on")
-    command("restate", _restate)
-    command("check", _check, selective=True)
+    restating = command("restate", _restate, business)
+    restating.add_argument("--landed-since", type=datetime.fromisoformat, required=True, help="the last restatement")
+    command("check", _check, business, selection)
     command("report", _report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command("sql", _sql).add_argument("query")
-    streaming = command("stream", _stream)
+    streaming = command("stream", _stream, business)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("inbox")
-    streaming.add_argument("--every", help="such as '5 minutes'; without it, stop once the inbox is drained")
-    command("superseded", _superseded, selective=True)
+    streaming.add_argument("--every", help="such as '1 hour'; without it, stop once the inbox is drained")
+    command("superseded", _superseded)
     return parser

@@ -50,16 +50,18 @@ class PriceTimeline:
         strategy = "broadcast" if size_in_memory(stretches) <= BROADCAST_LIMIT_BYTES else self.strategy
         return PriceTimeline(stretches, materialize(self.crowded), self.grid, strategy)
 
-    def attach(self, lines: DataFrame) -> DataFrame:
-        """Lines with the stretch of their order time. A line without an item version at that time is dropped."""
+    def attach(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """Lines with the columns of the stretch at their order time, except for those that they already have."""
+        known = [column for column in self.stretches.columns if column in lines.columns and column != "item_key"]
         return interval_join(
-            lines.drop("is_on_promotion"),
-            self.stretches,
+            lines,
+            self.stretches.drop(*known),
             key="item_key",
             at="time_order_received_utc",
             start="price_from",
             end="price_to",
             grid=self.grid,
+            how=how,
             crowded=self.crowded,
             strategy=self.strategy,
         )

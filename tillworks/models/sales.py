@@ -23,10 +23,11 @@ def sales_summary(
     """``mart_sales_summary``: every priced line with its item, promotion, customer and calendar attributes.
 
     Lines that were priced in the same plan still carry their item and promotion and aren't joined to them
-    again. ``is_first_purchase`` holds for all orders of a customer's first day.
+    again. Stored lines are, and all stay even if the catalog has changed since they were priced.
+    ``is_first_purchase`` holds for all orders of a customer's first day.
     """
     if not set(VERSION_COLUMNS) <= set(lines.columns):
-        lines = price_timeline(items, promotions, settings).attach(lines)
+        lines = price_timeline(items, promotions, settings).attach(lines, "left")
     with_customers = lookup(lines, project(customers, "customer_key", *CUSTOMER_ATTRIBUTES), ["customer_key"])
     return derive(
         with_calendar(with_customers, dates),

@@ -146,8 +146,8 @@ def interval_join(
     many times larger than it seems. A sort-merge join can spill; pass 'broadcast' only for intervals whose size
     has been measured.
 
-    With ``how="right"`` every non-empty interval is kept; it has a row without a point for each cell in
-    which it meets none.
+    With ``how="left"`` every point is kept. With ``how="right"`` every non-empty interval is; it has a row
+    without a point for each cell in which it meets none.
     """
     if isinstance(intervals.schema[start].dataType, DateType):
         cell, cells = grid.cell(at), grid.cells(start, f"date_sub({end}, 1)")
@@ -162,6 +162,8 @@ def interval_join(
         spread = _sliced(spread, crowded, f"{key}, _cell", _slice=slices)
         meet += " AND _point_slice = _slice"
     joined = placed.join(spread.hint(strategy), F.expr(meet), how)
+    if how == "left":
+        joined = derive(joined, **{key: "_point_key"})
     return joined.drop("_point_key", "_point_cell", "_point_slice", "_cell", "_slice")
 
 

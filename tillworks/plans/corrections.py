@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from tillworks.functions.times import parse_time
 from tillworks.models import facts, staging
 from tillworks.models import tables as t
-from tillworks.operators.frames import derive, project
-from tillworks.operators.joins import changed_rows, join_null_safe
+from tillworks.operators.frames import derive, project, summarize
+from tillworks.operators.joins import changed_rows, join_null_safe, lookup
 from tillworks.plans.build import rebuild
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import ITEM_LOGS
 from tillworks.sources.scratch import materialize, scratch_folder
 
-# The columns of an item version on which a line's price depends.
-PRICING_COLUMNS = "item_key valid_from valid_to product_price_incl_vat product_price_excl_vat vat_rate_percent".split()
-
 
 def merge_purchase_updates(shop: Shop, updates: DataFrame) -> DataFrame:
     """Upsert a delivery of corrected and new purchases into the stored lines, appending any new columns.
@@ -56,34 +54,37 @@ def refresh_staged_lines(shop: Shop) -> DataFrame:
     )
 
 
-def restate_line_fact(shop: Shop) -> DataFrame:
-    """Reprice the stored line fact after item versions have landed late, and list the lines whose money changed.
+def restate_line_fact(shop: Shop, late_rows: DataFrame) -> DataFrame:
+    """Reprice the stored line fact for item log rows that it was priced without; list the lines whose money changed.
 
-    The stored item history must be the one that the fact was priced with. Only items whose history differs
-    from it are repriced, and only lines that change are written. The new history is stored last, so a stopped
-    restatement is repeated in full and a finished one finds nothing to do. Tables built from the fact need a
-    rebuild afterwards.
+    Only the items of those rows are repriced, from the earliest time that they concern, and only lines that
+    change are written. A stopped restatement can be repeated, and a finished one finds nothing to do. Run it
+    between loads, and rebuild the tables that depend on the fact afterwards.
     """
     warehouse, table = shop.warehouse, t.LINE_FACT
+    # A high-water mark keeps late rows out of the stored item tables too.
+    for stale in filter(warehouse.head, (t.STAGED_ITEMS, t.ITEMS)):
+        rebuild(shop, stale)
+
     with scratch_folder(shop.spark) as scratch:
-        history = materialize(shop.compute(t.ITEMS, [staging.stage_items(shop[ITEM_LOGS])]), scratch)
-        versions = changed_rows(warehouse.read(t.ITEMS), history, t.ITEMS.key, PRICING_COLUMNS)
-        items = versions.selectExpr("explode(array(old.item_key, new.item_key)) AS item_key").distinct()
-        affected = materialize(items, scratch)
+        # A late row can displace a twin that named another item or time.
+        rivals = lookup(shop[ITEM_LOGS], late_rows.selectExpr("log_item_id").distinct(), ["log_item_id"], "semi")
+        affected = materialize(
+            summarize(rivals, ["item_key"], affected_from=f"min({parse_time('time_log_created_utc')})"), scratch
+        )
 
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return rows.join(affected, "item_key", "semi")
+        def affected_lines(lines: DataFrame) -> DataFrame:
+            return lines.join(affected, "item_key").where("time_order_received_utc >= affected_from")
 
-        inputs = (shop[t.STAGED_LINES], history, shop[t.PROMOTIONS])
-        repriced = facts.line_items(*map(of_affected, inputs), shop.settings)
+        catalog = (rows.join(affected, "item_key", "semi") for rows in shop.read(t.ITEMS, t.PROMOTIONS))
+        repriced = facts.line_items(affected_lines(shop[t.STAGED_LINES]), *catalog, shop.settings)
         values = [column for column in table.columns if column not in table.key]
         money_differs = " OR ".join(f"NOT old.{amount} <=> new.{amount}" for amount in t.LINE_MONEY)
-        differences = changed_rows(of_affected(warehouse.read(table)), repriced, table.key, values)
+        differences = changed_rows(affected_lines(warehouse.read(table)), repriced, table.key, values)
         changes = materialize(differences.where(f"old IS NULL OR new IS NULL OR {money_differs}"))
 
-        new_lines = changes.where("new IS NOT NULL").selectExpr(*table.key, "new.*")
-        warehouse.exchange(table, changes.selectExpr(*table.key), table.conform(new_lines))
-        warehouse.replace(t.ITEMS, t.ITEMS.conform(history))
+    new_lines = changes.where("new IS NOT NULL").selectExpr(*table.key, "new.*")
+    warehouse.exchange(table, changes.selectExpr(*table.key), table.conform(new_lines))
     return project(
         changes,
         *table.key,

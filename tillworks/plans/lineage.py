@@ -10,7 +10,7 @@ from tillworks.models import customers, dimensions, facts, products, sales, stag
 from tillworks.models import tables as t
 from tillworks.session import tune
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, read_feed
+from tillworks.sources.feeds import ITEM_LOGS, LANDING, PROMOS, PURCHASE_LOGS, Feed, read_feed
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Table, Warehouse
 
@@ -103,7 +103,8 @@ class Shop:
     @classmethod
     def reading(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Shop":
         """The data in a folder, which is either a warehouse or holds the raw feeds."""
-        return cls(tune(spark), data_dir, Warehouse(spark, data_dir), settings)
+        warehouse = Warehouse(spark, data_dir)
+        return cls(tune(spark), None if warehouse.root.exists(LANDING) else data_dir, warehouse, settings)
 
     @classmethod
     def writing(
@@ -125,14 +126,12 @@ class Shop:
 
         def find(table: Table) -> DataFrame:
             if table not in frames:
-                if self.warehouse.head(table):
-                    frames[table] = self.warehouse.read(table).drop(*AUDIT_COLUMNS)
-                elif table in MODELS:
-                    frames[table] = self.compute(table, [find(source) for source in MODELS[table].inputs])
-                elif self.data_dir:
+                if isinstance(table, Feed) and self.data_dir:
                     frames[table] = read_feed(self.spark, self.data_dir, table)
+                elif table in MODELS and not self.warehouse.head(table):
+                    frames[table] = self.compute(table, [find(source) for source in MODELS[table].inputs])
                 else:
-                    raise FileNotFoundError(f"{table.name} has not been landed, and no feed folder is given")
+                    frames[table] = self.warehouse.read(table).drop(*AUDIT_COLUMNS)
             return frames[table]
 
         return [find(table) for table in tables]

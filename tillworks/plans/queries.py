@@ -168,9 +168,9 @@ def restate_late_item_versions(
     """Store the line fact as priced with the punctual item changes, restate it with all and list what moved."""
     shop = Shop.writing(spark, data_dir, warehouse_dir)
     delay = f"{utc_micros('landed_at')} - unix_micros({parse_time('time_log_created_utc')})"
-    punctual = shop[ITEM_LOGS].where(f"({delay} > {grace // timedelta(microseconds=1)}L) IS NOT TRUE")
-    build(shop.using({ITEM_LOGS: punctual}), [t.STAGED_LINES, t.ITEMS, t.LINE_FACT])
-    return with_doubles(corrections.restate_line_fact(shop))
+    log, is_late = shop[ITEM_LOGS], f"({delay} > {grace // timedelta(microseconds=1)}L)"
+    build(shop.using({ITEM_LOGS: log.where(f"{is_late} IS NOT TRUE")}), [t.STAGED_LINES, t.LINE_FACT])
+    return with_doubles(corrections.restate_line_fact(shop, log.where(is_late)))
 
 
 def _backfill_feed(shop: Shop, table: Table, feed: Feed, runs: Runs) -> None:

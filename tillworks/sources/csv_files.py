@@ -68,7 +68,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def current_extract(spark: SparkSession, extract_dir: str) -> str:
     """The path of an extract's newest complete edition."""
     folder = Folder(spark, extract_dir)
-    for edition in reversed(_editions(folder)):
+    for edition in reversed(folder.names(".", _EDITION)):
         if folder.exists(f"{edition}/_COMPLETE"):
             return folder.path(edition)
     raise FileNotFoundError(f"{extract_dir} holds no complete extract")
@@ -82,12 +82,8 @@ def publish_extract(rows: DataFrame, extract_dir: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, extract_dir)
-    number = max((int(name.removeprefix(_EDITION)) for name in _editions(folder)), default=0) + 1
+    number = max((int(name.removeprefix(_EDITION)) for name in folder.names(".", _EDITION)), default=0) + 1
     edition = f"{_EDITION}{number:06d}"
     write_csv(rows, folder.path(edition))
     folder.create_text(f"{edition}/_COMPLETE", "")
     return read_csv(spark, folder.path(edition), rows.schema)
-
-
-def _editions(folder: Folder) -> list[str]:
-    return [name for name in folder.names(".") if name.startswith(_EDITION)]

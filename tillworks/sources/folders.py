@@ -23,12 +23,12 @@ class Folder:
         """Whether a file or folder exists."""
         return self._files.exists(self._entry(relative))
 
-    def names(self, relative: str) -> list[str]:
-        """The sorted names in a subfolder, without hidden ones; empty if it doesn't exist."""
+    def names(self, relative: str, prefix: str = "") -> list[str]:
+        """The sorted names with a prefix in a subfolder, without hidden ones; empty if it doesn't exist."""
         if not self.exists(relative):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._entry(relative)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(prefix) and not name.startswith(("_", ".")))
 
     def read_text(self, relative: str) -> str:
         """The content of a small file."""

@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.operators.frames import derive, project, stack, with_doubles
+from tillworks.operators.frames import derive, stack, with_doubles
 from tillworks.operators.joins import join_null_safe
 from tillworks.sources.folders import Folder
 from tillworks.sources.scratch import new_location
@@ -187,23 +187,26 @@ class Warehouse:
         written = self._write(table, stack([rows, survivors]) if touched else rows)
         self._commit(table, head, rows.schema, [*head.folders_but(touched), *written], run)
 
-    def superseded(self, table: Table) -> list[str]:
-        """Paths of the data folders that the current state doesn't use, for a retention policy to act on.
+    def superseded(self) -> list[str]:
+        """Paths of the data folders that no table's current state uses, for a retention policy to act on.
 
         They include any write that is still in progress.
         """
-        head = self.head(table)
-        data = f"{table.layer}/{table.name}/data"
-        folders = self.root.names(data)
-        if table.dated_by:
-            folders = [f"{write}/{period}" for write in folders for period in self.root.names(f"{data}/{write}")]
-        unused = set(folders) - set(head.folders if head else ())
-        return [self.root.path(f"{data}/{folder}") for folder in sorted(unused)]
+        paths = []
+        for layer in self.root.names("."):
+            for name in self.root.names(layer):
+                head, data = self.head(Table(name, layer, columns=())), f"{layer}/{name}/data"
+                used = set(head.folders if head else ())
+                for write in self.root.names(data, prefix=f"{WRITE_COLUMN}="):
+                    periods = self.root.names(f"{data}/{write}", prefix=f"{PERIOD_COLUMN}=")
+                    folders = [f"{write}/{period}" for period in periods] or [write]
+                    paths += [self.root.path(f"{data}/{folder}") for folder in folders if folder not in used]
+        return paths
 
     def _existing(self, table: Table) -> Commit:
         head = self.head(table)
         if head is None:
-            raise FileNotFoundError(f"{table.layer}.{table.name} has not been built in {self.root.location}")
+            raise FileNotFoundError(f"{table.layer}.{table.name} has not been written to {self.root.location}")
         return head
 
     def _scan(self, table: Table, schema: StructType, folders: Sequence[str]) -> DataFrame:
