@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -92,6 +92,12 @@ def test_marks_prune_months_and_reach_the_raw_feed(stored):
     assert "GreaterThanOrEqual(time_order_received_utc,2024-01-14)" in raw_plan
 
 
+def test_pricing_new_days_leaves_out_the_old_history(stored):
+    catalog = stored.read(t.ITEMS, t.PROMOTIONS)
+    recent = pricing.price_timeline(*catalog, since=date(2024, 1, 30))
+    assert recent.stretches.count() < pricing.price_timeline(*catalog).stretches.count() / 8
+
+
 def test_no_window_gathers_the_products_of_a_category(stored):
     metrics = stored[t.PRODUCT_PERFORMANCE].selectExpr(*t.PRODUCT_METRICS)
     windows = [line for line in plan_of(products.with_market_position(metrics)).splitlines() if " Window [" in line]

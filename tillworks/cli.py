@@ -79,7 +79,8 @@ def _load(shop: Shop, options: argparse.Namespace) -> None:
     """Bring tables and those upstream of them up to date incrementally."""
     tables = select(*options.select)
     run = LoadRun(options.run, shop.settings.as_of_date, options.landed_before)
-    load(shop, run, tables, _publisher(shop, options))
+    full_refresh = () if options.full_refresh is None else select(*options.full_refresh)
+    load(shop, run, tables, full_refresh, _publisher(shop, options))
     _show(inventory(shop.warehouse, tables), options)
 
 
@@ -158,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     building = command("build", _build, business, selection)
     building.add_argument("--run", help="a name under which a stopped build resumes")
     loading = command("load", _load, business, selection)
-    loading.add_argument("--run", type=int, required=True, help="a new number for each run; repeat it to resume")
+    loading.add_argument("--run", type=int, required=True, help="a higher number for each run; repeat it to resume")
+    loading.add_argument("--full-refresh", nargs="*", help="tables or layers to rebuild whole; all if none is named")
     loading.add_argument("--landed-before", type=datetime.fromisoformat, help="ignore rows from this UTC time on")
     restating = command("restate", _restate, business)
     restating.add_argument("--landed-since", type=datetime.fromisoformat, required=True, help="the last restatement")

@@ -1,4 +1,4 @@
-"""Products that a customer hasn't tried but is likely to buy, from an item-to-item nearest-neighbour model."""
+"""Products that a customer hasn't tried but is likely to buy, from an item-to-item model."""
 
 from datetime import date, timedelta
 
@@ -13,8 +13,12 @@ from tillworks.sources.scratch import materialize
 
 TRIAL_WINDOW = timedelta(days=90)
 
+# Weaker ties between two items are mostly chance; on held-out orders, counting them lowered the hit rate.
+MIN_SHARED_PURCHASES = 2
+MIN_LIKENESS = 0.015
 
-def recommend(lines: DataFrame, cut_off: date, count: int = 5, neighbours: int = 50) -> DataFrame:
+
+def recommend(lines: DataFrame, cut_off: date, count: int = 5) -> DataFrame:
     """The ``count`` best new items for every customer who ordered before the cut-off. Later lines aren't read.
 
     Every item that a customer has bought votes for its neighbours, the more so the more often it was bought.
@@ -28,9 +32,9 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 5, neighbours: int =
     history = lookup(bought, catalog, ["item_key"]).selectExpr("customer_key", "rank", "times")
 
     # From here on an item is known by its popularity rank, which is much lighter to shuffle than its key.
-    nearest = _nearest(training.join(catalog, "item_key", "semi"), catalog, neighbours)
+    neighbours = _neighbours(training.join(catalog, "item_key", "semi"), catalog)
     votes = project(
-        lookup(spread(history, "customer_key", "rank"), nearest, ["rank"]),
+        lookup(spread(history, "customer_key", "rank"), neighbours, ["rank"]),
         "customer_key",
         # An item without neighbours votes for itself, which is void since it has been tried.
         rank="coalesce(partner_rank, rank)",
@@ -64,11 +68,11 @@ def _recommendable(bought: DataFrame, cut_off: date) -> DataFrame:
     return with_rank(specialties, "buyers", ["item_key"], "rank")
 
 
-def _nearest(lines: DataFrame, catalog: DataFrame, neighbours: int) -> DataFrame:
-    """Each item's closest partners by the cosine of their purchases, weighted up if they are being tried a lot."""
-    pairs = affinity.partners(affinity.pair_counts(affinity.distinct_baskets(lines)))
+def _neighbours(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Items that are alike by the cosine of their purchases. A partner that is being tried a lot weighs more."""
+    pairs = affinity.partners(affinity.pair_counts(affinity.distinct_baskets(lines), MIN_SHARED_PURCHASES))
     scored = derive(pairs, likeness="pair_purchases / sqrt(double(purchases) * partner_purchases)")
-    closest = top_per_group(scored, neighbours, "item_key", "likeness DESC, partner")
-    rated = lookup(closest, project(catalog, "trial_rate", partner="item_key", partner_rank="rank"), ["partner"])
+    alike = scored.where(f"likeness >= {MIN_LIKENESS}")
+    rated = lookup(alike, project(catalog, "trial_rate", partner="item_key", partner_rank="rank"), ["partner"])
     ranked = lookup(rated, project(catalog, "item_key", "rank"), ["item_key"])
     return project(ranked, "rank", "partner_rank", weight="likeness * sqrt(trial_rate)")

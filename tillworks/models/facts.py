@@ -1,5 +1,7 @@
 """The two facts: priced lines and whole purchases."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tillworks.functions.numbers import money, percent, quotient, sum_if
@@ -31,10 +33,17 @@ def price_lines(staged_lines: DataFrame, timeline: PriceTimeline) -> DataFrame:
 
 
 def line_items(
-    staged_lines: DataFrame, items: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS
+    staged_lines: DataFrame,
+    items: DataFrame,
+    promotions: DataFrame,
+    settings: Settings = DEFAULTS,
+    since: date | None = None,
 ) -> DataFrame:
-    """``fact_purchase_line_items``: lines priced with the item version and promotion of their order time."""
-    return price_lines(staged_lines, price_timeline(items, promotions, settings))
+    """``fact_purchase_line_items``: lines priced with the item version and promotion of their order time.
+
+    A line without an item version at that time is dropped. ``since`` promises that no line is dated earlier.
+    """
+    return price_lines(staged_lines, price_timeline(items, promotions, settings, since))
 
 
 def purchases(lines: DataFrame, **measures: str) -> DataFrame:

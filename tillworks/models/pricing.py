@@ -4,12 +4,13 @@ Item versions and promotions are combined on the small side, into one timeline w
 lines then need a single join, which can't multiply them however many promotions compete.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import start_of_day
+from tillworks.functions.times import day_literal, start_of_day
 from tillworks.operators.dedup import ascending
 from tillworks.operators.frames import derive, project
 from tillworks.operators.intervals import DayGrid, crowded_cells, interval_join, settle_overlaps
@@ -72,9 +73,18 @@ def trading_grid(settings: Settings) -> DayGrid:
     return DayGrid(settings.calendar_start, min(settings.calendar_end, settings.as_of_date), settings.time_zone)
 
 
-def price_timeline(items: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS) -> PriceTimeline:
-    """Combine item versions and promotions. Among competing promotions the highest discount applies."""
+def price_timeline(
+    items: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS, since: date | None = None
+) -> PriceTimeline:
+    """Combine item versions and promotions. Among competing promotions the highest discount applies.
+
+    With ``since``, only orders from that day on can be priced, and the history before it costs nothing.
+    """
     grid = trading_grid(settings)
+    if since:
+        grid = replace(grid, first_day=max(grid.first_day, since))
+        items = items.where(f"valid_to > {start_of_day(day_literal(since), grid.zone)}")
+        promotions = promotions.where(f"promo_end_date > {day_literal(since)}")
     stretches = settle_overlaps(
         promotions, "item_key", "promo_start_date", "promo_end_date", _PROMOTION, _BEST_PROMOTION_FIRST, grid
     )

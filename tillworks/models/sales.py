@@ -1,5 +1,7 @@
 """The sales and basket marts: the facts with everything attached that an analyst would have to join."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tillworks.functions import labels
@@ -19,15 +21,17 @@ def sales_summary(
     customers: DataFrame,
     dates: DataFrame,
     settings: Settings = DEFAULTS,
+    since: date | None = None,
 ) -> DataFrame:
     """``mart_sales_summary``: every priced line with its item, promotion, customer and calendar attributes.
 
     Lines that were priced in the same plan still carry their item and promotion and aren't joined to them
     again. Stored lines are, and all stay even if the catalog has changed since they were priced.
-    ``is_first_purchase`` holds for all orders of a customer's first day.
+    ``is_first_purchase`` holds for all orders of a customer's first day. ``since`` promises that no line is dated
+    earlier.
     """
     if not set(VERSION_COLUMNS) <= set(lines.columns):
-        lines = price_timeline(items, promotions, settings).attach(lines, "left")
+        lines = price_timeline(items, promotions, settings, since).attach(lines, "left")
     with_customers = lookup(lines, project(customers, "customer_key", *CUSTOMER_ATTRIBUTES), ["customer_key"])
     return derive(
         with_calendar(with_customers, dates),

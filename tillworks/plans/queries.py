@@ -5,7 +5,7 @@ seeing what had landed by its time. Without ``warehouse_dir`` the tables go to a
 ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from tillworks.operators.frames import project, stack, with_doubles
 from tillworks.plans import corrections
 from tillworks.plans.build import build, inventory, rebuild
 from tillworks.plans.incremental import LoadRun, load, load_table, load_with_lookback
-from tillworks.plans.lineage import Shop
+from tillworks.plans.lineage import Shop, select
 from tillworks.plans.statistics import COLUMN_STATISTICS, refresh_column_statistics
 from tillworks.sources import catalog
 from tillworks.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, PURCHASE_UPDATES, Feed
@@ -32,11 +32,16 @@ BACKFILL = (
 Runs = Sequence[LoadRun]
 
 
-def full_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build, register and analyze all fifteen tables; return each one's row count and control total."""
-    shop = Shop.writing(spark, data_dir, warehouse_dir)
-    build(shop, after_write=lambda table: catalog.publish(shop.warehouse, table))
-    return inventory(shop.warehouse)
+def full_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, only: Sequence[str] = ()
+) -> DataFrame:
+    """Build, register and analyze all fifteen tables; return each one's row count and control total.
+
+    ``only`` narrows the build to tables or layers, such as ``["marts"]``, or ``["dim_items+"]`` with dependents.
+    """
+    shop, tables = Shop.writing(spark, data_dir, warehouse_dir), select(*only)
+    build(shop, tables, after_write=lambda table: catalog.publish(shop.warehouse, table))
+    return inventory(shop.warehouse, tables)
 
 
 def fact_layout_and_statistics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,13 +58,20 @@ def fact_layout_and_statistics(spark: SparkSession, data_dir: str, warehouse_dir
 
 
 def incremental_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: Runs = BACKFILL
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    runs: Runs = BACKFILL,
+    full_refresh: Collection[Table] = (),
 ) -> DataFrame:
-    """Load all fifteen tables run after run; return each one's size after each run."""
+    """Load all fifteen tables run after run; return each one's size after each run.
+
+    Nine tables are extended behind their marks, unless they are listed in ``full_refresh``; six are rebuilt.
+    """
     shop = Shop.writing(spark, data_dir, warehouse_dir)
     sizes = []
     for run in runs:
-        load(shop, run)
+        load(shop, run, full_refresh=full_refresh)
         sizes.append(project(inventory(shop.warehouse), run.stamp, "table_name", "row_count"))
     return stack(sizes)
 

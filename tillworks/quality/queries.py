@@ -7,21 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.models import tables as t
 from tillworks.operators.frames import with_doubles
 from tillworks.plans.build import build, computed_once
-from tillworks.plans.lineage import Shop
+from tillworks.plans.lineage import Shop, select, with_upstream
 from tillworks.quality import audits, expectations, suites
 from tillworks.quality.checks import Check
 from tillworks.sources.feeds import ITEM_LOGS
 from tillworks.sources.warehouse import Table
 
 
-def run_all_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build all tables from raw feeds, test them, store every result and return the verdict of each suite.
+def run_all_checks(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    only: Sequence[str] = (),
+    raise_on_errors: bool = False,
+) -> DataFrame:
+    """Build the tables from raw feeds, test them, store every result and return the verdict of each suite.
 
-    Pass the result to :func:`tillworks.quality.suites.require_passed` to stop a job on errors.
+    ``only`` narrows the tests to some tables or layers. A suite with errors has ``passed`` false, and with
+    ``raise_on_errors`` it also raises once all suites have run. Warnings never fail a suite.
     """
-    shop = Shop.writing(spark, data_dir, warehouse_dir)
-    build(shop)
-    return suites.run_checks(shop)
+    shop, tables = Shop.writing(spark, data_dir, warehouse_dir), select(*only)
+    build(shop, with_upstream(tables))
+    verdicts = suites.run_checks(shop, tables if only else None)
+    if raise_on_errors:
+        suites.require_passed(verdicts)
+    return verdicts
 
 
 def check_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,8 @@ class Warehouse:
         """
         head = self.head(table)
         if head is None:
-            return self.replace(table, rows, run)
+            self.replace(table, rows, run)
+            return
         rows = _widened(_stamped(rows), head.schema)
         added = self._write(table, rows)
         keys = self._scan(table, rows.schema, added).selectExpr(*table.key)
@@ -181,7 +182,8 @@ class Warehouse:
         """
         head = self.head(table)
         if head is None:
-            return self.replace(table, rows, run)
+            self.replace(table, rows, run)
+            return
         rows = _widened(_stamped(rows), head.schema)
         touched, survivors = self._withdraw(table, head, withdrawn, months)
         written = self._write(table, stack([rows, survivors]) if touched else rows)

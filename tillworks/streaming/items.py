@@ -23,7 +23,8 @@ def item_history(shop: Shop) -> StreamJob:
     def apply(changes: DataFrame) -> None:
         changed = t.STAGED_ITEMS.conform(staging.flatten_payloads(changes))
         if not warehouse.head(t.ITEMS):
-            return warehouse.replace(t.ITEMS, t.ITEMS.conform(dimensions.item_history(changed)))
+            warehouse.replace(t.ITEMS, t.ITEMS.conform(dimensions.item_history(changed)))
+            return
         stored = t.STAGED_ITEMS.conform(derive(warehouse.read(t.ITEMS), time_log_created_utc="valid_from"))
         outdated, valid = (stored.join(changes, "log_item_id", how) for how in ("semi", "anti"))
         with scratch_folder(shop.spark) as scratch:
