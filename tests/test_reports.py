@@ -19,6 +19,13 @@ def test_report_on_raw_feeds_equals_its_sql(spark, shop_data, name):
     assert_same_rows(getattr(queries, name)(spark, shop_data.path), shop_data.expected(name))
 
 
+def test_summaries_come_in_display_order(spark, built, shop_data):
+    classes = [row.delivery_distance_category for row in queries.area_served(spark, built(shop_data)).collect()]
+    assert classes == ["Very Close", "Close", "Medium", "Far"]
+    *months, undated = [row[:2] for row in queries.revenue_by_month(spark, built(shop_data)).collect()]
+    assert months == sorted(months) and undated == (None, None)
+
+
 def test_thresholds_are_within_a_point_of_the_quartiles(spark, built, any_data):
     buyers = any_data.expected("mart_customer_summary").filter("total_purchases > 0").df()
     thresholds = tuples(queries.approx_segment_thresholds(spark, built(any_data)))

@@ -36,6 +36,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_order(frame: DataFrame, *criteria: str) -> DataFrame:
+    """Sort a result for display, ascending with nulls last."""
+    return frame.orderBy(*(F.expr(sql).asc_nulls_last() for sql in criteria))
+
+
 def with_doubles(frame: DataFrame) -> DataFrame:
     """Turn exact decimals into doubles, once all arithmetic is done and a result is handed out."""
     return frame.selectExpr(

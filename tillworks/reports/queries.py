@@ -1,15 +1,17 @@
 """Entry points for the reports.
 
 ``data_dir`` is a built warehouse, in which case a report only scans its mart, or a folder of raw feeds, in
-which case the parts of the mart that it needs are computed on the way.
+which case the parts of the mart that it needs are computed on the way. Summaries and top lists come in display
+order; lists that grow with the customers or products aren't sorted.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.labels import DISTANCE_CLASSES, PROMO_USAGE_BANDS, position
 from tillworks.models import tables as t
-from tillworks.operators.frames import with_doubles
+from tillworks.operators.frames import in_order, with_doubles
 from tillworks.plans.lineage import Shop
 from tillworks.reports import baskets, customers, extracts, products, sales, sketches
 from tillworks.settings import DEFAULTS
@@ -17,10 +19,13 @@ from tillworks.sources.csv_files import publish_extract
 from tillworks.sources.scratch import new_location
 from tillworks.sources.warehouse import Table
 
+_BY_MONTH = ("year", "month")
+
 
 def area_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """What area the shop serves: purchases, distance and revenue by delivery distance class."""
-    return with_doubles(sales.area_served(_mart(spark, data_dir, t.SALES)))
+    report = sales.area_served(_mart(spark, data_dir, t.SALES))
+    return _for_display(report, position("delivery_distance_category", DISTANCE_CLASSES))
 
 
 def top_items_sold(spark: SparkSession, data_dir: str, since: date = sales.REPORT_START) -> DataFrame:
@@ -35,37 +40,37 @@ def item_price_and_quantity(spark: SparkSession, data_dir: str, since: date = sa
 
 def promo_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, lines and purchases on promotion in each month."""
-    return with_doubles(sales.promo_items_by_month(_mart(spark, data_dir, t.SALES)))
+    return _for_display(sales.promo_items_by_month(_mart(spark, data_dir, t.SALES)), *_BY_MONTH)
 
 
 def promo_items_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units on promotion and their discount cost in each quarter."""
-    return with_doubles(sales.promo_items_by_quarter(_mart(spark, data_dir, t.SALES)))
+    return _for_display(sales.promo_items_by_quarter(_mart(spark, data_dir, t.SALES)), "year", "quarter")
 
 
 def fees_vs_basket_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service and courier fees against basket value in each month."""
-    return with_doubles(sales.fees_vs_basket_by_month(_mart(spark, data_dir, t.SALES)))
+    return _for_display(sales.fees_vs_basket_by_month(_mart(spark, data_dir, t.SALES)), *_BY_MONTH)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product revenue, purchases and customers in each month."""
-    return with_doubles(sales.revenue_by_month(_mart(spark, data_dir, t.SALES)))
+    return _for_display(sales.revenue_by_month(_mart(spark, data_dir, t.SALES)), *_BY_MONTH)
 
 
 def courier_costs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courier costs in each month."""
-    return with_doubles(sales.courier_costs_by_month(_mart(spark, data_dir, t.SALES)))
+    return _for_display(sales.courier_costs_by_month(_mart(spark, data_dir, t.SALES)), *_BY_MONTH)
 
 
 def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and buyers by month, quarter and year, with a grand total."""
-    return with_doubles(sales.sales_by_period(_mart(spark, data_dir, t.SALES)))
+    return _for_display(sales.sales_by_period(_mart(spark, data_dir, t.SALES)), "year", "quarter", "month")
 
 
 def category_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers consume each category month by month."""
-    return with_doubles(sales.category_consumption(_mart(spark, data_dir, t.SALES)))
+    return _for_display(sales.category_consumption(_mart(spark, data_dir, t.SALES)), *_BY_MONTH, "-revenue")
 
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +80,13 @@ def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_uptake_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers use promotions, and whether heavy users are worth more."""
-    return with_doubles(customers.promo_uptake_bands(_mart(spark, data_dir, t.CUSTOMER_SUMMARY)))
+    report = customers.promo_uptake_bands(_mart(spark, data_dir, t.CUSTOMER_SUMMARY))
+    return _for_display(report, position("promo_usage_category", PROMO_USAGE_BANDS))
 
 
 def returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers come back, by frequency segment."""
-    return with_doubles(customers.returning_customers(_mart(spark, data_dir, t.CUSTOMER_SUMMARY)))
+    return _for_display(customers.returning_customers(_mart(spark, data_dir, t.CUSTOMER_SUMMARY)), "segment_order")
 
 
 def promo_hunters(spark: SparkSession, data_dir: str, min_usage_percent: float = 20) -> DataFrame:
@@ -97,12 +103,13 @@ def at_risk_customers(
 
 def recency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active, recent, inactive and churned customers."""
-    return with_doubles(customers.recency_bands(_mart(spark, data_dir, t.CUSTOMER_SUMMARY)))
+    return _for_display(customers.recency_bands(_mart(spark, data_dir, t.CUSTOMER_SUMMARY)), "band_order")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention of every first-purchase cohort."""
-    return with_doubles(customers.cohort_retention(_mart(spark, data_dir, t.CUSTOMER_HISTORY)))
+    report = customers.cohort_retention(_mart(spark, data_dir, t.CUSTOMER_HISTORY))
+    return _for_display(report, "cohort_month_label", *_BY_MONTH)
 
 
 def first_time_promo_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +119,13 @@ def first_time_promo_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_engagement(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Active customers, purchases and order value through a year."""
-    return with_doubles(customers.monthly_engagement(_mart(spark, data_dir, t.CUSTOMER_HISTORY), year))
+    return _for_display(customers.monthly_engagement(_mart(spark, data_dir, t.CUSTOMER_HISTORY), year), *_BY_MONTH)
 
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between frequency segments."""
-    return with_doubles(customers.segment_transitions(_mart(spark, data_dir, t.CUSTOMER_HISTORY)))
+    report = customers.segment_transitions(_mart(spark, data_dir, t.CUSTOMER_HISTORY))
+    return _for_display(report, *_BY_MONTH, "-customer_count")
 
 
 def common_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +135,7 @@ def common_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_composition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases by basket size and category diversity."""
-    return with_doubles(baskets.composition_matrix(_mart(spark, data_dir, t.BASKETS)))
+    return _for_display(baskets.composition_matrix(_mart(spark, data_dir, t.BASKETS)), "-purchase_count")
 
 
 def repeated_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +150,8 @@ def star_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underperforming_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The underperforming products of each category, summed up."""
-    return with_doubles(products.underperforming_categories(_mart(spark, data_dir, t.PRODUCT_PERFORMANCE)))
+    report = products.underperforming_categories(_mart(spark, data_dir, t.PRODUCT_PERFORMANCE))
+    return _for_display(report, "-total_revenue")
 
 
 def rising_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,5 +203,9 @@ def _mart(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Shop.reading(spark, data_dir)[table]
 
 
+def _for_display(report: DataFrame, *order: str) -> DataFrame:
+    return in_order(with_doubles(report), *order)
+
+
 def _export(rows: DataFrame, extract_dir: str | None) -> DataFrame:
     return publish_extract(with_doubles(rows), extract_dir or new_location(rows.sparkSession))
