@@ -53,6 +53,24 @@ def test_a_backfill_equals_its_sql(spark, request, dataset, query):
     assert_same_rows(query(spark, data.path), data.expected(query.__name__))
 
 
+def test_a_stopped_or_repeated_backfill_counts_no_row_twice(spark, awkward_data, tmp_path):
+    with stopped_before_commit_of(monitors.FEED_QUALITY.name):
+        queries.stream_feed_quality(spark, awkward_data.path, str(tmp_path))
+    for _ in range(2):
+        days = queries.stream_feed_quality(spark, awkward_data.path, str(tmp_path))
+        assert_same_rows(days, awkward_data.expected("stream_feed_quality"))
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    job, inbox = monitors.feed_quality(Shop.writing(spark, None, str(tmp_path / "warehouse"))), tmp_path / "inbox"
+    inbox.mkdir()
+    for key in "abc":
+        pq.write_table(feeds.as_table(job.feed, [purchase(key)]), inbox / f"{key}.parquet")
+    job.start(str(inbox), batch_bytes=1).awaitTermination()
+    assert job.warehouse.head(job.table).version == 3
+    assert tuples(stored(job), "row_count") == [(3,)]
+
+
 def test_a_correction_reopens_only_the_months_that_it_touches(spark, tmp_path):
     data_dir = feeds.write(tmp_path / "feeds", item_logs=[change("1")])
     job, inbox = purchases.customer_months(Shop.writing(spark, data_dir, str(tmp_path / "warehouse"))), tmp_path / "in"

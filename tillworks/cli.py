@@ -111,7 +111,7 @@ def _sql(shop: Shop, options: argparse.Namespace) -> None:
 
 def _stream(shop: Shop, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that appear in a folder."""
-    STREAMS[options.name](shop).start(options.inbox, options.every).awaitTermination()
+    STREAMS[options.name](shop).start(options.inbox, options.every, options.batch_bytes).awaitTermination()
 
 
 def _superseded(shop: Shop, options: argparse.Namespace) -> None:
@@ -171,5 +171,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("inbox")
     streaming.add_argument("--every", help="such as '1 hour'; without it, stop once the inbox is drained")
+    streaming.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     command("superseded", _superseded)
     return parser

@@ -73,6 +73,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return rows
 
 
-def stream_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    """A feed as a stream of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(feed.schema).parquet(inbox)
+def stream_feed(spark: SparkSession, inbox: str, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
+    """A feed as a stream of the Parquet files that appear in a folder, oldest first, in batches of a bounded size."""
+    options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(feed.schema).options(**options).parquet(inbox)

@@ -1,5 +1,7 @@
 """Small files and listings on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,24 +34,23 @@ class Folder:
 
     def read_text(self, relative: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._entry(relative))
-        try:
+        with closing(self._files.open(self._entry(relative))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create_text(self, relative: str, text: str) -> None:
-        """Make a new small file appear whole, by writing it under a hidden name first."""
+    @contextmanager
+    def creating(self, relative: str) -> Iterator[str]:
+        """Make a new file or folder appear whole: write it to the hidden path that this yields."""
         target = self._entry(relative)
         pending = self._hadoop_path(target.getParent(), f"_pending-{uuid4().hex}")
-        stream = self._files.create(pending, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        yield pending.toString()
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(self.path(relative))
 
+    def create_text(self, relative: str, text: str) -> None:
+        """Make a new small file appear whole."""
+        with self.creating(relative) as path, closing(self._files.create(self._hadoop_path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
     def _entry(self, relative: str):
         return self._hadoop_path(self.path(relative))
 

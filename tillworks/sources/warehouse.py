@@ -59,6 +59,11 @@ class Table:
     filtered_by: Sequence[str] = ()
     internal: Sequence[str] = ()
 
+    @property
+    def folder(self) -> str:
+        """The table's place within a warehouse."""
+        return f"{self.layer}/{self.name}"
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The columns to store, followed by any extra expressions."""
         return rows.selectExpr(*self.columns, *self.internal, *extra)
@@ -113,11 +118,11 @@ class Warehouse:
 
     def data_path(self, table: Table) -> str:
         """The folder above all data folders of a table."""
-        return self.root.path(f"{table.layer}/{table.name}/data")
+        return self.root.path(f"{table.folder}/data")
 
     def head(self, table: Table) -> Commit | None:
         """The current state of a table; None if it has never been written."""
-        commits = f"{table.layer}/{table.name}/commits"
+        commits = f"{table.folder}/commits"
         names = self.root.names(commits)
         if not names:
             return None
@@ -249,7 +254,7 @@ class Warehouse:
         rows.write.options(**options).partitionBy(*partitions).parquet(f"{self.data_path(table)}/{write}")
         if not partitions:
             return [write]
-        return [f"{write}/{period}" for period in self.root.names(f"{table.layer}/{table.name}/data/{write}")]
+        return [f"{write}/{period}" for period in self.root.names(f"{table.folder}/data/{write}")]
 
     def _commit(
         self, table: Table, base: Commit | None, schema: StructType, folders: Sequence[str], run: str | None
@@ -257,7 +262,7 @@ class Warehouse:
         """Publish the state that follows ``base``. Fails if another writer has published one meanwhile."""
         version = base.version + 1 if base else 1
         entry = {"version": version, "schema": schema.jsonValue(), "folders": list(folders), "run": run}
-        self.root.create_text(f"{table.layer}/{table.name}/commits/{version:010d}.json", json.dumps(entry))
+        self.root.create_text(f"{table.folder}/commits/{version:010d}.json", json.dumps(entry))
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

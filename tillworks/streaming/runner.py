@@ -30,31 +30,37 @@ class StreamJob:
     apply: Callable[[DataFrame], None]
     output_mode: str = "update"
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files in a folder, at an interval such as '5 minutes' or else until none is left.
+    def start(self, inbox: str, every: str | None = None, batch_bytes: int | None = None) -> StreamingQuery:
+        """Follow the Parquet files in a folder, at an interval such as '1 hour' or else until none is left.
 
-        The checkpoint lies with the table, so starting again resumes where the last run stopped.
+        The checkpoint lies with the table, so starting again resumes where the last run stopped. With
+        ``batch_bytes`` a backlog is worked off in batches of about that size.
         """
-        changes = self.track(stream_feed(self.warehouse.spark, inbox, self.feed))
+        changes = self.track(stream_feed(self.warehouse.spark, inbox, self.feed, batch_bytes))
         writer = (
             changes.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_batch)
-            .option("checkpointLocation", self.warehouse.root.path(f"{self.table.layer}/{self.table.name}/checkpoint"))
+            .option("checkpointLocation", self.warehouse.root.path(f"{self.table.folder}/checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with _one_state_store_per_core(self.warehouse.spark):
             return writer.start()
 
     def backfill(self, archive: DataFrame, batches: int = 3) -> DataFrame:
-        """Feed rows that have already landed through the stream, in equal spans of landing time; return the table."""
+        """Feed rows that have already landed through the stream, in equal spans of landing time; return the table.
+
+        The deliveries are kept beside the checkpoint, so a stopped or repeated backfill feeds no row twice.
+        """
         landed = utc_micros("landed_at")
         [(first, last)] = archive.selectExpr(f"coalesce(min({landed}), 0)", f"coalesce(max({landed}), 0)").collect()
         span = (last - first) // batches + 1
-        with scratch_folder(self.warehouse.spark) as inbox:
-            for start in range(first, first + batches * span, span):
+        root, inbox = self.warehouse.root, f"{self.table.folder}/backfill"
+        for number, start in enumerate(range(first, first + batches * span, span)):
+            if not root.exists(f"{inbox}/{number}"):
                 delivery = archive.where(f"landed_at >= {_landing(start)} AND landed_at < {_landing(start + span)}")
-                delivery.write.mode("append").parquet(inbox.location)
-                self.start(inbox.location).awaitTermination()
+                with root.creating(f"{inbox}/{number}") as path:
+                    delivery.write.parquet(path)
+            self.start(root.path(f"{inbox}/[0-9]*")).awaitTermination()
         return self.table.present(self.warehouse.read(self.table))
 
     def _on_batch(self, changes: DataFrame, _batch_id: int) -> None:
