@@ -66,6 +66,16 @@ def test_recommendations_follow_taste_over_popularity_and_ignore_the_future(spar
     assert tuples(for_ada, "position", "item_key") == [(1, "honey"), (2, "cola"), (3, "gum")]
 
 
+def test_bulk_orders_make_no_neighbours(spark):
+    bulk = [(f"order{n}", "wholesaler", f"item{item:03}") for n in range(2) for item in range(300)]
+    singles = [(f"single{n}", f"c{n}", f"item{n:03}") for n in range(4)]
+    lines = spark.createDataFrame(bulk + singles, "purchase_key STRING, customer_key STRING, item_key STRING")
+    lists = recommendations.recommend(lines.selectExpr("*", "DATE'2023-01-01' AS order_date"), CUT_OFF)
+    assert tuples(lists.where("customer_key = 'c0'"), "position", "item_key", "score") == [
+        (n, f"item{n:03}", 0.0) for n in range(1, 6)
+    ]
+
+
 def test_churn_scores_describe_every_earlier_customer(spark, built, any_data):
     expected = (
         any_data.expected("fact_purchases")

@@ -25,17 +25,21 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return summarize(derive(baskets, item_key="explode(items)"), ["item_key"], purchases="sum(purchases)")
 
 
-def pair_counts(baskets: DataFrame, min_purchases: int = 1) -> DataFrame:
-    """For items ``item_a < item_b``, the purchases that hold both and those that hold each."""
+def pair_counts(baskets: DataFrame, min_purchases: int = 1, **measures: str) -> DataFrame:
+    """For items ``item_a < item_b``, the purchases that hold both and those that hold each.
+
+    ``measures`` are further aggregates over the baskets that hold both.
+    """
     pairs = summarize(
         pairs_of(baskets.drop("basket"), "items"),
         ["first AS item_a", "second AS item_b"],
         pair_purchases="sum(purchases)",
+        **measures,
     ).where(f"pair_purchases >= {min_purchases}")
     counts = item_counts(baskets)
     for side in "ab":
         pairs = lookup(pairs, counts.toDF(f"item_{side}", f"purchases_{side}"), [f"item_{side}"])
-    return pairs.selectExpr("item_a", "item_b", "pair_purchases", "purchases_a", "purchases_b")
+    return pairs.selectExpr("item_a", "item_b", "pair_purchases", "purchases_a", "purchases_b", *measures)
 
 
 def partners(pairs: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def partners(pairs: DataFrame) -> DataFrame:
         f"item_{other} AS partner, purchases_{other} AS partner_purchases)"
         for own, other in ("ab", "ba")
     )
-    return pairs.selectExpr(f"inline(array({', '.join(sides)}))", "pair_purchases")
+    return pairs.selectExpr(f"inline(array({', '.join(sides)}))", "* EXCEPT (item_a, item_b, purchases_a, purchases_b)")
 
 
 def cooccurrence(lines: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from tillworks.sources.scratch import materialize
 
 TRIAL_WINDOW = timedelta(days=90)
 
-# Weaker ties between two items are mostly chance; on held-out orders, counting them lowered the hit rate.
-MIN_SHARED_PURCHASES = 2
-MIN_LIKENESS = 0.015
+# Each purchase of an item is shared out equally among the other items of its basket, and a neighbour is an item
+# that gets at least this share. Bulk orders thus say little, and the shares leave room for 200 neighbours at most.
+MIN_SHARE = 0.005
 
 
 def recommend(lines: DataFrame, cut_off: date, count: int = 5) -> DataFrame:
@@ -69,10 +69,15 @@ def _recommendable(bought: DataFrame, cut_off: date) -> DataFrame:
 
 
 def _neighbours(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Items that are alike by the cosine of their purchases. A partner that is being tried a lot weighs more."""
-    pairs = affinity.partners(affinity.pair_counts(affinity.distinct_baskets(lines), MIN_SHARED_PURCHASES))
-    scored = derive(pairs, likeness="pair_purchases / sqrt(double(purchases) * partner_purchases)")
-    alike = scored.where(f"likeness >= {MIN_LIKENESS}")
+    """Each item's neighbours, weighted by the cosine of their purchases and by how much they are being tried."""
+    pairs = affinity.pair_counts(
+        derive(affinity.distinct_baskets(lines), others="size(items) - 1"),
+        millionths="sum(purchases * (1000000 div others))",
+    )
+    alike = derive(
+        affinity.partners(pairs).where(f"millionths >= {MIN_SHARE} * 1000000 * purchases"),
+        likeness="pair_purchases / sqrt(double(purchases) * partner_purchases)",
+    )
     rated = lookup(alike, project(catalog, "trial_rate", partner="item_key", partner_rank="rank"), ["partner"])
     ranked = lookup(rated, project(catalog, "item_key", "rank"), ["item_key"])
     return project(ranked, "rank", "partner_rank", weight="likeness * sqrt(trial_rate)")
