@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from tests.comparing import assert_same_rows
 from tillworks.models import facts, pricing, products
 from tillworks.models import tables as t
 from tillworks.operators.frames import derive, summarize
@@ -65,6 +66,18 @@ def test_a_hot_customer_is_split_even_against_a_freshly_aggregated_dimension(hot
     assert "skew=true" in plan_of(lookup(hot_lines, customers, ["customer_key"]), run=True)
 
 
+@pytest.mark.parametrize("table", [t.SALES, t.PRODUCT_PERFORMANCE], ids=lambda table: table.name)
+def test_split_and_shuffled_joins_give_the_same_rows(spark, awkward_data, configure, table):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1"})
+    assert_same_rows(table.present(Shop.reading(spark, awkward_data.path)[table]), awkward_data.expected(table.name))
+
+
+def test_versions_meet_promotions_in_a_splittable_join(stored, configure):
+    configure(AS_IF_LARGE)
+    plan = plan_of(pricing.price_timeline(*stored.read(t.ITEMS, t.PROMOTIONS)).stretches)
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*isnull\(\w*cell[^\n]*ENSURE_REQUIREMENTS", plan)) == 2
+
+
 def test_prices_are_broadcast_only_below_the_measured_limit(stored, monkeypatch):
     timeline = pricing.price_timeline(*stored.read(t.ITEMS, t.PROMOTIONS))
     assert "BroadcastHashJoin [_point_key" in plan_of(timeline.stored().attach(stored[t.STAGED_LINES]))

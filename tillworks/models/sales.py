@@ -26,9 +26,10 @@ def sales_summary(
     """``mart_sales_summary``: every priced line with its item, promotion, customer and calendar attributes.
 
     Lines that were priced in the same plan still carry their item and promotion and aren't joined to them
-    again. Stored lines are, and all stay even if the catalog has changed since they were priced.
-    ``is_first_purchase`` holds for all orders of a customer's first day. ``since`` promises that no line is dated
-    earlier.
+    again. Stored lines are, and all stay even if the catalog has changed since they were priced. With
+    ``since``, the caller promises that no line is dated before that day.
+
+    ``is_first_purchase`` holds for all orders of a customer's first day.
     """
     if not set(VERSION_COLUMNS) <= set(lines.columns):
         lines = price_timeline(items, promotions, settings, since).attach(lines, "left")
