@@ -39,6 +39,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },

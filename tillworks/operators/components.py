@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.operators.frames import project, summarize
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, scratch_folder
 
 _BOTH_DIRECTIONS = "inline(array(struct(high AS node, low AS neighbour), struct(low AS node, high AS neighbour)))"
 
@@ -16,10 +16,11 @@ _BOTH_DIRECTIONS = "inline(array(struct(high AS node, low AS neighbour), struct(
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``component`` for every node with an edge to another. A component is named by its least node."""
     links = project(edges.where(f"{one} != {other}"), high=f"greatest({one}, {other})", low=f"least({one}, {other})")
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _only_stars(links):
-            return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
+    with scratch_folder(edges.sparkSession) as passes:
+        while True:
+            links = materialize(_small_star(_large_star(links)), passes)
+            if _only_stars(links):
+                return materialize(links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:

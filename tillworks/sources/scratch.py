@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import os
 import re
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,19 @@ from tillworks.sources.folders import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a folder that lasts until Spark ends, inside
+    ``$TILLWORKS_LOCAL_DIR`` or else the session's warehouse folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+    parent = os.environ.get("TILLWORKS_LOCAL_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    context.setCheckpointDir(TemporaryFolder(spark, parent).location)
     return context.getCheckpointDir()
 
 
@@ -31,12 +36,12 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def materialize(frame: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
+def materialize(frame: DataFrame, folder: TemporaryFolder | None = None, compression: str | None = None) -> DataFrame:
     """Compute a frame once and read it back from Parquet.
 
     This cuts its lineage, lets several consumers prune it separately and tells Spark its true size.
     """
     folder = folder or scratch_folder(frame.sparkSession)
     path = folder.path(uuid4().hex)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return folder.spark.read.schema(frame.schema).parquet(path)
