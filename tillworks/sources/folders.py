@@ -47,9 +47,13 @@ class Folder:
             raise FileExistsError(self.path(relative))
 
     def create_text(self, relative: str, text: str) -> None:
+        """Make a new small text file appear whole."""
+        self.create_bytes(relative, text.encode())
+
+    def create_bytes(self, relative: str, content: bytes) -> None:
         """Make a new small file appear whole."""
         with self.creating(relative) as path, closing(self._files.create(self._hadoop_path(path), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def _entry(self, relative: str):
         return self._hadoop_path(self.path(relative))
