@@ -63,8 +63,7 @@ def in_any_order(rows) -> list[tuple]:
 
 def assert_untouched(result: DataFrame, *replaced: str) -> None:
     """The clashing columns came through with their values, except those that the operator is meant to set."""
-    names = [f"`{name}`" for name in CLASHING if name not in replaced]
-    assert {value for row in result.select(*names).collect() for value in row} == {"mine"}
+    assert {row[name] for row in result.collect() for name in CLASHING if name not in replaced} == {"mine"}
     assert len(set(result.columns)) == len(result.columns)
 
 

@@ -42,6 +42,7 @@ def test_signals_equal_brute_force(spark):
     expected = [(doc_id, *plain_signals(text)) for doc_id, text in rows]
     assert in_any_order(measured.select("doc_id", *SIGNALS).collect()) == in_any_order(expected)
     assert not re.search("Python|Arrow|Exchange", physical_plan(measured))
+    assert_untouched(measured, "n_words")
 
 
 def test_allowed_failures_follow_the_exact_binomial_distribution(spark):

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import carry, column, let, release
+from tillworks.llm.columns import let, with_fields
 from tillworks.operators.frames import summarize
 
 # Fields nested deeper than this have no path.
@@ -165,19 +165,21 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
         raise ValueError("two layouts answer for the same field paths")
     known = F.lit(sorted({path for layout in layouts for path in (*layout.required, *layout.optional)}))
 
-    def convert(parsed: Column, fingerprint: Column) -> Column:
-        applies = [(layout, fingerprint.isin(*layout.fingerprints())) for layout in layouts]
-        names = (F.when(chosen, layout.name) for layout, chosen in applies)
-        turns = (F.when(chosen, layout.read(parsed)) for layout, chosen in applies)
-        result = {"fingerprint": fingerprint, "layout": F.coalesce(*names), "turns": F.coalesce(*turns)}
-        return F.struct(*(value.alias(name) for name, value in result.items()))
-
-    # Values that come out of a generator are computed once: the optimizer copies them into no filter or lambda.
-    described = let("parsed", "try_parse_json(record)", f"named_struct('parsed', parsed, 'paths', {_FIELD_PATHS})")
-    rows = carry(records, record=column(record)).selectExpr("row", f"inline(array({described}))")
-    fingerprint = F.sha2(F.array_join(F.array_intersect(known, "paths"), "\n"), 256)
-    converted = F.inline(F.zip_with(F.array("parsed"), F.array(fingerprint), convert))
-    return release(rows.select("row", "paths", converted), "paths", "fingerprint", "layout", "turns")
+    def fingerprinted(found: Column) -> Column:
+        return found.withField("fingerprint", F.sha2(F.array_join(F.array_intersect(known, found.paths), "\n"), 256))
+
+    def converted(found: Column) -> Column:
+        applies = [(layout, found.fingerprint.isin(*layout.fingerprints())) for layout in layouts]
+        return F.struct(
+            found.paths.alias("paths"),
+            found.fingerprint.alias("fingerprint"),
+            F.coalesce(*(F.when(chosen, layout.name) for layout, chosen in applies)).alias("layout"),
+            F.coalesce(*(F.when(chosen, layout.read(found.parsed)) for layout, chosen in applies)).alias("turns"),
+        )
+
+    described = f"named_struct('parsed', parsed, 'paths', {_FIELD_PATHS})"
+    found = F.array(F.expr(let("parsed", f"try_parse_json(`{record}`)", described)))
+    return with_fields(records, F.transform(F.transform(found, fingerprinted), converted)[0])
 
 
 def layout_census(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:

@@ -19,6 +19,16 @@ def release(rows: DataFrame, /, *kept: str, **columns: str | Column) -> DataFram
     return rows.select(*own, *results.values())
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any with the same names.
+
+    Coming out of a generator, they are computed once however often later filters and lambdas refer to them.
+    """
+    fields = F.inline(F.array(struct))
+    added = {name.lower() for name in rows.select(fields).columns}
+    return rows.select(*(column(name) for name in rows.columns if name.lower() not in added), fields)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -1,8 +1,9 @@
 """Counts that tell prose from junk, computed within each row by built-in functions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.llm.columns import carry, let, release
+from tillworks.llm.columns import let, with_fields
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -30,8 +31,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
     }
     fields = ", ".join(f"'{name}', bigint({sql})" for name, sql in counts.items())
     signals = let("words", f"regexp_extract_all(text, {_WORD}, 0)", f"named_struct({fields})")
-    # Coming out of a generator, the counts are computed once however often later filters refer to them.
-    return release(carry(docs, text="coalesce(text, '')").selectExpr("row", f"inline(array({signals}))"), *SIGNALS)
+    return with_fields(docs, F.expr(let("text", "coalesce(text, '')", signals)))
 
 
 def _repeated_words() -> str:
