@@ -72,6 +72,11 @@ def shop_data() -> Dataset:
     return Dataset.at(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> Dataset:
+    return Dataset.at(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> Dataset:
     return Dataset.at(feeds.write(tmp_path_factory.mktemp("awkward"), **feeds.awkward()))

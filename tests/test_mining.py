@@ -29,19 +29,33 @@ def test_itemsets_inside_very_large_baskets_are_found(spark):
     )
 
 
-def test_recommendations_are_new_complete_and_hold_up_on_later_orders(spark, built, any_data):
+def test_completion_rules_worked_out_by_hand(spark):
+    baskets = ["abc", "abc", "ab", "a", "c", "d", "d", "d"]
+    lines = spark.createDataFrame(
+        [(str(n), item) for n, items in enumerate(baskets) for item in items], "purchase_key STRING, item_key STRING"
+    )
+    assert tuples(affinity.completion_rules(lines, min_purchases=2, max_size=3, min_percent=75)) == [
+        ("a", "b", 3, 0.75, 2.0),
+        ("a,c", "b", 2, 1.0, 8 / 3),
+        ("b", "a", 3, 1.0, 2.0),
+        ("b,c", "a", 2, 1.0, 2.0),
+    ]
+
+
+def hits_of_recommendations(spark, data, data_dir: str) -> tuple[int, int, int]:
+    """Check that all lists are new and complete. Return their hits, those of popularity and the possible ones."""
     before, after = defaultdict(set), defaultdict(set)
-    lines = any_data.expected("fact_purchase_line_items").filter("customer_key IS NOT NULL")
+    lines = data.expected("fact_purchase_line_items").filter("customer_key IS NOT NULL")
     for customer, item, day in lines.project("customer_key, item_key, order_date").fetchall():
         (before if day < CUT_OFF else after)[customer].add(item)
     buyers = Counter(item for items in before.values() for item in items)
     by_popularity = sorted((item for item in buyers if 2 * buyers[item] <= len(before)), key=lambda i: (-buyers[i], i))
 
     lists = defaultdict(list)
-    for customer, *entry in tuples(queries.customer_recommendations(spark, built(any_data))):
+    for customer, *entry in tuples(queries.customer_recommendations(spark, data_dir)):
         lists[customer].append(entry)
     assert set(lists) <= set(before)
-    hits = popular_hits = 0
+    hits = popular_hits = eligible = 0
     for customer, tried in before.items():
         candidates = [item for item in by_popularity if item not in tried]
         positions, items, scores = zip(*lists[customer]) if lists[customer] else ((), (), ())
@@ -50,10 +64,21 @@ def test_recommendations_are_new_complete_and_hold_up_on_later_orders(spark, bui
         assert list(scores) == sorted(scores, reverse=True)
         hits += bool(after[customer] & set(items))
         popular_hits += bool(after[customer] & set(candidates[:5]))
+        eligible += bool(after[customer] & set(candidates))
+    return hits, popular_hits, eligible
+
+
+def test_recommendations_are_new_complete_and_hold_up_on_later_orders(spark, built, any_data):
+    hits, popular_hits, _ = hits_of_recommendations(spark, any_data, built(any_data))
     if popular_hits >= 50:
         assert hits >= 0.9 * popular_hits
 
 
+def test_with_many_customers_recommendations_clearly_beat_popularity(spark, large_data):
+    hits, popular_hits, eligible = hits_of_recommendations(spark, large_data, large_data.path)
+    assert eligible >= 1000 and hits >= 1.1 * popular_hits
+
+
 def test_recommendations_follow_taste_over_popularity_and_ignore_the_future(spark):
     early, late = date(2023, 1, 1), date(2023, 12, 1)
     orders = [(f"fan{n}", early, ["tea", "honey"]) for n in range(3)] + [(f"c{n}", early, ["cola"]) for n in range(5)]
@@ -66,13 +91,13 @@ def test_recommendations_follow_taste_over_popularity_and_ignore_the_future(spar
     assert tuples(for_ada, "position", "item_key") == [(1, "honey"), (2, "cola"), (3, "gum")]
 
 
-def test_bulk_orders_make_no_neighbours(spark):
+def test_every_pair_that_was_bought_together_carries_weight(spark):
     bulk = [(f"order{n}", "wholesaler", f"item{item:03}") for n in range(2) for item in range(300)]
     singles = [(f"single{n}", f"c{n}", f"item{n:03}") for n in range(4)]
     lines = spark.createDataFrame(bulk + singles, "purchase_key STRING, customer_key STRING, item_key STRING")
-    lists = recommendations.recommend(lines.selectExpr("*", "DATE'2023-01-01' AS order_date"), CUT_OFF)
-    assert tuples(lists.where("customer_key = 'c0'"), "position", "item_key", "score") == [
-        (n, f"item{n:03}", 0.0) for n in range(1, 6)
+    lists = recommendations.recommend(lines.selectExpr("*", "DATE'2023-01-01' AS order_date"), CUT_OFF, count=2000)
+    assert tuples(lists.where("customer_key = 'c0'"), "item_key", "score > 0") == [
+        (f"item{n:03}", True) for n in range(1, 300)
     ]
 
 

@@ -13,9 +13,8 @@ from tillworks.sources.scratch import materialize
 
 TRIAL_WINDOW = timedelta(days=90)
 
-# Each purchase of an item is shared out equally among the other items of its basket, and a neighbour is an item
-# that gets at least this share. Bulk orders thus say little, and the shares leave room for 200 neighbours at most.
-MIN_SHARE = 0.005
+# A long shortlist is expanded in blocks of this many ranks.
+_BLOCK = 1024
 
 
 def recommend(lines: DataFrame, cut_off: date, count: int = 5) -> DataFrame:
@@ -39,11 +38,12 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 5) -> DataFrame:
         # An item without neighbours votes for itself, which is void since it has been tried.
         rank="coalesce(partner_rank, rank)",
         # In whole billionths, votes add up to the same score in any order.
-        vote="bigint(ln(1 + times) * weight * 1e9)",
+        vote="ceil(ln(1 + times) * weight * 1e9)",
     )
     # Whatever a customer has bought, their most popular candidates lie within that many ranks plus `count`.
     shortlists = summarize(history, ["customer_key"], depth=f"count(rank) + {count}")
-    popular = project(shortlists, "customer_key", rank="explode(sequence(1, depth))")
+    blocks = derive(shortlists, first=f"explode(sequence(1L, depth, {_BLOCK}L))")
+    popular = project(blocks, "customer_key", rank=f"explode(sequence(first, least(first + {_BLOCK - 1}, depth)))")
 
     options = summarize(
         stack([votes, popular, history]),
@@ -69,15 +69,15 @@ def _recommendable(bought: DataFrame, cut_off: date) -> DataFrame:
 
 
 def _neighbours(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each item's neighbours, weighted by the cosine of their purchases and by how much they are being tried."""
+    """All items that each item has been bought with, weighted by their cosine and by how much they are being tried.
+
+    A purchase of an item is shared out equally among the other items of its basket, so bulk orders say little.
+    """
     pairs = affinity.pair_counts(
         derive(affinity.distinct_baskets(lines), others="size(items) - 1"),
-        millionths="sum(purchases * (1000000 div others))",
-    )
-    alike = derive(
-        affinity.partners(pairs).where(f"millionths >= {MIN_SHARE} * 1000000 * purchases"),
-        likeness="pair_purchases / sqrt(double(purchases) * partner_purchases)",
+        millionths="sum(purchases * ceil(1e6 / others))",
     )
+    alike = derive(affinity.partners(pairs), likeness="millionths / 1e6 / sqrt(double(purchases) * partner_purchases)")
     rated = lookup(alike, project(catalog, "trial_rate", partner="item_key", partner_rank="rank"), ["partner"])
     ranked = lookup(rated, project(catalog, "item_key", "rank"), ["item_key"])
     return project(ranked, "rank", "partner_rank", weight="likeness * sqrt(trial_rate)")
