@@ -25,7 +25,12 @@ SELECT customer_key, year(month_end)::INTEGER AS year, month(month_end)::INTEGER
     month_end AS month_end_date, year(first_purchase_date)::INTEGER AS cohort_year,
     month(first_purchase_date)::INTEGER AS cohort_month, left(first_purchase_date::VARCHAR, 7) AS cohort_month_label,
     first_purchase_date, age AS months_since_first_purchase,
-    COLUMNS(order_months.* EXCLUDE (customer_key, month_end)) AS '\0_this_month', age = 0 AS is_first_month,
+    purchases AS purchases_this_month, revenue AS revenue_this_month, basket_value AS basket_value_this_month,
+    items_purchased AS items_purchased_this_month, items_on_promotion AS items_on_promotion_this_month,
+    promotion_discount AS promotion_discount_this_month,
+    purchases_with_promotions AS purchases_with_promotions_this_month, service_fees AS service_fees_this_month,
+    courier_fees AS courier_fees_this_month, avg_order_value AS avg_order_value_this_month,
+    avg_basket_value AS avg_basket_value_this_month, age = 0 AS is_first_month,
     age = 0 AND all_promoted AS all_items_on_promotion_first_month,
     age = 0 AND any_promoted AS has_promotion_items_first_month,
     age = 0 AND all_promoted AS promotion_only_purchase_first_month,

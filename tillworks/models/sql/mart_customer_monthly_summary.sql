@@ -11,7 +11,11 @@ WITH so_far AS (
     WHERE e.month_start_date <= m.month_start_date
     GROUP BY ALL
 )
-SELECT m.*, COLUMNS(so_far.* EXCLUDE (customer_key, month_start_date)) AS 'total_\0_till_date',
+SELECT m.*, purchases AS total_purchases_till_date, revenue AS total_revenue_till_date,
+    basket_value AS total_basket_value_till_date, items AS total_items_till_date,
+    items_on_promotion AS total_items_on_promotion_till_date, promotion_discount AS total_promotion_discount_till_date,
+    purchases_with_promotions AS total_purchases_with_promotions_till_date,
+    service_fees AS total_service_fees_till_date, courier_fees AS total_courier_fees_till_date,
     cents{100 * purchases_with_promotions / purchases} AS promotion_usage_percentage_till_date,
     cents{100 * items_on_promotion / nullif(items, 0)} AS items_on_promotion_percentage_till_date,
     cents{100 * promotion_discount / nullif(basket_value, 0)} AS discount_savings_percentage_till_date,

@@ -9,11 +9,10 @@ WITH totals AS (
     LEFT JOIN fact_purchases USING (customer_key)
     GROUP BY ALL
 )
-SELECT customer_key, COLUMNS('^days_since_'), orders AS total_purchases, COLUMNS('_purchase_date$'),
+SELECT customer_key, days_since_first_purchase, days_since_last_purchase, orders AS total_purchases,
+    first_purchase_date, last_purchase_date,
     (last_purchase_date - first_purchase_date)::INTEGER AS customer_lifetime_days, segment AS customer_segment,
-    ['No Revenue', 'Low Value', 'Medium Value', 'High Value', 'Very High Value'][
-        1 + len(list_filter([0, 190, 310, 490], lambda bound: revenue > bound OR revenue < 0))
-    ] AS customer_value_segment,
+    coalesce(value_segment, 'Very High Value') AS customer_value_segment,
     revenue AS total_revenue, baskets AS total_basket_value, service AS total_service_fees,
     courier AS total_courier_fees, fees AS total_fees,
     cents{IF(orders = 0, 0, revenue / orders)} AS avg_order_value,
@@ -26,3 +25,4 @@ SELECT customer_key, COLUMNS('^days_since_'), orders AS total_purchases, COLUMNS
     cents{IF(baskets = 0, 0, 100 * fees / baskets)} AS avg_fees_as_percent_of_basket
 FROM totals
 JOIN frequency_segments ON orders BETWEEN fewest AND most
+LEFT JOIN value_segments ON revenue BETWEEN least_revenue AND most_revenue

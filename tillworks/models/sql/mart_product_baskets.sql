@@ -9,15 +9,15 @@ WITH contents AS (
     GROUP BY ALL
 )
 SELECT purchase_key, customer_key, order_date, year, quarter, month, season, is_weekend, first_purchase_date,
-    coalesce(order_date > first_purchase_date, false) AS is_repeat_purchase, COLUMNS('_list$'),
-    categories AS unique_categories_in_basket,
-    ['Single Item', 'Two Items', 'Small Basket', 'Medium Basket', 'Large Basket'][
-        1 + len(list_filter([1, 2, 5, 10], lambda bound: unique_items > bound))
-    ] AS basket_size,
-    coalesce(['Single Category', 'Two Categories'][categories], 'Multi-Category') AS basket_category_diversity,
+    coalesce(order_date > first_purchase_date, false) AS is_repeat_purchase, item_names_list, item_keys_list,
+    categories_list, categories AS unique_categories_in_basket, basket_size,
+    CASE categories WHEN 1 THEN 'Single Category' WHEN 2 THEN 'Two Categories' ELSE 'Multi-Category' END
+        AS basket_category_diversity,
     total_basket_value, total_order_value, total_items, unique_items, items_on_promotion_count,
     promotion_discount_amount, has_promotion_items, promoted_lines AS line_items_on_promotion,
     mean_count AS avg_item_quantity_per_line_item, top_count AS max_item_quantity_in_basket,
-    COLUMNS('^delivery_distance_'), COLUMNS('_fee$'), total_fees, time_order_received_utc
+    delivery_distance_meters, delivery_distance_category, service_fee, courier_base_fee, total_fees,
+    time_order_received_utc
 FROM fact_purchases
 JOIN contents USING (purchase_key)
+JOIN basket_sizes ON unique_items BETWEEN fewest AND most

@@ -1,4 +1,4 @@
-SELECT COLUMNS('^basket_'), count(purchase_key) AS purchase_count, mean(total_basket_value) AS avg_basket_value,
-    mean(total_items) AS avg_items
+SELECT basket_size, basket_category_diversity, count(*) AS purchase_count,
+    avg(total_basket_value) AS avg_basket_value, avg(total_items) AS avg_items
 FROM mart_product_baskets
 GROUP BY ALL

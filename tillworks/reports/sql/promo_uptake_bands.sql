@@ -1,11 +1,8 @@
-SELECT [
-        'No Promo Usage', 'Low Promo Usage (1-24%)', 'Medium Promo Usage (25-49%)', 'High Promo Usage (50-74%)',
-        'Very High Promo Usage (75%+)'
-    ][5 - len(list_filter([0.01, 25, 50, 75], lambda bound: promotion_usage_percentage < bound))]
-        AS promo_usage_category,
+SELECT coalesce(band, 'Very High Promo Usage (75%+)') AS promo_usage_category,
     count(*) AS customer_count,
     cents{100 * sum(purchases_with_promotions) / nullif(sum(total_purchases), 0)} AS avg_promo_usage_pct,
     cents{avg(total_revenue)} AS avg_revenue, cents{avg(total_purchases)} AS avg_purchases,
     cents{avg(discount_savings_percentage)} AS avg_discount_savings_pct
 FROM mart_customer_summary
+LEFT JOIN promo_usage_bands ON promotion_usage_percentage BETWEEN least_percent AND most_percent
 GROUP BY ALL

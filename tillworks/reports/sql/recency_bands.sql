@@ -1,9 +1,5 @@
-SELECT ['Active (0-7 days)', 'Recent (8-30 days)', 'Inactive (31-90 days)', 'Churned (>90 days)'][band]
-        AS recency_category,
-    band::INTEGER AS band_order, count(*) AS customer_count, mean(total_revenue) AS avg_revenue,
-    mean(total_purchases) AS avg_purchases
-FROM (
-    SELECT *, 1 + len(list_filter([7, 30, 90], lambda bound: days_since_last_purchase > bound)) AS band
-    FROM mart_customer_summary
-)
-GROUP BY band
+SELECT recency_category, band_order, count(*) AS customer_count, avg(total_revenue) AS avg_revenue,
+    avg(total_purchases) AS avg_purchases
+FROM mart_customer_summary
+JOIN idle_bands ON days_since_last_purchase BETWEEN fewest_days AND most_days
+GROUP BY ALL
