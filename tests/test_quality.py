@@ -93,3 +93,24 @@ def test_warnings_on_one_layer_do_not_block_publication(spark, tmp_path):
     assert verdicts.count() == 4
     findings = shop.warehouse.read(suites.CHECK_RESULTS).where("status != 'pass'")
     assert tuples(findings, "table_name", "column_name", "status") == [("stg_item_logs", "brand_name", "warn")]
+
+
+def test_promotion_outcomes_worked_out_by_hand(spark, tmp_path):
+    promos = [
+        *[promo("2023-05-10", "2023-05-11", "30")] * 2,
+        promo("2023-05-09", "2023-05-11", "20"),
+        promo("2023-05-01", "2023-05-10", "40"),
+        promo("2023-05-10", "2023-05-10", "50"),
+        promo("soon", "2023-05-11", "60"),
+        promo("2023-05-10", "2023-05-11", "70", item="mate"),
+    ]
+    data_dir = feeds.write(tmp_path, item_logs=[change("1")], promos=promos, purchase_logs=map(purchase, "pq"))
+    columns = ("discount_percentage", "copies", "lines_covered", "lines_priced", "outcome")
+    assert tuples(queries.promotion_outcomes(spark, data_dir), *columns) == [
+        (20, 1, 2, 0, "outbid"),
+        (30, 2, 2, 2, "applied"),
+        (40, 1, 0, 0, "no_sales"),
+        (50, 1, 0, 0, "empty_window"),
+        (60, 1, 0, 0, "unreadable_window"),
+        (70, 1, 0, 0, "unknown_item"),
+    ]
