@@ -6,6 +6,7 @@ from tillworks.models import tables as t
 from tillworks.plans import queries
 from tillworks.plans.build import build, inventory
 from tillworks.plans.lineage import MODELS, Shop, select
+from tillworks.sources import catalog
 
 
 def test_tables_are_selected_by_name_layer_and_lineage():
@@ -22,7 +23,8 @@ def test_a_full_build_is_measured_registered_and_analyzed(spark, request, datase
     data = request.getfixturevalue(dataset)
     assert_same_rows(queries.full_build(spark, data.path, str(tmp_path / dataset)), data.expected("full_build"))
     for table in MODELS:
-        described = dict(row[:2] for row in spark.sql(f"DESC EXTENDED {dataset}_{table.layer}.{table.name}").collect())
+        state = catalog.state_table(spark, f"{dataset}_{table.layer}.{table.name}")
+        described = dict(row[:2] for row in spark.sql(f"DESC EXTENDED {state}").collect())
         assert described["load_time"] == "timestamp" and described["Statistics"].endswith("rows")
 
 

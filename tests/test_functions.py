@@ -75,44 +75,18 @@ def test_months_apart_counts_boundaries(values):
 def test_a_document_is_parsed_whole_or_not_at_all(spark):
     # The broken documents are made up for this test.
     texts = ['{"a": "x", "b": [1]}', '{"a": "x", "b": [1', '{"a": "x"}}', '{"a": "x"} y', "{'a': 'x'}", '["x"]', ""]
-    texts.append('{"a": "x", "b": [1,, 2], "c": {}}')
-    parsed = spark.createDataFrame([(text,) for text in texts], "text STRING").selectExpr(
-        documents.parse_enveloped("text", "STRUCT<a: STRING, b: ARRAY<INT>>") + " AS envelope"
+    texts += ['{"a": "x", "b": [1,, 2], "c": {}}', '{"a": "x"},"y":1', '{"a": "x"}]', '{"a": "x"},{}', None]
+    whole = ['{"a": "x", "b": [1, {}], "c": 2}', '{"a": "earlier", "a": "x"}']
+    parsed = spark.createDataFrame([(text,) for text in whole + texts], "text STRING").selectExpr(
+        "text", documents.parse_enveloped("text") + " AS envelope"
     )
-    assert [a for (a,) in parsed.selectExpr(documents.unwrap("envelope") + ".a").collect()] == ["x", *[None] * 7]
-
-
-@pytest.mark.parametrize(
-    ("classify", "scheme", "inputs", "places"),
-    [
-        (labels.distance_class, labels.DISTANCE_CLASSES, "-1 1999 2000 4999 5000 9999 10000 NULL", "0 0 1 1 2 2 3 3"),
-        (labels.basket_size, labels.BASKET_SIZES, "1 2 3 5 6 10 11 NULL", "0 1 2 2 3 3 4 4"),
-        (labels.category_diversity, labels.CATEGORY_DIVERSITIES, "0 1 2 3", "2 0 1 2"),
-        (labels.season, labels.SEASONS, "12 1 2 3 5 6 8 9 11", "0 0 0 1 1 2 2 3 3"),
-        (labels.recency_band, labels.RECENCY_BANDS, "-1 7 8 30 31 90 91", "0 0 1 1 2 2 3"),
-        (labels.promo_usage_band, labels.PROMO_USAGE_BANDS, "0 0.01 24.99 25 50 74.99 75 NULL", "0 1 1 2 3 3 4 4"),
-        (
-            lambda purchases: labels.frequency_segment(purchases, DEFAULTS.frequency_limits),
-            labels.FREQUENCY_SEGMENTS,
-            "0 1 2 25 26 40 41 63 64",
-            "0 1 2 2 3 3 4 4 5",
-        ),
-        (
-            lambda revenue: labels.value_segment(revenue, DEFAULTS.value_limits),
-            labels.VALUE_SEGMENTS,
-            "-0.01 0 0.01 190 190.01 310 490 490.01",
-            "4 0 1 1 2 2 3 4",
-        ),
-        (
-            lambda growth: labels.growth_trend(growth, "10.10"),
-            labels.GROWTH_TRENDS,
-            "25.11 25.10 10.11 10.10 -4.89 -4.90 NULL",
-            "0 1 1 2 2 3 3",
-        ),
-    ],
-)
-def test_label_boundaries(values, classify, scheme, inputs, places):
-    assert values(map(classify, inputs.split())) == [scheme[int(place)] for place in places.split()]
+    value = documents.unwrap("envelope", "text", "STRUCT<a: STRING, b: ARRAY<INT>>")
+    assert [row[0] for row in parsed.selectExpr(value).collect()] == [
+        ("x", [1, None]),
+        ("x", None),
+        ("x", [1]),
+        *[None] * 11,
+    ]
 
 
 def test_performance_classes(values):

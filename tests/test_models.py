@@ -8,9 +8,10 @@ import pytest
 from tests import feeds
 from tests.comparing import assert_same_rows, tuples
 from tests.feeds import change, promo, purchase
-from tillworks.models import queries
+from tillworks.models import pricing, queries
 from tillworks.models import tables as t
 from tillworks.plans.lineage import MODELS, Shop
+from tillworks.quality.queries import oversized_numbers
 from tillworks.settings import DEFAULTS, Settings
 
 
@@ -88,8 +89,9 @@ def test_names_fall_back_to_the_first(shop_of):
     ]
 
 
-@pytest.mark.parametrize("small_catalog", [False, True])
-def test_a_line_gets_the_version_of_its_order_time(shop_of, small_catalog):
+@pytest.mark.parametrize("broadcast_limit", [0, pricing.BROADCAST_LIMIT_BYTES])
+def test_a_line_gets_the_version_of_its_order_time(shop_of, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(pricing, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     log = [
         change("1", time="2023-01-01 00:00:00 Z", price=1),
         change("2", time="2023-03-01 12:00:00 Z", price=2),
@@ -103,7 +105,7 @@ def test_a_line_gets_the_version_of_its_order_time(shop_of, small_catalog):
         purchase("way later", "2090-01-01 00:00:00 Z"),
         purchase("unknown item", basket=[("mate", 1)]),
     ]
-    shop = shop_of(Settings(small_catalog=small_catalog), item_logs=log, purchase_logs=orders)
+    shop = shop_of(item_logs=log, purchase_logs=orders)
     assert tuples(shop[t.LINE_FACT], "purchase_key", "unit_price_at_purchase") == [
         ("at start", 1.0),
         ("just before", 1.0),
@@ -160,3 +162,33 @@ def test_money_is_conserved_from_layer_to_layer(spark, built, shop_data):
     assert total(t.SALES, revenue, "year IS NOT NULL") == total(t.PRODUCT_PERFORMANCE, "revenue")
     order_value = total(t.PURCHASE_FACT, "total_order_value", "customer_key IS NOT NULL")
     assert order_value == total(t.CUSTOMER_SUMMARY, "total_revenue")
+
+
+def test_misshapen_elements_void_nothing_else_and_trailing_text_voids_all(shop_of):
+    offers = [{"product_base_price": 2, "vat_rate_in_percent": 7}, "x"]
+    log = [
+        change("1", name=[{"lang": "en", "value": "Tea"}, 7], price_attributes=offers),
+        change("2", text='{"brand_name":"A"},"x":1'),
+    ]
+    shop = shop_of(item_logs=log, purchase_logs=[purchase("p", basket='[{"item_key":"tea","item_count":1}],"x":1')])
+    assert tuples(shop[t.STAGED_ITEMS], "brand_name", "item_name_en", "product_price_incl_vat", "vat_rate_percent") == [
+        ("Acme", "Tea", 2.0, 7),
+        (None, None, None, None),
+    ]
+    assert shop[t.STAGED_LINES].isEmpty()
+
+
+def test_huge_amounts_are_kept_and_those_beyond_all_bounds_are_reported(spark, shop_of):
+    orders = [
+        purchase("huge", basket=[("tea", 4)], total_basket_value=1e24, service_fee=1e16),
+        purchase("beyond", basket=[("gum", 10**18)], service_fee=1e30, courier_base_fee=float("inf")),
+    ]
+    shop = shop_of(item_logs=[change("1", price=1e16), change("2", "cola", price=1e40)], purchase_logs=orders)
+    assert tuples(shop[t.PURCHASE_FACT], "service_fee", "total_basket_value_before_discounts", "avg_item_price") == [
+        (1e16, 4e16, 2.5e23)
+    ]
+    assert tuples(oversized_numbers(spark, shop.data_dir), "row_key", "field", "double(value)") == [
+        ("2", "product_base_price", 1e40),
+        ("beyond", "item_count", 1e18),
+        ("beyond", "service_fee", 1e30),
+    ]

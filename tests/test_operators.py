@@ -83,10 +83,8 @@ def test_settled_stretches_have_the_best_window_of_every_day(spark, draw):
             assert found == [best] or (best is None and not found)
 
 
-@pytest.mark.parametrize("most_crowded", [0, 2, 100])
-def test_interval_join_is_exact_however_many_cells_are_sliced(spark, draw, monkeypatch, most_crowded):
-    monkeypatch.setattr(intervals, "MAX_CROWDED_CELLS", most_crowded)
-
+@pytest.mark.parametrize("sliced", [0, 2, 100])
+def test_interval_join_is_exact_however_many_cells_are_sliced(spark, draw, sliced):
     def moment():
         return START_MICROS + draw.randrange(70 * 24) * HOUR + draw.choice([0, 0, -1, 1])
 
@@ -97,7 +95,8 @@ def test_interval_join_is_exact_however_many_cells_are_sliced(spark, draw, monke
     )
     left = derive(spark.createDataFrame(moments, "k STRING, at BIGINT"), at="timestamp_micros(at)")
     crowded = intervals.crowded_cells(right, "k", "s", GRID)
-    assert min(most_crowded, 5) <= crowded.count() <= most_crowded
+    assert 5 <= crowded.count() <= 100
+    crowded = crowded.orderBy("_crowd").limit(sliced)
 
     joined = intervals.interval_join(left, right, "k", "at", "s", "e", GRID, crowded=crowded)
     assert tuples(joined, "k", "unix_micros(at)", "unix_micros(s)", "unix_micros(e)") == sorted(

@@ -9,7 +9,9 @@ from tests.comparing import assert_same_rows, tuples
 from tests.feeds import change, purchase
 from tests.stopping import stopped_before_commit_of
 from tillworks.plans.lineage import Shop
+from tillworks.sources.warehouse import BUCKETS_OPTION
 from tillworks.streaming import items, monitors, purchases, queries
+from tillworks.streaming.runner import STATE_OPTIONS
 
 
 def deliver(job, inbox, rows) -> None:
@@ -61,6 +63,35 @@ def test_a_stopped_or_repeated_backfill_counts_no_row_twice(spark, awkward_data,
         assert_same_rows(days, awkward_data.expected("stream_feed_quality"))
 
 
+def test_a_backfill_follows_a_feed_that_has_grown(spark, tmp_path):
+    rows = [purchase("a"), purchase("b", landed=datetime(2023, 6, 3))]
+    first = feeds.write(tmp_path / "before", purchase_logs=rows)
+    queries.stream_feed_quality(spark, first, str(tmp_path / "warehouse"))
+    grown = feeds.write(tmp_path / "after", purchase_logs=[*rows, rows[0], purchase("c", landed=datetime(2023, 6, 9))])
+    days = queries.stream_feed_quality(spark, grown, str(tmp_path / "warehouse"))
+    assert tuples(days, "day(landed_date)", "row_count") == [(1, 2), (3, 1), (9, 1)]
+
+
+def test_state_is_lean_and_off_the_heap_and_a_correction_rewrites_one_bucket(spark, tmp_path, configure):
+    configure({BUCKETS_OPTION: "8"})
+    data_dir = feeds.write(tmp_path / "feeds", item_logs=[change("1")])
+    job, inbox = purchases.line_facts(Shop.writing(spark, data_dir, str(tmp_path / "warehouse"))), tmp_path / "in"
+    inbox.mkdir()
+    pq.write_table(feeds.as_table(job.feed, [purchase(f"p{n}", customer=f"c{n}") for n in range(99)]), inbox / "a")
+    job.start(str(inbox), state_partitions=3).awaitTermination()
+    before = set(stored(job).inputFiles())
+
+    checkpoint = tmp_path / "warehouse" / job.table.folder / "checkpoint"
+    assert len(list(checkpoint.glob("state/0/*/1.changelog"))) == 3
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
+    assert not any(b"basket" in file.read_bytes() for file in checkpoint.glob("state/0/0/_metadata/schema"))
+    assert all(spark.conf.get(option, None) is None for option in STATE_OPTIONS)
+
+    deliver(job, inbox, [purchase("p1", basket=[("tea", 2)], customer="c1", landed=datetime(2023, 9, 1))])
+    assert tuples(stored(job), "sum(item_count)") == [(100,)]
+    assert len(before) == 8 and len(before - set(stored(job).inputFiles())) == 1
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     job, inbox = monitors.feed_quality(Shop.writing(spark, None, str(tmp_path / "warehouse"))), tmp_path / "inbox"
     inbox.mkdir()

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 from tests.comparing import tuples
 from tillworks.plans.statistics import refresh_column_statistics
 from tillworks.sources import catalog, scratch
-from tillworks.sources.warehouse import PERIOD_OPTION, Table, Warehouse, period_of
+from tillworks.sources.warehouse import BUCKETS_OPTION, PERIOD_OPTION, Table, Warehouse, period_of
 
 EVENTS = Table("events", "facts", ["k", "day", "v"], key=["k"], dated_by="day", sorted_by=["k"], filtered_by=["v"])
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 15) for month in (1, 2, 3))
@@ -98,6 +99,32 @@ def test_day_folders_narrow_merges_and_lookups_and_mix_with_month_folders(spark,
     assert tuples(found, "k") == [("c",), ("day15",)] and len(found.inputFiles()) == 2
 
 
+def test_new_keys_are_added_without_reading_old_data(warehouse, events, monkeypatch):
+    warehouse.upsert(EVENTS, events(("d", JANUARY, 5)))
+    old, scanned, scan = warehouse.head(EVENTS).folders, [], warehouse._scan
+    monkeypatch.setattr(warehouse, "_scan", lambda *source: scanned.extend(source[-1]) or scan(*source))
+    warehouse.upsert(EVENTS, events(("e", JANUARY, 6)))
+    assert scanned and not set(scanned) & set(old)
+
+
+def test_a_lookup_lists_only_its_bucket_of_each_write(spark, tmp_path, events, configure):
+    table = replace(EVENTS, bucketed_by="k")
+    for buckets in (8, 5):
+        configure({BUCKETS_OPTION: str(buckets)})
+        warehouse = Warehouse(spark, str(tmp_path))
+        warehouse.append(table, events(*((f"kéy{n}", JANUARY, buckets) for n in range(200)), (None, JANUARY, 0)))
+    found = warehouse.lookup(table, "k", "kéy7")
+    assert tuples(found, "v") == [(5,), (8,)]
+    assert (len(found.inputFiles()), len(warehouse.head(table).folders)) == (2, 13)
+
+
+def test_a_write_in_progress_is_never_listed_as_superseded(warehouse, events, monkeypatch):
+    listed = []
+    monkeypatch.setattr(warehouse, "_commit", lambda *state: listed.append(warehouse.superseded()))
+    warehouse.upsert(EVENTS, events(("a", MARCH, 9)))
+    assert listed == [[]]
+
+
 def test_reading_an_unbuilt_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="facts.events"):
         Warehouse(spark, str(tmp_path)).read(EVENTS)
@@ -108,11 +135,22 @@ def test_the_catalog_serves_the_current_state_with_statistics(spark, warehouse,
     warehouse.upsert(EVENTS, events(("a", MARCH, 9), ("d", JANUARY, 5)))
     name = catalog.publish(warehouse, EVENTS)
     assert tuples(spark.table(name), *EVENTS.columns) == content(warehouse)
+    name = catalog.state_table(spark, name)
     described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
     assert described["Statistics"].endswith(", 5 rows")
     assert dict(spark.sql(f"DESCRIBE EXTENDED {name} v").collect())["max"] == "9"
 
 
+@pytest.mark.parametrize("statement", ["ANALYZE", "ALTER VIEW", "DROP TABLE"])
+def test_a_stopped_publication_leaves_a_whole_state_in_the_catalog(spark, warehouse, events, monkeypatch, statement):
+    name, sql = catalog.publish(warehouse, EVENTS, scan=False), spark.sql
+    warehouse.replace(EVENTS, events(STORED[0]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(spark, "sql", lambda text: 1 / 0 if text.startswith(statement) else sql(text))
+        catalog.publish(warehouse, EVENTS, scan=False)
+    assert spark.table(name).count() == (1 if statement == "DROP TABLE" else 4)
+
+
 def test_the_catalog_never_replaces_a_managed_table(spark, warehouse):
     spark.sql("CREATE DATABASE taken_facts")
     spark.range(3).write.saveAsTable("taken_facts.events")

@@ -1,24 +1,31 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing, in which a value of the wrong shape is null and voids nothing around it.
 
-On its own, ``from_json`` may keep the fields in front of a syntax error, ignores trailing text and takes a
-lone object for an array. Here the text is put into an envelope whose last field is reached only if everything
-before it parsed. Parsing and unwrapping are two steps, since in one expression the text would be parsed twice.
+Spark's parsers ignore whatever follows the first value. Here the text is put into an array in front of a token that
+no feed can know; the token is the second element only if the text is exactly one value. Parsing and unwrapping are
+two steps, since in one expression the text would be parsed twice.
 """
 
+from uuid import uuid4
+
+_TOKEN = uuid4().hex[:16]
 _STANDARD_JSON_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_enveloped(text: str, schema: str) -> str:
-    """JSON text parsed into an envelope around a value of the given type."""
-    envelope = f"""concat('{{"body":', {text}, ',"complete":true}}')"""
-    return f"from_json({envelope}, 'body {schema}, complete BOOLEAN', {_STANDARD_JSON_ONLY})"
+def parse_enveloped(text: str) -> str:
+    """JSON text parsed into an envelope."""
+    return f"""try_parse_json(concat('[', {text}, ',"{_TOKEN}"]'))"""
 
 
-def unwrap(envelope: str, if_misshapen: str = "NULL") -> str:
-    """The value in an envelope column; null for broken text, and ``if_misshapen`` for JSON of another shape."""
-    return f"IF({envelope}.complete, coalesce({envelope}.body, {if_misshapen}), NULL)"
+def unwrap(envelope: str, text: str, schema: str) -> str:
+    """The value in the envelope column of a text, as the given type; null for broken text."""
+    return f"""CASE
+        WHEN try_variant_get({envelope}, '$[1]', 'STRING') = '{_TOKEN}'
+        THEN try_variant_get({envelope}, '$[0]', '{schema}')
+        WHEN json_array_length(concat('[', {text}, ']')) = 1 THEN {_with_repeated_names(text, schema)} END"""
 
 
-def parse_piecewise(text: str, schema: str) -> str:
-    """JSON text as the given type, where an element of the wrong shape is null and doesn't void its array."""
-    return f"try_variant_get(try_parse_json({text}), '$', '{schema}')"
+def _with_repeated_names(text: str, schema: str) -> str:
+    """Variants refuse an object that repeats a name, which JSON allows. Its last value counts."""
+    envelope = f"""concat('{{"body":', {text}, ',"complete":true}}')"""
+    whole = f"from_json({envelope}, 'complete BOOLEAN', {_STANDARD_JSON_ONLY}).complete"
+    return f"IF({whole}, from_json({envelope}, 'body {schema}', {_STANDARD_JSON_ONLY}).body, NULL)"

@@ -4,10 +4,13 @@ Money is held as decimals, so a sum never depends on how rows are partitioned. R
 with halves going away from zero.
 """
 
-MONEY = "DECIMAL(18, 2)"
+# The widest amounts of which Spark's decimals can still add up ten billion. ``oversized_numbers`` reports any beyond.
+MONEY = "DECIMAL(28, 2)"
+COUNT = "DECIMAL(18, 0)"
 
-# Dividing two of these keeps sixteen decimals, enough to tell an exact half cent from its neighbours.
-_OPERAND = "DECIMAL(22, 2)"
+# Dividing the first keeps sixteen decimals, enough to tell an exact half cent from its neighbours. A dividend that
+# is too large for it is divided as the second, which keeps six.
+_NARROW, _WIDE = "DECIMAL(22, 2)", "DECIMAL(38, 2)"
 
 
 def money(value: str) -> str:
@@ -22,12 +25,16 @@ def whole(value: str, integer_type: str = "INT") -> str:
 
 def quotient(dividend: str, divisor: str) -> str:
     """The quotient rounded to two places; null for a zero divisor."""
-    return f"round(try_divide(try_cast({dividend} AS {_OPERAND}), try_cast({divisor} AS {_OPERAND})), 2)"
+    narrow, wide = (
+        f"round(try_divide(try_cast({dividend} AS {kind}), try_cast({divisor} AS {_WIDE})), 2)"
+        for kind in (_NARROW, _WIDE)
+    )
+    return f"coalesce({narrow}, {wide})"
 
 
 def percent(part: str, total: str) -> str:
     """``part`` in percent of ``total``, rounded to two places; null for a zero total."""
-    return quotient(f"100 * try_cast({part} AS {_OPERAND})", total)
+    return quotient(f"100 * try_cast({part} AS DECIMAL(34, 2))", total)
 
 
 def growth(current: str, previous: str) -> str:

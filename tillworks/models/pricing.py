@@ -5,16 +5,16 @@ lines then need a single join, which can't multiply them however many promotions
 """
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import day_literal, start_of_day
+from tillworks.functions.times import day_literal, day_of, start_of_day
 from tillworks.operators.dedup import ascending
-from tillworks.operators.frames import derive, project
-from tillworks.operators.intervals import DayGrid, crowded_cells, interval_join, settle_overlaps
-from tillworks.operators.joins import BROADCAST_LIMIT_BYTES, size_in_memory
+from tillworks.operators.frames import derive, project, stack
+from tillworks.operators.intervals import CHANGES_PER_SLICE, DayGrid, crowded_cells, interval_join, settle_overlaps
+from tillworks.operators.joins import BROADCAST_LIMIT_BYTES, row_bytes
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.scratch import materialize
 
@@ -23,7 +23,9 @@ VERSION_COLUMNS = """
     currency weight_grams
 """.split()
 
-_PROMOTION = "struct(promo_type, discount_percentage, promo_start_date, promo_end_date)"
+_VERSION_IDENTITY = "log_item_id item_key valid_from valid_to is_current".split()
+_PROMOTION_COLUMNS = "promo_type discount_percentage promo_start_date promo_end_date".split()
+_PROMOTION = f"struct({', '.join(_PROMOTION_COLUMNS)})"
 _BEST_PROMOTION_FIRST = ascending("-bigint(discount_percentage)", "promo_start_date", "promo_end_date", "promo_type")
 
 # A discount comes off the net price, and VAT is charged on what remains.
@@ -37,40 +39,37 @@ class PriceTimeline:
     """Every item's prices over time, ready to be joined to purchase lines.
 
     ``stretches`` has one row per item and interval ``[price_from, price_to)`` within one grid cell, with one
-    version and one promotion or none. Its ``price_paid`` is the unrounded unit price.
+    version and one promotion or none. Its ``price_paid`` is the unrounded unit price. A timeline that is known to
+    be small has the ``strategy`` 'broadcast', and lines are then priced without a shuffle.
     """
 
     stretches: DataFrame
     crowded: DataFrame
     grid: DayGrid
-    strategy: str = "merge"
+    strategy: str
 
     def stored(self) -> "PriceTimeline":
-        """The timeline computed once, for repeated use. If it proves small, lines are priced without a shuffle."""
-        stretches = materialize(self.stretches)
-        strategy = "broadcast" if size_in_memory(stretches) <= BROADCAST_LIMIT_BYTES else self.strategy
-        return PriceTimeline(stretches, materialize(self.crowded), self.grid, strategy)
-
-    def attach(self, lines: DataFrame, how: str = "inner") -> DataFrame:
-        """Lines with the columns of the stretch at their order time, except for those that they already have."""
-        known = [column for column in self.stretches.columns if column in lines.columns and column != "item_key"]
+        """The timeline computed once, for repeated use."""
+        return replace(self, stretches=materialize(self.stretches))
+
+    def attach(self, lines: DataFrame) -> DataFrame:
+        """The lines that have a stretch at their order time, with its columns."""
         return interval_join(
-            lines,
-            self.stretches.drop(*known),
+            lines.drop(*(column for column in self.stretches.columns if column != "item_key")),
+            self.stretches,
             key="item_key",
             at="time_order_received_utc",
             start="price_from",
             end="price_to",
             grid=self.grid,
-            how=how,
             crowded=self.crowded,
             strategy=self.strategy,
         )
 
 
 def trading_grid(settings: Settings) -> DayGrid:
-    """The grid for joins over time, with regular cells over the days on which orders are expected."""
-    return DayGrid(settings.calendar_start, min(settings.calendar_end, settings.as_of_date), settings.time_zone)
+    """The grid for joins over time, with regular cells over the whole calendar."""
+    return DayGrid(settings.calendar_start, max(settings.calendar_end, settings.as_of_date), settings.time_zone)
 
 
 def price_timeline(
@@ -79,12 +78,49 @@ def price_timeline(
     """Combine item versions and promotions. Among competing promotions the highest discount applies.
 
     With ``since``, only orders from that day on can be priced, and the history before it costs nothing.
+
+    The catalog is computed and measured when this is called. The grid's regular cells end with its last change.
     """
     grid = trading_grid(settings)
     if since:
         grid = replace(grid, first_day=max(grid.first_day, since))
         items = items.where(f"valid_to > {start_of_day(day_literal(since), grid.zone)}")
         promotions = promotions.where(f"promo_end_date > {day_literal(since)}")
+    versions = items.where("valid_from < valid_to").select(*_VERSION_IDENTITY, *VERSION_COLUMNS)
+    catalog = materialize(stack([versions, promotions.select("item_key", *_PROMOTION_COLUMNS)]))
+    [measured] = project(catalog, **_catalog_measures(catalog, grid)).collect()
+
+    versions = catalog.where("valid_from IS NOT NULL").drop(*_PROMOTION_COLUMNS)
+    grid = replace(grid, last_day=grid.first_day + timedelta(days=measured["changing_days"]))
+    crowded = crowded_cells(versions, "item_key", "valid_from", grid)
+    return PriceTimeline(
+        _stretches(versions, catalog, grid),
+        crowded.hint("broadcast") if measured["crowded_bytes"] <= BROADCAST_LIMIT_BYTES else crowded,
+        grid,
+        "broadcast" if measured["timeline_bytes"] <= BROADCAST_LIMIT_BYTES else "merge",
+    )
+
+
+def _catalog_measures(entries: DataFrame, grid: DayGrid) -> dict[str, str]:
+    """How far into the grid the versions and promotions change, and upper bounds on what would be broadcast.
+
+    A version gives one stretch per cell that it touches, and one more for each promotion that starts or ends in it
+    and for each border of a slice, of which a crowded cell has one per ``CHANGES_PER_SLICE`` versions.
+    """
+    day = f"coalesce({day_of('valid_from', grid.zone)}, promo_start_date)"
+    cells = f"{grid.cell(day_of('valid_to', grid.zone))} - {grid.cell(day)} + 1"
+    size, cuts = row_bytes(entries), f"2 * count(promo_start_date) + count(valid_from) DIV {CHANGES_PER_SLICE}"
+    measures = {
+        "changing_days": (
+            f"max(IF({day} <= {day_literal(grid.last_day)}, datediff({day}, {day_literal(grid.first_day)}), 0))"
+        ),
+        "crowded_bytes": "2 * count(valid_from)",
+        "timeline_bytes": f"sum(nvl2(valid_from, {size} * ({cells}), 0)) + max({size}) * ({cuts})",
+    }
+    return {name: f"coalesce({sql}, 0)" for name, sql in measures.items()}
+
+
+def _stretches(items: DataFrame, promotions: DataFrame, grid: DayGrid) -> DataFrame:
     stretches = settle_overlaps(
         promotions, "item_key", "promo_start_date", "promo_end_date", _PROMOTION, _BEST_PROMOTION_FIRST, grid
     )
@@ -96,12 +132,13 @@ def price_timeline(
         offer_from=start_of_day("stretch_from", grid.zone),
         offer_to=start_of_day("stretch_to", grid.zone),
     )
-    versions = derive(items.where("valid_from < valid_to"), cell=grid.cells_of_times("valid_from", "valid_to"))
+    versions = derive(items, cell=grid.cells_of_times("valid_from", "valid_to"))
     # With the null-safe comparison both sides are shuffled for this join, so Spark can split a hot item's cell.
     overlap = "item_key = offer_item AND cell <=> offer_cell AND valid_from < offer_to AND offer_from < valid_to"
     timeline = project(
         versions.join(offers, F.expr(overlap), "left"),
         "item_key",
+        "log_item_id",
         *VERSION_COLUMNS,
         price_from=f"greatest(valid_from, coalesce(offer_from, {start_of_day(grid.start('cell'), grid.zone)}))",
         price_to=f"least(valid_to, coalesce(offer_to, {start_of_day(grid.start('cell + 1'), grid.zone)}))",
@@ -112,6 +149,4 @@ def price_timeline(
         promo_start_date="winner.promo_start_date",
         promo_end_date="winner.promo_end_date",
     )
-    paid = derive(timeline, price_paid=f"IF(is_on_promotion, {_DISCOUNTED_PRICE}, product_price_incl_vat)")
-    prices = PriceTimeline(paid, crowded_cells(items, "item_key", "valid_from", grid), grid)
-    return prices.stored() if settings.small_catalog else prices
+    return derive(timeline, price_paid=f"IF(is_on_promotion, {_DISCOUNTED_PRICE}, product_price_incl_vat)")

@@ -112,16 +112,17 @@ def with_market_position(metrics: DataFrame) -> DataFrame:
     """Set each product month against its own past and against its category in that month.
 
     One category can hold a third of all products, so its totals and ranks are aggregated and joined back
-    instead of windowed. The category's growth covers only the products sold in the month. ``metrics`` is
-    read several times and should be stored.
+    instead of windowed. The category's growth covers only the products sold in the month. The products' history is
+    computed once, when this is called.
     """
+    history = materialize(with_history(metrics))
     categories = summarize(
-        with_history(metrics),
+        history,
         CATEGORY_MONTH,
         category_revenue="sum(revenue)",
         category_total_growth_pct=growth("sum(revenue)", "sum(revenue_previous_month)"),
     )
-    products = with_history(with_percent_rank(metrics, CATEGORY_MONTH, "revenue", "revenue_percentile"))
+    products = with_percent_rank(history, CATEGORY_MONTH, "revenue", "revenue_percentile")
     rates = ("revenue_growth_mom_pct", "category_total_growth_pct")
     return derive(
         join_null_safe(products, categories, CATEGORY_MONTH, "inner"),
@@ -132,8 +133,8 @@ def with_market_position(metrics: DataFrame) -> DataFrame:
 
 
 def product_performance(sales: DataFrame) -> DataFrame:
-    """``mart_category_product_performance``. The monthly metrics are computed once, when this is called."""
-    return with_market_position(materialize(monthly_metrics(sales)))
+    """``mart_category_product_performance``."""
+    return with_market_position(monthly_metrics(sales))
 
 
 def _if_comparable(label: str) -> str:

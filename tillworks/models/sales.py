@@ -1,38 +1,28 @@
 """The sales and basket marts: the facts with everything attached that an analyst would have to join."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from tillworks.functions import labels
 from tillworks.functions.numbers import rounded_mean
 from tillworks.models import facts
-from tillworks.models.pricing import VERSION_COLUMNS, price_timeline
+from tillworks.models.pricing import VERSION_COLUMNS
 from tillworks.models.tables import CUSTOMER_ATTRIBUTES, DAY_ATTRIBUTES
 from tillworks.operators.frames import derive, project
 from tillworks.operators.joins import lookup
-from tillworks.settings import DEFAULTS, Settings
 
 
-def sales_summary(
-    lines: DataFrame,
-    items: DataFrame,
-    promotions: DataFrame,
-    customers: DataFrame,
-    dates: DataFrame,
-    settings: Settings = DEFAULTS,
-    since: date | None = None,
-) -> DataFrame:
+def sales_summary(lines: DataFrame, items: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """``mart_sales_summary``: every priced line with its item, promotion, customer and calendar attributes.
 
-    Lines that were priced in the same plan still carry their item and promotion and aren't joined to them
-    again. Stored lines are, and all stay even if the catalog has changed since they were priced. With
-    ``since``, the caller promises that no line is dated before that day.
+    Nothing is priced again: a line carries the promotion that was applied to it and the id of its item version.
+    Lines that were priced in the same plan even have that version's columns. All lines stay, also if the catalog
+    has changed since they were priced.
 
     ``is_first_purchase`` holds for all orders of a customer's first day.
     """
     if not set(VERSION_COLUMNS) <= set(lines.columns):
-        lines = price_timeline(items, promotions, settings, since).attach(lines, "left")
+        version = ["log_item_id", "item_key"]
+        lines = lookup(lines, project(items, *version, *VERSION_COLUMNS, item_is_current="is_current"), version)
     with_customers = lookup(lines, project(customers, "customer_key", *CUSTOMER_ATTRIBUTES), ["customer_key"])
     return derive(
         with_calendar(with_customers, dates),

@@ -5,13 +5,16 @@ Nothing is repaired or filtered here. What can't be read becomes null and is lef
 
 from pyspark.sql import DataFrame
 
-from tillworks.functions.documents import parse_enveloped, parse_piecewise, unwrap
-from tillworks.functions.numbers import money, percent, whole
+from tillworks.functions.documents import parse_enveloped, unwrap
+from tillworks.functions.numbers import COUNT, money, percent, whole
 from tillworks.functions.times import day_of, parse_day, parse_time, utc_micros
 from tillworks.operators.dedup import ascending, explode_summed, keep_one
-from tillworks.operators.frames import derive, project
+from tillworks.operators.frames import derive, project, quoted
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.feeds import PURCHASE_LOGS
+from tillworks.sources.feeds import DELIVERY_COLUMN, ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed
+from tillworks.sources.warehouse import APPENDED
+
+PURCHASE_AMOUNTS = ("service_fee", "courier_base_fee", "total_basket_value")
 
 # Numbers are taken as text, so that one unreadable value doesn't void the document around it.
 _BASKET_OF = "ARRAY<STRUCT<item_key: STRING, item_count: {}>>"
@@ -23,14 +26,18 @@ PAYLOAD_SCHEMA = (
 )
 
 
-def new_feed_columns(purchase_logs: DataFrame) -> list[str]:
-    """Columns that a delivery of the purchase feed brings beyond the declared ones."""
-    return [name for name in purchase_logs.columns if name not in PURCHASE_LOGS.columns]
+def fold_new_columns(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Feed rows with any undeclared columns in one struct, where their names can't clash with those of a model."""
+    known = [*feed.columns, *_present(rows, DELIVERY_COLUMN)]
+    new = [quoted(name) for name in rows.columns if name not in known]
+    return rows.selectExpr(*known, f"struct({', '.join(new)}) AS {APPENDED}") if new else rows
 
 
-def latest_deliveries(purchase_logs: DataFrame, **measures: str) -> DataFrame:
-    """The raw row of each purchase that landed last and supersedes the others, with any aggregates over them all."""
-    return keep_one(purchase_logs, "purchase_key", "landed_at", greatest=True, **measures)
+def latest_deliveries(purchase_logs: DataFrame) -> DataFrame:
+    """The raw row of each purchase that landed last and supersedes the others; on a tie, that delivered last."""
+    rows = fold_new_columns(purchase_logs, PURCHASE_LOGS)
+    order = f"struct(landed_at, {DELIVERY_COLUMN})" if DELIVERY_COLUMN in rows.columns else "landed_at"
+    return keep_one(rows, "purchase_key", order, greatest=True)
 
 
 def type_purchases(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,7 +45,7 @@ def type_purchases(deliveries: DataFrame, settings: Settings = DEFAULTS) -> Data
     typed = derive(
         deliveries.withColumnRenamed("delivery_distance_line_meters", "delivery_distance_meters"),
         time_order_received_utc=parse_time("time_order_received_utc"),
-        **{amount: money(amount) for amount in ("service_fee", "courier_base_fee", "total_basket_value")},
+        **{amount: money(amount) for amount in PURCHASE_AMOUNTS},
     )
     return derive(typed, order_date=day_of("time_order_received_utc", settings.time_zone))
 
@@ -46,8 +53,8 @@ def type_purchases(deliveries: DataFrame, settings: Settings = DEFAULTS) -> Data
 def parse_baskets(purchase_logs: DataFrame) -> DataFrame:
     """Raw purchase rows with the basket text replaced by ``entries``, which is null unless it is a JSON array."""
     text = "item_basket_description"
-    parsed = derive(purchase_logs, entries=parse_enveloped(text, BASKET_SCHEMA))
-    return derive(parsed, entries=unwrap("entries", if_misshapen=parse_piecewise(text, BASKET_SCHEMA))).drop(text)
+    parsed = derive(purchase_logs, entries=parse_enveloped(text))
+    return derive(parsed, entries=unwrap("entries", text, BASKET_SCHEMA)).drop(text)
 
 
 def expand_baskets(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +62,7 @@ def expand_baskets(deliveries: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     Counts are rounded to whole numbers. The lines keep ``landed_at`` and any new feed columns.
     """
-    rounded = f"CAST(try_cast(entries AS {_BASKET_OF.format('DECIMAL(18, 0)')}) AS {_BASKET_OF.format('BIGINT')})"
+    rounded = f"CAST(try_cast(entries AS {_BASKET_OF.format(COUNT)}) AS {_BASKET_OF.format('BIGINT')})"
     purchases = derive(type_purchases(parse_baskets(deliveries), settings), entries=rounded)
     return explode_summed(purchases, "entries", "item_key", "item_count")
 
@@ -67,7 +74,8 @@ def stage_purchases(purchase_logs: DataFrame, settings: Settings = DEFAULTS) ->
 
 def parse_payloads(item_logs: DataFrame) -> DataFrame:
     """Raw item rows with the parsed payload as ``state`` and its first, unrounded price as ``logged_price``."""
-    parsed = derive(derive(item_logs, state=parse_enveloped("payload", PAYLOAD_SCHEMA)), state=unwrap("state"))
+    enveloped = derive(item_logs, state=parse_enveloped("payload"))
+    parsed = derive(enveloped, state=unwrap("state", "payload", PAYLOAD_SCHEMA))
     return derive(parsed, logged_price="try_cast(get(state.price_attributes, 0).product_base_price AS DECIMAL(38, 18))")
 
 
@@ -78,10 +86,12 @@ def preferred_twins(item_logs: DataFrame) -> DataFrame:
     any price, then the later landing; the remaining criteria only make the choice independent of row order.
     """
     price_quality = "CASE WHEN logged_price > 0 THEN 0 WHEN logged_price IS NOT NULL THEN 1 END"
-    preference = ascending(price_quality, f"-{utc_micros('landed_at')}", "payload", "item_key", "time_log_created_utc")
-    return keep_one(
-        parse_payloads(item_logs), "log_item_id", preference, columns=["item_key", "time_log_created_utc", "state"]
-    )
+    rows = parse_payloads(fold_new_columns(item_logs, ITEM_LOGS))
+    columns = ["item_key", "time_log_created_utc", *_present(rows, APPENDED)]
+    later_delivery = (f"-{number}" for number in _present(rows, DELIVERY_COLUMN))
+    ties = ["payload", "item_key", "time_log_created_utc", *later_delivery, *_present(rows, APPENDED)]
+    preference = ascending(price_quality, f"-{utc_micros('landed_at')}", *ties)
+    return keep_one(rows, "log_item_id", preference, columns=[*columns, "state"])
 
 
 def flatten_payloads(changes: DataFrame) -> DataFrame:
@@ -91,6 +101,7 @@ def flatten_payloads(changes: DataFrame) -> DataFrame:
         changes,
         "log_item_id",
         "item_key",
+        *_present(changes, APPENDED),
         time_log_created_utc=parse_time("time_log_created_utc"),
         brand_name="state.brand_name",
         item_category="state.item_category",
@@ -115,8 +126,12 @@ def stage_items(item_logs: DataFrame) -> DataFrame:
 def stage_promos(promos: DataFrame) -> DataFrame:
     """``stg_promos``: every promotion row with dates and a whole percentage."""
     return derive(
-        promos.withColumnRenamed("discount_in_percentage", "discount_percentage"),
+        fold_new_columns(promos, PROMOS).withColumnRenamed("discount_in_percentage", "discount_percentage"),
         promo_start_date=parse_day("promo_start_date"),
         promo_end_date=parse_day("promo_end_date"),
         discount_percentage=whole("discount_percentage"),
     )
+
+
+def _present(rows: DataFrame, column: str) -> list[str]:
+    return [column] if column in rows.columns else []

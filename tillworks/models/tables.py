@@ -42,18 +42,27 @@ PRODUCT_GROWTH = """
     category_total_growth_pct market_share_pct revenue_percentile
 """.split()
 
+# Dates select period folders; customers select a bucket in each, and then pages of its sorted files.
+_PURCHASE_LAYOUT = {
+    "dated_by": "order_date",
+    "bucketed_by": "customer_key",
+    "sorted_by": ["customer_key", "order_date"],
+}
+
 STAGED_ITEMS = Table(
     "stg_item_logs",
     STANDARDIZED,
     ["log_item_id", "item_key", "time_log_created_utc", *ITEM_ATTRIBUTES],
     key=["log_item_id"],
     sorted_by=["item_key", "time_log_created_utc"],
+    extensible=True,
 )
 
 STAGED_PROMOS = Table(
     "stg_promos",
     STANDARDIZED,
     "promo_start_date promo_end_date item_key promo_type discount_percentage".split(),
+    extensible=True,
 )
 
 STAGED_LINES = Table(
@@ -64,8 +73,9 @@ STAGED_LINES = Table(
     service_fee courier_base_fee total_basket_value item_key item_count
     """.split(),
     key=LINE_KEY,
-    dated_by="order_date",
-    sorted_by=["order_date"],
+    **_PURCHASE_LAYOUT,
+    filtered_by=["purchase_key"],
+    extensible=True,
 )
 
 ITEMS = Table(
@@ -73,6 +83,7 @@ ITEMS = Table(
     DIMENSIONS,
     ["log_item_id", "item_key", "valid_from", "valid_to", "is_current", *ITEM_ATTRIBUTES],
     key=["log_item_id"],
+    bucketed_by="item_key",
     sorted_by=["item_key", "valid_from"],
 )
 
@@ -103,9 +114,10 @@ LINE_FACT = Table(
         "time_order_received_utc",
     ],
     key=LINE_KEY,
-    dated_by="order_date",
-    sorted_by=["customer_key", "order_date"],
+    **_PURCHASE_LAYOUT,
     filtered_by=LINE_KEY,
+    # The item version and the promotion that priced the line.
+    internal="log_item_id promo_type promo_discount_percentage promo_start_date promo_end_date".split(),
 )
 
 PURCHASE_FACT = Table(
@@ -118,8 +130,8 @@ PURCHASE_FACT = Table(
     delivery_distance_meters time_order_received_utc
     """.split(),
     key=["purchase_key"],
-    dated_by="order_date",
-    sorted_by=["order_date"],
+    **_PURCHASE_LAYOUT,
+    filtered_by=["purchase_key"],
     internal=["line_items_on_promotion"],
 )
 
@@ -139,8 +151,8 @@ SALES = Table(
         *"total_basket_value time_order_received_utc total_fees fees_as_percent_of_basket".split(),
     ],
     key=LINE_KEY,
-    dated_by="order_date",
-    sorted_by=["order_date"],
+    **_PURCHASE_LAYOUT,
+    filtered_by=["purchase_key"],
 )
 
 BASKETS = Table(
@@ -155,8 +167,8 @@ BASKETS = Table(
     delivery_distance_category service_fee courier_base_fee total_fees time_order_received_utc
     """.split(),
     key=["purchase_key"],
-    dated_by="order_date",
-    sorted_by=["order_date"],
+    **_PURCHASE_LAYOUT,
+    filtered_by=["purchase_key"],
 )
 
 PRODUCT_PERFORMANCE = Table(

@@ -13,19 +13,16 @@ def ascending(*criteria: str) -> str:
     return f"named_struct({', '.join(fields)})"
 
 
-def keep_one(
-    rows: DataFrame, key: str, order: str, greatest: bool = False, columns: Sequence[str] = (), **measures: str
-) -> DataFrame:
+def keep_one(rows: DataFrame, key: str, order: str, greatest: bool = False, columns: Sequence[str] = ()) -> DataFrame:
     """The row with the least (or greatest) ``order`` for each key, with all its columns or the listed ones.
 
     As an aggregate this reduces the copies of a key before the shuffle, however many there are. On a stream
-    in update mode it yields the current winner of every key that a batch touches. ``measures`` are further
-    aggregates over all rows of the key.
+    in update mode it yields the current winner of every key that a batch touches.
     """
     others = ", ".join(f"`{name}`" for name in columns or rows.columns if name != key)
     choose = "max_by" if greatest else "min_by"
-    chosen = summarize(rows, [key], winner=f"{choose}(struct({others}), {order})", **measures)
-    return chosen.selectExpr(key, "winner.*", *measures)
+    chosen = summarize(rows, [key], winner=f"{choose}(struct({others}), {order})")
+    return chosen.selectExpr(key, "winner.*")
 
 
 def explode_summed(rows: DataFrame, entries: str, key: str, amount: str) -> DataFrame:

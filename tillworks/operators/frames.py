@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns."""
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
@@ -43,11 +48,5 @@ def in_order(frame: DataFrame, *criteria: str) -> DataFrame:
 
 def with_doubles(frame: DataFrame) -> DataFrame:
     """Turn exact decimals into doubles, once all arithmetic is done and a result is handed out."""
-    return frame.selectExpr(
-        *(
-            f"double(`{field.name}`) AS `{field.name}`"
-            if isinstance(field.dataType, DecimalType)
-            else f"`{field.name}`"
-            for field in frame.schema
-        )
-    )
+    fields = ((quoted(field.name), isinstance(field.dataType, DecimalType)) for field in frame.schema)
+    return frame.selectExpr(*(f"double({name}) AS {name}" if is_decimal else name for name, is_decimal in fields))

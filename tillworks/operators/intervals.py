@@ -9,12 +9,10 @@ from pyspark.sql.types import DateType
 
 from tillworks.functions.times import day_literal, day_of
 from tillworks.operators.frames import derive, project, summarize
-from tillworks.operators.ranking import top
 
 OPEN_END = "TIMESTAMP_LTZ'9999-12-31 00:00:00Z'"
 
 CHANGES_PER_SLICE = 32
-MAX_CROWDED_CELLS = 10_000
 
 # Days before and after every date with a four-digit year.
 _FAR_PAST = "date_from_unix_date(-1000000)"
@@ -60,19 +58,19 @@ class DayGrid:
 def close_intervals(changes: DataFrame, key: str, time: str, tiebreak: str) -> DataFrame:
     """Give each change ``valid_from``, ``valid_to`` and ``is_current``: it holds until its key's next change.
 
-    No task sorts a key's whole log. Changes are first chained within their day; then only the last change of
-    each day meets the key's other days, to learn when the next of them opens.
+    No task sorts a key's whole log, or even a day of it. Changes are first chained within their minute; then only
+    the last change of each minute meets the key's other minutes, to learn when the next of them opens.
     """
-    same_day = f"PARTITION BY {key}, _day ORDER BY {time}, {tiebreak}"
+    same_minute = f"PARTITION BY {key}, _minute ORDER BY {time}, {tiebreak}"
     chained = derive(
-        derive(changes, _day=day_of(time, "UTC")),
-        _next=f"lead({time}) OVER ({same_day})",
-        _day_opens=f"first({time}) OVER ({same_day})",
+        derive(changes, _minute=f"floor(unix_seconds({time}) / 60)"),
+        _next=f"lead({time}) OVER ({same_minute})",
+        _opens=f"first({time}) OVER ({same_minute})",
     )
-    last_of_each_day = f"PARTITION BY {key}, IF(_next IS NULL, NULL, _day) ORDER BY {time}"
-    linked = derive(chained, _next=f"coalesce(_next, lead(_day_opens) OVER ({last_of_each_day}))")
+    last_of_each_minute = f"PARTITION BY {key}, IF(_next IS NULL, NULL, _minute) ORDER BY {time}"
+    linked = derive(chained, _next=f"coalesce(_next, lead(_opens) OVER ({last_of_each_minute}))")
     closed = derive(linked, valid_from=time, valid_to=f"coalesce(_next, {OPEN_END})", is_current="_next IS NULL")
-    return closed.drop("_day", "_day_opens", "_next")
+    return closed.drop("_minute", "_opens", "_next")
 
 
 def settle_overlaps(
@@ -110,8 +108,7 @@ def settle_overlaps(
 def crowded_cells(changes: DataFrame, key: str, time: str, grid: DayGrid) -> DataFrame:
     """The cells in which one key changes so often that :func:`interval_join` should slice them finer.
 
-    Only the most crowded are listed, each by a hash, so the result has a small, fixed size limit and can be
-    broadcast. Any others are joined unsliced, with the same result.
+    All of them are listed, each by a hash, in at most one short row per ``2 * CHANGES_PER_SLICE`` changes.
     """
     cells = summarize(
         changes,
@@ -120,7 +117,7 @@ def crowded_cells(changes: DataFrame, key: str, time: str, grid: DayGrid) -> Dat
         _earliest=f"min(unix_micros({time}))",
         _latest=f"max(unix_micros({time}))",
     )
-    return top(cells.where("_slices > 1"), MAX_CROWDED_CELLS, by="_slices", ties=["_crowd"])
+    return cells.where("_slices > 1")
 
 
 def interval_join(
@@ -174,5 +171,5 @@ def _slice(micros: str) -> str:
 
 
 def _sliced(rows: DataFrame, crowded: DataFrame, key_and_cell: str, **slice_column: str) -> DataFrame:
-    matched = rows.join(F.broadcast(crowded), F.expr(f"xxhash64({key_and_cell}) = _crowd"), "left")
+    matched = rows.join(crowded, F.expr(f"xxhash64({key_and_cell}) = _crowd"), "left")
     return project(matched, "* EXCEPT (_crowd, _slices, _earliest, _latest)", **slice_column)

@@ -10,11 +10,10 @@ from tillworks.operators.frames import project
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
-def size_in_memory(rows: DataFrame) -> int:
-    """An upper bound on the bytes that flat rows take up once broadcast, measured from their values."""
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for an upper bound on the bytes that one of these flat rows takes up once broadcast."""
     texts = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string")
-    row_bytes = " + ".join([f"{24 * len(rows.columns)}L", *texts])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return f"({' + '.join([f'{24 * len(rows.columns)}L', *texts])})"
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -7,10 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import tables as t
-from tillworks.models.staging import new_feed_columns
 from tillworks.operators.frames import project, stack
 from tillworks.plans.lineage import MODELS, Shop, with_upstream
-from tillworks.sources.feeds import PURCHASE_LOGS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Table, Warehouse
 
@@ -54,16 +52,11 @@ def upstream_first(
         future.result()
 
 
-def extra_columns(shop: Shop, table: Table) -> list[str]:
-    """Columns to store beyond the declared ones: staged lines keep whatever the purchase feed newly brings."""
-    return [f"`{name}`" for name in new_feed_columns(shop[PURCHASE_LOGS])] if table is t.STAGED_LINES else []
-
-
 def rebuild(shop: Shop, table: Table, run: str | None = None) -> None:
     """Replace one table by its full result, unless the named run has already written it."""
     head = shop.warehouse.head(table)
     if run is None or head is None or head.run != run:
-        shop.warehouse.replace(table, table.conform(shop.compute(table), *extra_columns(shop, table)), run)
+        shop.warehouse.replace(table, table.conform(shop.compute(table)), run)
 
 
 def build(

@@ -1,5 +1,7 @@
 """Repairs to stored tables. Each reports what it changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillworks.functions.times import parse_time
@@ -21,8 +23,7 @@ def merge_purchase_updates(shop: Shop, updates: DataFrame) -> DataFrame:
     """
     warehouse, table = shop.warehouse, t.STAGED_LINES
     before = project(warehouse.read(table), *table.key, was_stored="true")
-    lines = staging.stage_purchases(updates, shop.settings)
-    batch = materialize(table.conform(lines, *(f"`{name}`" for name in staging.new_feed_columns(updates))))
+    batch = materialize(table.conform(staging.stage_purchases(updates, shop.settings)))
     warehouse.upsert(table, batch)
 
     keys = batch.selectExpr(*table.key)
@@ -58,8 +59,8 @@ def restate_line_fact(shop: Shop, late_rows: DataFrame) -> DataFrame:
     """Reprice the stored line fact for item log rows that it was priced without; list the lines whose money changed.
 
     Only the items of those rows are repriced, from the earliest time that they concern, and only lines that
-    change are written. A stopped restatement can be repeated, and a finished one finds nothing to do. Run it
-    between loads, and rebuild the tables that depend on the fact afterwards.
+    get another price or version are written. A stopped restatement can be repeated, and a finished one finds nothing
+    to do. Run it between loads, and rebuild the tables that depend on the fact afterwards.
     """
     warehouse, table = shop.warehouse, t.LINE_FACT
     # A high-water mark keeps late rows out of the stored item tables too.
@@ -78,15 +79,14 @@ def restate_line_fact(shop: Shop, late_rows: DataFrame) -> DataFrame:
 
         catalog = (rows.join(affected, "item_key", "semi") for rows in shop.read(t.ITEMS, t.PROMOTIONS))
         repriced = facts.line_items(affected_lines(shop[t.STAGED_LINES]), *catalog, shop.settings)
-        values = [column for column in table.columns if column not in table.key]
-        money_differs = " OR ".join(f"NOT old.{amount} <=> new.{amount}" for amount in t.LINE_MONEY)
+        values = [column for column in (*table.columns, *table.internal) if column not in table.key]
         differences = changed_rows(affected_lines(warehouse.read(table)), repriced, table.key, values)
-        changes = materialize(differences.where(f"old IS NULL OR new IS NULL OR {money_differs}"))
+        changes = materialize(differences.where(_differs_in([*t.LINE_MONEY, *table.internal])))
 
     new_lines = changes.where("new IS NOT NULL").selectExpr(*table.key, "new.*")
     warehouse.exchange(table, changes.selectExpr(*table.key), table.conform(new_lines))
     return project(
-        changes,
+        changes.where(_differs_in(t.LINE_MONEY)),
         *table.key,
         order_date="coalesce(new, old).order_date",
         change_type="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'repriced' END",
@@ -95,3 +95,7 @@ def restate_line_fact(shop: Shop, late_rows: DataFrame) -> DataFrame:
         old_line_value="old.line_item_value_after_discount",
         new_line_value="new.line_item_value_after_discount",
     )
+
+
+def _differs_in(columns: Sequence[str]) -> str:
+    return " OR ".join(["old IS NULL", "new IS NULL", *(f"NOT old.{column} <=> new.{column}" for column in columns)])

@@ -12,9 +12,7 @@ from tillworks.session import tune
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.feeds import ITEM_LOGS, LANDING, PROMOS, PURCHASE_LOGS, Feed, read_feed
 from tillworks.sources.scratch import materialize
-from tillworks.sources.warehouse import Table, Warehouse
-
-AUDIT_COLUMNS = ("load_time", "load_run")
+from tillworks.sources.warehouse import AUDIT_COLUMNS, Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -43,7 +41,7 @@ MODELS = {
     t.DATES: Model([], dimensions.calendar, ["spark", "settings"]),
     t.LINE_FACT: Model([t.STAGED_LINES, t.ITEMS, t.PROMOTIONS], facts.line_items, ["settings"]),
     t.PURCHASE_FACT: Model([t.LINE_FACT], facts.purchases),
-    t.SALES: Model([t.LINE_FACT, t.ITEMS, t.PROMOTIONS, t.CUSTOMERS, t.DATES], sales.sales_summary, ["settings"]),
+    t.SALES: Model([t.LINE_FACT, t.ITEMS, t.CUSTOMERS, t.DATES], sales.sales_summary),
     t.BASKETS: Model([t.SALES, t.DATES], sales.product_baskets),
     t.PRODUCT_PERFORMANCE: Model([t.SALES], products.product_performance, rescans=products.SALES_COLUMNS),
     t.CUSTOMER_SUMMARY: Model([t.PURCHASE_FACT, t.CUSTOMERS], customers.customer_summary, ["settings"]),
@@ -92,6 +90,8 @@ class Shop:
 
     So the same job runs against a built warehouse, where it only scans a mart, or against raw feeds, where
     Spark optimizes the whole chain as one query and drops whatever the job doesn't use.
+
+    With ``keeps_new_columns``, a raw feed that is asked for by itself also has its undeclared columns.
     """
 
     spark: SparkSession
@@ -99,6 +99,7 @@ class Shop:
     warehouse: Warehouse
     settings: Settings = DEFAULTS
     given: Mapping[Table, DataFrame] = field(default_factory=dict)
+    keeps_new_columns: bool = False
 
     @classmethod
     def reading(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Shop":
@@ -111,7 +112,7 @@ class Shop:
         cls, spark: SparkSession, data_dir: str | None, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
     ) -> "Shop":
         """Raw feeds and the warehouse to fill from them. Without ``data_dir`` they are its landing tables."""
-        return cls(tune(spark), data_dir, Warehouse(spark, warehouse_dir), settings)
+        return cls(tune(spark), data_dir, Warehouse(spark, warehouse_dir), settings, keeps_new_columns=True)
 
     def using(self, frames: Mapping[Table, DataFrame]) -> "Shop":
         """The same shop with these frames in place of some tables."""
@@ -127,7 +128,8 @@ class Shop:
         def find(table: Table) -> DataFrame:
             if table not in frames:
                 if isinstance(table, Feed) and self.data_dir:
-                    frames[table] = read_feed(self.spark, self.data_dir, table)
+                    new_columns = self.keeps_new_columns and table in tables
+                    frames[table] = read_feed(self.spark, self.data_dir, table, new_columns)
                 elif table in MODELS and not self.warehouse.head(table):
                     frames[table] = self.compute(table, [find(source) for source in MODELS[table].inputs])
                 else:
@@ -136,11 +138,11 @@ class Shop:
 
         return [find(table) for table in tables]
 
-    def recent(self, table: Table, since: date) -> DataFrame:
-        """At least the rows dated on or after a day; of a stored table, earlier months aren't read."""
+    def recent(self, table: Table, since: date, until: date = date.max) -> DataFrame:
+        """At least the rows dated from one day through another; of a stored table, other periods aren't listed."""
         if table in self.given or not table.dated_by or not self.warehouse.head(table):
             return self[table]
-        return self.warehouse.read_between(table, since).drop(*AUDIT_COLUMNS)
+        return self.warehouse.read_between(table, since, until).drop(*AUDIT_COLUMNS)
 
     def compute(self, table: Table, inputs: Sequence[DataFrame] | None = None, **options) -> DataFrame:
         """Apply a table's model to its inputs, whether or not the table itself is stored."""

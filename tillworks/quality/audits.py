@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillworks.functions.labels import first_match
-from tillworks.functions.numbers import percent, sum_if
+from tillworks.functions.numbers import COUNT, MONEY, percent, sum_if
 from tillworks.models.pricing import trading_grid
 from tillworks.models.sales import with_calendar
-from tillworks.models.staging import parse_payloads
+from tillworks.models.staging import PURCHASE_AMOUNTS, parse_baskets, parse_payloads
 from tillworks.models.tables import LINE_KEY, STAGED_PROMOS
 from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.intervals import interval_join
@@ -145,6 +145,26 @@ def basket_mismatches(staged_lines: DataFrame, priced_lines: DataFrame) -> DataF
     return purchases.where("difference IS NULL OR abs(difference) > 0.01 * priced_lines")
 
 
+def oversized_numbers(purchase_logs: DataFrame, item_logs: DataFrame) -> DataFrame:
+    """Finite amounts and counts in the feeds that are too large for exact arithmetic, and that staging makes null."""
+    named = ", ".join(f"'{name}', string({name})" for name in PURCHASE_AMOUNTS)
+    purchase = ("'purchase_logs' AS feed", "purchase_key AS row_key")
+    amounts = project(purchase_logs, *purchase, f"explode(map({named})) AS (field, value)")
+    counts = project(parse_baskets(purchase_logs), *purchase, field="'item_count'", value="explode(entries.item_count)")
+    prices = project(
+        parse_payloads(item_logs),
+        feed="'item_logs'",
+        row_key="log_item_id",
+        field="'product_base_price'",
+        value="get(state.price_attributes, 0).product_base_price",
+    )
+    finite = "abs(try_cast(value AS DOUBLE)) < double('Infinity')"
+    return stack(
+        rows.where(f"{finite} AND try_cast(value AS {kind}) IS NULL")
+        for rows, kind in [(prices, MONEY), (amounts, MONEY), (counts, COUNT)]
+    )
+
+
 def _within_windows(orders: DataFrame, promos: DataFrame, settings: Settings) -> DataFrame:
     window = ("promo_start_date", "promo_end_date")
     return interval_join(orders, promos, "item_key", "order_date", *window, trading_grid(settings))

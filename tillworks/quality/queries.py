@@ -10,7 +10,7 @@ from tillworks.plans.build import build, computed_once
 from tillworks.plans.lineage import Shop, select, with_upstream
 from tillworks.quality import audits, expectations, suites
 from tillworks.quality.checks import Check
-from tillworks.sources.feeds import ITEM_LOGS
+from tillworks.sources.feeds import ITEM_LOGS, PURCHASE_LOGS
 from tillworks.sources.warehouse import Table
 
 
@@ -102,6 +102,11 @@ def basket_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return with_doubles(audits.basket_mismatches(*Shop.reading(spark, data_dir).read(t.STAGED_LINES, t.LINE_FACT)))
 
 
+def oversized_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount of 10^26 or more and every count of 10^18 or more in the feeds, which the tables can't hold."""
+    return audits.oversized_numbers(*Shop.reading(spark, data_dir).read(PURCHASE_LOGS, ITEM_LOGS))
+
+
 def _declared(spark: SparkSession, data_dir: str, suite: Mapping[Table, Sequence[Check]], *shared: Table) -> DataFrame:
     """Run a suite. The ``shared`` tables feed several of its scans and so are computed only once."""
     return suites.run_declared(computed_once(Shop.reading(spark, data_dir), *shared), suite)

@@ -2,7 +2,8 @@
 
 The sales mart repeats a purchase's fees and basket value on each of its lines. The established reports sum
 them over lines, which weighs a purchase by its number of lines; a ``_counted_once`` column beside them gives
-the figure with each purchase taken once.
+the figure with each purchase taken once. After a merge a purchase can have lines of two states; it is then taken
+with the values of its latest order time.
 """
 
 from collections.abc import Sequence
@@ -28,7 +29,7 @@ def area_served(sales: DataFrame) -> DataFrame:
     """Purchases, mean distance and basket value by delivery distance class."""
     group = ["delivery_distance_category"]
     return summarize(
-        _purchases(sales, [*group, "delivery_distance_meters", "total_basket_value"]),
+        _purchases(sales, group, ["delivery_distance_meters", "total_basket_value"]),
         group,
         total_purchases="count(*)",
         total_line_items="sum(lines)",
@@ -90,7 +91,7 @@ def promo_items_by_quarter(sales: DataFrame) -> DataFrame:
 def fees_vs_basket_by_month(sales: DataFrame) -> DataFrame:
     """How service and courier fees compare with basket value in each month."""
     return summarize(
-        _purchases(sales, [*MONTH, "total_fees", "total_basket_value"]),
+        _purchases(sales, MONTH, ["total_fees", "total_basket_value"]),
         MONTH,
         avg_fees_percent_of_basket=percent(_sum_over_lines("total_fees"), _sum_over_lines("total_basket_value")),
         avg_basket_value=_mean_over_lines("total_basket_value"),
@@ -102,21 +103,21 @@ def fees_vs_basket_by_month(sales: DataFrame) -> DataFrame:
 
 def revenue_by_month(sales: DataFrame) -> DataFrame:
     """Product revenue after discounts in each month, with purchases, customers and revenue per purchase."""
-    return summarize(
-        _purchases(sales, [*MONTH, "customer_key"], revenue="sum(line_item_value_after_discount)"),
+    months = summarize(
+        sales,
         MONTH,
-        total_revenue="sum(revenue)",
-        total_purchases="count(*)",
+        total_revenue="sum(line_item_value_after_discount)",
+        total_purchases="count(DISTINCT purchase_key)",
         unique_customers="count(DISTINCT customer_key)",
-        avg_revenue_per_purchase=quotient("sum(revenue)", "count(*)"),
     )
+    return derive(months, avg_revenue_per_purchase=quotient("total_revenue", "total_purchases"))
 
 
 def courier_costs_by_month(sales: DataFrame) -> DataFrame:
     """Courier fees in each month: in total, on average and as a share of basket value."""
     courier_costs = _sum_over_lines("courier_base_fee")
     return summarize(
-        _purchases(sales, [*MONTH, "courier_base_fee", "total_basket_value"]),
+        _purchases(sales, MONTH, ["courier_base_fee", "total_basket_value"]),
         MONTH,
         total_courier_costs=courier_costs,
         total_purchases="count(*)",
@@ -129,22 +130,29 @@ def courier_costs_by_month(sales: DataFrame) -> DataFrame:
 def sales_by_period(sales: DataFrame) -> DataFrame:
     """Revenue, units, purchases and customers by month, quarter and year, and in all.
 
-    Lines are reduced to customer months before the rollup multiplies them by its four levels.
+    Lines are reduced to customer months before the rollup multiplies them by its four levels. So that purchases
+    still add up, each is counted at its first row in a period of each level.
     """
     additive = {
         "revenue": "sum(line_item_value_after_discount)",
         "items_sold": "sum(item_count)",
         "items_on_promo": sum_if("is_on_promotion", "item_count"),
-        "purchases": "count(DISTINCT purchase_key)",
     }
     period = ["year", "quarter", "month"]
-    customer_months = summarize(sales.where("year IS NOT NULL"), [*period, "customer_key"], **additive)
+    levels = {"month": "year * 12 + month", "quarter": "year * 4 + quarter", "year": "year", "all": "0"}
+    in_order = "OVER (PARTITION BY purchase_key ORDER BY year, month, customer_key)"
+    dated = sales.where("year IS NOT NULL").repartition("purchase_key")
+    firsts = {f"in_{level}": f"int(NOT lag({name}) {in_order} <=> {name})" for level, name in levels.items()}
+    purchases = derive(summarize(dated, ["purchase_key", *period, "customer_key"], **additive), **firsts)
+    customer_months = summarize(purchases, [*period, "customer_key"], **{m: f"sum({m})" for m in (*additive, *firsts)})
+    level = "bit_count(grouping_id())"
     periods = customer_months.rollup(*period).agg(
         *(F.expr(f"sum({measure}) AS {measure}") for measure in additive),
+        F.expr(f"array({', '.join(f'sum({first})' for first in firsts)})[{level}] AS purchases"),
         F.expr("count(DISTINCT customer_key) AS customers"),
-        F.expr("elt(bit_count(grouping_id()) + 1, 'month', 'quarter', 'year', 'all') AS period_level"),
+        F.expr(f"array{tuple(levels)}[{level}] AS period_level"),
     )
-    return project(periods.where("purchases > 0"), "period_level", *period, *additive, "customers")
+    return project(periods.where("purchases > 0"), "period_level", *period, *additive, "purchases", "customers")
 
 
 def category_consumption(sales: DataFrame) -> DataFrame:
@@ -193,14 +201,20 @@ def promo_uplift(
     return derive(totals, uplift_ratio=f"IF(baseline_units > 0, {uplift}, NULL)")
 
 
-def _purchases(sales: DataFrame, header: Sequence[str], **measures: str) -> DataFrame:
-    """One row per purchase, with columns that its lines share and its number of ``lines``."""
-    return summarize(sales, ["purchase_key", *header], lines="count(*)", **measures)
+def _purchases(sales: DataFrame, group: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """One row per group and purchase: its number of ``lines``, its header values, and their sums over its lines."""
+    # The hash settles ties. As one number, the order needs no sort-based aggregation.
+    recency = f"unix_micros(time_order_received_utc) * {2**32}BD + hash({', '.join(header)})"
+    measures = {"lines": "count(*)"}
+    for column in header:
+        measures[column] = f"max_by({column}, {recency})"
+        measures |= {f"{column}_sum": f"sum({column})", f"{column}_count": f"count({column})"}
+    return summarize(sales, ["purchase_key", *group], **measures)
 
 
 def _sum_over_lines(column: str) -> str:
-    return f"sum(lines * {column})"
+    return f"sum({column}_sum)"
 
 
 def _mean_over_lines(column: str) -> str:
-    return quotient(_sum_over_lines(column), sum_if(f"{column} IS NOT NULL", "lines"))
+    return quotient(_sum_over_lines(column), f"sum({column}_count)")

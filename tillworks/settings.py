@@ -14,8 +14,6 @@ class Settings:
         calendar_start, calendar_end: the first and last day of the date dimension.
         frequency_limits: most purchases of an occasional, a regular and a frequent customer.
         value_limits: highest revenue of a low, a medium and a high value customer.
-        small_catalog: measure the price timeline before pricing, and broadcast it if it is small enough. That
-            costs a pass over the catalog and spares a shuffle of the purchases, so it suits a narrow range.
     """
 
     as_of_date: date = date(2024, 2, 1)
@@ -24,7 +22,6 @@ class Settings:
     calendar_end: date = date(2025, 12, 31)
     frequency_limits: tuple[int, int, int] = (25, 40, 63)
     value_limits: tuple[float, float, float] = (190, 310, 490)
-    small_catalog: bool = False
 
     def __post_init__(self) -> None:
         if self.calendar_end < self.calendar_start:

@@ -24,7 +24,7 @@ _MICROSECOND_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_EDITION = "edition-"
+_CURRENT, _REPLACED = "current", "replaced-"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,13 +35,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files. A header that doesn't match the schema or a malformed record fails the job.
 
-    Since records may span lines, each file is read by one task; large deliveries should come in many files.
+    A first pass looks for a line that ends inside quotes. Without one, large files are split over many tasks;
+    otherwise records span lines, and each file must be read by one task.
     """
+    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
     # Spark reads a value equal to nullValue as null even if it is quoted, so it is set to one that never occurs.
-    options = {"header": "true", "multiLine": "true", "enforceSchema": "false", "nullValue": uuid4().hex}
+    options = {"header": "true", "multiLine": spans_lines, "enforceSchema": "false", "nullValue": uuid4().hex}
     return spark.read.schema(schema).options(**DIALECT, **options, mode="FAILFAST").csv(path)
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The lower-case column names of CSV files."""
+    return [name.lower() for name in spark.read.options(**DIALECT, header="true").csv(path).columns]
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every line of the text files in a folder.
 
@@ -66,24 +74,19 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def current_extract(spark: SparkSession, extract_dir: str) -> str:
-    """The path of an extract's newest complete edition."""
-    folder = Folder(spark, extract_dir)
-    for edition in reversed(folder.names(".", _EDITION)):
-        if folder.exists(f"{edition}/_COMPLETE"):
-            return folder.path(edition)
-    raise FileNotFoundError(f"{extract_dir} holds no complete extract")
+    """The fixed path at which dashboards find an extract."""
+    return Folder(spark, extract_dir).path(_CURRENT)
 
 
 def publish_extract(rows: DataFrame, extract_dir: str) -> DataFrame:
-    """Write rows as the next edition of a CSV extract and read them back.
+    """Write rows as CSV files to ``<extract_dir>/current`` and read them back.
 
-    The new edition replaces the previous one only once it is complete, and whoever is still reading that one
-    isn't disturbed.
+    They take that name only once they are complete. The extract that had it is kept as ``replaced-<number>``.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, extract_dir)
-    number = max((int(name.removeprefix(_EDITION)) for name in folder.names(".", _EDITION)), default=0) + 1
-    edition = f"{_EDITION}{number:06d}"
-    write_csv(rows, folder.path(edition))
-    folder.create_text(f"{edition}/_COMPLETE", "")
-    return read_csv(spark, folder.path(edition), rows.schema)
+    folder = Folder(rows.sparkSession, extract_dir)
+    with folder.creating(_CURRENT) as path:
+        write_csv(rows, path)
+        if folder.exists(_CURRENT):
+            last = max((int(name.removeprefix(_REPLACED)) for name in folder.names(".", _REPLACED)), default=0)
+            folder.rename(_CURRENT, f"{_REPLACED}{last + 1:06d}")
+    return read_csv(rows.sparkSession, folder.path(_CURRENT), rows.schema)

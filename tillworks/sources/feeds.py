@@ -4,11 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillworks.sources.folders import Folder
 from tillworks.sources.warehouse import Table
 
 LANDING = "landing"
 
+# In a landing table that accumulates deliveries, the number of the one that brought a row.
+DELIVERY_COLUMN = "delivery_number"
+
 
 @dataclass(frozen=True, eq=False)
 class Feed(Table):
@@ -60,13 +65,20 @@ PURCHASE_FILE_LINES = _feed("purchase_file_lines", file_name="STRING", line_no="
 MAIN_FEEDS = (PURCHASE_LOGS, ITEM_LOGS, PROMOS)
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed, new_columns: bool = False) -> DataFrame:
     """A feed from the Parquet file or folder ``<data_dir>/<name>.parquet``.
 
+    With ``new_columns``, the footers of all files are read first, and undeclared columns follow the declared ones.
+
     Item payloads compress so well that a small file holds much parsing work. If the item log has fewer splits
     than the cluster has cores, its rows are spread over them.
     """
-    rows = spark.read.schema(feed.schema).parquet(f"{data_dir}/{feed.name}.parquet")
+    path = f"{data_dir}/{feed.name}.parquet"
+    rows = spark.read.schema(feed.schema).parquet(path)
+    if new_columns and Folder(spark, path).names("."):
+        found = spark.read.parquet(path, mergeSchema=True).schema
+        if undeclared := [column for column in found if column.name.lower() not in feed.columns]:
+            rows = spark.read.schema(StructType([*rows.schema, *undeclared])).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if feed is ITEM_LOGS and rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores)

@@ -32,6 +32,18 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._entry(relative)))
         return sorted(name for name in names if name.startswith(prefix) and not name.startswith(("_", ".")))
 
+    def subfolders(self, relative: str, depth: int) -> list[str]:
+        """The relative paths of all that lies so many levels below a subfolder."""
+        found = [relative]
+        for _ in range(depth):
+            found = [f"{parent}/{name}" for parent in found for name in self.names(parent)]
+        return found
+
+    def rename(self, relative: str, new: str) -> None:
+        """Give an entry a new name, which must be free."""
+        if self.exists(new) or not self._files.rename(self._entry(relative), self._entry(new)):
+            raise FileExistsError(self.path(new))
+
     def read_text(self, relative: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._entry(relative))) as stream:

@@ -1,15 +1,14 @@
 """The landing layer: delivered CSV files as typed tables, with every value as it was delivered."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.frames import derive, project, stack, summarize
-from tillworks.sources.csv_files import DIALECT, read_csv
-from tillworks.sources.feeds import LANDING, MAIN_FEEDS, PURCHASE_LOGS, Feed
+from tillworks.operators.frames import derive, project, quoted, stack, summarize
+from tillworks.sources.csv_files import read_csv, read_header
+from tillworks.sources.feeds import DELIVERY_COLUMN, LANDING, MAIN_FEEDS, PROMOS, PURCHASE_LOGS, Feed
 from tillworks.sources.scratch import materialize, scratch_folder
-from tillworks.sources.warehouse import Table, Warehouse
+from tillworks.sources.warehouse import RESERVED_COLUMNS, Table, Warehouse, free_names
 
 # The fields of a record in a purchase file, in order.
 PURCHASE_FIELDS = """
@@ -24,33 +23,72 @@ QUARANTINE = Table("purchase_files_quarantine", LANDING, [*LINE_ID, "line_text",
 # What a number of each type must look like. Spark's casts alone would accept padding, 'NaN' or '7f'.
 _NUMBER_TEXT = {"INT": r"\A[+-]?\d+\z", "DOUBLE": r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"}
 
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+
+
+def read_delivery(spark: SparkSession, delivery_dir: str, feed: Feed) -> DataFrame:
+    """The CSV file or folder ``<delivery_dir>/<feed>.csv``, whose columns are matched by their headers.
+
+    All declared columns must be there. Any others follow them as text, under their lower-case names.
+    """
+    path = f"{delivery_dir}/{feed.name}.csv"
+    header = read_header(spark, path) or feed.columns
+    if missing := [column for column in feed.columns if column not in header]:
+        raise ValueError(f"{path}: the header does not conform to the feed; it lacks {', '.join(missing)}")
+    rows = read_csv(spark, path, ", ".join(f"{quoted(name)} {feed.types.get(name, 'STRING')}" for name in header))
+    new = [name for name in header if name not in feed.columns]
+    names = free_names(new, [*RESERVED_COLUMNS, DELIVERY_COLUMN])
+    return rows.selectExpr(*feed.columns, *map(quoted, new)).toDF(*feed.columns, *names)
+
 
 def land_feeds(warehouse: Warehouse, delivery_dir: str, feeds: Sequence[Feed] = MAIN_FEEDS) -> None:
-    """Replace each feed's landing table by the CSV file or folder ``<delivery_dir>/<feed>.csv``."""
+    """Replace each feed's landing table by a delivery of the whole feed."""
+    for feed in feeds:
+        warehouse.replace(feed, read_delivery(warehouse.spark, delivery_dir, feed))
+
+
+def land_delivery(warehouse: Warehouse, delivery_dir: str, number: int, feeds: Sequence[Feed] = MAIN_FEEDS) -> None:
+    """Add one of a series of deliveries to the landing tables, with any new columns that it brings.
+
+    The two logs accumulate, and the promotions, which always come whole, are replaced. Deliveries are numbered in
+    ascending order, and landing one again changes nothing.
+    """
     for feed in feeds:
-        warehouse.replace(feed, read_csv(warehouse.spark, f"{delivery_dir}/{feed.name}.csv", feed.schema))
+        head = warehouse.head(feed)
+        if not (head and head.has_seen("delivery", number)):
+            rows = derive(read_delivery(warehouse.spark, delivery_dir, feed), **{DELIVERY_COLUMN: f"{number}L"})
+            store = warehouse.replace if feed is PROMOS else warehouse.append
+            store(feed, rows, f"delivery {number}")
 
 
 def landing_profile(warehouse: Warehouse, feeds: Sequence[Feed] = MAIN_FEEDS) -> DataFrame:
     """Rows, nulls, distinct values and characters of every landed column, to reconcile with the sender."""
-    cells = stack(project(warehouse.read(feed), _cells(feed), feed=f"'{feed.name}'") for feed in feeds)
-    values = summarize(cells, ["feed", "column_name", "value"], copies="count(*)")
+    return column_profile(warehouse, {feed: feed for feed in feeds}).drop("layer", "is_new")
+
+
+def column_profile(warehouse: Warehouse, feeds: Mapping[Table, Feed]) -> DataFrame:
+    """The same figures for any stored tables, each under its feed and layer. Undeclared columns are ``is_new``."""
+    described, cells = [], []
+    for table, feed in feeds.items():
+        rows = warehouse.read(table).drop(*RESERVED_COLUMNS, DELIVERY_COLUMN)
+        cells.append(rows.selectExpr(_cells(rows, first_number=len(described))))
+        for name, kind in rows.dtypes:
+            is_new = name not in table.columns
+            described.append((len(described), feed.name, table.layer, name, is_new, kind == "string"))
     measured = summarize(
-        values,
-        ["feed", "column_name"],
+        summarize(stack(cells), ["number", "value"], copies="count(*)"),
+        ["number"],
         row_count="sum(copies)",
         null_count="sum(IF(value IS NULL, copies, 0))",
         distinct_count="count(value)",
         total_chars="sum(copies * char_length(value))",
     )
-    declared = ", ".join(
-        f"('{feed.name}', '{column}', {kind == 'STRING'})" for feed in feeds for column, kind in feed.types.items()
+    columns = warehouse.spark.createDataFrame(
+        described, "number INT, feed STRING, layer STRING, column_name STRING, is_new BOOLEAN, is_text BOOLEAN"
     )
-    columns = warehouse.spark.sql(f"VALUES {declared} AS declared(feed, column_name, is_text)")
     return project(
-        columns.join(measured, ["feed", "column_name"], "left"),
-        "feed",
-        "column_name",
+        columns.join(measured, "number", "left"),
+        *"feed layer column_name is_new".split(),
         **{count: f"coalesce({count}, 0)" for count in ("row_count", "null_count", "distinct_count")},
         total_chars="IF(is_text, coalesce(total_chars, 0), NULL)",
     )
@@ -62,16 +100,17 @@ def classify_purchase_lines(lines: DataFrame) -> DataFrame:
     Lines are parsed one by one, so an unclosed quote can't swallow the records after it and a long file is
     spread over many tasks.
     """
-    as_text = ", ".join(f"{field} STRING" for field in (*PURCHASE_FIELDS, "miscounted"))
-    parsed = F.from_csv("line_text", as_text, {**DIALECT, "columnNameOfCorruptRecord": "miscounted"})
-    records = lines.where("line_no != 1").withColumn("record", parsed)
-    texts = {field: f"nullif(record.{field}, '')" for field in PURCHASE_FIELDS}
+    fields = rf"regexp_extract_all(line_text || ',', r'\G({_QUOTED_FIELD}|[^,]*+),')"
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    values = rf"transform({fields}, field -> IF(field RLIKE r'\A{_QUOTED_FIELD}\z', {unquoted}, field))"
+    records = derive(lines.where("line_no != 1"), record=values)
+    texts = {field: f"nullif(get(record, {place}), '')" for place, field in enumerate(PURCHASE_FIELDS)}
     typed = derive(records, **{field: _typed(text, PURCHASE_LOGS.types[field]) for field, text in texts.items()})
 
     open_quote = """regexp_count(line_text, '"') % 2 = 1"""
     bad_number = " OR ".join(f"({text} IS NOT NULL AND {field} IS NULL)" for field, text in texts.items())
     reason = f"""CASE
-        WHEN line_text = '' OR {open_quote} OR record.miscounted IS NOT NULL THEN 'bad_shape'
+        WHEN {open_quote} OR size(record) != {len(PURCHASE_FIELDS)} THEN 'bad_shape'
         WHEN {bad_number} THEN 'bad_number'
         WHEN purchase_key IS NULL THEN 'missing_key' END"""
     return derive(typed, reason=reason).drop("record")
@@ -91,11 +130,11 @@ def purchase_file_outcomes(warehouse: Warehouse) -> DataFrame:
     return stack([loaded, project(warehouse.read(QUARANTINE), *LINE_ID, status="reason")])
 
 
-def _cells(feed: Feed) -> str:
-    """Generator: a row's values as text. Adding zero makes negative zero equal to zero."""
+def _cells(rows: DataFrame, first_number: int) -> str:
+    """Generator: a row's values as text, with their columns' numbers. Adding zero makes negative zero equal to zero."""
     cells = (
-        f"struct('{column}' AS column_name, string({column}{' + 0' if kind == 'DOUBLE' else ''}) AS value)"
-        for column, kind in feed.types.items()
+        f"struct({number} AS number, string({quoted(name)}{' + 0' if kind == 'double' else ''}) AS value)"
+        for number, (name, kind) in enumerate(rows.dtypes, first_number)
     )
     return f"inline(array({', '.join(cells)}))"
 

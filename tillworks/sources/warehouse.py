@@ -3,11 +3,13 @@
 Data files are never changed. Every write goes to a new folder and counts only once a small commit file lists
 it, so a job that stops at any point leaves the previous state of the table readable::
 
-    <root>/<layer>/<table>/data/write_id=<random>[/period_start=2023-04-01]/*.parquet
+    <root>/<layer>/<table>/data/write_id=<random>[/period_start=2023-04-01][/key_bucket=5of16]/*.parquet
+    <root>/<layer>/<table>/keys/write_id=<random>/*.parquet
     <root>/<layer>/<table>/commits/0000000007.json
 
 A dated table gets one folder per write and month, or per day if ``spark.tillworks.folderPeriod`` is 'day'. A
-merge rewrites the folders that it touches, so large tables are better kept in days.
+bucketed table's folders are split further by a hash of a key, into ``spark.tillworks.keyBuckets`` parts. A merge
+rewrites only the folders that it touches, and a lookup of that key lists only one bucket.
 """
 
 import json
@@ -18,20 +20,36 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.frames import derive, stack, with_doubles
+from tillworks.operators.frames import derive, quoted, stack, with_doubles
 from tillworks.operators.joins import join_null_safe
 from tillworks.sources.folders import Folder
 from tillworks.sources.scratch import new_location
 
 WRITE_COLUMN = "write_id"
 PERIOD_COLUMN = "period_start"
+BUCKET_COLUMN = "key_bucket"
+AUDIT_COLUMNS = ("load_time", "load_run")
+RESERVED_COLUMNS = (WRITE_COLUMN, PERIOD_COLUMN, BUCKET_COLUMN, *AUDIT_COLUMNS)
+
+# The struct in which rows carry the columns that their feed has newly brought.
+APPENDED = "appended"
+
 PERIOD_OPTION = "spark.tillworks.folderPeriod"
+BUCKETS_OPTION = "spark.tillworks.keyBuckets"
+
+# Unless it is set, the number of buckets follows the size for which the session is configured.
+_SHUFFLE_PARTITIONS_PER_BUCKET = 200
+_MAX_DEFAULT_BUCKETS = 256
+
+# Short pages let a lookup of the sort key skip nearly all of a file.
+_LOOKUP_PAGE_ROWS = 500
 
 _PERIOD_STARTS = {"month": "trunc({}, 'MM')", "day": "{}"}
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
-_FOLDER_HASH = "crc32(substring_index(substring_index(_metadata.file_path, '/data/', -1), '/part-', 1))"
+_FOLDER_HASH = "crc32(substring_index(substring_index(_metadata.file_path, '/data/', -1), '/part-', 1)) AS folder_hash"
 
 # A month is named by its first day as ISO text; None stands for the rows without a date.
 Month = str | None
@@ -45,9 +63,11 @@ class Table:
         columns: the published columns, in order.
         key: the columns that identify a row; empty if rows may repeat.
         dated_by: a date column or expression; the table is kept in folders by its periods.
+        bucketed_by: a text column by whose hash the folders are split further.
         sorted_by: the order within files, which lets lookups skip row groups and pages.
         filtered_by: further lookup columns, which get Bloom filters.
         internal: columns that are stored for other jobs but not published.
+        extensible: it also stores the columns that its feed newly brings.
     """
 
     name: str
@@ -55,18 +75,28 @@ class Table:
     columns: Sequence[str]
     key: Sequence[str] = ()
     dated_by: str | None = None
+    bucketed_by: str | None = None
     sorted_by: Sequence[str] = ()
     filtered_by: Sequence[str] = ()
     internal: Sequence[str] = ()
+    extensible: bool = False
 
     @property
     def folder(self) -> str:
         """The table's place within a warehouse."""
         return f"{self.layer}/{self.name}"
 
+    @property
+    def levels(self) -> list[str]:
+        """The partition columns below a write's folder."""
+        return [level for level, used in ((PERIOD_COLUMN, self.dated_by), (BUCKET_COLUMN, self.bucketed_by)) if used]
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The columns to store, followed by any extra expressions."""
-        return rows.selectExpr(*self.columns, *self.internal, *extra)
+        new = rows.schema[APPENDED].dataType.names if self.extensible and APPENDED in rows.columns else []
+        names = free_names(new, [*self.columns, *RESERVED_COLUMNS])
+        appended = (f"{APPENDED}.{quoted(given)} AS {quoted(name)}" for given, name in zip(new, names, strict=True))
+        return rows.selectExpr(*self.columns, *self.internal, *appended, *extra)
 
     def present(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The published columns and any extra ones, with money as doubles."""
@@ -82,6 +112,11 @@ class Commit:
     folders: Sequence[str]
     run: str | None
 
+    def has_seen(self, series: str, number: int) -> bool:
+        """Whether this state was written by the run named ``<series> <number>`` or by a later one of that series."""
+        name, _, last = (self.run or "").rpartition(" ")
+        return name == series and last.isdigit() and int(last) >= number
+
     def folders_of(self, months: Collection[Month] | None) -> list[str]:
         """The folders of the given months, or all."""
         return [folder for folder in self.folders if months is None or month_of(folder) in months]
@@ -91,10 +126,27 @@ class Commit:
         return sorted(set(self.folders) - set(left_out))
 
 
+def free_names(names: Sequence[str], taken: Collection[str]) -> list[str]:
+    """Column names in lower case, with ``feed_`` before those that are taken."""
+    used, free = {*taken, *map(str.lower, names)}, []
+    for name in map(str.lower, names):
+        if name in taken:
+            while name in used:
+                name = f"feed_{name}"
+            used.add(name)
+        free.append(name)
+    return free
+
+
+def partition_values(folder: str) -> dict[str, str | None]:
+    """The write, period and bucket that a data folder's path names."""
+    levels = (level.split("=") for level in folder.split("/"))
+    return {column: None if value == _NO_PERIOD else value for column, value in levels}
+
+
 def period_of(folder: str) -> str | None:
     """The first day, as ISO text, of the period that a data folder holds; None for rows without a date."""
-    start = folder.partition(f"/{PERIOD_COLUMN}=")[2]
-    return None if start in ("", _NO_PERIOD) else start
+    return partition_values(folder).get(PERIOD_COLUMN)
 
 
 def month_of(folder: str) -> Month:
@@ -115,6 +167,8 @@ class Warehouse:
         self.period = spark.conf.get(PERIOD_OPTION, "month")
         if self.period not in _PERIOD_STARTS:
             raise ValueError(f"{PERIOD_OPTION} must be 'month' or 'day', not {self.period!r}")
+        by_size = int(spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET
+        self.buckets = max(int(spark.conf.get(BUCKETS_OPTION, None) or min(by_size, _MAX_DEFAULT_BUCKETS)), 1)
 
     def data_path(self, table: Table) -> str:
         """The folder above all data folders of a table."""
@@ -122,12 +176,8 @@ class Warehouse:
 
     def head(self, table: Table) -> Commit | None:
         """The current state of a table; None if it has never been written."""
-        commits = f"{table.folder}/commits"
-        names = self.root.names(commits)
-        if not names:
-            return None
-        entry = json.loads(self.root.read_text(f"{commits}/{names[-1]}"))
-        return Commit(entry["version"], StructType.fromJson(entry["schema"]), entry["folders"], entry["run"])
+        names = self.root.names(f"{table.folder}/commits")
+        return self._state(table, names[-1]) if names else None
 
     def months(self, table: Table) -> set[Month]:
         """The months in which a table has rows."""
@@ -147,6 +197,16 @@ class Warehouse:
         in_range = f"{table.dated_by} BETWEEN DATE'{since}' AND DATE'{until}'"
         return self._scan(table, head.schema, folders).where(in_range)
 
+    def lookup(self, table: Table, column: str, *keys: str) -> DataFrame:
+        """The rows with one of a few keys in a column. If that is the bucketed one, other buckets aren't listed."""
+        head = self._existing(table)
+        folders = [folder for folder in head.folders if column != table.bucketed_by or _may_hold(folder, keys)]
+        return self._scan(table, head.schema, folders).where(F.col(column).isin(*keys))
+
+    def append(self, table: Table, rows: DataFrame, run: str | None = None) -> None:
+        """Add rows without looking at the stored ones. New columns are appended to the table."""
+        self.replace(table, rows, run, months=())
+
     def replace(
         self, table: Table, rows: DataFrame, run: str | None = None, months: Collection[Month] | None = None
     ) -> None:
@@ -160,18 +220,19 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, run: str | None = None) -> None:
         """Add rows, replacing stored rows with the same key. New columns are appended to the table.
 
-        Only folders that hold a replaced row are rewritten, so a batch of new keys just adds files.
+        Only folders that hold a replaced row are rewritten. Of a dated table no others are even read: its keys
+        are looked up in an index. So a batch of new keys just adds files.
         """
         head = self.head(table)
-        if head is None:
-            self.replace(table, rows, run)
-            return
-        rows = _widened(_stamped(rows), head.schema)
-        added = self._write(table, rows)
-        keys = self._scan(table, rows.schema, added).selectExpr(*table.key)
-        touched, survivors = self._withdraw(table, head, keys)
-        rewritten = self._write(table, survivors) if touched else []
-        self._commit(table, head, rows.schema, [*head.folders_but(touched), *rewritten, *added], run)
+        rows = _widened(_stamped(rows), head.schema) if head else _stamped(rows)
+        folders = self._write(table, rows)
+        if head:
+            keys = self._scan(table, rows.schema, folders).selectExpr(*table.key)
+            touched, survivors = self._withdraw(table, head, keys)
+            folders += head.folders_but(touched) + (self._write(table, survivors) if touched else [])
+        if table.dated_by:
+            self._index_keys(table, rows.schema, folders)
+        self._commit(table, head, rows.schema, folders, run)
 
     def exchange(
         self,
@@ -195,21 +256,25 @@ class Warehouse:
         self._commit(table, head, rows.schema, [*head.folders_but(touched), *written], run)
 
     def superseded(self) -> list[str]:
-        """Paths of the data folders that no table's current state uses, for a retention policy to act on.
+        """Paths of the folders that a table once used and no longer does, for a retention policy to act on.
 
-        They include any write that is still in progress.
+        A write that was never committed isn't listed, since it may still be in progress.
         """
         paths = []
-        for layer in self.root.names("."):
-            for name in self.root.names(layer):
-                head, data = self.head(Table(name, layer, columns=())), f"{layer}/{name}/data"
-                used = set(head.folders if head else ())
-                for write in self.root.names(data, prefix=f"{WRITE_COLUMN}="):
-                    periods = self.root.names(f"{data}/{write}", prefix=f"{PERIOD_COLUMN}=")
-                    folders = [f"{write}/{period}" for period in periods] or [write]
-                    paths += [self.root.path(f"{data}/{folder}") for folder in folders if folder not in used]
+        for table in (Table(name, layer, ()) for layer in self.root.names(".") for name in self.root.names(layer)):
+            ever, now = set(), set()
+            for name in self.root.names(f"{table.folder}/commits"):
+                folders = self._state(table, name).folders
+                now = {f"data/{folder}" for folder in folders} | {f"keys/{write}" for write in _by_write(folders)}
+                ever |= now
+            unused = (f"{table.folder}/{folder}" for folder in sorted(ever - now))
+            paths += map(self.root.path, filter(self.root.exists, unused))
         return paths
 
+    def _state(self, table: Table, commit_name: str) -> Commit:
+        entry = json.loads(self.root.read_text(f"{table.folder}/commits/{commit_name}"))
+        return Commit(entry["version"], StructType.fromJson(entry["schema"]), entry["folders"], entry["run"])
+
     def _existing(self, table: Table) -> Commit:
         head = self.head(table)
         if head is None:
@@ -218,7 +283,7 @@ class Warehouse:
 
     def _scan(self, table: Table, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
             return self.spark.range(0).selectExpr(*nulls)
         return self.spark.read.schema(schema).parquet(*(f"{self.data_path(table)}/{folder}" for folder in folders))
 
@@ -227,34 +292,53 @@ class Warehouse:
     ) -> tuple[list[str], DataFrame]:
         """The folders that hold any of the keys, and their other rows.
 
-        The search reads only the key columns and moves only hashes of keys and folders. At worst, a collision
-        has a folder rewritten unchanged.
+        The search moves only hashes of keys and folders. At worst, it has a folder rewritten unchanged.
         """
         touched = []
         if searched := head.folders_of(months):
-            as_stored = (f"CAST({key} AS {head.schema[key].dataType.simpleString()})" for key in keys.columns)
-            key_hash = f"xxhash64({', '.join(as_stored)}) AS key_hash"
-            located = self._scan(table, head.schema, searched).selectExpr(key_hash, f"{_FOLDER_HASH} AS folder_hash")
+            if months is None and table.dated_by and table.key and table.key[0] in keys.columns:
+                key_hash = _key_hash(head.schema, table.key[:1])
+                index = self._index_keys(table, head.schema, searched)
+                located = self.spark.read.schema("key_hash BIGINT, folder_hash BIGINT").parquet(*index)
+            else:
+                key_hash = _key_hash(head.schema, keys.columns)
+                located = self._scan(table, head.schema, searched).selectExpr(key_hash, _FOLDER_HASH)
             found = located.join(keys.selectExpr(key_hash), "key_hash", "semi").selectExpr("folder_hash").distinct()
             hashes = {folder_hash for (folder_hash,) in found.collect()}
             touched = [folder for folder in searched if zlib.crc32(folder.encode()) in hashes]
         return touched, join_null_safe(self._scan(table, head.schema, touched), keys, keys.columns, "anti")
 
+    def _index_keys(self, table: Table, schema: StructType, folders: Sequence[str]) -> list[str]:
+        """The paths of the folders' key index, which is written where it is missing.
+
+        It pairs a hash of the first key column with one of its folder, in about eight bytes a row.
+        """
+        paths = []
+        for write, own in _by_write(folders).items():
+            index = f"{table.folder}/keys/{write}"
+            if not self.root.exists(index):
+                pairs = self._scan(table, schema, own).selectExpr(_key_hash(schema, table.key[:1]), _FOLDER_HASH)
+                with self.root.creating(index) as path:
+                    pairs.write.parquet(path)
+            paths.append(self.root.path(index))
+        return paths
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows in the table's layout and name the new folders. Rebalancing evens out the file sizes."""
-        partitions = [PERIOD_COLUMN] if table.dated_by else []
-        if table.dated_by:
-            rows = derive(rows, **{PERIOD_COLUMN: _PERIOD_STARTS[self.period].format(table.dated_by)})
-        order = [*partitions, *table.sorted_by]
-        if order:
-            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+        places = {
+            PERIOD_COLUMN: _PERIOD_STARTS[self.period].format(table.dated_by),
+            BUCKET_COLUMN: f"concat(coalesce(crc32({table.bucketed_by}), 0) % {self.buckets}, 'of{self.buckets}')",
+        }
+        rows = derive(rows, **{level: places[level] for level in table.levels})
+        if order := [*table.levels, *table.sorted_by]:
+            rows = rows.hint("rebalance", *(table.levels or order[:1])).sortWithinPartitions(*order)
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in table.filtered_by}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        if table.filtered_by:
+            options["parquet.bloom.filter.adaptive.enabled"] = "true"
+            options["parquet.page.row.count.limit"] = str(_LOOKUP_PAGE_ROWS)
         write = f"{WRITE_COLUMN}=w{uuid4().hex}"
-        rows.write.options(**options).partitionBy(*partitions).parquet(f"{self.data_path(table)}/{write}")
-        if not partitions:
-            return [write]
-        return [f"{write}/{period}" for period in self.root.names(f"{table.folder}/data/{write}")]
+        rows.write.options(**options).partitionBy(*table.levels).parquet(f"{self.data_path(table)}/{write}")
+        return Folder(self.spark, self.data_path(table)).subfolders(write, len(table.levels))
 
     def _commit(
         self, table: Table, base: Commit | None, schema: StructType, folders: Sequence[str], run: str | None
@@ -272,8 +356,25 @@ def _stamped(rows: DataFrame) -> DataFrame:
 def _widened(rows: DataFrame, stored: StructType) -> DataFrame:
     """Rows with the stored columns and types first, null where they lack one, and then their new columns."""
     known = (
-        f"CAST({f'`{field.name}`' if field.name in rows.columns else 'NULL'} "
-        f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+        f"CAST({quoted(field.name) if field.name in rows.columns else 'NULL'} "
+        f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for field in stored
     )
-    return rows.selectExpr(*known, *(f"`{name}`" for name in rows.columns if name not in stored.names))
+    return rows.selectExpr(*known, *(quoted(name) for name in rows.columns if name not in stored.names))
+
+
+def _key_hash(stored: StructType, columns: Sequence[str]) -> str:
+    as_stored = (f"CAST({column} AS {stored[column].dataType.simpleString()})" for column in columns)
+    return f"xxhash64({', '.join(as_stored)}) AS key_hash"
+
+
+def _by_write(folders: Sequence[str]) -> dict[str, list[str]]:
+    writes = {}
+    for folder in folders:
+        writes.setdefault(folder.partition("/")[0], []).append(folder)
+    return writes
+
+
+def _may_hold(folder: str, keys: Collection[str]) -> bool:
+    bucket, buckets = map(int, partition_values(folder)[BUCKET_COLUMN].split("of"))
+    return any(zlib.crc32(key.encode()) % buckets == bucket for key in keys)

@@ -1,22 +1,24 @@
 """Tables kept current from the purchase stream, with each purchase counted once, in its latest state.
 
-Spark's state store remembers every purchase's latest delivery and the months in which any of its deliveries
-was dated. There is no watermark, so no row is too late. A batch reopens exactly those months: all other months
-of the line- and purchase-level tables are neither read nor written.
+Spark's state store remembers of every purchase only when it last landed and the months in which any of its
+deliveries was dated. There is no watermark, so no row is too late. A batch reopens exactly those months: all other
+months of the line- and purchase-level tables are neither read nor written, and within a reopened month only the
+buckets of corrected purchases are rewritten.
 
 The item log and the promotions are taken as they are when a job is created.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tillworks.functions.times import day_of, parse_time
 from tillworks.models import customers, facts, pricing, products, sales, staging
 from tillworks.models import tables as t
-from tillworks.operators.frames import summarize
+from tillworks.operators.frames import stack, summarize
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import PURCHASE_LOGS
+from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.warehouse import Month, Table
 from tillworks.streaming.runner import StreamJob
 
@@ -43,7 +45,7 @@ def line_facts(shop: Shop) -> StreamJob:
         lines = t.LINE_FACT.conform(price(staging.expand_baskets(changes, shop.settings)))
         shop.warehouse.exchange(t.LINE_FACT, changes.selectExpr("purchase_key"), lines, months=_months(changes))
 
-    return StreamJob(shop.warehouse, t.LINE_FACT, PURCHASE_LOGS, _tracker(shop), apply)
+    return _purchase_job(shop, t.LINE_FACT, apply)
 
 
 def customer_totals(shop: Shop) -> StreamJob:
@@ -123,8 +125,9 @@ def _summary_job(shop: Shop, table: Table, entries: Step, per_month: Step, acros
     to or subtracted from a stored number, so a repeated batch can't count twice.
     """
     warehouse = shop.warehouse
-    ledger = _working_table(f"{table.name}_ledger", "order_date", ["purchase_key"])
-    totals = _working_table(f"{table.name}_months", table.dated_by or "month_start_date", table.sorted_by)
+    ledger = Table(f"{table.name}_ledger", LIVE, columns=(), dated_by="order_date", bucketed_by="purchase_key")
+    month = table.dated_by or "month_start_date"
+    totals = Table(f"{table.name}_months", LIVE, columns=(), dated_by=month, sorted_by=table.sorted_by)
 
     def apply(changes: DataFrame) -> None:
         reopened = _months(changes)
@@ -137,17 +140,27 @@ def _summary_job(shop: Shop, table: Table, entries: Step, per_month: Step, acros
         else:
             warehouse.replace(table, summary)
 
-    return StreamJob(warehouse, table, PURCHASE_LOGS, _tracker(shop), apply)
+    return _purchase_job(shop, table, apply)
 
 
-def _working_table(name: str, dated_by: str, sorted_by: Sequence[str]) -> Table:
-    return Table(name, LIVE, columns=(), dated_by=dated_by, sorted_by=sorted_by)
+def _purchase_job(shop: Shop, table: Table, apply: Callable[[DataFrame], None]) -> StreamJob:
+    """A stream that applies those rows of each batch that are their purchase's latest, with ``months_seen``.
 
-
-def _tracker(shop: Shop) -> Step:
+    The raw rows bypass the state store and meet their purchases' updated state only within the batch.
+    """
     order_day = day_of(parse_time("time_order_received_utc"), shop.settings.time_zone)
     months_seen = f"collect_set(coalesce(string(trunc({order_day}, 'MM')), ''))"
-    return lambda feed: staging.latest_deliveries(feed, months_seen=months_seen)
+
+    def track(feed: DataFrame) -> DataFrame:
+        return stack([feed, summarize(feed, ["purchase_key"], landed_at="max(landed_at)", months_seen=months_seen)])
+
+    def apply_latest(batch: DataFrame) -> None:
+        states = batch.where("months_seen IS NOT NULL").selectExpr("purchase_key", "landed_at AS last", "months_seen")
+        rows = staging.latest_deliveries(batch.where("months_seen IS NULL").drop("months_seen"))
+        with scratch_folder(shop.spark) as scratch:
+            apply(materialize(rows.join(states, "purchase_key").where("landed_at = last").drop("last"), scratch))
+
+    return StreamJob(shop.warehouse, table, PURCHASE_LOGS, track, apply_latest)
 
 
 def _months(changes: DataFrame) -> set[Month]:

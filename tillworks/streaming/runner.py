@@ -1,6 +1,6 @@
 """How a streaming job is put together, started and backfilled."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,6 +12,19 @@ from tillworks.sources.feeds import Feed, stream_feed
 from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.warehouse import Table, Warehouse
 
+# The streams keep one state row per purchase or log id, which must not have to fit on the heap.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# For a session that sets no number of shuffle partitions. Every state partition commits files in every batch.
+DEFAULT_STATE_PARTITIONS = 8
+
+_PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,37 +43,48 @@ class StreamJob:
     apply: Callable[[DataFrame], None]
     output_mode: str = "update"
 
-    def start(self, inbox: str, every: str | None = None, batch_bytes: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, batch_bytes: int | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Follow the Parquet files in a folder, at an interval such as '1 hour' or else until none is left.
 
         The checkpoint lies with the table, so starting again resumes where the last run stopped. With
         ``batch_bytes`` a backlog is worked off in batches of about that size.
+
+        The first start fixes ``state_partitions`` for good; allow one per ten million keys that the stream will ever
+        see. It defaults to the session's shuffle partitions if these are set.
         """
-        changes = self.track(stream_feed(self.warehouse.spark, inbox, self.feed, batch_bytes))
+        spark = self.warehouse.spark
+        partitions = state_partitions or spark.conf.get(_PARTITIONS_OPTION, None) or DEFAULT_STATE_PARTITIONS
+        options = {option: spark.conf.get(option, None) or value for option, value in STATE_OPTIONS.items()}
+        changes = self.track(stream_feed(spark, inbox, self.feed, batch_bytes))
         writer = (
             changes.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", self.warehouse.root.path(f"{self.table.folder}/checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _one_state_store_per_core(self.warehouse.spark):
+        with _options_while_starting(spark, {**options, _PARTITIONS_OPTION: str(partitions)}):
             return writer.start()
 
     def backfill(self, archive: DataFrame, batches: int = 3) -> DataFrame:
         """Feed rows that have already landed through the stream, in equal spans of landing time; return the table.
 
-        The deliveries are kept beside the checkpoint, so a stopped or repeated backfill feeds no row twice.
+        The deliveries are kept beside the checkpoint. A stopped or repeated backfill feeds only the rows that they
+        don't hold yet, so it can also follow a feed that has grown.
         """
-        landed = utc_micros("landed_at")
-        [(first, last)] = archive.selectExpr(f"coalesce(min({landed}), 0)", f"coalesce(max({landed}), 0)").collect()
-        span = (last - first) // batches + 1
         root, inbox = self.warehouse.root, f"{self.table.folder}/backfill"
-        for number, start in enumerate(range(first, first + batches * span, span)):
-            if not root.exists(f"{inbox}/{number}"):
-                delivery = archive.where(f"landed_at >= {_landing(start)} AND landed_at < {_landing(start + span)}")
-                with root.creating(f"{inbox}/{number}") as path:
-                    delivery.write.parquet(path)
-            self.start(root.path(f"{inbox}/[0-9]*")).awaitTermination()
+        deliveries, rows = root.path(f"{inbox}/[0-9]*"), archive.select(*self.feed.columns)
+        with scratch_folder(self.warehouse.spark) as scratch:
+            if delivered := len(root.names(inbox)):
+                self.start(deliveries).awaitTermination()
+                earlier = self.warehouse.spark.read.schema(self.feed.schema).parquet(deliveries)
+                rows = materialize(rows.exceptAll(earlier), scratch)
+            if not delivered or not rows.isEmpty():
+                for number, delivery in enumerate(_spans_of_landing(rows, batches), start=delivered):
+                    with root.creating(f"{inbox}/{number}") as path:
+                        delivery.write.parquet(path)
+                    self.start(deliveries).awaitTermination()
         return self.table.present(self.warehouse.read(self.table))
 
     def _on_batch(self, changes: DataFrame, _batch_id: int) -> None:
@@ -70,17 +94,27 @@ class StreamJob:
 
 
 @contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Every state partition commits files in every batch, so an unset number isn't left at Spark's 200."""
-    option = "spark.sql.shuffle.partitions"
-    if spark.conf.get(option, None) is not None:
-        yield
-        return
-    spark.conf.set(option, spark.sparkContext.defaultParallelism)
+def _options_while_starting(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's options when it starts, so the session can have its own back afterwards."""
+    before = {option: spark.conf.get(option, None) for option in options}
+    for option, value in options.items():
+        spark.conf.set(option, value)
     try:
         yield
     finally:
-        spark.conf.unset(option)
+        for option, value in before.items():
+            if value is None:
+                spark.conf.unset(option)
+            else:
+                spark.conf.set(option, value)
+
+
+def _spans_of_landing(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    landed = utc_micros("landed_at")
+    [(first, last)] = rows.selectExpr(f"coalesce(min({landed}), 0)", f"coalesce(max({landed}), 0)").collect()
+    span = (last - first) // count + 1
+    for start in range(first, first + count * span, span):
+        yield rows.where(f"landed_at >= {_landing(start)} AND landed_at < {_landing(start + span)}")
 
 
 def _landing(micros: int) -> str:
