@@ -1,3 +1,7 @@
+from datetime import date
+
+import pytest
+
 from tests import feeds
 from tests.feeds import change, promo, purchase
 from tillworks.cli import main
@@ -9,7 +13,7 @@ def test_from_delivered_files_to_reports(spark, tmp_path, capsys):
     delivered = {
         "item_logs": [change("1", price=2)],
         "promos": [promo("2023-05-07", "2023-05-01")],
-        "purchase_logs": [purchase("p", basket=[("tea", 21)])],
+        "purchase_logs": [purchase("p", basket=[("tea", 21)], total_basket_value=500.0)],
     }
     for feed in MAIN_FEEDS:
         csv_files.write_csv(feeds.as_frame(spark, feed, delivered[feed.name]), str(tmp_path / f"{feed.name}.csv"))
@@ -22,6 +26,14 @@ def test_from_delivered_files_to_reports(spark, tmp_path, capsys):
     assert "mart_customer_monthly_summary" in run("load", "--run", "1", "--as-of", "2023-06-09")[1]
     assert "42.0" in run("report", "revenue_by_month", "--csv", str(tmp_path / "extract"))[1]
     assert "30" in run("sql", "SELECT days_since_last_purchase FROM marts.mart_customer_summary")[1]
+    assert "|p " in run("lookup", "fact_purchases", "--customer", "ada")[1]
+
+    assert "ada" not in run("report", "at_risk_customers")[1]
+    assert "|30 " in run("report", "at_risk_customers", "--set", "idle_days=29")[1]
+    assert "|31 " in run("report", "at_risk_customers", "--as-of", "2023-06-10")[1]
+    assert str(date.today()) in run("report", "customer_status_as_of", "--as-of", "today")[1]
+    with pytest.raises(SystemExit, match="takes no as_of_date"):
+        run("report", "area_served", "--as-of", "today")
 
     assert run("check", "--select", "facts")[0] == 0
     code, findings = run("check", "--select", "dim_promotions")

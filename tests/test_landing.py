@@ -2,9 +2,12 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.sql.functions import lit
 
 from tests import feeds
 from tests.comparing import assert_same_rows, tuples
+from tillworks.models.tables import STAGED_LINES
+from tillworks.plans.queries import load_deliveries
 from tillworks.sources import csv_files, landing, queries
 from tillworks.sources.feeds import MAIN_FEEDS, PROMOS, PURCHASE_FILE_LINES
 from tillworks.sources.warehouse import Warehouse
@@ -37,6 +40,41 @@ def test_feeds_survive_delivery_as_csv(spark, tmp_path):
             assert profile[feed.name, column] == (len(values), values.count(None), len(set(known)), characters)
 
 
+def test_a_large_file_is_split_unless_its_records_span_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    for name, gap, tasks in (("flat.csv", " ", range(5, 20)), ("folded.csv", "\n", [1])):
+        (tmp_path / name).write_text("n,text\n" + "".join(f'{n},"a,{gap}""b"""\n' for n in range(1000)))
+        rows = csv_files.read_csv(spark, str(tmp_path / name), "n INT, text STRING")
+        assert rows.rdd.getNumPartitions() in tasks
+        assert tuples(rows) == [(n, f'a,{gap}"b"') for n in range(1000)]
+
+
+def test_new_columns_of_any_name_reach_the_staged_tables(spark, tmp_path):
+    new = {"Gift `Note`, v1.2": "for Bo", "ITEM_COUNT": "many", "entries": "e", "load_time": "noon"}
+    first = [[feeds.purchase("old"), feeds.purchase("again")], [feeds.change("1")], [feeds.promo("a", "b")] * 2]
+    second = [[feeds.purchase("again", basket=[("gum", 2)])], [feeds.change("2")], [feeds.promo("c", "d")]]
+    for feed, earlier, later in zip(MAIN_FEEDS, first, second, strict=True):
+        csv_files.write_csv(feeds.as_frame(spark, feed, earlier), str(tmp_path / f"1/{feed.name}.csv"))
+        wider = [*(lit(value).alias(name) for name, value in new.items()), *reversed(feed.columns)]
+        csv_files.write_csv(feeds.as_frame(spark, feed, later).select(wider), str(tmp_path / f"2/{feed.name}.csv"))
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    profile = load_deliveries(spark, [str(tmp_path / "1"), str(tmp_path / "2")], warehouse.root.location)
+    assert tuples(profile.where("column_name LIKE 'gift%'"), "feed", "layer", "is_new", "row_count", "null_count") == [
+        ("item_logs", "landing", True, 2, 1),
+        ("item_logs", "standardized", True, 2, 1),
+        ("promos", "landing", True, 1, 0),
+        ("promos", "standardized", True, 1, 0),
+        ("purchase_logs", "landing", True, 3, 2),
+        ("purchase_logs", "standardized", True, 2, 1),
+    ]
+    lines = tuples(warehouse.read(STAGED_LINES), "item_count", "feed_item_count", "entries", "feed_load_time")
+    assert lines == [(1, None, None, None), (2, "many", "e", "noon")]
+    for number in (1, 2):
+        landing.land_delivery(warehouse, str(tmp_path / str(number)), number)
+    assert [warehouse.head(feed).version for feed in MAIN_FEEDS] == [2, 2, 2]
+
+
 def test_a_delivery_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "promos.csv").write_text("A,B,C,D,E\n1,2,3,4,5\n")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
@@ -51,6 +89,8 @@ def test_every_line_of_a_purchase_file_is_loaded_or_quarantined_once(spark, tmp_
         ' t ,p,,+12,.5,-1,1e2,"[{""a"": ""b,\\""}]"': "loaded",
         '#," ","",,,,,': "loaded",
         "": "bad_shape",
+        "," * 30_000: "bad_shape",
+        'a"' + "," * 30_000 + '"': "bad_shape",
         "t,p,c,1,1,1,1": "bad_shape",
         "t,p,c,1,1,1,1,b,": "bad_shape",
         't,p,c,1,1,1,1,"[{""a': "bad_shape",
@@ -97,3 +137,4 @@ def test_only_a_complete_extract_replaces_the_earlier_one(spark, tmp_path):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         csv_files.publish_extract(rows.selectExpr("string(raise_error('no')) AS name"), str(tmp_path))
     assert_same_rows(csv_files.read_csv(spark, csv_files.current_extract(spark, str(tmp_path)), rows.schema), rows)
+    assert csv_files.current_extract(spark, str(tmp_path)) == f"file:{tmp_path}/current"

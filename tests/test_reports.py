@@ -1,8 +1,11 @@
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
+from tests import feeds
 from tests.comparing import assert_same_rows, tuples
+from tests.feeds import change, promo, purchase
 from tillworks.crosscheck import stated_names
 from tillworks.reports import queries, sketches
 
@@ -91,3 +94,42 @@ def test_frequent_baskets_keep_their_bounds_when_the_sketch_overflows(spark):
     reported = tuples(sketches.frequent_baskets(baskets))
     assert reported
     assert_frequent_within_bounds(reported, truth)
+
+
+@pytest.fixture(scope="module")
+def tea_shop(tmp_path_factory) -> str:
+    """Tea costs 2, also after a change of brand, then 3 in April and 2 again from May. It is half price on 31 March."""
+    prices = [("01", 2, "A"), ("02", 2, "B"), ("04", 3, "B"), ("05", 2, "B")]
+    return feeds.write(
+        tmp_path_factory.mktemp("tea"),
+        item_logs=[change(m, time=f"2023-{m}-01 00:00:00 Z", price=p, vat=0, brand_name=b) for m, p, b in prices],
+        promos=[promo("2023-03-31", "2023-04-01", "50")],
+        purchase_logs=[
+            purchase("plain", "2023-01-10 12:00:00 Z", total_basket_value=500.0),
+            purchase("promoted", "2023-03-31 23:59:59 Z", [("tea", 3)]),
+            purchase("dearer", "2023-04-01 00:00:00 Z", [("tea", 2)]),
+            purchase("unpriced", "2023-06-01 12:00:00 Z", [("mate", 1)]),
+        ],
+    )
+
+
+def test_quarters_worked_out_by_hand(spark, tea_shop):
+    assert tuples(queries.promo_items_by_quarter(spark, tea_shop)) == [(2023, 1, 3, 75.0, 3.0), (2023, 2, 0, 0.0, 0.0)]
+
+
+def test_price_periods_worked_out_by_hand(spark, tea_shop):
+    assert [(row[1].month, row[2].month, *row[3:]) for row in tuples(queries.item_price_history(spark, tea_shop))] == [
+        (1, 4, 2.0, 2, None, None, 2, 4, 3, 5.0),
+        (4, 5, 3.0, 1, 2.0, 50.0, 1, 2, 0, 6.0),
+        (5, 12, 2.0, 1, 3.0, -100 / 3, 0, 0, 0, 0.0),
+    ]
+
+
+def test_customer_status_worked_out_by_hand(spark, tea_shop):
+    days = [date(2023, 6, 1), date(2023, 1, 9), date(2023, 2, 9), date(2023, 2, 10), date(2023, 2, 10)]
+    columns = ("as_of_date", "days_since_last_purchase", "total_purchases", "total_revenue", "is_at_risk")
+    assert tuples(queries.customer_status_as_of(spark, tea_shop, days), *columns) == [
+        (date(2023, 2, 9), 30, 1, 502.5, False),
+        (date(2023, 2, 10), 31, 1, 502.5, True),
+        (date(2023, 6, 1), 0, 3, 527.5, False),
+    ]

@@ -5,14 +5,17 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests import feeds
+from tests.comparing import assert_same_rows, tuples
+from tests.scanning import rows_scanned
 from tillworks.models import facts, pricing, products
 from tillworks.models import tables as t
 from tillworks.operators.frames import derive, summarize
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, row_bytes
 from tillworks.operators.ranking import top_per_group
 from tillworks.plans.incremental import Mark, rows_beyond
 from tillworks.plans.lineage import Shop
+from tillworks.plans.tracing import PURCHASE_TABLES
 from tillworks.reports import queries
 
 # Thresholds scaled down to the test data, and no broadcasts, as with dimensions too large for them.
@@ -53,8 +56,9 @@ def hot_lines(stored):
     )
 
 
-def test_pricing_a_hot_item_is_split_over_tasks(stored, hot_lines, configure):
+def test_pricing_a_hot_item_is_split_over_tasks(stored, hot_lines, configure, monkeypatch):
     configure(AS_IF_LARGE)
+    monkeypatch.setattr(pricing, "BROADCAST_LIMIT_BYTES", 0)
     plan = plan_of(t.LINE_FACT.conform(facts.line_items(hot_lines, *stored.read(t.ITEMS, t.PROMOTIONS))), run=True)
     assert re.search(r"SortMergeJoin\(skew=true\) \[_point_key", plan)
 
@@ -67,7 +71,8 @@ def test_a_hot_customer_is_split_even_against_a_freshly_aggregated_dimension(hot
 
 
 @pytest.mark.parametrize("table", [t.SALES, t.PRODUCT_PERFORMANCE], ids=lambda table: table.name)
-def test_split_and_shuffled_joins_give_the_same_rows(spark, awkward_data, configure, table):
+def test_split_and_shuffled_joins_give_the_same_rows(spark, awkward_data, configure, monkeypatch, table):
+    monkeypatch.setattr(pricing, "BROADCAST_LIMIT_BYTES", 0)
     configure({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1"})
     assert_same_rows(table.present(Shop.reading(spark, awkward_data.path)[table]), awkward_data.expected(table.name))
 
@@ -80,14 +85,44 @@ def test_versions_meet_promotions_in_a_splittable_join(stored, configure):
 
 def test_prices_are_broadcast_only_below_the_measured_limit(stored, monkeypatch):
     timeline = pricing.price_timeline(*stored.read(t.ITEMS, t.PROMOTIONS))
-    assert "BroadcastHashJoin [_point_key" in plan_of(timeline.stored().attach(stored[t.STAGED_LINES]))
-    monkeypatch.setattr(pricing, "BROADCAST_LIMIT_BYTES", 1000)
-    assert "SortMergeJoin [_point_key" in plan_of(timeline.stored().attach(stored[t.STAGED_LINES]))
+    assert "BroadcastHashJoin [_point_key" in plan_of(timeline.attach(stored[t.STAGED_LINES]))
+    [(true_size,)] = tuples(timeline.stretches, f"sum({row_bytes(timeline.stretches)})")
+    monkeypatch.setattr(pricing, "BROADCAST_LIMIT_BYTES", true_size - 1)
+    assert "SortMergeJoin [_point_key" in plan_of(stored.compute(t.LINE_FACT))
+
+
+def test_the_sales_mart_does_not_price_again(stored):
+    assert "_point_key" not in plan_of(stored.compute(t.SALES))
+
+
+def test_late_years_get_cells_of_their_own_under_default_settings(spark, tmp_path):
+    days = [date(2025, 1, 1) + timedelta(days=7 * week) for week in range(52)]
+    promos = [feeds.promo(str(day), str(day + timedelta(days=3))) for day in days]
+    shop = Shop.reading(spark, feeds.write(tmp_path, item_logs=[feeds.change("1")], promos=promos))
+    timeline = pricing.price_timeline(*shop.read(t.ITEMS, t.PROMOTIONS))
+    cell = timeline.grid.cell("date_from_unix_date(int(unix_seconds(price_from) DIV 86400))")
+    candidates = [count for _, count in summarize(timeline.stretches, [cell], n="count(*)").collect()]
+    assert sum(candidates) > 104 and max(candidates) <= 11
+
+
+@pytest.mark.parametrize("table", PURCHASE_TABLES, ids=lambda table: table.name)
+def test_lookups_by_customer_purchase_and_day_read_a_small_share(spark, stored, tmp_path, table):
+    copies = stored[table].selectExpr("*", "explode(sequence(1, 8)) AS copy")
+    rows = derive(copies, customer_key="md5(customer_key || copy)", purchase_key="md5(purchase_key || copy)")
+    warehouse = Shop.writing(spark, None, str(tmp_path)).warehouse
+    warehouse.replace(table, table.conform(rows))
+    whole = warehouse.read(table)
+    sizes = summarize(whole, ["customer_key"], n="count(*)", purchase="max(purchase_key)").orderBy("n").collect()
+    median, total = sizes[len(sizes) // 2], sum(row.n for row in sizes)
+
+    assert median.n <= rows_scanned(warehouse.lookup(table, "customer_key", median.customer_key)) < 0.1 * total
+    assert 0 < rows_scanned(warehouse.lookup(table, "purchase_key", median.purchase)) < 0.3 * total
+    assert 0 < rows_scanned(whole.where("order_date = DATE'2023-06-15'")) < 0.1 * total
 
 
 def test_a_report_on_raw_feeds_parses_once_stays_in_the_jvm_and_drops_unused_joins(spark, shop_data):
     plan = plan_of(queries.revenue_by_month(spark, shop_data.path))
-    assert len(re.findall(r"from_json\([^\n]*?item_basket_description", plan)) == 1
+    assert len(re.findall(r"parseJson\([^\n]*?item_basket_description", plan)) == 1
     assert "partial_max_by" in plan
     assert not re.search("Python|Cartesian|NestedLoop|first_purchase_date", plan)
 
@@ -111,7 +146,8 @@ def test_pricing_new_days_leaves_out_the_old_history(stored):
     assert recent.stretches.count() < pricing.price_timeline(*catalog).stretches.count() / 8
 
 
-def test_no_window_gathers_the_products_of_a_category(stored):
+def test_no_window_gathers_the_products_of_a_category(stored, monkeypatch):
+    monkeypatch.setattr(products, "materialize", lambda frame: frame)
     metrics = stored[t.PRODUCT_PERFORMANCE].selectExpr(*t.PRODUCT_METRICS)
     windows = [line for line in plan_of(products.with_market_position(metrics)).splitlines() if " Window [" in line]
     assert windows and all("item_key" in window or "sum(_rows" in window for window in windows)

@@ -15,6 +15,7 @@ from tillworks.plans import corrections
 from tillworks.plans.build import TableStep, build, inventory
 from tillworks.plans.incremental import LoadRun, load
 from tillworks.plans.lineage import Shop, select
+from tillworks.plans.tracing import PURCHASE_TABLES
 from tillworks.quality import queries as quality_queries
 from tillworks.quality import suites
 from tillworks.reports import queries as report_queries
@@ -41,6 +42,24 @@ STREAMS = {
     "feed_quality": monitors.feed_quality,
 }
 
+# The parameters of reports that --as-of sets.
+_AS_OF_PARAMETERS = ("as_of_date", "as_of_dates", "cut_off")
+
+
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+# How the text of a report's parameter is read, by its type.
+_READERS = {
+    int: int,
+    float: float,
+    str | None: str,
+    date: _day,
+    date | None: _day,
+    Sequence[date] | None: lambda text: [_day(day) for day in text.split(",")],
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 if data tests have found errors."""
@@ -57,8 +76,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _land(shop: Shop, options: argparse.Namespace) -> None:
-    """Replace the three landing tables by delivered CSV files."""
-    landing.land_feeds(shop.warehouse, options.folder)
+    """Replace the three landing tables by delivered CSV files, or add a numbered delivery to them."""
+    if options.delivery is None:
+        landing.land_feeds(shop.warehouse, options.folder)
+    else:
+        landing.land_delivery(shop.warehouse, options.folder, options.delivery)
     _show(landing.landing_profile(shop.warehouse), options)
 
 
@@ -71,7 +93,7 @@ def _land_purchase_files(shop: Shop, options: argparse.Namespace) -> None:
 def _build(shop: Shop, options: argparse.Namespace) -> None:
     """Build tables whole; this is also their full refresh."""
     tables = select(*options.select)
-    build(shop, tables, options.run, _publisher(shop, options))
+    build(shop, tables, options.run, _publisher(shop, options, scan=True))
     _show(inventory(shop.warehouse, tables), options)
 
 
@@ -80,8 +102,9 @@ def _load(shop: Shop, options: argparse.Namespace) -> None:
     tables = select(*options.select)
     run = LoadRun(options.run, shop.settings.as_of_date, options.landed_before)
     full_refresh = () if options.full_refresh is None else select(*options.full_refresh)
-    load(shop, run, tables, full_refresh, _publisher(shop, options))
-    _show(inventory(shop.warehouse, tables), options)
+    load(shop, run, tables, full_refresh, _publisher(shop, options, scan=False))
+    for table in tables:
+        print(f"{table.layer}.{table.name}: version {shop.warehouse.head(table).version}")
 
 
 def _restate(shop: Shop, options: argparse.Namespace) -> None:
@@ -99,19 +122,35 @@ def _check(shop: Shop, options: argparse.Namespace) -> None:
 
 def _report(shop: Shop, options: argparse.Namespace) -> None:
     """Run a report, audit or model on the warehouse, or on the raw feeds if they are given."""
-    _show(REPORTS[options.name](shop.spark, options.feeds or options.warehouse), options)
+    report = REPORTS[options.name]
+    offered = dict(list(inspect.signature(report).parameters.items())[2:])
+    given = {name: value for name, _, value in (setting.partition("=") for setting in options.set)}
+    if options.as_of_date:
+        given[next(filter(offered.get, _AS_OF_PARAMETERS), "as_of_date")] = options.as_of_date.isoformat()
+    if unknown := [name for name in given if name not in offered]:
+        sys.exit(f"{options.name} takes no {', '.join(unknown)}; it takes {', '.join(offered) or 'no parameters'}")
+    arguments = {name: _READERS[offered[name].annotation](text) for name, text in given.items()}
+    _show(report(shop.spark, options.feeds or options.warehouse, **arguments), options)
+
+
+def _lookup(shop: Shop, options: argparse.Namespace) -> None:
+    """Show the stored rows of one customer or purchase."""
+    key = ("purchase_key", options.purchase) if options.customer is None else ("customer_key", options.customer)
+    table = next(table for table in PURCHASE_TABLES if table.name == options.table)
+    _show(table.present(shop.warehouse.lookup(table, *key)), options)
 
 
 def _sql(shop: Shop, options: argparse.Namespace) -> None:
     """Run a Spark SQL query over the built tables, such as marts.mart_sales_summary."""
     for table in filter(shop.warehouse.head, select()):
-        catalog.publish(shop.warehouse, table, options.catalog_prefix, analyze=False)
+        catalog.publish(shop.warehouse, table, options.catalog_prefix, scan=False)
     _show(shop.spark.sql(options.query), options)
 
 
 def _stream(shop: Shop, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that appear in a folder."""
-    STREAMS[options.name](shop).start(options.inbox, options.every, options.batch_bytes).awaitTermination()
+    job = STREAMS[options.name](shop)
+    job.start(options.inbox, options.every, options.batch_bytes, options.state_partitions).awaitTermination()
 
 
 def _superseded(shop: Shop, options: argparse.Namespace) -> None:
@@ -120,8 +159,8 @@ def _superseded(shop: Shop, options: argparse.Namespace) -> None:
         print(path)
 
 
-def _publisher(shop: Shop, options: argparse.Namespace) -> TableStep:
-    return partial(catalog.publish, shop.warehouse, prefix=options.catalog_prefix)
+def _publisher(shop: Shop, options: argparse.Namespace, scan: bool) -> TableStep:
+    return partial(catalog.publish, shop.warehouse, prefix=options.catalog_prefix, scan=scan)
 
 
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -131,19 +170,19 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    places, business, selection = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    places, dated, selection = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     places.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     places.add_argument("--feeds", help="folder of raw Parquet feeds to read instead of the landing tables")
     places.add_argument("--catalog-prefix", default="", help="put before the layer names in Spark's catalog")
     places.add_argument("--csv", help="also publish the whole result as a CSV extract in this folder")
     places.add_argument("--rows", type=int, default=50, help="rows of the result to print")
-    business.add_argument("--as-of", dest="as_of_date", type=date.fromisoformat, help="day up to which ages count")
+    dated.add_argument("--as-of", dest="as_of_date", type=_day, help="day up to which ages count, or 'today'")
+    business = argparse.ArgumentParser(add_help=False, parents=[dated])
     business.add_argument("--time-zone", help="zone in which the shop's days begin")
     business.add_argument("--calendar-start", type=date.fromisoformat)
     business.add_argument("--calendar-end", type=date.fromisoformat)
     business.add_argument("--frequency-limits", type=int, nargs=3, metavar="PURCHASES")
     business.add_argument("--value-limits", type=float, nargs=3, metavar="REVENUE")
-    business.add_argument("--small-catalog", action="store_true", help="broadcast the prices if they prove small")
     selection.add_argument("--select", nargs="+", default=[], help="tables or layers; name+ adds dependents")
 
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
@@ -154,7 +193,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=function)
         return sub
 
-    command("land", _land).add_argument("folder")
+    delivered = command("land", _land)
+    delivered.add_argument("folder")
+    delivered.add_argument("--delivery", type=int, help="a higher number for each delivery that is to be added")
     command("land-purchase-files", _land_purchase_files).add_argument("folder")
     building = command("build", _build, business, selection)
     building.add_argument("--run", help="a name under which a stopped build resumes")
@@ -165,12 +206,20 @@ def _parser() -> argparse.ArgumentParser:
     restating = command("restate", _restate, business)
     restating.add_argument("--landed-since", type=datetime.fromisoformat, required=True, help="the last restatement")
     command("check", _check, business, selection)
-    command("report", _report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    reporting = command("report", _report, dated)
+    reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    reporting.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as idle_days=60")
+    finding = command("lookup", _lookup)
+    finding.add_argument("table", choices=[table.name for table in PURCHASE_TABLES])
+    key = finding.add_mutually_exclusive_group(required=True)
+    key.add_argument("--customer")
+    key.add_argument("--purchase")
     command("sql", _sql).add_argument("query")
     streaming = command("stream", _stream, business)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("inbox")
     streaming.add_argument("--every", help="such as '1 hour'; without it, stop once the inbox is drained")
     streaming.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
+    streaming.add_argument("--state-partitions", type=int, help="fixed by the first start; one per ten million keys")
     command("superseded", _superseded)
     return parser

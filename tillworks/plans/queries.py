@@ -5,21 +5,23 @@ seeing what had landed by its time. Without ``warehouse_dir`` the tables go to a
 ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.times import parse_time, utc_micros
 from tillworks.models import tables as t
 from tillworks.operators.frames import project, stack, with_doubles
-from tillworks.plans import corrections
+from tillworks.plans import corrections, tracing
 from tillworks.plans.build import build, inventory, rebuild
 from tillworks.plans.incremental import LoadRun, load, load_table, load_with_lookback
-from tillworks.plans.lineage import Shop, select
+from tillworks.plans.lineage import MODELS, Shop, select
 from tillworks.plans.statistics import COLUMN_STATISTICS, refresh_column_statistics
-from tillworks.sources import catalog
-from tillworks.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, PURCHASE_UPDATES, Feed
+from tillworks.sources import catalog, landing
+from tillworks.sources.feeds import ITEM_LOGS, MAIN_FEEDS, PURCHASE_LOGS, PURCHASE_UPDATES, Feed
 from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.warehouse import Table
 
@@ -47,8 +49,8 @@ def full_build(
 def fact_layout_and_statistics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the line fact for lookups and return the statistics of its lookup columns.
 
-    Dates select month folders, customers select pages of the sorted files, and purchases and items are
-    found through Bloom filters.
+    Dates select month folders, customers select a bucket and pages of its sorted files, and purchases and items
+    are found through Bloom filters.
     """
     shop = Shop.writing(spark, data_dir, warehouse_dir)
     rebuild(shop, t.LINE_FACT)
@@ -57,6 +59,19 @@ def fact_layout_and_statistics(spark: SparkSession, data_dir: str, warehouse_dir
     return COLUMN_STATISTICS.present(refresh_column_statistics(shop.warehouse, t.LINE_FACT, columns))
 
 
+def warehouse_key_lookups(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, keys: Mapping[str, tracing.Key] | None = None
+) -> DataFrame:
+    """Store the five large purchase tables, and trace single customers and purchases through all of them.
+
+    ``keys`` names what to find, such as ``{"complaint": ("purchase_key", "...")}``; by default the smallest, median
+    and largest customer and purchase. ``Warehouse.lookup`` fetches a key's full rows.
+    """
+    shop = Shop.writing(spark, data_dir, warehouse_dir)
+    build(shop, [t.ITEMS, *tracing.PURCHASE_TABLES])
+    return tracing.trace_keys(shop.warehouse, tracing.typical_keys(shop[t.STAGED_LINES]) if keys is None else keys)
+
+
 def incremental_build(
     spark: SparkSession,
     data_dir: str,
@@ -76,6 +91,19 @@ def incremental_build(
     return stack(sizes)
 
 
+def incremental_build_drift(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: Runs = BACKFILL
+) -> DataFrame:
+    """Load all fifteen tables run after run, build them whole in another folder and compare the two."""
+    loaded, rebuilt = Shop.writing(spark, data_dir, warehouse_dir), Shop.writing(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        building = pool.submit(inheritable_thread_target(spark)(build), rebuilt)
+        for run in runs:
+            load(loaded, run)
+        building.result()
+    return with_doubles(tracing.reconcile(loaded.warehouse, rebuilt.warehouse))
+
+
 def incremental_purchase_logs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: Runs = BACKFILL
 ) -> DataFrame:
@@ -174,6 +202,22 @@ def upsert_purchase_updates(spark: SparkSession, data_dir: str, warehouse_dir: s
     return t.STAGED_LINES.present(merged, "courier_tip", "merge_action")
 
 
+def load_deliveries(
+    spark: SparkSession, delivery_dirs: Sequence[str], warehouse_dir: str | None = None
+) -> DataFrame:
+    """Land a series of CSV deliveries and stage the feeds after each; return a profile of every resulting column.
+
+    Columns that a delivery brings beyond the declared ones reach the landing and the staged table, as ``is_new``.
+    """
+    shop = Shop.writing(spark, None, warehouse_dir)
+    staged = select(t.STANDARDIZED)
+    for number, delivery_dir in enumerate(delivery_dirs, start=1):
+        landing.land_delivery(shop.warehouse, delivery_dir, number)
+        build(shop, staged)
+    feeds = {table: MODELS[table].inputs[0] for table in staged} | {feed: feed for feed in MAIN_FEEDS}
+    return landing.column_profile(shop.warehouse, feeds).drop("total_chars")
+
+
 def restate_late_item_versions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, grace: timedelta = timedelta(hours=24)
 ) -> DataFrame:

@@ -48,12 +48,16 @@ def promo_hunters(summary: DataFrame, min_usage_percent: float = 20) -> DataFram
     )
 
 
-def at_risk_customers(summary: DataFrame, as_of_date: date, idle_days: int = 30) -> DataFrame:
-    """The customers of the top value segment who, on that date, haven't ordered for more than the given days."""
-    valuable = derive(
-        summary.where(f"customer_value_segment = '{labels.VALUE_SEGMENTS[-1]}'"),
-        days_since_last_purchase=f"datediff({day_literal(as_of_date)}, last_purchase_date)",
-    )
+def aged(summary: DataFrame, as_of_date: date | None) -> DataFrame:
+    """The lifetime mart with idle days counted up to a date, or else up to the one as of which it was built."""
+    if as_of_date is None:
+        return summary
+    return derive(summary, days_since_last_purchase=f"datediff({day_literal(as_of_date)}, last_purchase_date)")
+
+
+def at_risk_customers(summary: DataFrame, idle_days: int = 30) -> DataFrame:
+    """The customers of the top value segment who haven't ordered for more than the given days."""
+    valuable = summary.where(f"customer_value_segment = '{labels.VALUE_SEGMENTS[-1]}'")
     return project(
         valuable.where(f"days_since_last_purchase > {idle_days}"),
         *"customer_key total_revenue days_since_last_purchase customer_lifetime_days".split(),

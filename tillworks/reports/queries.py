@@ -2,9 +2,11 @@
 
 ``data_dir`` is a built warehouse, in which case a report only scans its mart, or a folder of raw feeds, in
 which case the parts of the mart that it needs are computed on the way. Summaries and top lists come in display
-order; lists that grow with the customers or products aren't sorted.
+order; lists that grow with the customers or products aren't sorted. Without ``as_of_date``, idle days are
+those that the customer mart was built with.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.labels import DISTANCE_CLASSES, PROMO_USAGE_BANDS, position
 from tillworks.models import tables as t
 from tillworks.operators.frames import in_order, with_doubles
+from tillworks.plans.build import computed_once
 from tillworks.plans.lineage import Shop
-from tillworks.reports import baskets, customers, extracts, products, sales, sketches
-from tillworks.settings import DEFAULTS
+from tillworks.reports import baskets, customers, extracts, histories, products, sales, sketches
 from tillworks.sources.csv_files import publish_extract
 from tillworks.sources.scratch import new_location
 from tillworks.sources.warehouse import Table
 
 _BY_MONTH = ("year", "month")
 
+MONTH_STARTS = tuple(date(2023 + month // 12, month % 12 + 1, 1) for month in range(18))
+
 
 def area_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """What area the shop serves: purchases, distance and revenue by delivery distance class."""
@@ -30,12 +34,12 @@ def area_served(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_sold(spark: SparkSession, data_dir: str, since: date = sales.REPORT_START) -> DataFrame:
     """The twenty best-selling products since a day, with the range of prices paid."""
-    return with_doubles(sales.top_items_sold(_mart(spark, data_dir, t.SALES), since))
+    return with_doubles(sales.top_items_sold(Shop.reading(spark, data_dir).recent(t.SALES, since), since))
 
 
 def item_price_and_quantity(spark: SparkSession, data_dir: str, since: date = sales.REPORT_START) -> DataFrame:
     """Mean price paid and quantity sold since a day, for the whole range."""
-    return with_doubles(sales.item_price_and_quantity(_mart(spark, data_dir, t.SALES), since))
+    return with_doubles(sales.item_price_and_quantity(Shop.reading(spark, data_dir).recent(t.SALES, since), since))
 
 
 def promo_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +88,9 @@ def promo_uptake_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_display(report, position("promo_usage_category", PROMO_USAGE_BANDS))
 
 
-def returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def returning_customers(spark: SparkSession, data_dir: str, as_of_date: date | None = None) -> DataFrame:
     """Whether customers come back, by frequency segment."""
-    return _for_display(customers.returning_customers(_mart(spark, data_dir, t.CUSTOMER_SUMMARY)), "segment_order")
+    return _for_display(customers.returning_customers(_summary(spark, data_dir, as_of_date)), "segment_order")
 
 
 def promo_hunters(spark: SparkSession, data_dir: str, min_usage_percent: float = 20) -> DataFrame:
@@ -95,15 +99,33 @@ def promo_hunters(spark: SparkSession, data_dir: str, min_usage_percent: float =
 
 
 def at_risk_customers(
-    spark: SparkSession, data_dir: str, as_of_date: date = DEFAULTS.as_of_date, idle_days: int = 30
+    spark: SparkSession, data_dir: str, as_of_date: date | None = None, idle_days: int = 30
 ) -> DataFrame:
     """The most valuable customers who haven't ordered for a while."""
-    return with_doubles(customers.at_risk_customers(_mart(spark, data_dir, t.CUSTOMER_SUMMARY), as_of_date, idle_days))
+    return with_doubles(customers.at_risk_customers(_summary(spark, data_dir, as_of_date), idle_days))
 
 
-def recency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def recency_bands(spark: SparkSession, data_dir: str, as_of_date: date | None = None) -> DataFrame:
     """Active, recent, inactive and churned customers."""
-    return _for_display(customers.recency_bands(_mart(spark, data_dir, t.CUSTOMER_SUMMARY)), "band_order")
+    return _for_display(customers.recency_bands(_summary(spark, data_dir, as_of_date)), "band_order")
+
+
+def customer_status_as_of(
+    spark: SparkSession, data_dir: str, as_of_dates: Sequence[date] | None = MONTH_STARTS, idle_days: int = 30
+) -> DataFrame:
+    """Every customer's recency, value and risk on each of some days, or today if they are None.
+
+    All days are answered from one stored state of the tables.
+    """
+    shop = computed_once(Shop.reading(spark, data_dir), t.STAGED_LINES, t.PURCHASE_FACT)
+    days = [date.today()] if as_of_dates is None else as_of_dates
+    return with_doubles(histories.customer_status(*shop.read(t.STAGED_LINES, t.PURCHASE_FACT), days, idle_days))
+
+
+def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each catalog price held, how far it moved and what sold at it."""
+    shop = computed_once(Shop.reading(spark, data_dir), t.ITEMS)
+    return with_doubles(histories.price_history(*shop.read(t.ITEMS, t.LINE_FACT)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +141,8 @@ def first_time_promo_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_engagement(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Active customers, purchases and order value through a year."""
-    return _for_display(customers.monthly_engagement(_mart(spark, data_dir, t.CUSTOMER_HISTORY), year), *_BY_MONTH)
+    history = Shop.reading(spark, data_dir).recent(t.CUSTOMER_HISTORY, date(year, 1, 1), date(year, 12, 31))
+    return _for_display(customers.monthly_engagement(history, year), *_BY_MONTH)
 
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +226,10 @@ def _mart(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Shop.reading(spark, data_dir)[table]
 
 
+def _summary(spark: SparkSession, data_dir: str, as_of_date: date | None) -> DataFrame:
+    return customers.aged(_mart(spark, data_dir, t.CUSTOMER_SUMMARY), as_of_date)
+
+
 def _for_display(report: DataFrame, *order: str) -> DataFrame:
     return in_order(with_doubles(report), *order)
 
