@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.llm.tokens import cut_into_pieces
+
 WINDOW = 4096
 END_ID = 2
 SHARDS = 40
@@ -19,3 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The path of the word-level BPE vocabulary in ``$TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def checksummed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The documents' pieces for these settings, each with the CRC-32 of its ids."""
+    pieces = cut_into_pieces(docs, tokenizer_file or default_tokenizer(), END_ID, WINDOW)
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")

@@ -26,7 +26,7 @@ def pack_pieces(pieces: DataFrame, window: int, classes: int = 512, depth: int =
     that is null or outside 1 to ``window`` is a ``ValueError``; ``tokens.cut_into_pieces`` makes none.
     """
     ticket = row_hash(*map(column, pieces.columns))
-    stored = materialize(carry(pieces, length="bigint(length)", ticket=ticket))
+    stored = materialize(carry(pieces, length="bigint(length)", ticket=ticket), compression="zstd")
     lengths = stored.groupBy(F.expr(f"IF(length BETWEEN 1 AND {window}, length, NULL)")).count()
     histogram = dict(map(tuple, lengths.collect()))
     if None in histogram:

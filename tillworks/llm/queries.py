@@ -18,21 +18,17 @@ from tillworks.llm.quality_rules import apply_quality_rules
 from tillworks.llm.sharding import shuffle_into_shards, write_shards
 from tillworks.llm.simhash import near_duplicate_groups
 from tillworks.llm.text_signals import SIGNALS, with_signals
-from tillworks.llm.tokens import cut_into_pieces
 from tillworks.operators.frames import derive, project
 from tillworks.sources.scratch import new_location
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document lies among the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_file)
+    """Where each piece of each document lies among the training sequences.
 
-
-def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenize, cut and pack documents. A piece's checksum stands in for its ids, which then needn't be shuffled."""
-    pieces = cut_into_pieces(docs, tokenizer_file or corpus.default_tokenizer(), corpus.END_ID, corpus.WINDOW)
-    digested = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return pack_pieces(digested, corpus.WINDOW)
+    A piece's checksum stands in for its ids, which then needn't be shuffled.
+    """
+    pieces = corpus.checksummed_pieces(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return pack_pieces(pieces.drop("ids"), corpus.WINDOW)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
