@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import carry, release
-from tillworks.llm.corpus import SIMHASH_MAX_DISTANCE, SIMHASH_SHINGLE_WORDS, read_table
+from tillworks.llm.corpus import SIMHASH_MAX_DISTANCE, SIMHASH_SHINGLE_WORDS, WINDOW, checksummed_pieces, read_table
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.line_dedup import drop_boilerplate_lines
+from tillworks.llm.packing import pack_pieces
 from tillworks.llm.quality_rules import drop_low_quality
-from tillworks.llm.queries import packing_manifest
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.sources.folders import Folder
 from tillworks.sources.scratch import scratch_folder
@@ -43,8 +43,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences, and return one row per piece."""
-    return packing_manifest(docs)
+    """One row per piece of a document, with its token ids and its place. ``assemble_sequences`` joins them up."""
+    return pack_pieces(checksummed_pieces(docs), WINDOW)
 
 
 STAGES = [
