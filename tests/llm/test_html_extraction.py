@@ -51,12 +51,13 @@ def test_the_article_is_found_in_common_layouts(layout):
         ("<p>a<script>x = '</p>'</script><!-- <p>b --><style>p {}</style>c</P>", "ac"),
         ("<p>same<p>same</div></span><p><a href=x>one link</a>", "same\nsame\none link"),
         ("<pre><code>x = 1 <span class=comment># why</span></code></pre>", "x = 1 # why"),
+        ("<h2><span id=Social_life>Social life</span></h2><div><a href=x>Buy now</a></div>text", "Social life\ntext"),
         ("<![unknown]><p>text<a href='cut off", "text"),
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert best_text(page) == text

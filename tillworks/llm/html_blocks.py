@@ -100,7 +100,8 @@ class _Reader(HTMLParser):
             if self._stack[-1].element.tag == unclosed and self._stack[-1].tag not in _UNSEEN:
                 self.handle_endtag(unclosed)
 
-        given = dict(attrs)
+        # The id of an inline element is an anchor, and often just repeats the text.
+        given = dict(attrs) if is_block else {**dict(attrs), "id": None}
         step, words = _describe(tag, *(given.get(name) or "" for name in ("class", "id", "role", "itemprop")))
         _, element, _, unseen = self._stack[-1]
         if is_block:

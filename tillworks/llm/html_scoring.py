@@ -75,7 +75,9 @@ def _without_chrome(blocks: list[Block], elements: list[Element]) -> tuple[list[
         named = element.words & CHROME_WORDS or (element.words & _HEADER_WORDS and element not in in_article)
         has_article = (headlines[end] > headlines[start] or element.tag == "form") and end - start > 1
         wraps = element in around_main or (has_article and size > (0.8 if element.tag == "form" else 0.5) * chars[-1])
-        is_menu = links[end] - links[start] >= 3 and link_chars[end] - link_chars[start] > 0.8 * size
+        # A paragraph or a cell may be one link, but a box of nothing else is a menu or an advert.
+        fewest_links = 1 if element.tag in ("div", "section") and headlines[end] == headlines[start] else 3
+        is_menu = links[end] - links[start] >= fewest_links and link_chars[end] - link_chars[start] > 0.8 * size
         if element.parent in dropped:
             dropped.add(element)
         elif (is_menu or (named and element.tag not in HEADINGS)) and not wraps:
