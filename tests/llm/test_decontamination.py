@@ -83,7 +83,8 @@ def test_lower_containment_finds_passages_with_replaced_words(spark):
     # Of the 20 shingles 16 are needed. A word at either end is in one of them and any other word in two.
     texts = [replacing(place, (place + 7) % 21) for place in range(21)] + [replacing(3, 9, 20), " ".join(words[1:])]
     matching = Matching(window_words=100, shingle_words=2, min_containment=0.8)
-    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, " ".join(words))]), matching)
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_contamination(docs, benchmark(spark, [(1, " ".join(words))]), matching)
     assert [row.spans for row in sorted(found.collect())] == [[(1, 22)]] * 21 + [[], []]
 
 
@@ -100,7 +101,8 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 
 def test_sample_documents_equal_brute_force(spark):
-    rows, items = ([row[:2] for row in read_table(spark, sample_folder(), n).collect()] for n in ("documents", "benchmark"))
+    rows = read_table(spark, sample_folder(), "documents").select("doc_id", "text").collect()
+    items = read_table(spark, sample_folder(), "benchmark").collect()
     expected = [
         (n, words, len(hit), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
         for n, words, hit, ids in plain_hits(rows, items)

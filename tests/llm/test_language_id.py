@@ -15,8 +15,8 @@ SYLLABLES = {"aa": "ka lo mi ten sur", "bb": "ka sch ung ei tz", "cc": "да н
 
 
 def model_of(*entries: tuple) -> LanguageModel:
-    rows = [dict(width=width, feature=text, lang=lang, log_frequency=math.log(share)) for width, text, lang, share in entries]
-    return LanguageModel(pa.Table.from_pylist(rows))
+    *columns, shares = zip(*entries)
+    return LanguageModel(pa.table([*columns, [*map(math.log, shares)]], ["width", "feature", "lang", "log_frequency"]))
 
 
 def test_known_words_come_first_and_then_the_longest_known_ngrams():
@@ -38,7 +38,8 @@ def test_the_model_holds_the_frequencies_of_all_labelled_text(spark):
         ("y", 2): Counter([" c", "c "]),
     }
     expected = {(*key, text): math.log(n / uses.total()) for key, uses in counts.items() for text, n in uses.items()}
-    assert {(row["lang"], row["width"], row["feature"]): row["log_frequency"] for row in entries} == pytest.approx(expected)
+    found = {(row["lang"], row["width"], row["feature"]): row["log_frequency"] for row in entries}
+    assert found == pytest.approx(expected)
 
 
 def test_a_bounded_model_labels_odd_rows_and_whole_long_texts(spark):
@@ -50,7 +51,8 @@ def test_a_bounded_model_labels_odd_rows_and_whole_long_texts(spark):
     rows = with_odd_rows([prose(50, 5, SYLLABLES["cc"]), mostly_bb, "42 🙂"])
     identified = identify_language(documents(spark, rows), model)
     found = identified.collect()
-    assert sorted((row.doc_id, row.lang_pred) for row in found if row.doc_id in (0, 1)) == [(0, "cc"), (0, "cc"), (1, "bb")]
+    first_two = sorted((row.doc_id, row.lang_pred) for row in found if row.doc_id in (0, 1))
+    assert first_two == [(0, "cc"), (0, "cc"), (1, "bb")]
     for row in found:
         assert (row.lang_pred != "und") == any(map(str.isalpha, row.text or "")) == (0 < row.score <= 1)
     assert len(found) == len(rows)

@@ -35,7 +35,8 @@ def test_spacing_blank_lines_copies_and_missing_values(spark):
 
 def test_very_long_pages_are_cleaned_whole(spark):
     shared = "\n".join(f"line {n}" for n in range(100_000))
-    assert cleaned(spark, [("a", f"{shared}\nown {n}") for n in range(3)]) == [(f"own {n}", 100_001, 100_000) for n in range(3)]
+    pages = [("a", f"{shared}\nown {n}") for n in range(3)]
+    assert cleaned(spark, pages) == [(f"own {n}", 100_001, 100_000) for n in range(3)]
 
 
 def test_odd_rows_and_empty_tables_pass_through(spark):

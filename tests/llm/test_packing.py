@@ -95,9 +95,11 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     assert_packed([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 128)
     found = [(p.doc_id, p.start, sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length]) for p in pieces]
     whole = [(doc_id, ids_of(text)) for doc_id, text in rows]
-    assert Counter(found) == Counter((n, at // 4, ids[at : at + 512]) for n, ids in whole for at in range(0, len(ids), 512))
+    expected = [(n, at // 4, ids[at : at + 512]) for n, ids in whole for at in range(0, len(ids), 512)]
+    assert Counter(found) == Counter(expected)
     for sequence in sequences.values():
-        assert np.frombuffer(sequence.ids, "<u4")[sum(sequence.lengths) :].tolist() == [7] * (128 - sum(sequence.lengths))
+        used = sum(sequence.lengths)
+        assert np.frombuffer(sequence.ids, "<u4")[used:].tolist() == [7] * (128 - used)
 
 
 def test_places_do_not_depend_on_partitioning_and_other_columns_pass_through(spark):

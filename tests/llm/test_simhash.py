@@ -12,6 +12,7 @@ from tillworks.llm.queries import simhash_groups
 from tillworks.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints, near_duplicate_groups
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+ONE_VALUE = np.array([2**63], np.uint64)
 
 
 def plain_fingerprint(text) -> int:
@@ -61,12 +62,12 @@ def test_gray_rank_undoes_the_gray_code():
 def test_every_bit_is_stored_once_on_the_way_from_the_root_to_a_leaf():
     index = GrayIndex(clustered(300))
     for position, value in enumerate(index.fingerprints.tolist()):
-        path = [(int(level.masks[position >> h]), int(level.patterns[position >> h])) for h, level in enumerate(index.levels)]
+        path = [[int(of_nodes[position >> height]) for of_nodes in level] for height, level in enumerate(index.levels)]
         assert sum(mask for mask, _ in path) == 2**64 - 1 and sum(pattern for _, pattern in path) == value
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 6])
-@pytest.mark.parametrize("values", [clustered(3000), np.arange(700, dtype=np.uint64), clustered(30)[:1], clustered(30)[:0]])
+@pytest.mark.parametrize("values", [clustered(3000), np.arange(700, dtype=np.uint64), ONE_VALUE, ONE_VALUE[:0]])
 def test_the_index_finds_exactly_the_close_pairs(values, distance):
     index = GrayIndex(values)
     close = np.bitwise_count(index.fingerprints[:, None] ^ index.fingerprints) <= distance
