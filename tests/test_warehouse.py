@@ -176,6 +176,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
     assert not path.exists() and path.parent.exists()
 
 
+def test_a_scope_frees_what_was_materialized_within_it(spark):
+    with scratch.scratch_scope(spark):
+        within = scratch.materialize(spark.range(5)).inputFiles()
+    after = scratch.materialize(spark.range(5)).inputFiles()
+    assert [Path(urlparse(files[0]).path).exists() for files in (within, after)] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.models import tables as t
 from tillworks.operators.frames import project, stack
 from tillworks.plans.lineage import MODELS, Shop, with_upstream
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.warehouse import Table, Warehouse
 
 # The amount whose sum shows that a table has neither lost nor gained money.
@@ -56,7 +56,8 @@ def rebuild(shop: Shop, table: Table, run: str | None = None) -> None:
     """Replace one table by its full result, unless the named run has already written it."""
     head = shop.warehouse.head(table)
     if run is None or head is None or head.run != run:
-        shop.warehouse.replace(table, table.conform(shop.compute(table)), run)
+        with scratch_scope(shop.spark):
+            shop.warehouse.replace(table, table.conform(shop.compute(table)), run)
 
 
 def build(

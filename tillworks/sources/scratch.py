@@ -2,12 +2,17 @@
 
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.folders import TemporaryFolder
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,12 +41,24 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, all that this thread materializes meanwhile. For steps that write their result themselves."""
+    with scratch_folder(spark) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(frame: DataFrame, folder: TemporaryFolder | None = None, compression: str | None = None) -> DataFrame:
     """Compute a frame once and read it back from Parquet.
 
-    This cuts its lineage, lets several consumers prune it separately and tells Spark its true size.
+    This cuts its lineage, lets several consumers prune it separately and tells Spark its true size. The files last
+    as long as the given folder, or else the enclosing :func:`scratch_scope`, or else the session.
     """
-    folder = folder or scratch_folder(frame.sparkSession)
+    folder = folder or _scope.get() or scratch_folder(frame.sparkSession)
     path = folder.path(uuid4().hex)
     frame.write.parquet(path, compression=compression)
     return folder.spark.read.schema(frame.schema).parquet(path)

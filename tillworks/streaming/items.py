@@ -7,7 +7,7 @@ from tillworks.models import tables as t
 from tillworks.operators.frames import derive, stack
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import ITEM_LOGS
-from tillworks.sources.scratch import materialize, scratch_folder
+from tillworks.sources.scratch import materialize
 from tillworks.streaming.runner import StreamJob
 
 
@@ -27,9 +27,8 @@ def item_history(shop: Shop) -> StreamJob:
             return
         stored = t.STAGED_ITEMS.conform(derive(warehouse.read(t.ITEMS), time_log_created_utc="valid_from"))
         outdated, valid = (stored.join(changes, "log_item_id", how) for how in ("semi", "anti"))
-        with scratch_folder(shop.spark) as scratch:
-            items = materialize(stack([outdated, changed]).selectExpr("item_key").distinct(), scratch)
-            history = dimensions.item_history(stack([changed, valid.join(items, "item_key", "semi")]))
-            warehouse.exchange(t.ITEMS, items, t.ITEMS.conform(history))
+        items = materialize(stack([outdated, changed]).selectExpr("item_key").distinct())
+        history = dimensions.item_history(stack([changed, valid.join(items, "item_key", "semi")]))
+        warehouse.exchange(t.ITEMS, items, t.ITEMS.conform(history))
 
     return StreamJob(warehouse, t.ITEMS, ITEM_LOGS, staging.preferred_twins, apply)

@@ -18,7 +18,7 @@ from tillworks.models import tables as t
 from tillworks.operators.frames import stack, summarize
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import PURCHASE_LOGS
-from tillworks.sources.scratch import materialize, scratch_folder
+from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Month, Table
 from tillworks.streaming.runner import StreamJob
 
@@ -157,8 +157,7 @@ def _purchase_job(shop: Shop, table: Table, apply: Callable[[DataFrame], None])
     def apply_latest(batch: DataFrame) -> None:
         states = batch.where("months_seen IS NOT NULL").selectExpr("purchase_key", "landed_at AS last", "months_seen")
         rows = staging.latest_deliveries(batch.where("months_seen IS NULL").drop("months_seen"))
-        with scratch_folder(shop.spark) as scratch:
-            apply(materialize(rows.join(states, "purchase_key").where("landed_at = last").drop("last"), scratch))
+        apply(materialize(rows.join(states, "purchase_key").where("landed_at = last").drop("last")))
 
     return StreamJob(shop.warehouse, table, PURCHASE_LOGS, track, apply_latest)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.times import utc_micros
 from tillworks.sources.feeds import Feed, stream_feed
-from tillworks.sources.scratch import materialize, scratch_folder
+from tillworks.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillworks.sources.warehouse import Table, Warehouse
 
 # The streams keep one state row per purchase or log id, which must not have to fit on the heap.
@@ -89,8 +89,8 @@ class StreamJob:
 
     def _on_batch(self, changes: DataFrame, _batch_id: int) -> None:
         """Write the batch out once. Read back outside the stream's session, its joins get adaptive execution."""
-        with scratch_folder(self.warehouse.spark) as scratch:
-            self.apply(materialize(changes, scratch))
+        with scratch_scope(self.warehouse.spark):
+            self.apply(materialize(changes))
 
 
 @contextmanager
