@@ -16,7 +16,7 @@ from tillworks.llm.packing import pack_pieces
 from tillworks.llm.quality_rules import drop_low_quality
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.sources.folders import Folder
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not folder.exists(name):
-            with folder.creating(name) as path:
+            with folder.creating(name) as path, scratch_scope(spark):
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(folder.path(name))
     return docs
