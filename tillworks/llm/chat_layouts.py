@@ -158,7 +158,8 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
 
     Use ``to_json(struct(*))`` for a typed table. A null field counts as absent, and a message's null role or text as
     empty. A record that is null, broken or of no known layout stays, with null for layout and turns;
-    :func:`layout_census` shows what these look like. All rows come out, with all columns of other names.
+    :func:`layout_census` shows what these look like. Spark's parser also takes a record for broken if one of its
+    strings has over twenty million characters. All rows come out, with all columns of other names.
     """
     claimed = [fingerprint for layout in layouts for fingerprint in layout.fingerprints()]
     if len(set(claimed)) < len(claimed):

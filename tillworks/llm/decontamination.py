@@ -5,8 +5,8 @@ word shingles, each with its offset. A span of a document that holds ``needed``
 of any ``n - needed + 1`` of them, so only that many, the rarest in the corpus, are joined. Each match fixes where the
 window would lie; it must fit inside the document, and the words there are then compared exactly.
 
-The corpus is read twice, to count and to probe, and only a few words around each probe are shuffled. Nothing but
-Bloom filters of bounded size is broadcast, so the benchmark may be of any size.
+The corpus is read twice, to count and to probe, and only a few words around each probe are shuffled. The search
+broadcasts only Bloom filters of bounded size, so the benchmark may be of any size.
 """
 
 from collections.abc import Iterator, Mapping
@@ -23,12 +23,15 @@ from tillworks.llm.columns import TEXT_KEY, carry, let, release
 from tillworks.llm.tasks import as_bytes, map_slices
 from tillworks.llm.words import plain_words
 from tillworks.operators.frames import derive, project, summarize
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import BROADCAST_LIMIT_BYTES, lookup
 from tillworks.sources.scratch import materialize
 
 # Rows with words in them leave a task in batches of at most this many.
 _BATCH_ROWS = 10_000
 
+# What a text's key takes up in a broadcast hash table.
+_BYTES_PER_KEY = 128
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -73,9 +76,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows that :func:`find_contamination` finds clean, with all their columns."""
+    """The rows that :func:`find_contamination` finds clean, with all their columns.
+
+    The keys of the contaminated texts are broadcast if they are few enough. Otherwise the rows are shuffled once.
+    """
     _, hits = _search(docs, benchmark, matching)
     contaminated = materialize(hits.select("text_key"))
+    if contaminated.count() * _BYTES_PER_KEY <= BROADCAST_LIMIT_BYTES:
+        contaminated = contaminated.hint("broadcast")
     return release(carry(docs, text_key=TEXT_KEY).join(contaminated, "text_key", "left_anti"))
 
 
