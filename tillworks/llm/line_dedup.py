@@ -1,16 +1,14 @@
 """Removing the lines that a site repeats on too many of its pages: menus, footers, notices and the like."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.llm.columns import TEXT_KEY, carry, column, let, release
-from tillworks.operators.frames import project, summarize
+from tillworks.operators.frames import derive, project, summarize
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize, scratch_folder
 
 _LINES = r"split(text, '\n')"
-_LINE_HASHES = rf"""transform(
-    transform({_LINES}, line -> btrim(line, ' \t\r\u000B\u000C')), line -> IF(line = '', NULL, xxhash64(line)))"""
+_LINE_HASH = let("trimmed", r"btrim(line, ' \t\r\u000B\u000C')", "IF(trimmed = '', NULL, xxhash64(trimmed))")
 
 
 def drop_boilerplate_lines(
@@ -26,29 +24,40 @@ def drop_boilerplate_lines(
     All rows come out, with all columns of other names; ids are not read. A null text stays null, a text that loses
     all lines becomes empty, and a row without a host is unchanged.
 
-    Only hashes are shuffled for counting, by host and line, so a large host is spread over all tasks.
+    Only hashes are shuffled for counting, by host and line, so a large host is spread over all tasks. However many
+    pages a host has, its boilerplate is no longer than ``1 / max_ratio`` average pages. Spark broadcasts these lists
+    if they are small in all; otherwise the texts are shuffled to them, and adaptive execution splits a large host.
     """
-    hosts = column(host) if isinstance(host, str) else host
-    rows = carry(docs, host=hosts, text="text", text_key=TEXT_KEY)
+    rows = carry(docs, host=column(host) if isinstance(host, str) else host, text="text")
+    hashes = f"array_distinct(array_compact(transform({_LINES}, line -> {_LINE_HASH})))"
+    fetched = project(rows.where("host IS NOT NULL AND text != ''"), "host", text_key=TEXT_KEY, lines=hashes)
     with scratch_folder(docs.sparkSession) as folder:
-        fetched = project(rows.where("host IS NOT NULL AND text != ''"), "host", "text_key", lines=_LINE_HASHES)
-        pages = materialize(fetched.distinct(), folder)
-        boilerplate = materialize(_boilerplate(pages, max_ratio, min_pages), folder)
-        lines = pages.selectExpr("host", "text_key", "posexplode(lines) AS (place, line)")
-        found = lines.join(boilerplate, ["host", "line"], "left_semi")
-        edits = materialize(summarize(found, ["host", "text_key"], dropped="collect_list(place)"))
-
-    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), place -> lines[place])"
+        lists = materialize(_boilerplate(materialize(fetched.distinct(), folder), max_ratio, min_pages))
+
+    joined = derive(rows.drop("text").join(lists, "host", "left"), text="row.text")
+    kept = f"filter(lines, line -> NOT {_in_sorted('boilerplate', _LINE_HASH)})"
     return release(
-        rows.drop("text").join(edits, ["host", "text_key"], "left").withColumn("text", F.col("row.text")),
-        text=rf"IF(dropped IS NULL, text, array_join({let('lines', _LINES, kept)}, '\n'))",
-        n_lines=r"bigint(IF(text != '', regexp_count(text, '\n') + 1, 0))",
-        n_dropped_lines="bigint(coalesce(array_size(dropped), 0))",
+        derive(derive(joined, lines=_LINES), kept=kept),
+        text=r"array_join(kept, '\n')",
+        n_lines="bigint(IF(text != '', size(lines), 0))",
+        n_dropped_lines="bigint(coalesce(array_size(lines) - array_size(kept), 0))",
     )
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    present = project(pages, "host", line="explode(array_distinct(array_compact(lines)))")
+    """The sorted hashes of each host's boilerplate lines."""
+    present = project(pages, "host", line="explode(lines)")
     repeated = summarize(present, ["host", "line"], pages="count(*)").where(f"pages >= {min_pages}")
     totals = summarize(pages, ["host"], host_pages="count(*)")
-    return lookup(repeated, totals, ["host"]).where(f"pages / host_pages > {max_ratio}D").select("host", "line")
+    common = lookup(repeated, totals, ["host"]).where(f"pages / host_pages > {max_ratio}D")
+    return summarize(common, ["host"], boilerplate="sort_array(collect_list(line))")
+
+
+def _in_sorted(array: str, value: str) -> str:
+    """SQL for a binary search, so that a long page with much boilerplate doesn't take quadratic time."""
+    probe = "at + shiftleft(1, bit)"
+    last_not_above = f"""aggregate(
+        sequence(int(log2(array_size({array}))), 0),
+        0,
+        (at, bit) -> IF(get({array}, {probe}) <= sought, {probe}, at))"""
+    return let("sought", value, f"coalesce(get({array}, {last_not_above}) = sought, false)")
