@@ -86,6 +86,13 @@ def test_the_host_outvotes_a_page_whose_comments_outweigh_its_article(spark):
     assert [row.by_consensus for row in found] == [True] * 9 + [False]
 
 
+def test_a_rare_template_keeps_its_article_where_the_winning_path_is_only_a_teaser(spark):
+    rows = [(n, "https://example.com/", f"<div class=box>{BODY}</div>") for n in range(5)]
+    rows.append((5, "https://example.com/", f"<div class=box>{OTHER}</div><article><h1>Title</h1>{BODY}</article>"))
+    found = sorted(extract_main_text(table(spark, rows, PAGE)).collect())
+    assert [row.text for row in found] == [f"{ONE}\n{TWO}"] * 5 + [f"Title\n{ONE}\n{TWO}"]
+
+
 def test_odd_rows_long_pages_and_empty_tables(spark):
     rows = [(1, None, "<p>x"), (1, None, "<p>x"), (2, "", None), (None, "://", ""), (3, "a", "<p>y" * 100_000)]
     extracted = extract_main_text(with_clashing(table(spark, rows, PAGE)))

@@ -16,7 +16,8 @@ from tillworks.sources.scratch import materialize
 
 _PAGE = """STRUCT<
     blocks: ARRAY<STRING>,
-    containers: ARRAY<STRUCT<path: STRING, score: DOUBLE, ranges: ARRAY<STRUCT<start: INT, end: INT>>>>>"""
+    containers: ARRAY<STRUCT<
+        path: STRING, score: DOUBLE, has_headline: BOOLEAN, ranges: ARRAY<STRUCT<start: INT, end: INT>>>>>"""
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 3, min_share: float = 0.05) -> DataFrame:
@@ -27,8 +28,9 @@ def extract_main_text(pages: DataFrame, min_votes: int = 3, min_share: float = 0
 
     A path wins if it is the best on most of the host's pages that have it, and on at least ``min_votes`` and
     ``min_share`` of all of them. A page takes the winner with the most votes that it has (ties go to the lesser
-    path) or else its own best container, as does a page without a host. Null or empty HTML gives an empty text.
-    All rows come out, with all columns of other names, and each row has one vote; ids are not read.
+    path) or else its own best container, as does a page without a host. But it never gives up a container with a
+    headline for one without: the same path may serve another purpose in its template. Null or empty HTML gives an
+    empty text. All rows come out, with all columns of other names, and each row has one vote; ids are not read.
 
     Pages are parsed once. Votes are added up before they are shuffled, and a host has at most ``1 / min_share``
     winners, so a large host burdens no single task.
@@ -40,7 +42,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 3, min_share: float = 0
     parsed = materialize(without_html, compression="zstd")
     winners = materialize(_winning_paths(parsed, min_votes, min_share))
 
-    agreed = derive(parsed.join(winners, "host", "left"), agreed="get(array_intersect(winners, containers.path), 0)")
+    eligible = "filter(containers, found -> found.has_headline OR NOT containers[0].has_headline).path"
+    agreed = derive(parsed.join(winners, "host", "left"), agreed=f"get(array_intersect(winners, {eligible}), 0)")
     chosen = derive(agreed, chosen="get(containers, coalesce(int(array_position(containers.path, agreed)) - 1, 0))")
     lines = "flatten(transform(chosen.ranges, part -> slice(blocks, part.start + 1, part.end - part.start)))"
     return release(

@@ -22,6 +22,7 @@ class Container(NamedTuple):
 
     path: str
     score: float
+    has_headline: bool
     ranges: list[tuple[int, int]]
 
 
@@ -48,8 +49,8 @@ def score_page(html: str) -> tuple[list[str], list[Container]]:
         else:
             score = mass[element] * (1.5 if element.words & _CONTENT_WORDS else 1.0)
         headline = _headline(element, blocks)
-        start = element.start if headline is None else min(headline, element.start)
-        found = Container(">".join(paths[element]), score if headline is None else 2 * score, [(start, element.end)])
+        start, score = (element.start, score) if headline is None else (min(headline, element.start), 2 * score)
+        found = Container(">".join(paths[element]), score, headline is not None, [(start, element.end)])
         candidates[found.path] = _merged(candidates.get(found.path), found, element)
     # Among equal scores the last candidate, which is the innermost, comes first.
     return [block.text for block in blocks], sorted(candidates.values(), key=lambda found: found.score)[::-1]
