@@ -1,7 +1,10 @@
 """Packing pieces of documents into training sequences with little padding, by non-negative least squares."""
 
+from collections import Counter
+from collections.abc import Sequence
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import carry, column, release, row_hash
@@ -17,8 +20,8 @@ _LANES = 8192
 def pack_pieces(pieces: DataFrame, window: int, classes: int = 512, depth: int = 3) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, so that no sequence exceeds the window.
 
-    Sequences are numbered from 0, and the pieces of each lie without gaps from offset 0. Only the histogram of
-    lengths leaves the executors. :func:`plan_sequences` assigns ranks within each length to places, and that plan,
+    Sequences are numbered from 0, and the pieces of each lie without gaps from offset 0. Only counts of
+    lengths leave the executors. :func:`plan_sequences` assigns ranks within each length to places, and that plan,
     whose size is bounded by the window, is broadcast.
 
     Pieces of equal length are ranked by a hash of their rows, so the result doesn't depend on order or
@@ -32,19 +35,14 @@ def pack_pieces(pieces: DataFrame, window: int, classes: int = 512, depth: int =
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {window}")
 
-    plan = plan_sequences(histogram, window, classes, depth)
-    fields = {name: pa.array([getattr(run, name) for run in plan], pa.int64()) for name in Run._fields}
-    runs = pieces.sparkSession.createDataFrame(pa.table(fields))
+    spark, total = pieces.sparkSession, sum(histogram.values())
+    runs = _numbers(spark, plan_sequences(histogram, window, classes, depth), Run._fields)
 
-    shares = summarize(runs, ["length"], lanes=f"ceil(sum(pieces) / {sum(histogram.values()) or 1} * {_LANES})")
-    in_lanes = derive(stored.join(F.broadcast(shares), "length"), lane="pmod(ticket, lanes)")
-    lanes = derive(
-        summarize(in_lanes, ["length", "lane"], lane_size="count(*)"),
-        lane_start="sum(lane_size) OVER (PARTITION BY length ORDER BY lane) - lane_size",
-    )
-    lane_runs = lanes.join(F.broadcast(runs), "length").where(
-        "first_rank < lane_start + lane_size AND lane_start < first_rank + pieces"
-    )
+    shares = [(length, -(-count * _LANES // total)) for length, count in histogram.items()]
+    shared = stored.join(F.broadcast(_numbers(spark, shares, ["length", "lanes"])), "length")
+    in_lanes = derive(shared, lane="pmod(ticket, lanes)")
+    overlap = "first_rank < lane_end AND lane_start < first_rank + pieces"
+    lane_runs = _lane_ranks(in_lanes).join(F.broadcast(runs), "length").where(overlap)
     ranked = derive(
         spread(in_lanes, "length", "lane"), in_lane="row_number() OVER (PARTITION BY length, lane ORDER BY ticket) - 1"
     )
@@ -73,3 +71,17 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
         doc_ids="pieces.doc_id",
         lengths="pieces.length",
     )
+
+
+def _lane_ranks(in_lanes: DataFrame) -> DataFrame:
+    """The ranks within its length that each lane covers. There are at most ``_LANES`` lanes and one more per length."""
+    ranked, lanes = Counter(), []
+    for length, lane, size in sorted(in_lanes.groupBy("length", "lane").count().collect()):
+        lanes.append((length, lane, ranked[length], ranked[length] + size))
+        ranked[length] += size
+    return _numbers(in_lanes.sparkSession, lanes, ["length", "lane", "lane_start", "lane_end"])
+
+
+def _numbers(spark: SparkSession, rows: Sequence[Sequence[int]], names: Sequence[str]) -> DataFrame:
+    columns = {name: pa.array([row[place] for row in rows], pa.int64()) for place, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns))
