@@ -25,6 +25,10 @@ PAYLOAD_SCHEMA = (
     "time_item_created_in_source_utc: STRING, weight_in_grams: STRING, number_of_units: STRING>"
 )
 
+# Nearly all baskets have exactly this form, in which they are read much faster than by a JSON parser.
+_PLAIN_ENTRY = r'\{"item_key": ?"([^"\\\x00-\x1F]*+)", ?"item_count": ?(0|[1-9]\d*+)\}'
+_PLAIN_BASKET = rf"\A\[{_PLAIN_ENTRY}(?:, ?{_PLAIN_ENTRY})*+\]\z"
+
 
 def fold_new_columns(rows: DataFrame, feed: Feed) -> DataFrame:
     """Feed rows with any undeclared columns in one struct, where their names can't clash with those of a model."""
@@ -53,8 +57,12 @@ def type_purchases(deliveries: DataFrame, settings: Settings = DEFAULTS) -> Data
 def parse_baskets(purchase_logs: DataFrame) -> DataFrame:
     """Raw purchase rows with the basket text replaced by ``entries``, which is null unless it is a JSON array."""
     text = "item_basket_description"
-    parsed = derive(purchase_logs, entries=parse_enveloped(text))
-    return derive(parsed, entries=unwrap("entries", text, BASKET_SCHEMA)).drop(text)
+    keys, counts = (f"regexp_extract_all({text}, r'{_PLAIN_ENTRY}', {group})" for group in (1, 2))
+    plain = f"CAST(arrays_zip({keys}, {counts}) AS {BASKET_SCHEMA})"
+    sorted_out = derive(purchase_logs, _is_plain=f"{text} RLIKE r'{_PLAIN_BASKET}'")
+    parsed = derive(sorted_out, entries=f"IF(_is_plain, NULL, {parse_enveloped(text)})")
+    entries = f"IF(_is_plain, {plain}, {unwrap('entries', text, BASKET_SCHEMA)})"
+    return derive(parsed, entries=entries).drop(text, "_is_plain")
 
 
 def expand_baskets(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -230,8 +230,9 @@ def restate_late_item_versions(
 
 
 def _backfill_feed(shop: Shop, table: Table, feed: Feed, runs: Runs) -> None:
+    rows = shop[feed]
     for run in runs:
-        load_table(shop.using({feed: run.visible(shop[feed])}), table, run)
+        load_table(shop.using({feed: run.visible(rows)}), table, run)
 
 
 def _backfill_with_customers(shop: Shop, table: Table, runs: Runs) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.tables import PRODUCT_MONTH_KEY
 from tillworks.plans.lineage import Shop
+from tillworks.sources.feeds import read_feed
 from tillworks.streaming import items, monitors, purchases
 from tillworks.streaming.runner import StreamJob
 
@@ -59,4 +60,4 @@ def _backfill(
 ) -> DataFrame:
     shop = Shop.writing(spark, data_dir, warehouse_dir)
     job = create(shop)
-    return job.backfill(shop[job.feed])
+    return job.backfill(read_feed(spark, data_dir, job.feed))
