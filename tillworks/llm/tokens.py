@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tillworks.llm.tasks import as_bytes, map_slices
 
@@ -17,6 +17,7 @@ ID_TYPE = np.dtype("<u4")
 
 # About 100 MB in each Python worker.
 _CACHED_WORDS = 700_000
+_WORDS_PER_CALL = 200
 
 # A shortcut is taken only if the tokenizer gives these texts the same ids with it as without.
 _PROBES = pa.array(["The  Quick fox,\tit's 42.\n\nDONE., Ça va?\r\n e.g. end. ", " a b", "Word", "word, ", "日本 語."])
@@ -64,6 +65,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        self._by_line = Tokenizer.from_str(tokenizer.to_str())
+        self._by_line.add_tokens([AddedToken("\n", normalized=False)])
         self._known: dict[bytes, bytes] = {}
         expected = self._whole(_PROBES)
         self.encode = next(way for way in (self._by_stem, self._by_word, self._whole) if way(_PROBES) == expected)
@@ -85,14 +88,26 @@ class Encoder:
         return _encode_distinct_words(texts, encode_words)
 
     def _remembered(self, words: pa.Array) -> pa.Array:
+        """Frequent words are met early, so a full memory gives up its newest ones."""
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+            for _ in range(len(self._known) - _CACHED_WORDS * 3 // 4):
+                self._known.popitem()
         wanted = as_bytes(words)
-        new = [word for word in wanted if word not in self._known]
-        for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            self._known.update(zip(some, as_bytes(self._whole(pa.array(some, pa.string())))))
-        return pa.array([self._known[word] for word in wanted], pa.binary())
+        found = list(map(self._known.get, wanted))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._listed([wanted[place] for place in places]), strict=True):
+                found[place] = self._known[wanted[place]] = ids
+        return pa.array(found, pa.binary())
+
+    def _listed(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as the lines of one text, which costs far less than a call for each."""
+        [encoding] = self._by_line.encode_batch_fast([b"\n".join(words).decode() + "\n"], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = np.flatnonzero(ids == ids[-1]) * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in zip([0, *(ends + ID_TYPE.itemsize).tolist()], ends.tolist())]
 
 
 def _encode_distinct_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
