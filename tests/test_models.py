@@ -197,7 +197,7 @@ def test_huge_amounts_are_kept_and_those_beyond_all_bounds_are_reported(spark, s
 
 def test_a_basket_gives_the_same_lines_however_it_is_spaced(shop_of):
     entries = [{"item_key": f"é, [{n % 9000}]", "item_count": n % 3} for n in range(20_000)]
-    spacings = [{}, {"separators": (",", ":")}, {"indent": 1}]
+    spacings = [{}, {"separators": (",", ":"), "sort_keys": True}, {"indent": 1}]
     texts = [json.dumps(entries, ensure_ascii=False, **spacing) for spacing in spacings]
     lines = shop_of(purchase_logs=[purchase(str(n), basket=text) for n, text in enumerate(texts)])[t.STAGED_LINES]
     assert tuples(lines.groupBy("item_key", "item_count").count(), "count(*)", "min(count)") == [(9000, 3)]

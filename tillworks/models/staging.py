@@ -26,7 +26,8 @@ PAYLOAD_SCHEMA = (
 )
 
 # Nearly all baskets have exactly this form, in which they are read much faster than by a JSON parser.
-_PLAIN_ENTRY = r'\{"item_key": ?"([^"\\\x00-\x1F]*+)", ?"item_count": ?(0|[1-9]\d*+)\}'
+_KEY, _COUNT = r'"item_key": ?"([^"\\\x00-\x1F]*+)"', r'"item_count": ?(0|[1-9]\d*+)'
+_PLAIN_ENTRY = rf"\{{(?:{_COUNT}, ?{_KEY}|{_KEY}, ?{_COUNT})\}}"
 _PLAIN_BASKET = rf"\A\[{_PLAIN_ENTRY}(?:, ?{_PLAIN_ENTRY})*+\]\z"
 
 
@@ -57,7 +58,7 @@ def type_purchases(deliveries: DataFrame, settings: Settings = DEFAULTS) -> Data
 def parse_baskets(purchase_logs: DataFrame) -> DataFrame:
     """Raw purchase rows with the basket text replaced by ``entries``, which is null unless it is a JSON array."""
     text = "item_basket_description"
-    keys, counts = (f"regexp_extract_all({text}, r'{_PLAIN_ENTRY}', {group})" for group in (1, 2))
+    keys, counts = (f"regexp_extract_all({text}, r'{field}')" for field in (_KEY, _COUNT))
     plain = f"CAST(arrays_zip({keys}, {counts}) AS {BASKET_SCHEMA})"
     sorted_out = derive(purchase_logs, _is_plain=f"{text} RLIKE r'{_PLAIN_BASKET}'")
     parsed = derive(sorted_out, entries=f"IF(_is_plain, NULL, {parse_enveloped(text)})")
