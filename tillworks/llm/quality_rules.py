@@ -1,17 +1,18 @@
 """Quality rules whose cutoffs come from labelled documents, with a guarantee on false rejections per stratum.
 
-Everything here runs as built-in functions. The usual call is ``apply_quality_rules(with_signals(docs), labels)``.
+Everything here runs as built-in functions. Cutoffs are a small table that can be kept and applied to later documents.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import carry, column, release
 from tillworks.llm.risk_control import Guarantee, certify_cutoffs
 from tillworks.llm.text_signals import with_signals
 from tillworks.operators.frames import derive, summarize
+from tillworks.operators.joins import BROADCAST_LIMIT_BYTES
 from tillworks.sources.scratch import materialize
 
 # Too short or mostly repetition. This needs no labels, and the guarantee is about the documents that pass it.
@@ -26,31 +27,46 @@ RULES = {
     "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
 
+# What an id takes up in a broadcast hash table.
+_BYTES_PER_ID = 128
 
-def apply_quality_rules(
+
+def quality_cutoffs(
     measured: DataFrame,
     labels: DataFrame,
     stratum: str = "lang",
     guarantee: Guarantee = Guarantee(),
     rules: Mapping[str, str] = RULES,
 ) -> DataFrame:
-    """Add ``base_failed``, ``failed_rules`` and ``kept`` to documents that have their signals.
+    """The cutoff of each rule and stratum, with the evidence for it, from documents that have their signals.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels, labels that contradict each
-    other and labels of absent documents are ignored, and repeated rows count once. Without enough labels only the
-    base rule rejects. A null stratum equals the empty one. All rows come out, also those with a null or repeated
-    id, with all columns of other names. The rows are stored once, so drop the text first if it isn't needed.
+    other and labels of absent documents are ignored, and repeated rows count once. A null stratum equals the empty
+    one. Too few labels, or none, give no cutoffs.
+    """
+    given = summarize(labels, ["doc_id"], lowest="min(int(quality))", highest="max(int(quality))")
+    verdicts = derive(given.where("lowest = highest"), good="lowest > 0")
+    passing = _with_measures(measured, stratum, rules).where("NOT base_failed").drop("row")
+    holdout = passing.join(verdicts, "doc_id").distinct()
+    return materialize(certify_cutoffs(holdout, {rule: f"measures.`{rule}`" for rule in rules}, guarantee))
+
+
+def apply_quality_rules(
+    measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: Mapping[str, str] = RULES
+) -> DataFrame:
+    """Add ``base_failed``, ``failed_rules`` and ``kept`` to documents that have their signals.
+
+    A stratum without cutoffs of its own gets those of the pool; if there are none, only the base rule rejects. All
+    rows come out, also those with a null or repeated id, with all columns of other names.
     """
-    stored = materialize(_with_measures(measured, stratum, rules), compression="zstd")
-    cutoffs = materialize(_cutoffs(stored, labels, guarantee, rules))
     of_pool = dict(map(tuple, cutoffs.where("pooled").select("rule", "cutoff").collect()))
     own = summarize(cutoffs.where("NOT pooled"), ["stratum"], own="map_from_entries(collect_list((rule, cutoff)))")
 
-    def failure(rule: str):
+    def failure(rule: str) -> Column:
         cutoff = F.when(F.isnotnull("own"), F.col("own")[rule]).otherwise(of_pool.get(rule))
         return F.when(F.col("measures")[rule] > cutoff, rule)
 
-    judged = stored.join(materialize(own), "stratum", "left")
+    judged = _with_measures(measured, stratum, rules).join(materialize(own), "stratum", "left")
     judged = judged.withColumn("failed_rules", F.array_compact(F.array(*map(failure, rules))))
     return release(judged, "base_failed", "failed_rules", kept="NOT base_failed AND size(failed_rules) = 0")
 
@@ -58,20 +74,16 @@ def apply_quality_rules(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """The documents that :func:`apply_quality_rules` keeps, with exactly the columns they came with."""
-    measured = with_signals(carry(docs, doc_id="doc_id", text="text", stratum=column(stratum))).drop("text")
-    return release(apply_quality_rules(measured, labels, "stratum", guarantee).where("kept"))
+    """The documents that pass the rules which their labels certify, with exactly the columns they came with.
 
-
-def quality_cutoffs(
-    measured: DataFrame,
-    labels: DataFrame,
-    stratum: str = "lang",
-    guarantee: Guarantee = Guarantee(),
-    rules: Mapping[str, str] = RULES,
-) -> DataFrame:
-    """The cutoffs that :func:`apply_quality_rules` uses, with the evidence for each."""
-    return _cutoffs(_with_measures(measured, stratum, rules), labels, guarantee, rules)
+    The texts are read twice and neither shuffled nor stored. If the labelled ids are few enough to be broadcast, the
+    first pass measures only their documents.
+    """
+    rows = labelled = carry(docs, doc_id="doc_id", text="text", stratum=column(stratum))
+    if labels.count() * _BYTES_PER_ID <= BROADCAST_LIMIT_BYTES:
+        labelled = rows.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    cutoffs = quality_cutoffs(with_signals(labelled.drop("row")), labels, "stratum", guarantee)
+    return release(apply_quality_rules(with_signals(rows).drop("text"), cutoffs, "stratum").where("kept"))
 
 
 def _with_measures(measured: DataFrame, stratum: str, rules: Mapping[str, str]) -> DataFrame:
@@ -82,10 +94,3 @@ def _with_measures(measured: DataFrame, stratum: str, rules: Mapping[str, str])
         base_failed=BASE_RULE,
         measures=F.struct(*(F.expr(sql).cast("double").alias(rule) for rule, sql in rules.items())),
     )
-
-
-def _cutoffs(documents: DataFrame, labels: DataFrame, guarantee: Guarantee, rules: Mapping[str, str]) -> DataFrame:
-    given = summarize(labels, ["doc_id"], lowest="min(int(quality))", highest="max(int(quality))")
-    verdicts = derive(given.where("lowest = highest"), good="lowest > 0")
-    holdout = documents.where("NOT base_failed").drop("row").join(verdicts, "doc_id").distinct()
-    return certify_cutoffs(holdout, {rule: f"measures.`{rule}`" for rule in rules}, guarantee)

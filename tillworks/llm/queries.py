@@ -14,12 +14,12 @@ from tillworks.llm.license_templates import BASE_PHRASES
 from tillworks.llm.licenses import scan_licenses
 from tillworks.llm.line_dedup import drop_boilerplate_lines
 from tillworks.llm.packing import pack_pieces
-from tillworks.llm.quality_rules import apply_quality_rules
+from tillworks.llm.quality_rules import apply_quality_rules, quality_cutoffs
 from tillworks.llm.sharding import shuffle_into_shards, write_shards
 from tillworks.llm.simhash import near_duplicate_groups
 from tillworks.llm.text_signals import SIGNALS, with_signals
 from tillworks.operators.frames import derive, project
-from tillworks.sources.scratch import new_location
+from tillworks.sources.scratch import materialize, new_location
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -67,8 +67,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's signals, and whether it passes the rules that the labels certify for its language."""
-    measured = with_signals(read_table(spark, data_dir, "documents")).select("doc_id", "lang", *SIGNALS)
-    judged = apply_quality_rules(measured, read_table(spark, data_dir, "labels"))
+    measured = materialize(with_signals(read_table(spark, data_dir, "documents")).select("doc_id", "lang", *SIGNALS))
+    judged = apply_quality_rules(measured, quality_cutoffs(measured, read_table(spark, data_dir, "labels")))
     return judged.select("doc_id", *SIGNALS, "base_failed", "kept", "failed_rules")
 
 
