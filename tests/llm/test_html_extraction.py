@@ -31,6 +31,17 @@ LAYOUTS = {
     "in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}<form><label>Mail<input></form></div></form>",
     "in a wrapper": f"<div class=sidebar-right><main><h1>Title</h1>{BODY}</main><div class=sidebar>{OTHER}</div></div>",
     "bare": f"<title>Site</title><h1>Title</h1>{BODY}<p hidden>{OTHER}<div style='display: none'>{OTHER}</div>",
+    "after an open anchor": f"<a name=top><div><h1>Title</h1><div>{BODY}</div></div><div class=z>{OTHER}</div>",
+    "with a switch class": f"<div class='post comments-open'><h2>Title</h2>{BODY}</div><p id=comments>{OTHER * 9}",
+    "main by role": f"<div class=sidebar-left><div role=main><h2>Title</h2>{BODY}</div><aside>{OTHER}</aside></div>",
+    "in a wrapper above long comments": f"""<div class=content-sidebar><article><h1>Title</h1>{BODY}</article>
+        <aside>{OTHER}</aside></div><div id=comments>{OTHER * 9}</div>""",
+    "beside headlined teasers": f"<div><h1>Title</h1>{BODY}<aside><article><h1>More</h1>{OTHER}</article></aside>",
+    "above unnamed comments": f"""<div class=a><h1>Title</h1>{BODY}</div>
+        <div class=b><h3>Comments (1)</h3><article>{OTHER * 5}</article></div>""",
+    "around unnamed comments": f"<article><h1>Title</h1>{BODY}<section><h2>3 comments</h2>{OTHER}</section></article>",
+    "with ornaments and controls": f"""<article><h1>Title<a href=#top aria-hidden=true>#</a></h1>{BODY}
+        <label>Mail <input></label><datalist><option>x</datalist><noframes>{OTHER}</noframes></article>""",
 }
 
 
@@ -56,8 +67,12 @@ def test_the_article_is_found_in_common_layouts(layout):
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"<div><a href=x>left open <a href=y>closed</a> {ONE}</div>", f"left open closed {ONE}"),
+        ("<main><section id=side-effects><h2>Side effects</h2>none</section></main>", "Side effects\nnone"),
+        ("<main>text<section id=related-posts><h2>Related posts</h2>more</section></main>", "text"),
+        ("<main><div><h2>Comments on the draft</h2>few</div><p class=comments-closed>No", "Comments on the draft\nfew"),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert best_text(page) == text

@@ -18,7 +18,8 @@ _BLOCKS = {
 }
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe label noembed noframes noscript object script select style svg template
+    textarea title video""".split()
 )
 
 # The elements without an end tag that a start tag closes, innermost first. Every block also closes a paragraph.
@@ -34,8 +35,9 @@ CHROME_WORDS = set(
     skip social sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
 
-# Classes that tell a state or a topic, and not what the element is.
+# Classes that tell a state or a topic, and not what the element is. The second kind does so only beside another class.
 _INCIDENTAL_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category|author|lang)[-_]")
+_SWITCH_CLASS = re.compile(r"[-_](?:open|closed|enabled|disabled|on|off)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,10 +52,12 @@ class Block(NamedTuple):
 class Element:
     """A block-level element that holds the blocks from ``start`` to just before ``end``.
 
-    ``step`` is its tag with its generalised classes, and ``words`` are those of its tag, role, classes and id.
+    ``role`` is its declared role or else its tag, ``step`` is its tag with its generalised classes, and ``words`` are
+    those of its tag, role, classes and id.
     """
 
     tag: str
+    role: str
     step: str
     words: frozenset[str]
     parent: "Element | None"
@@ -77,15 +81,16 @@ class _Open(NamedTuple):
     tag: str
     element: Element
     is_block: bool
-    unseen: bool
+    unseen: bool = False
+    in_link: bool = False
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.elements = [Element("body", "body", frozenset(), None, 0)]
-        self._stack = [_Open("body", self.elements[0], True, False)]
+        self.elements = [Element("body", "body", "body", frozenset(), None, 0)]
+        self._stack = [_Open("body", self.elements[0], is_block=True)]
         self._depths = Counter()
         self._texts: list[str] = []
         self._links = self._link_chars = 0
@@ -99,20 +104,25 @@ class _Reader(HTMLParser):
         for unclosed in ("p", *_CLOSES.get(tag, ())) if is_block else ():
             if self._stack[-1].element.tag == unclosed and self._stack[-1].tag not in _UNSEEN:
                 self.handle_endtag(unclosed)
+        if tag == self._stack[-1].tag == "a":
+            self._close_innermost()
 
         # The id of an inline element is an anchor, and often just repeats the text.
         given = dict(attrs) if is_block else {**dict(attrs), "id": None}
         step, words = _describe(tag, *(given.get(name) or "" for name in ("class", "id", "role", "itemprop")))
-        _, element, _, unseen = self._stack[-1]
+        _, element, _, unseen, in_link = self._stack[-1]
         if is_block:
             self._end_block()
-            element = Element(tag, step, words, element, len(self.blocks))
+            element = Element(tag, given.get("role") or tag, step, words, element, len(self.blocks))
             self.elements.append(element)
         hidden = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
         inline_chrome = not is_block and words & CHROME_WORDS and not self._depths["pre"] + self._depths["code"]
-        self._stack.append(_Open(tag, element, is_block, bool(unseen or hidden or inline_chrome)))
+        ornament = not is_block and given.get("aria-hidden") == "true"
+        is_link = tag == "a" and "href" in given
+        unseen = bool(unseen or hidden or inline_chrome or ornament)
+        self._stack.append(_Open(tag, element, is_block, unseen, in_link or is_link))
         self._depths[tag] += 1
-        self._links += tag == "a"
+        self._links += is_link
 
     def handle_endtag(self, tag: str) -> None:
         """Close the innermost such element and all inside it; an end tag without one is ignored."""
@@ -123,7 +133,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
             self._texts.append(data)
-            self._link_chars += len(data.strip()) if self._depths["a"] else 0
+            self._link_chars += len(data.strip()) if self._stack[-1].in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """HTML has no marked sections: ``<![...>`` is a comment, where the base class may raise."""
@@ -149,6 +159,7 @@ class _Reader(HTMLParser):
 def _describe(tag: str, classes: str, identifier: str, role: str, itemprop: str) -> tuple[str, frozenset[str]]:
     """An element's path step, without the parts of names that hold digits, and the words that hint at its purpose."""
     names = [name for name in classes.split() if not _INCIDENTAL_CLASS.match(name)]
+    names = [name for name in names if not _SWITCH_CLASS.search(name)] or names
     general = ("-".join(filter(str.isalpha, re.split("[-_]", name))) for name in names or identifier.split())
     words = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join([*names, identifier, role, itemprop]))
     return ".".join([tag, *sorted(set(general) - {""})]), frozenset([*tag.split("-"), *map(str.lower, words)])

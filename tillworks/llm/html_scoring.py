@@ -1,5 +1,6 @@
 """Scoring the containers of one page by how likely each is to be its article."""
 
+import re
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -10,6 +11,16 @@ _ARTICLE_WORDS = set("article entry post story".split())
 _CONTENT_WORDS = {*_ARTICLE_WORDS, *"body content main text".split()}
 _HEADER_WORDS = {"head", "header"}
 
+# Headings of the boxes that follow an article, which give them away even if their classes mean nothing.
+_CHROME_HEADING = re.compile(
+    r"""[\W\d]* (?:
+        (?:readers?'?\ |user\ |no\ )? (?:comments?|replies|kommentare?|commentaires?|comentarios?)
+        | leave\ a\ (?:comment|reply) | related\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like
+        | share\ this(?:\ \w+)? | advertisement | sponsored\ (?:content|links)
+    ) [\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 # A path names a container and at most so many steps that lead to it.
 _PATH_STEPS = 6
 
@@ -64,16 +75,17 @@ def _without_chrome(blocks: list[Block], elements: list[Element]) -> tuple[list[
     headlines = _totals(block.tag == "h1" for block in blocks)
     around_main = set()
     for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
+        has_all_headlines = 0 < headlines[element.end] - headlines[element.start] == headlines[-1]
+        if element.role == "main" or (element.role == "article" and has_all_headlines) or element in around_main:
             around_main |= {element, element.parent}
 
     in_article, dropped, kept = set(), set(), [True] * len(blocks)
     for element in elements[1:]:
         start, end = element.start, element.end
         size = chars[end] - chars[start]
-        if element.parent in in_article or element.tag == "main" or element.words & _ARTICLE_WORDS:
+        if element.parent in in_article or element.role == "main" or element.words & _ARTICLE_WORDS:
             in_article.add(element)
-        named = element.words & CHROME_WORDS or (element.words & _HEADER_WORDS and element not in in_article)
+        named = _is_named_as_chrome(element, blocks, element in in_article)
         has_article = (headlines[end] > headlines[start] or element.tag == "form") and end - start > 1
         wraps = element in around_main or (has_article and size > (0.8 if element.tag == "form" else 0.5) * chars[-1])
         # A paragraph or a cell may be one link, but a box of nothing else is a menu or an advert.
@@ -92,6 +104,21 @@ def _without_chrome(blocks: list[Block], elements: list[Element]) -> tuple[list[
     return [block for block, stays in zip(blocks, kept) if stays], elements
 
 
+def _is_named_as_chrome(element: Element, blocks: list[Block], in_article: bool) -> bool:
+    """Judge an element by its opening heading, and otherwise by its tag, role, classes and id.
+
+    An article's section may be named after its heading, as ``side-effects`` is. Such a name says nothing.
+    """
+    first = blocks[element.start] if element.tag in CONTAINERS and element.start < element.end else None
+    if first and first.tag in HEADINGS and first.tag != "h1":
+        if _CHROME_HEADING.fullmatch(first.text):
+            return True
+        title = re.findall("[a-z]+", first.text.lower())
+        if in_article and len(title) > 1 and element.step.lower() == f"section.{'-'.join(title)}":
+            return False
+    return bool(element.words & CHROME_WORDS or (element.words & _HEADER_WORDS and not in_article))
+
+
 def _headline(element: Element, blocks: list[Block]) -> int | None:
     """The place of the ``h1`` that opens a container or, if it has no heading of its own, stands just before it."""
     if element.start == element.end:
