@@ -17,6 +17,8 @@ BASE_PHRASES = (
     Template("cc-by-nc", "[cc by nc]"),
 )
 
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 # Sentences of the public licence texts and of the notices that their stewards recommend.
 NOTICES = (
     Template(
@@ -51,18 +53,32 @@ NOTICES = (
         "[Permission to use, copy, modify], and/or [distribute this software for any purpose] with or without fee "
         "is hereby granted",
     ),
+    Template("gfdl", "under the terms of the [GNU Free Documentation License]"),
     Template("unlicense", "This is [free and unencumbered software released into the public domain]"),
     Template("cc0", "[CC0 1.0]"),
-    Template("cc-by", "[CC BY 4.0]"),
-    Template("cc-by", "[Creative Commons Attribution 4.0]"),
+    *(Template("cc-by", f"[CC BY {version}]") for version in CC_VERSIONS),
+    *(Template("cc-by", f"[Creative Commons Attribution {version}]") for version in CC_VERSIONS),
     Template("cc-by-sa", "[CC BY-SA]"),
     Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
     Template("cc-by-nd", "[CC BY-ND]"),
     Template("cc-by-nd", "[Creative Commons Attribution-NoDerivatives]"),
+    Template("cc-by-nd", "[Creative Commons Attribution-NoDerivs]"),
     Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
     Template("all-rights-reserved", "[All rights reserved]"),
 )
 
+# Addresses of licence texts and their labels. Web pages often give nothing but the link.
+LINK_LABELS = {
+    "creativecommons.org/publicdomain/zero": "cc0",
+    **{f"creativecommons.org/licenses/by/{version}": "cc-by" for version in CC_VERSIONS},
+    "creativecommons.org/licenses/by-sa": "cc-by-sa",
+    "creativecommons.org/licenses/by-nd": "cc-by-nd",
+    "creativecommons.org/licenses/by-nc": "cc-by-nc",
+    "opensource.org/licenses/MIT": "mit",
+    "gnu.org/licenses/gpl-3.0": "gpl-3",
+    "mozilla.org/MPL/2.0": "mpl-2",
+}
+
 # SPDX identifiers and their labels.
 SPDX_LABELS = {
     "MIT": "mit",
@@ -83,5 +99,6 @@ SPDX_LABELS = {
 TEMPLATES = (
     *BASE_PHRASES,
     *NOTICES,
+    *(Template(label, f"[{address}]") for address, label in LINK_LABELS.items()),
     *(Template(label, f"[SPDX-License-Identifier: {identifier}]") for identifier, label in SPDX_LABELS.items()),
 )
