@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import let, with_fields
-from tillworks.operators.frames import summarize
+from tillworks.operators.frames import quoted, summarize
 
 # Fields nested deeper than this have no path.
 MAX_DEPTH = 6
@@ -50,19 +50,25 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn per element of an array. The text is a string or a list of parts with a ``text``; roles may be renamed."""
+    """A turn per element of an array. The text is a string or a list of parts with a ``text``; roles may be renamed.
+
+    ``calls`` are fields with a message's tool calls, which follow its text as a line of JSON each.
+    """
 
     array: str
     role: str
     text: str
     renamed: Mapping[str, str] = field(default_factory=dict)
+    calls: Sequence[str] = ()
 
     def read(self, record: Column) -> Column:
         def convert(message: Column) -> Column:
             role = _get(message, self.role, "STRING")
             renamed = (F.when(role == given, canonical) for given, canonical in self.renamed.items())
             parts = F.array_join(_get(message, self.text, "ARRAY<STRUCT<text: STRING>>")["text"], "")
-            return _turn(F.coalesce(*renamed, role), F.coalesce(parts, _get(message, self.text, "STRING")))
+            text = F.coalesce(parts, _get(message, self.text, "STRING"))
+            calls = (F.nullif(_get(message, path, "STRING"), F.lit("[]")) for path in self.calls)
+            return _turn(F.coalesce(*renamed, role), F.array_join(F.array_remove(F.array(text, *calls), ""), "\n"))
 
         return F.transform(F.coalesce(_get(record, self.array, "ARRAY<VARIANT>"), F.array()), convert)
 
@@ -99,6 +105,7 @@ class Layout:
 
 
 _SYSTEM = Turn("system", ["system", "system_prompt"])
+_CALLS = ("tool_calls", "function_call")
 
 # The field names of widespread public formats.
 LAYOUTS = (
@@ -106,7 +113,7 @@ LAYOUTS = (
         "messages",
         required=["messages[].role"],
         optional=["messages[].content", "system", "prompt"],
-        turns=[_SYSTEM, Messages("messages", "role", "content")],
+        turns=[_SYSTEM, Messages("messages", "role", "content", calls=_CALLS)],
     ),
     Layout(
         "speakers",
@@ -136,7 +143,7 @@ LAYOUTS = (
         "prompt_messages",
         required=["prompt", "prompt[].role", "completion", "completion[].role"],
         optional=[],
-        turns=[Messages("prompt", "role", "content"), Messages("completion", "role", "content")],
+        turns=[Messages(array, "role", "content", calls=_CALLS) for array in ("prompt", "completion")],
     ),
     Layout(
         "question_answer",
@@ -154,12 +161,12 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add ``paths``, ``fingerprint``, ``layout`` and ``turns`` (``role`` and ``text``) to rows with a JSON record.
+    """Add ``paths``, ``fingerprint``, ``layout`` and ``turns`` (``role`` and ``text``) to rows with a record.
 
-    Use ``to_json(struct(*))`` for a typed table. A null field counts as absent, and a message's null role or text as
-    empty. A record that is null, broken or of no known layout stays, with null for layout and turns;
-    :func:`layout_census` shows what these look like. Spark's parser also takes a record for broken if one of its
-    strings has over twenty million characters. All rows come out, with all columns of other names.
+    A record is JSON text, a variant or a struct, such as ``struct(*)`` of a typed table. A null field counts as absent,
+    and a message's null role or text as empty. A record that is null, broken or of no known layout stays, with null
+    for layout and turns; :func:`layout_census` shows what these look like. Spark's parser also takes JSON text for
+    broken if one of its strings has over twenty million characters. All rows come out, with all columns of other names.
     """
     claimed = [fingerprint for layout in layouts for fingerprint in layout.fingerprints()]
     if len(set(claimed)) < len(claimed):
@@ -179,7 +186,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
         )
 
     described = f"named_struct('parsed', parsed, 'paths', {_FIELD_PATHS})"
-    found = F.array(F.expr(let("parsed", f"try_parse_json(`{record}`)", described)))
+    found = F.array(F.expr(let("parsed", _as_variant(records, record), described)))
     return with_fields(records, F.transform(F.transform(found, fingerprinted), converted)[0])
 
 
@@ -189,6 +196,14 @@ def layout_census(records: DataFrame, record: str = "record", layouts: Sequence[
     return summarize(mapped, ["fingerprint", "layout"], records="count(*)", paths="max(sort_array(paths))")
 
 
+def _as_variant(records: DataFrame, record: str) -> str:
+    name = quoted(record)
+    kind = records.select(name).schema[0].dataType.typeName()
+    if kind == "variant":
+        return name
+    return f"to_variant_object({name})" if kind in ("struct", "map") else f"try_parse_json({name})"
+
+
 def _get(variant: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(variant, f"$.{path}", kind)
 
