@@ -1,4 +1,7 @@
-"""Running Python over texts on the executors, in slices of bounded size."""
+"""Running Python over texts on the executors, in slices of bounded size.
+
+Python never sees a null or invalid UTF-8: a null text arrives empty, and each broken sequence of bytes as U+FFFD.
+"""
 
 import io
 import zipfile
@@ -42,7 +45,7 @@ def ship_package(spark: SparkSession) -> None:
 def per_text(spark: SparkSession, function: Callable, result_type: str, text: str = "text") -> Column:
     """A column with one value per text.
 
-    ``function`` takes a slice of texts as an Arrow array, with nulls made empty, and returns a sequence of values.
+    ``function`` takes a slice of texts as an Arrow array and returns a sequence of values.
     """
     ship_package(spark)
     spark_type = DataType.fromDDL(result_type)
@@ -53,7 +56,7 @@ def per_text(spark: SparkSession, function: Callable, result_type: str, text: st
         values = (function(texts[span].cast(pa.string())) for span in _spans(texts))
         return pa.concat_arrays([pa.array(part, arrow_type) for part in values])
 
-    return in_slices(F.coalesce(text, F.lit("")))
+    return in_slices(_decodable(text))
 
 
 def map_slices(
@@ -61,13 +64,13 @@ def map_slices(
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str | StructType,
 ) -> DataFrame:
-    """``mapInArrow`` over batches that hold a bounded amount of the column ``text``, with its nulls made empty."""
+    """``mapInArrow`` over batches that hold a bounded amount of the column ``text``."""
     ship_package(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         return function(batch[span] for batch in batches for span in _spans(batch["text"]))
 
-    return rows.withColumn("text", F.coalesce("text", F.lit(""))).mapInArrow(in_slices, schema)
+    return rows.withColumn("text", _decodable("text")).mapInArrow(in_slices, schema)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
@@ -75,6 +78,10 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def _decodable(text: str) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def _spans(texts: pa.Array) -> list[slice]:
     """Runs of whole texts that start within the same ``SLICE_BYTES``."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
