@@ -6,14 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import carry, release
+from tillworks.llm.columns import carry, let, release
 from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import with_rank
 from tillworks.sources.scratch import materialize
 
-_SPANS = "ARRAY<STRUCT<start: INT, length: INT>>"
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -73,18 +71,14 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         return F.struct(head.alias("head"), template.escape(text).alias("body"), trained.alias("trained"))
 
     tail = template.turn_end + "\n"
+    ends = _running_totals(f"transform(pieces, piece -> length(piece.head) + length(piece.body) + {len(tail)})")
     span = f"""named_struct(
-        'start', so_far.at + length(piece.head),
+        'start', stop - {len(tail)} - length(piece.body),
         'length', length(piece.body) + {len(template.turn_end) if template.train_on_turn_end else 0})"""
     return release(
         carry(chats, pieces=F.transform("turns", rendered)),
         formatted=F.array_join(F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, F.lit(tail))), ""),
-        loss_spans=f"""aggregate(
-            pieces,
-            named_struct('at', 0, 'spans', cast(array() AS {_SPANS})),
-            (so_far, piece) -> named_struct(
-                'at', so_far.at + length(piece.head) + length(piece.body) + {len(tail)},
-                'spans', IF(piece.trained, concat(so_far.spans, array({span})), so_far.spans))).spans""",
+        loss_spans=f"array_compact(zip_with(pieces, {ends}, (piece, stop) -> IF(piece.trained, {span}, NULL)))",
     )
 
 
@@ -110,3 +104,12 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 512) -> DataFrame:
     in_order = "sort_array(collect_list(struct(isnull(turn) AS unnumbered, turn, role, text)))"
     gathered = f"transform({in_order}, entry -> named_struct('role', entry.role, 'text', entry.text))"
     return stack(summarize(branch, ["chat.conv_id AS conv_id", "part", "parts"], turns=gathered) for branch in branches)
+
+
+def _running_totals(numbers: str) -> str:
+    """SQL for an array's running totals. Each pass doubles every sum's reach; appending would be quadratic."""
+    doubling = """aggregate(
+        sequence(0, int(log2(greatest(array_size(numbers) - 1, 1)))),
+        numbers,
+        (sums, bit) -> transform(sums, (total, place) -> total + coalesce(get(sums, place - shiftleft(1, bit)), 0)))"""
+    return let("numbers", numbers, doubling)
