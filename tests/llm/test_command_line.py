@@ -26,3 +26,14 @@ def test_sharding_writes_the_documents_themselves(spark, corpus, tmp_path):
     written = pq.read_table(tmp_path / "shards").sort_by("doc_id")
     assert written["text"].to_pylist() == ["Under the MIT license.", None]
     assert sorted(written["shard"].to_pylist()) == [0, 1]
+
+
+def test_chats_are_written_with_their_masks(spark, tmp_path):
+    # A conversation made up for the test.
+    turns = [(7, 1, "assistant", "A"), (7, 0, "user", "Q")]
+    rows = table(spark, turns, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+    rows.write.parquet(f"{tmp_path}/conversations.parquet")
+    main(["chats", str(tmp_path), f"{tmp_path}/formatted"], spark)
+    [chat] = pq.read_table(tmp_path / "formatted").to_pylist()
+    assert chat["formatted"] == "<|im_start|>user\nQ<|im_end|>\n<|im_start|>assistant\nA<|im_end|>\n"
+    assert chat["loss_spans"] == [{"start": chat["formatted"].index("A"), "length": 1}]

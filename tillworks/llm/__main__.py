@@ -17,6 +17,7 @@ JOBS = {
     "boilerplate": queries.texts_without_boilerplate,
     "near-duplicates": queries.simhash_groups,
     "leaks": queries.benchmark_overlap,
+    "chats": queries.chat_transcripts,
     "pack": queries.packed_sequences,
 }
 

@@ -6,6 +6,7 @@ Where an operator's output is bulky, such as token ids or shard files, the job r
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm import corpus
+from tillworks.llm.chat_format import format_chats, gather_turns
 from tillworks.llm.corpus import read_table
 from tillworks.llm.decontamination import find_contamination
 from tillworks.llm.html_extraction import extract_main_text
@@ -130,6 +131,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss mask; a very long one comes in numbered parts."""
+    return format_chats(gather_turns(read_table(spark, data_dir, "conversations"))).drop("turns")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter of them that is ``held_out``."""
     documents = read_table(spark, data_dir, "documents")
