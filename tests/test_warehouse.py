@@ -187,3 +187,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_keys_are_sought_only_in_their_buckets_however_each_write_was_split(spark, tmp_path, events, configure):
+    bucketed, root = replace(EVENTS, bucketed_by="k"), str(tmp_path)
+    Warehouse(spark, root).replace(EVENTS, events(("a", JANUARY, 0), ("b", JANUARY, 0)))
+    for buckets in (4, 8):
+        configure({BUCKETS_OPTION: str(buckets)})
+        warehouse = Warehouse(spark, root)
+        warehouse.append(bucketed, events(*((key, JANUARY, buckets) for key in [*"abcdefghijklmnop", None])))
+
+    keys = events(("a", None, 0), (None, None, 0)).select("k")
+    found = warehouse.read_matching(bucketed, keys)
+    assert set(tuples(found, "k", "v")) == {("a", 0), ("a", 4), ("a", 8), (None, 4), (None, 8)}
+    assert len(found.inputFiles()) == 5 and len(warehouse.read(bucketed).inputFiles()) == 13
+
+    warehouse.exchange(bucketed, keys, events(("a", MARCH, 9)))
+    warehouse.upsert(bucketed, events(("b", MARCH, 9)))
+    rows = warehouse.read(bucketed)
+    assert tuples(rows.where("k IS NULL OR k < 'c'"), "k", "v") == [("a", 9), ("b", 9)] and rows.count() == 30

@@ -203,6 +203,13 @@ class Warehouse:
         folders = [folder for folder in head.folders if column != table.bucketed_by or _may_hold(folder, keys)]
         return self._scan(table, head.schema, folders).where(F.col(column).isin(*keys))
 
+    def read_matching(self, table: Table, keys: DataFrame, months: Collection[Month] | None = None) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns. Buckets in which no key falls aren't listed."""
+        head = self._existing(table)
+        folders = _in_buckets_of(table, head.folders_of(months), keys)
+        # Rebalancing the keys lets adaptive execution split the rows of a hot one.
+        return join_null_safe(self._scan(table, head.schema, folders), keys.hint("rebalance"), keys.columns, "semi")
+
     def append(self, table: Table, rows: DataFrame, run: str | None = None) -> None:
         """Add rows without looking at the stored ones. New columns are appended to the table."""
         self.replace(table, rows, run, months=())
@@ -295,10 +302,10 @@ class Warehouse:
         The search moves only hashes of keys and folders. At worst, it has a folder rewritten unchanged.
         """
         touched = []
-        if searched := head.folders_of(months):
+        if searched := _in_buckets_of(table, head.folders_of(months), keys):
             if months is None and table.dated_by and table.key and table.key[0] in keys.columns:
                 key_hash = _key_hash(head.schema, table.key[:1])
-                index = self._index_keys(table, head.schema, searched)
+                index = self._index_keys(table, head.schema, head.folders)
                 located = self.spark.read.schema("key_hash BIGINT, folder_hash BIGINT").parquet(*index)
             else:
                 key_hash = _key_hash(head.schema, keys.columns)
@@ -327,7 +334,7 @@ class Warehouse:
         """Write rows in the table's layout and name the new folders. Rebalancing evens out the file sizes."""
         places = {
             PERIOD_COLUMN: _PERIOD_STARTS[self.period].format(table.dated_by),
-            BUCKET_COLUMN: f"concat(coalesce(crc32({table.bucketed_by}), 0) % {self.buckets}, 'of{self.buckets}')",
+            BUCKET_COLUMN: _bucket_name(table, self.buckets),
         }
         rows = derive(rows, **{level: places[level] for level in table.levels})
         if order := [*table.levels, *table.sorted_by]:
@@ -375,6 +382,28 @@ def _by_write(folders: Sequence[str]) -> dict[str, list[str]]:
     return writes
 
 
+def _bucket_name(table: Table, buckets: int) -> str:
+    return f"concat(coalesce(crc32({table.bucketed_by}), 0) % {buckets}, 'of{buckets}')"
+
+
+def _bucket_of(folder: str) -> str:
+    """A folder from before its table was bucketed may hold any key."""
+    return partition_values(folder).get(BUCKET_COLUMN, "0of1")
+
+
+def _in_buckets_of(table: Table, folders: list[str], keys: DataFrame) -> list[str]:
+    """The folders into whose buckets any of the keys fall. Each write may have its own number of buckets."""
+    if table.bucketed_by not in keys.columns:
+        return folders
+    names = {folder: _bucket_of(folder) for folder in folders}
+    counts = {int(name.partition("of")[2]) for name in names.values()}
+    if counts <= {1}:
+        return folders
+    places = ", ".join(_bucket_name(table, buckets) for buckets in counts)
+    wanted = {name for (name,) in keys.selectExpr(f"explode(array({places}))").distinct().collect()}
+    return [folder for folder in folders if names[folder] in wanted]
+
+
 def _may_hold(folder: str, keys: Collection[str]) -> bool:
-    bucket, buckets = map(int, partition_values(folder)[BUCKET_COLUMN].split("of"))
+    bucket, buckets = map(int, _bucket_of(folder).split("of"))
     return any(zlib.crc32(key.encode()) % buckets == bucket for key in keys)
