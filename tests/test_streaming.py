@@ -117,6 +117,24 @@ def test_a_correction_reopens_only_the_months_that_it_touches(spark, tmp_path):
     assert job.warehouse.head(job.table).folders_of(["2023-02-01"]) == february
 
 
+@pytest.mark.parametrize(
+    ("create", "count"), [(purchases.customer_totals, "purchases"), (purchases.customer_months, "purchases_this_month")]
+)
+def test_a_purchase_that_changes_hands_rewrites_only_its_two_customers(spark, tmp_path, configure, create, count):
+    configure({BUCKETS_OPTION: "8"})
+    data_dir = feeds.write(tmp_path / "feeds", item_logs=[change("1")])
+    job, inbox = create(Shop.writing(spark, data_dir, str(tmp_path / "warehouse"))), tmp_path / "in"
+    deliver(job, inbox, [purchase(f"p{n}", customer=f"c{n}") for n in range(40)])
+    before = set(stored(job).inputFiles())
+
+    with stopped_before_commit_of(job.table.name):
+        deliver(job, inbox, [purchase("p1", customer="c2", landed=datetime(2023, 9, 1))])
+    job.start(str(inbox)).awaitTermination()
+    expected = {f"c{n}": 1 for n in range(40) if n != 1} | {"c2": 2}
+    assert tuples(stored(job), "customer_key", count) == sorted(expected.items())
+    assert len(before) == 8 and len(before - set(stored(job).inputFiles())) == 2
+
+
 def test_an_hour_is_written_once_and_never_reopened(spark, tmp_path):
     job, inbox = monitors.hourly_orders(Shop.writing(spark, None, str(tmp_path / "warehouse"))), tmp_path / "inbox"
     ten = purchase("a", "2023-05-01 10:00:00 Z")

@@ -227,5 +227,6 @@ CUSTOMER_HISTORY = Table(
     ],
     key=CUSTOMER_MONTH_KEY,
     dated_by="month_start_date",
+    bucketed_by="customer_key",
     sorted_by=["customer_key"],
 )

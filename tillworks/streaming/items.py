@@ -16,7 +16,8 @@ def item_history(shop: Shop) -> StreamJob:
 
     The state store holds the preferred row of each log id. When that row changes, the history of its item
     is chained anew, and so is that of the item which the id belonged to before. Both are exchanged in one
-    commit, so readers never see a gap, an overlap or two current versions.
+    commit, so readers never see a gap, an overlap or two current versions. Of the buckets without such an item,
+    only the ids are read.
     """
     warehouse = shop.warehouse
 
@@ -25,10 +26,11 @@ def item_history(shop: Shop) -> StreamJob:
         if not warehouse.head(t.ITEMS):
             warehouse.replace(t.ITEMS, t.ITEMS.conform(dimensions.item_history(changed)))
             return
-        stored = t.STAGED_ITEMS.conform(derive(warehouse.read(t.ITEMS), time_log_created_utc="valid_from"))
-        outdated, valid = (stored.join(changes, "log_item_id", how) for how in ("semi", "anti"))
+        outdated = warehouse.read_matching(t.ITEMS, changes.selectExpr("log_item_id"))
         items = materialize(stack([outdated, changed]).selectExpr("item_key").distinct())
-        history = dimensions.item_history(stack([changed, valid.join(items, "item_key", "semi")]))
+        stored = derive(warehouse.read_matching(t.ITEMS, items), time_log_created_utc="valid_from")
+        valid = t.STAGED_ITEMS.conform(stored).join(changes, "log_item_id", "anti")
+        history = dimensions.item_history(stack([changed, valid]))
         warehouse.exchange(t.ITEMS, items, t.ITEMS.conform(history))
 
     return StreamJob(warehouse, t.ITEMS, ITEM_LOGS, staging.preferred_twins, apply)

@@ -3,7 +3,8 @@
 Spark's state store remembers of every purchase only when it last landed and the months in which any of its
 deliveries was dated. There is no watermark, so no row is too late. A batch reopens exactly those months: all other
 months of the line- and purchase-level tables are neither read nor written, and within a reopened month only the
-buckets of corrected purchases are rewritten.
+buckets of corrected purchases are rewritten. The customer tables also remember whom a purchase has ever belonged to,
+and recompute only those customers.
 
 The item log and the promotions are taken as they are when a job is created.
 """
@@ -31,6 +32,7 @@ CUSTOMER_TOTALS = Table(
     LIVE,
     "customer_key purchases basket_value fees first_order_time last_order_time".split(),
     key=["customer_key"],
+    bucketed_by="customer_key",
     sorted_by=["customer_key"],
 )
 
@@ -75,7 +77,7 @@ def customer_totals(shop: Shop) -> StreamJob:
             last_order_time="max(last_order_time)",
         )
 
-    return _summary_job(shop, CUSTOMER_TOTALS, entries, per_month, across_months)
+    return _customer_job(shop, CUSTOMER_TOTALS, entries, per_month, across_months)
 
 
 def customer_months(shop: Shop) -> StreamJob:
@@ -99,64 +101,84 @@ def customer_months(shop: Shop) -> StreamJob:
         metrics = customers.with_cohorts(months.where("purchases_this_month IS NOT NULL"), first_purchases)
         return customers.monthly_summary(metrics, shop.settings)
 
-    return _summary_job(shop, t.CUSTOMER_HISTORY, entries, per_month, across_months)
+    return _customer_job(shop, t.CUSTOMER_HISTORY, entries, per_month, across_months)
 
 
 def product_performance(shop: Shop) -> StreamJob:
-    """Keep the product mart current, with its growth rates, ranks and classes."""
-    price, dates = _pricer(shop), shop[t.DATES]
+    """Keep the product mart current, with its growth rates, ranks and classes.
 
-    def entries(changes: DataFrame) -> DataFrame:
-        lines = price(staging.expand_baskets(changes, shop.settings))
-        return t.LINE_FACT.conform(lines, "item_category", "item_name_en", "brand_name", "product_price_incl_vat")
+    One sale moves the share and rank of every product in its category, so a reopened month is recomputed whole.
+    """
+    price, dates, warehouse, table = _pricer(shop), shop[t.DATES], shop.warehouse, t.PRODUCT_PERFORMANCE
+    ledger = Table(f"{table.name}_ledger", LIVE, (), dated_by="order_date", bucketed_by="purchase_key")
+    totals = Table(f"{table.name}_months", LIVE, (), dated_by=table.dated_by, sorted_by=table.sorted_by)
 
-    def per_month(lines: DataFrame) -> DataFrame:
-        return products.monthly_metrics(sales.with_calendar(lines, dates))
+    def apply(changes: DataFrame) -> None:
+        reopened = _months(changes)
+        lines = price(staging.expand_baskets(changes, shop.settings))
+        entries = t.LINE_FACT.conform(lines, "item_category", "item_name_en", "brand_name", "product_price_incl_vat")
+        warehouse.exchange(ledger, changes.selectExpr("purchase_key"), entries, months=reopened)
+        sold = sales.with_calendar(warehouse.read(ledger, reopened), dates)
+        warehouse.replace(totals, products.monthly_metrics(sold), months=reopened)
+        summary = table.conform(products.with_market_position(warehouse.read(totals)))
+        affected, months = _from_first_reopened(table, summary, reopened, warehouse.months(totals))
+        warehouse.replace(table, affected, months=months)
 
-    return _summary_job(shop, t.PRODUCT_PERFORMANCE, entries, per_month, products.with_market_position)
+    return _purchase_job(shop, table, apply)
 
 
-def _summary_job(shop: Shop, table: Table, entries: Step, per_month: Step, across_months: Step) -> StreamJob:
-    """Keep a summary current through two working tables.
+def _customer_job(shop: Shop, table: Table, entries: Step, per_month: Step, across_months: Step) -> StreamJob:
+    """Keep a customer summary current through two working tables, all three bucketed by customer.
 
     The ledger holds the ``entries`` of every purchase's latest state. The second table holds their totals
-    ``per_month``, recomputed for the reopened months. The summary is derived ``across_months`` from those
-    totals alone; if it is monthly itself, it is rewritten from the first reopened month on. Nothing is added
-    to or subtracted from a stored number, so a repeated batch can't count twice.
+    ``per_month``, and the summary is derived ``across_months`` from those totals alone. A batch reads only the buckets
+    of its purchases' present and former customers and recomputes only their rows. Nothing is added to or subtracted
+    from a stored number, so a repeated batch can't count twice.
     """
-    warehouse = shop.warehouse
-    ledger = Table(f"{table.name}_ledger", LIVE, columns=(), dated_by="order_date", bucketed_by="purchase_key")
-    month = table.dated_by or "month_start_date"
-    totals = Table(f"{table.name}_months", LIVE, columns=(), dated_by=month, sorted_by=table.sorted_by)
+    warehouse, layout = shop.warehouse, {"bucketed_by": "customer_key", "sorted_by": ["customer_key"]}
+    ledger = Table(f"{table.name}_ledger", LIVE, (), dated_by="order_date", **layout)
+    totals = Table(f"{table.name}_months", LIVE, (), dated_by="month_start_date", **layout)
 
     def apply(changes: DataFrame) -> None:
         reopened = _months(changes)
-        warehouse.exchange(ledger, changes.selectExpr("purchase_key"), entries(changes), months=reopened)
-        warehouse.replace(totals, per_month(warehouse.read(ledger, reopened)), months=reopened)
-        summary = table.conform(across_months(warehouse.read(totals)))
-        if table.dated_by and (first := min(filter(None, reopened), default=None)):
-            later = [month for month in reopened | warehouse.months(totals) if month and month >= first]
-            warehouse.replace(table, summary.where(f"{table.dated_by} >= DATE'{first}'"), months=later)
-        else:
-            warehouse.replace(table, summary)
-
-    return _purchase_job(shop, table, apply)
-
-
-def _purchase_job(shop: Shop, table: Table, apply: Callable[[DataFrame], None]) -> StreamJob:
-    """A stream that applies those rows of each batch that are their purchase's latest, with ``months_seen``.
-
-    The raw rows bypass the state store and meet their purchases' updated state only within the batch.
+        owners = changes.selectExpr("purchase_key", "explode(customers_seen) AS customer_key")
+        touched = owners.selectExpr("customer_key").distinct()
+        warehouse.exchange(ledger, owners, entries(changes), months=reopened)
+        monthly = per_month(warehouse.read_matching(ledger, touched, reopened))
+        warehouse.exchange(totals, touched, monthly, months=reopened)
+        summary = table.conform(across_months(warehouse.read_matching(totals, touched)))
+        affected, months = _from_first_reopened(table, summary, reopened, warehouse.months(totals))
+        warehouse.exchange(table, touched, affected, months=months)
+
+    return _purchase_job(shop, table, apply, customers_seen="collect_set(customer_key)")
+
+
+def _from_first_reopened(
+    table: Table, summary: DataFrame, reopened: set[Month], stored: set[Month]
+) -> tuple[DataFrame, list[Month] | None]:
+    """The rows and months of a summary that can have changed; all of it, unless it is monthly."""
+    first = min(filter(None, reopened), default=None)
+    if not table.dated_by or not first:
+        return summary, None
+    later = [month for month in reopened | stored if month and month >= first]
+    return summary.where(f"{table.dated_by} >= DATE'{first}'"), later
+
+
+def _purchase_job(shop: Shop, table: Table, apply: Callable[[DataFrame], None], **remembered: str) -> StreamJob:
+    """A stream that applies those rows of each batch that are their purchase's latest.
+
+    Each row comes with ``months_seen`` and any ``remembered`` aggregates over all deliveries of its purchase. The raw
+    rows bypass the state store and meet their purchases' updated state only within the batch.
     """
     order_day = day_of(parse_time("time_order_received_utc"), shop.settings.time_zone)
-    months_seen = f"collect_set(coalesce(string(trunc({order_day}, 'MM')), ''))"
+    memory = {"months_seen": f"collect_set(coalesce(string(trunc({order_day}, 'MM')), ''))", **remembered}
 
     def track(feed: DataFrame) -> DataFrame:
-        return stack([feed, summarize(feed, ["purchase_key"], landed_at="max(landed_at)", months_seen=months_seen)])
+        return stack([feed, summarize(feed, ["purchase_key"], landed_at="max(landed_at)", **memory)])
 
     def apply_latest(batch: DataFrame) -> None:
-        states = batch.where("months_seen IS NOT NULL").selectExpr("purchase_key", "landed_at AS last", "months_seen")
-        rows = staging.latest_deliveries(batch.where("months_seen IS NULL").drop("months_seen"))
+        states = batch.where("months_seen IS NOT NULL").selectExpr("purchase_key", "landed_at AS last", *memory)
+        rows = staging.latest_deliveries(batch.where("months_seen IS NULL").drop(*memory))
         apply(materialize(rows.join(states, "purchase_key").where("landed_at = last").drop("last")))
 
     return StreamJob(shop.warehouse, table, PURCHASE_LOGS, track, apply_latest)
