@@ -43,6 +43,14 @@ def test_remembering_words_changes_no_id(texts):
     assert ENCODER.encode(pa.array(texts)).to_pylist() == [ids_of(text, ending=()) for text in texts]
 
 
+@pytest.mark.parametrize("added", [[], ["Acme.Inc"], ["new york"]])
+def test_added_tokens_are_matched_only_as_the_tokenizer_matches_them(added):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    tokenizer.add_special_tokens(added)
+    texts = ["<|endoftext|>", "<|ENDOFTEXT|>", "A<|StartOfText|>'s end.", "Acme.Inc acme.inc", "in new york, New York"]
+    assert Encoder(tokenizer).encode(pa.array(texts)).to_pylist() == [ids_of(text, tokenizer, ()) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     encoded = Encoder(tokenizer).encode(pa.array(ODD_TEXTS[1:]))

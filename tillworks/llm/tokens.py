@@ -19,8 +19,8 @@ ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 700_000
 _WORDS_PER_CALL = 200
 
-# A shortcut is taken only if the tokenizer gives these texts the same ids with it as without.
-_PROBES = pa.array(["The  Quick fox,\tit's 42.\n\nDONE., Ça va?\r\n e.g. end. ", " a b", "Word", "word, ", "日本 語."])
+# A shortcut is taken only if the tokenizer gives these texts and its added tokens the same ids with it as without.
+_PROBES = ["The  Quick fox,\tit's 42.\n\nDONE., Ça va?\r\n e.g. end. ", " a b", "Word", "word, ", "日本 語."]
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
@@ -68,8 +68,11 @@ class Encoder:
         self._by_line = Tokenizer.from_str(tokenizer.to_str())
         self._by_line.add_tokens([AddedToken("\n", normalized=False)])
         self._known: dict[bytes, bytes] = {}
-        expected = self._whole(_PROBES)
-        self.encode = next(way for way in (self._by_stem, self._by_word, self._whole) if way(_PROBES) == expected)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._as_written = "|".join([r"[^\x00-\x7F]", *(rf"(?i:\Q{content}\E)" for content in added)])
+        probes = pa.array([*_PROBES, *added])
+        expected = self._whole(probes)
+        self.encode = next(way for way in (self._by_stem, self._by_word, self._whole) if way(probes) == expected)
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
@@ -79,11 +82,14 @@ class Encoder:
         return _encode_distinct_words(texts, self._remembered)
 
     def _by_stem(self, texts: pa.Array) -> pa.Array:
-        """For tokenizers that also ignore case and split off punctuation: "Word," and "word" share their entry."""
+        """For tokenizers that also ignore case and split off punctuation: "Word," and "word" share their entry.
+
+        A word stays as written if it isn't ASCII or resembles an added token, whose case does matter.
+        """
 
         def encode_words(words: pa.Array) -> pa.Array:
-            lowered = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
-            return self._by_word(pc.replace_substring_regex(lowered, r"([a-z])([.,])", r"\1 \2"))
+            stems = pc.replace_substring_regex(pc.ascii_lower(words), r"([a-z])([.,])", r"\1 \2")
+            return self._by_word(pc.if_else(pc.match_substring_regex(words, self._as_written), words, stems))
 
         return _encode_distinct_words(texts, encode_words)
 
