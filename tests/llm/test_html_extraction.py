@@ -40,6 +40,7 @@ LAYOUTS = {
     "above unnamed comments": f"""<div class=a><h1>Title</h1>{BODY}</div>
         <div class=b><h3>Comments (1)</h3><article>{OTHER * 5}</article></div>""",
     "around unnamed comments": f"<article><h1>Title</h1>{BODY}<section><h2>3 comments</h2>{OTHER}</section></article>",
+    "misnested": f"<font><article><h1>Title</h1><p>{ONE}</p></font><p>{TWO}</p></article>",
     "with ornaments and controls": f"""<article><h1>Title<a href=#top aria-hidden=true>#</a></h1>{BODY}
         <label>Mail <input></label><datalist><option>x</datalist><noframes>{OTHER}</noframes></article>""",
 }
@@ -71,8 +72,11 @@ def test_the_article_is_found_in_common_layouts(layout):
         ("<main><section id=side-effects><h2>Side effects</h2>none</section></main>", "Side effects\nnone"),
         ("<main>text<section id=related-posts><h2>Related posts</h2>more</section></main>", "text"),
         ("<main><div><h2>Comments on the draft</h2>few</div><p class=comments-closed>No", "Comments on the draft\nfew"),
+        ("<b><p>first</b> second<p>third<button><div>press</button> on", "first second\nthird\non"),
+        ("<p>see <a class=search-link href=x>this</a> <span class=ad>Buy</span> and go on", "see this and go on"),
+        ("<p>text<p> <span class=copyright>All rights reserved</span>", "text"),
     ],
-    ids=range(13),
+    ids=range(16),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert best_text(page) == text

@@ -1,7 +1,7 @@
 """Reading one page, however malformed, into blocks of text and the block-level elements around them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -26,13 +26,17 @@ _UNSEEN = set(
 _CLOSES = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "td": ["td", "th"], "th": ["td", "th"]}
 _CLOSES["tr"] = ["td", "th", "tr"]
 
-# Tag names, roles and words in classes or ids that mark what surrounds an article.
-CHROME_WORDS = set(
-    """ad ads adsbygoogle adslot advert advertisement advertising adverts alertdialog aside banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion disqus foot footer form gdpr login masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination popup promo rail related replies reply respond responses search share sharing side sidebar signup
-    skip social sponsor sponsored subscribe toolbar topbar widget widgets""".split()
+# Tag names, roles and words in classes or ids that mark what surrounds an article. Only the first kind, adverts and
+# share buttons, also interrupts running text; there a ``search-link`` is part of the sentence.
+_INTRUDER_WORDS = set(
+    """ad ads adsbygoogle adslot advert advertisement advertising adverts banner popup promo share sharing sponsor
+    sponsored""".split()
+)
+CHROME_WORDS = _INTRUDER_WORDS | set(
+    """alertdialog aside breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies copyright dialog discussion disqus foot footer form gdpr login masthead menu menubar modal nav navbar
+    navigation newsletter notice pager pagination rail related replies reply respond responses search side sidebar
+    signup skip social subscribe toolbar topbar widget widgets""".split()
 )
 
 # Classes that tell a state or a topic, and not what the element is. The second kind does so only beside another class.
@@ -91,7 +95,7 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.elements = [Element("body", "body", "body", frozenset(), None, 0)]
         self._stack = [_Open("body", self.elements[0], is_block=True)]
-        self._depths = Counter()
+        self._open_by_tag: dict[str, list[_Open]] = defaultdict(list)
         self._texts: list[str] = []
         self._links = self._link_chars = 0
 
@@ -116,22 +120,32 @@ class _Reader(HTMLParser):
             element = Element(tag, given.get("role") or tag, step, words, element, len(self.blocks))
             self.elements.append(element)
         hidden = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
-        inline_chrome = not is_block and words & CHROME_WORDS and not self._depths["pre"] + self._depths["code"]
+        in_code = self._open_by_tag["pre"] or self._open_by_tag["code"]
+        inline_chrome = not is_block and not in_code and words & (_INTRUDER_WORDS if self._texts else CHROME_WORDS)
         ornament = not is_block and given.get("aria-hidden") == "true"
         is_link = tag == "a" and "href" in given
         unseen = bool(unseen or hidden or inline_chrome or ornament)
         self._stack.append(_Open(tag, element, is_block, unseen, in_link or is_link))
-        self._depths[tag] += 1
+        self._open_by_tag[tag].append(self._stack[-1])
         self._links += is_link
 
     def handle_endtag(self, tag: str) -> None:
-        """Close the innermost such element and all inside it; an end tag without one is ignored."""
-        remaining = self._depths[tag] - 1
-        while self._depths[tag] > max(remaining, 0):
+        """Close the innermost such element and all inside it.
+
+        An end tag without one is ignored, and so is that of mere formatting, such as ``</font>``, inside a later block.
+        """
+        if not self._open_by_tag[tag]:
+            return
+        closing = self._open_by_tag[tag][-1]
+        is_formatting = not (closing.is_block or closing.unseen or closing.in_link)
+        if is_formatting and closing.element is not self._stack[-1].element:
+            return
+        while self._stack[-1] is not closing:
             self._close_innermost()
+        self._close_innermost()
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
+        if not self._stack[-1].unseen and (self._texts or data.strip()):
             self._texts.append(data)
             self._link_chars += len(data.strip()) if self._stack[-1].in_link else 0
 
@@ -140,14 +154,16 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def finish(self) -> None:
-        while self._stack:
+        while len(self._stack) > 1:
             self._close_innermost()
+        self._end_block()
+        self.elements[0].end = len(self.blocks)
 
     def _close_innermost(self) -> None:
         if self._stack[-1].is_block:
             self._end_block()
             self._stack[-1].element.end = len(self.blocks)
-        self._depths[self._stack.pop().tag] -= 1
+        self._open_by_tag[self._stack.pop().tag].pop()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
