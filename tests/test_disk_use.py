@@ -1,9 +1,39 @@
 """What jobs on large tables shuffle, write and leave on disk. All keys and rows are made up."""
 
 import time
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
-from tillworks.sources import scratch
+import pytest
+
+from tests.comparing import tuples
+from tillworks.operators import sieve
+from tillworks.quality import checks
+from tillworks.sources import scratch, sizes
+
+ROWS = 20_000
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizes, "LARGE_INPUT_BYTES", 0)
+
+
+@contextmanager
+def shuffling_under(spark, limit: int):
+    """Expect the enclosed jobs to shuffle fewer bytes than the limit."""
+    context, tag = spark._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    assert stages and sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages) < limit
 
 
 def test_shuffle_files_are_released_once_a_write_is_done(spark):
@@ -18,3 +48,18 @@ def test_shuffle_files_are_released_once_a_write_is_done(spark):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not shuffle_files() - before
+
+
+def test_a_uniqueness_check_shuffles_hashes_instead_of_keys(spark, as_if_large):
+    keys = (f"md5(string(id % {ROWS - 7} + {shift})) AS {name}" for shift, name in enumerate("ab"))
+    rows = scratch.materialize(spark.range(ROWS).selectExpr(*keys))
+    with shuffling_under(spark, 20 * ROWS):
+        assert tuples(checks.evaluate("pairs", rows, [checks.unique(["a", "b"])]), "violations") == [(7,)]
+
+
+def test_equal_hashes_and_a_full_sieve_add_no_violation(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    # A hash skips nulls, so (n, null) and (null, n) collide.
+    pairs = [pair for n in range(200) for pair in ((n, None), (None, n), (n, n))] + [(5, None)]
+    rows = scratch.materialize(spark.createDataFrame(pairs, "a INT, b INT"))
+    assert tuples(checks.evaluate("pairs", rows, [checks.unique(["a", "b"])]), "violations") == [(1,)]
