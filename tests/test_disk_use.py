@@ -1,13 +1,18 @@
 """What jobs on large tables shuffle, write and leave on disk. All keys and rows are made up."""
 
+import math
+import random
 import time
+from collections import Counter
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from tests.comparing import tuples
+from tillworks.mining import recommendations, votes
 from tillworks.operators import sieve
 from tillworks.quality import checks
 from tillworks.sources import scratch, sizes
@@ -63,3 +68,33 @@ def test_equal_hashes_and_a_full_sieve_add_no_violation(spark, as_if_large, monk
     pairs = [pair for n in range(200) for pair in ((n, None), (None, n), (n, n))] + [(5, None)]
     rows = scratch.materialize(spark.createDataFrame(pairs, "a INT, b INT"))
     assert tuples(checks.evaluate("pairs", rows, [checks.unique(["a", "b"])]), "violations") == [(1,)]
+
+
+def test_votes_for_recommendations_are_not_shuffled(spark):
+    bulk = spark.range(200).selectExpr("'bulk' AS purchase_key", "'trader' AS customer_key", "string(id) AS item_key")
+    singles = spark.range(ROWS).selectExpr("string(id)", "string(id)", "string(id % 200)")
+    lines = bulk.union(singles).selectExpr("*", "DATE'2023-01-01' AS order_date")
+    with shuffling_under(spark, 3 * 199 * ROWS):
+        lists = recommendations.recommend(lines, date(2023, 12, 1))
+        assert tuples(lists, "count_if(score > 0)") == [(5 * ROWS,)]
+
+
+def test_votes_in_many_blocks_elect_the_same_items_as_one_count(spark, monkeypatch):
+    monkeypatch.setattr(votes, "HISTORY_BLOCK", 50)
+    monkeypatch.setattr(votes, "NEIGHBOUR_BLOCK", 120)
+    draw = random.Random(1)
+    bought = {"é" * n: {item: draw.choice([0.5, 1.1]) for item in draw.sample(range(40), 5)} for n in range(25)}
+    links = [(item, other, draw.choice([0.1, 0.3])) for item in range(5, 35) for other in draw.sample(range(40), 12)]
+    history = [(customer, *entry) for customer, items in bought.items() for entry in items.items()]
+    found = votes.best_voted(
+        spark.createDataFrame(history, "customer_key STRING, rank BIGINT, strength DOUBLE"),
+        spark.createDataFrame(links, "rank BIGINT, partner_rank BIGINT, weight DOUBLE"),
+        count=3,
+    ).collect()
+    for customer, items in bought.items():
+        totals = Counter()
+        for item, other, weight in links:
+            if item in items and other not in items:
+                totals[other] += math.ceil(items[item] * weight * 1e9)
+        elected = sorted((-vote, rank) for owner, rank, vote in found if owner == customer)
+        assert elected[:3] == sorted((-vote, rank) for rank, vote in totals.items())[:3]

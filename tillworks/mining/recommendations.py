@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.times import day_literal
 from tillworks.mining import affinity
-from tillworks.operators.frames import derive, project, spread, stack, summarize
+from tillworks.mining.votes import best_voted
+from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group, with_rank
 from tillworks.sources.scratch import materialize
@@ -28,18 +29,12 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 5) -> DataFrame:
     training = materialize(known.selectExpr("purchase_key", "customer_key", "item_key", "order_date"))
     bought = materialize(summarize(training, ["customer_key", "item_key"], times="count(*)", since="min(order_date)"))
     catalog = _recommendable(bought, cut_off)
-    history = lookup(bought, catalog, ["item_key"]).selectExpr("customer_key", "rank", "times")
+    history = materialize(lookup(bought, catalog, ["item_key"]).selectExpr("customer_key", "rank", "times"))
 
     # From here on an item is known by its popularity rank, which is much lighter to shuffle than its key.
-    neighbours = _neighbours(training.join(catalog, "item_key", "semi"), catalog)
-    votes = project(
-        lookup(spread(history, "customer_key", "rank"), neighbours, ["rank"]),
-        "customer_key",
-        # An item without neighbours votes for itself, which is void since it has been tried.
-        rank="coalesce(partner_rank, rank)",
-        # In whole billionths, votes add up to the same score in any order.
-        vote="ceil(ln(1 + times) * weight * 1e9)",
-    )
+    neighbours = materialize(_neighbours(training, catalog))
+    voters = project(history.where("rank IS NOT NULL"), "customer_key", "rank", strength="ln(1 + times)")
+    votes = best_voted(voters, neighbours, count)
     # Whatever a customer has bought, their most popular candidates lie within that many ranks plus `count`.
     shortlists = summarize(history, ["customer_key"], depth=f"count(rank) + {count}")
     blocks = derive(shortlists, first=f"explode(sequence(1L, depth, {_BLOCK}L))")
@@ -73,11 +68,11 @@ def _neighbours(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A purchase of an item is shared out equally among the other items of its basket, so bulk orders say little.
     """
+    ranked = project(lookup(lines, catalog, ["item_key"], "inner"), "purchase_key", item_key="rank")
     pairs = affinity.pair_counts(
-        derive(affinity.distinct_baskets(lines), others="size(items) - 1"),
+        derive(affinity.distinct_baskets(ranked), others="size(items) - 1"),
         millionths="sum(purchases * ceil(1e6 / others))",
     )
     alike = derive(affinity.partners(pairs), likeness="millionths / 1e6 / sqrt(double(purchases) * partner_purchases)")
-    rated = lookup(alike, project(catalog, "trial_rate", partner="item_key", partner_rank="rank"), ["partner"])
-    ranked = lookup(rated, project(catalog, "item_key", "rank"), ["item_key"])
-    return project(ranked, "rank", "partner_rank", weight="likeness * sqrt(trial_rate)")
+    rated = lookup(alike, project(catalog, "trial_rate", partner="rank"), ["partner"])
+    return project(rated, rank="item_key", partner_rank="partner", weight="likeness * sqrt(trial_rate)")
