@@ -16,8 +16,18 @@ from tillworks.mining import recommendations, votes
 from tillworks.operators import sieve
 from tillworks.quality import checks
 from tillworks.sources import scratch, sizes
+from tillworks.sources.warehouse import Table, Warehouse
 
 ROWS = 20_000
+NOTE_BYTES = 128
+NOTES = Table("notes", "facts", ["k", "day", "note"], key=["k"])
+
+
+@pytest.fixture(scope="module")
+def notes(spark):
+    day = "date_add(DATE'2023-01-01', int(id % 59)) AS day"
+    rows = spark.range(ROWS, numPartitions=2).selectExpr("nullif(id, 0) AS k", day, "sha2(string(id), 512) AS note")
+    return scratch.materialize(rows)
 
 
 @pytest.fixture
@@ -98,3 +108,11 @@ def test_votes_in_many_blocks_elect_the_same_items_as_one_count(spark, monkeypat
                 totals[other] += math.ceil(items[item] * weight * 1e9)
         elected = sorted((-vote, rank) for owner, rank, vote in found if owner == customer)
         assert elected[:3] == sorted((-vote, rank) for rank, vote in totals.items())[:3]
+
+
+def test_an_upsert_shuffles_only_the_stored_rows_that_it_may_replace(spark, tmp_path, notes, as_if_large):
+    warehouse = Warehouse(spark, str(tmp_path / "a shop's 100% data"))
+    warehouse.replace(NOTES, notes)
+    with shuffling_under(spark, ROWS * NOTE_BYTES // 4):
+        warehouse.upsert(NOTES, notes.where("k IS NULL OR k < 9").selectExpr("k", "day", "'new' AS note"))
+    assert tuples(warehouse.read(NOTES), "count(*)", "count(k)", "count_if(note = 'new')") == [(ROWS, ROWS - 1, 9)]
