@@ -5,6 +5,7 @@ import random
 import time
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from uuid import uuid4
@@ -12,6 +13,7 @@ from uuid import uuid4
 import pytest
 
 from tests.comparing import tuples
+from tests.scanning import rows_scanned
 from tillworks.mining import recommendations, votes
 from tillworks.operators import sieve
 from tillworks.quality import checks
@@ -116,3 +118,15 @@ def test_an_upsert_shuffles_only_the_stored_rows_that_it_may_replace(spark, tmp_
     with shuffling_under(spark, ROWS * NOTE_BYTES // 4):
         warehouse.upsert(NOTES, notes.where("k IS NULL OR k < 9").selectExpr("k", "day", "'new' AS note"))
     assert tuples(warehouse.read(NOTES), "count(*)", "count(k)", "count_if(note = 'new')") == [(ROWS, ROWS - 1, 9)]
+
+
+def test_a_large_table_is_laid_out_for_lookups_without_a_shuffle(spark, tmp_path, notes, as_if_large):
+    table = replace(NOTES, dated_by="day", sorted_by=["note"], filtered_by=["k"])
+    warehouse = Warehouse(spark, str(tmp_path))
+    with shuffling_under(spark, 1):
+        warehouse.replace(table, notes)
+    wanted = notes.where("k = 777").first()
+    assert warehouse.read(table).count() == ROWS
+    assert 0 < rows_scanned(warehouse.lookup(table, "note", wanted.note)) <= 0.1 * ROWS
+    assert 0 < rows_scanned(warehouse.lookup(table, "k", wanted.k)) < 0.3 * ROWS
+    assert 0 < rows_scanned(warehouse.read_between(table, date(2023, 2, 1))) < 0.5 * ROWS
