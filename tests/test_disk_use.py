@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
@@ -130,3 +131,10 @@ def test_a_large_table_is_laid_out_for_lookups_without_a_shuffle(spark, tmp_path
     assert 0 < rows_scanned(warehouse.lookup(table, "note", wanted.note)) <= 0.1 * ROWS
     assert 0 < rows_scanned(warehouse.lookup(table, "k", wanted.k)) < 0.3 * ROWS
     assert 0 < rows_scanned(warehouse.read_between(table, date(2023, 2, 1))) < 0.5 * ROWS
+
+
+def test_random_text_is_compressed_in_tables_and_in_scratch_space(spark, tmp_path, notes):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace(NOTES, notes)
+    for rows in (notes, warehouse.read(NOTES)):
+        assert sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles()) < 0.7 * ROWS * NOTE_BYTES
