@@ -6,20 +6,24 @@ import time
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
 
-from tests.comparing import tuples
+from tests import feeds
+from tests.comparing import assert_same_rows, tuples
 from tests.scanning import rows_scanned
 from tillworks.mining import recommendations, votes
+from tillworks.models import staging
 from tillworks.operators import sieve
 from tillworks.quality import checks
 from tillworks.sources import scratch, sizes
+from tillworks.sources.feeds import PURCHASE_LOGS, read_feed
 from tillworks.sources.warehouse import Table, Warehouse
+from tillworks.streaming.queries import stream_product_performance
 
 ROWS = 20_000
 NOTE_BYTES = 128
@@ -138,3 +142,22 @@ def test_random_text_is_compressed_in_tables_and_in_scratch_space(spark, tmp_pat
     warehouse.replace(NOTES, notes)
     for rows in (notes, warehouse.read(NOTES)):
         assert sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles()) < 0.7 * ROWS * NOTE_BYTES
+
+
+def many_purchases() -> list[dict]:
+    draw = random.Random(2)
+    return [feeds.purchase(draw.randbytes(16).hex(), customer=draw.randbytes(16).hex()) for _ in range(ROWS)]
+
+
+def test_only_purchases_that_landed_again_are_shuffled_to_find_the_latest(spark, tmp_path, as_if_large):
+    rows = many_purchases()
+    rows += [{**row, "service_fee": 9.0, "landed_at": datetime(2023, 9, 1)} for row in rows[:50]]
+    log = read_feed(spark, feeds.write(tmp_path, purchase_logs=rows), PURCHASE_LOGS)
+    with shuffling_under(spark, 20 * ROWS):
+        fees = Counter(fee for _, fee in tuples(staging.latest_deliveries(log), "customer_key", "service_fee"))
+    assert fees == {0.5: ROWS - 50, 9.0: 50}
+
+
+def test_a_stream_of_large_batches_equals_its_sql(spark, awkward_data, as_if_large):
+    products = stream_product_performance(spark, awkward_data.path)
+    assert_same_rows(products, awkward_data.expected("stream_product_performance"))

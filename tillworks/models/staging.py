@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillworks.functions.documents import parse_enveloped, unwrap
 from tillworks.functions.numbers import COUNT, money, percent, whole
 from tillworks.functions.times import day_of, parse_day, parse_time, utc_micros
-from tillworks.operators.dedup import ascending, explode_summed, keep_one
+from tillworks.operators.dedup import ascending, explode_summed, keep_latest, keep_one
 from tillworks.operators.frames import derive, project, quoted
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.feeds import DELIVERY_COLUMN, ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed
@@ -42,7 +42,7 @@ def latest_deliveries(purchase_logs: DataFrame) -> DataFrame:
     """The raw row of each purchase that landed last and supersedes the others; on a tie, that delivered last."""
     rows = fold_new_columns(purchase_logs, PURCHASE_LOGS)
     order = f"struct(landed_at, {DELIVERY_COLUMN})" if DELIVERY_COLUMN in rows.columns else "landed_at"
-    return keep_one(rows, "purchase_key", order, greatest=True)
+    return keep_latest(rows, "purchase_key", order)
 
 
 def type_purchases(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators.frames import derive, summarize
+from tillworks.operators.frames import derive, stack, summarize
 from tillworks.operators.sieve import hash_of, repeated_hashes, sift
+from tillworks.sources.scratch import materialize
 from tillworks.sources.sizes import is_large
 
 
@@ -27,6 +28,17 @@ def keep_one(rows: DataFrame, key: str, order: str, greatest: bool = False, colu
     return chosen.selectExpr(key, "winner.*")
 
 
+def keep_latest(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the greatest ``order`` for each key, where most keys have only one.
+
+    Of a large input, the hashes of the repeated keys are found when this is called, and other rows aren't shuffled.
+    """
+    if not is_large(rows):
+        return keep_one(rows, key, order, greatest=True)
+    rivals, single = sift(rows, hash_of([key]), materialize(repeated_hashes(rows, [key])))
+    return stack([keep_one(rivals, key, order, greatest=True), single])
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each value of a key that occurs more than once, with its ``copies``. A large input is first sifted by hash."""
     if is_large(rows):

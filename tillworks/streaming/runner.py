@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.times import utc_micros
 from tillworks.sources.feeds import Feed, stream_feed
-from tillworks.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillworks.sources.scratch import COMPRESSION, materialize, scratch_folder, scratch_scope
 from tillworks.sources.warehouse import Table, Warehouse
 
 # The streams keep one state row per purchase or log id, which must not have to fit on the heap.
@@ -83,7 +83,7 @@ class StreamJob:
             if not delivered or not rows.isEmpty():
                 for number, delivery in enumerate(_spans_of_landing(rows, batches), start=delivered):
                     with root.creating(f"{inbox}/{number}") as path:
-                        delivery.write.parquet(path)
+                        delivery.write.parquet(path, compression=COMPRESSION)
                     self.start(deliveries).awaitTermination()
         return self.table.present(self.warehouse.read(self.table))
 
