@@ -19,6 +19,7 @@ from tests.scanning import rows_scanned
 from tillworks.mining import recommendations, votes
 from tillworks.models import staging
 from tillworks.operators import sieve
+from tillworks.plans import queries as plans
 from tillworks.quality import checks
 from tillworks.sources import scratch, sizes
 from tillworks.sources.feeds import PURCHASE_LOGS, read_feed
@@ -161,3 +162,12 @@ def test_only_purchases_that_landed_again_are_shuffled_to_find_the_latest(spark,
 def test_a_stream_of_large_batches_equals_its_sql(spark, awkward_data, as_if_large):
     products = stream_product_performance(spark, awkward_data.path)
     assert_same_rows(products, awkward_data.expected("stream_product_performance"))
+
+
+def test_a_merge_labels_its_lines_without_shuffling_the_table(spark, tmp_path, as_if_large):
+    rows = many_purchases()
+    data_dir = feeds.write(tmp_path, purchase_logs=rows, purchase_updates=[*rows[:5], feeds.purchase("new")])
+    merged = plans.upsert_purchase_updates(spark, data_dir)
+    with shuffling_under(spark, ROWS):
+        actions = Counter(action for (action,) in tuples(merged, "merge_action"))
+    assert actions == {"kept": ROWS - 5, "updated": 5, "inserted": 1}

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tillworks.functions.times import parse_time
 from tillworks.models import facts, staging
 from tillworks.models import tables as t
-from tillworks.operators.frames import derive, project, summarize
+from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.joins import changed_rows, join_null_safe, lookup
+from tillworks.operators.sieve import sift_by_keys
 from tillworks.plans.build import rebuild
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import ITEM_LOGS
@@ -27,13 +28,14 @@ def merge_purchase_updates(shop: Shop, updates: DataFrame) -> DataFrame:
     warehouse.upsert(table, batch)
 
     keys = batch.selectExpr(*table.key)
-    matched = join_null_safe(before, keys, table.key, "semi")
+    matched = join_null_safe(sift_by_keys(before, keys)[0], keys, table.key, "semi")
     actions = project(
         join_null_safe(keys, matched, table.key, "left"),
         *table.key,
         merge_action="IF(was_stored, 'updated', 'inserted')",
     )
-    after = join_null_safe(warehouse.read(table), actions, table.key, "left")
+    suspects, others = sift_by_keys(warehouse.read(table), keys)
+    after = stack([join_null_safe(suspects, actions, table.key, "left"), others])
     return derive(after, merge_action="coalesce(merge_action, 'kept')")
 
 
