@@ -16,7 +16,7 @@ import pytest
 from tests import feeds
 from tests.comparing import assert_same_rows, tuples
 from tests.scanning import rows_scanned
-from tillworks.mining import recommendations, votes
+from tillworks.mining import affinity, recommendations, votes
 from tillworks.models import staging
 from tillworks.operators import sieve
 from tillworks.plans import queries as plans
@@ -171,3 +171,13 @@ def test_a_merge_labels_its_lines_without_shuffling_the_table(spark, tmp_path, a
     with shuffling_under(spark, ROWS):
         actions = Counter(action for (action,) in tuples(merged, "merge_action"))
     assert actions == {"kept": ROWS - 5, "updated": 5, "inserted": 1}
+
+
+def test_candidate_itemsets_are_shuffled_without_their_item_keys(spark, as_if_large):
+    entries = spark.range(ROWS).selectExpr("string(id DIV 20) AS purchase_key", "pmod(hash(id), 2000) AS item")
+    lines = entries.distinct().selectExpr("purchase_key", "sha2(string(item), 512) AS item_key")
+    baskets, candidates = affinity.distinct_baskets(lines), ROWS * 19 // 2
+    with shuffling_under(spark, 50 * candidates):
+        found = affinity.frequent_sets(baskets, min_purchases=3, max_size=3).where("size(items) = 2")
+        pairs = tuples(found, "items[0]", "items[1]", "purchase_count")
+    assert pairs and pairs == tuples(affinity.pair_counts(baskets, 3), "item_a", "item_b", "pair_purchases")

@@ -7,17 +7,19 @@ from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.joins import lookup
 from tillworks.operators.pairs import pairs_of
 from tillworks.operators.ranking import top_per_group
+from tillworks.operators.sieve import sift_by_keys
 from tillworks.sources.scratch import materialize
 
 
 def distinct_baskets(lines: DataFrame) -> DataFrame:
-    """Each distinct sorted set of ``items``, with its number of ``purchases`` and one of them as its ``basket`` id.
+    """Each distinct sorted set of ``items``, with its number of ``purchases`` and a number as its ``basket`` id.
 
     Most purchases repeat a few common sets, so all later work is done once per set. The result is stored.
     """
     by_purchase = lines.repartition("purchase_key")
     purchases = summarize(by_purchase, ["purchase_key"], items="sort_array(collect_list(item_key))")
-    return materialize(summarize(purchases, ["items"], basket="min(purchase_key)", purchases="count(*)"))
+    baskets = summarize(purchases, ["items"], purchases="count(*)")
+    return materialize(derive(baskets, basket="monotonically_increasing_id()"))
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:
@@ -84,20 +86,28 @@ def frequent_sets(baskets: DataFrame, min_purchases: int, max_size: int) -> Data
     """All sorted sets of up to ``max_size`` ``items`` whose ``purchase_count`` is at least ``min_purchases``.
 
     Sets grow by one item per pass. A basket proposes a larger set only by joining two frequent sets that it
-    contains and that differ in their last item, so a large basket's rare subsets are never listed.
+    contains and that differ in their last item, so a large basket's rare subsets are never listed. During the
+    passes the frequent items are known by numbers, which are much lighter to shuffle than their keys.
     """
     itemset = ["stem", "tip"]
-    contained = project(baskets, "basket", "purchases", stem="CAST(array() AS ARRAY<STRING>)", tip="explode(items)")
-    frequent = []
-    for size in range(1, max_size + 1):
+    common = item_counts(baskets).where(f"purchases >= {min_purchases}")
+    numbered = materialize(project(common, "item_key", purchase_count="purchases", tip="monotonically_increasing_id()"))
+    numbers, no_stem = numbered.select("item_key", "tip"), "CAST(array() AS ARRAY<BIGINT>)"
+    members = project(baskets.where("size(items) > 1"), "basket", "purchases", item_key="explode(items)")
+    survivors = derive(lookup(members, numbers, ["item_key"], "inner"), stem=no_stem)
+    frequent = [project(numbered, "tip", "purchase_count", stem=no_stem)]
+    for _ in range(1, max_size):
+        forks = summarize(survivors, ["basket", "purchases", "stem"], tips="sort_array(collect_list(tip))")
+        grown = pairs_of(materialize(forks.where("size(tips) > 1")), "tips")
+        contained = project(grown, "basket", "purchases", stem="array_append(stem, first)", tip="second")
         counted = summarize(contained, itemset, purchase_count="sum(purchases)")
         frequent.append(materialize(counted.where(f"purchase_count >= {min_purchases}")))
-        if size < max_size:
-            survivors = contained.join(frequent[-1], itemset, "semi")
-            forks = summarize(survivors, ["basket", "purchases", "stem"], tips="sort_array(collect_list(tip))")
-            grown = pairs_of(materialize(forks.where("size(tips) > 1")), "tips")
-            contained = project(grown, "basket", "purchases", stem="array_append(stem, first)", tip="second")
-    return project(stack(frequent), "purchase_count", items="array_append(stem, tip)")
+        likely, _ = sift_by_keys(contained, frequent[-1].select(*itemset))
+        survivors = likely.join(frequent[-1], itemset, "semi")
+    sets = project(stack(frequent), "purchase_count", tips="array_append(stem, tip)")
+    named = lookup(derive(sets, tip="explode(tips)"), numbers, ["tip"], "inner")
+    found = summarize(named, ["tips", "purchase_count"], items="sort_array(collect_list(item_key))")
+    return materialize(found.drop("tips"))
 
 
 def frequent_itemsets(lines: DataFrame, min_purchases: int = 10, max_size: int = 4) -> DataFrame:
