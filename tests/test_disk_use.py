@@ -17,12 +17,16 @@ from tests import feeds
 from tests.comparing import assert_same_rows, tuples
 from tests.scanning import rows_scanned
 from tillworks.mining import affinity, recommendations, votes
-from tillworks.models import staging
-from tillworks.operators import sieve
+from tillworks.models import pricing, staging
+from tillworks.models import tables as t
+from tillworks.operators import ids, sieve
+from tillworks.plans import corrections
 from tillworks.plans import queries as plans
+from tillworks.plans.build import build
+from tillworks.plans.lineage import Shop
 from tillworks.quality import checks
 from tillworks.sources import scratch, sizes
-from tillworks.sources.feeds import PURCHASE_LOGS, read_feed
+from tillworks.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, read_feed
 from tillworks.sources.warehouse import Table, Warehouse
 from tillworks.streaming.queries import stream_product_performance
 
@@ -181,3 +185,46 @@ def test_candidate_itemsets_are_shuffled_without_their_item_keys(spark, as_if_la
         found = affinity.frequent_sets(baskets, min_purchases=3, max_size=3).where("size(items) = 2")
         pairs = tuples(found, "items[0]", "items[1]", "purchase_count")
     assert pairs and pairs == tuples(affinity.pair_counts(baskets, 3), "item_a", "item_b", "pair_purchases")
+
+
+@pytest.fixture(scope="module")
+def busy_day(tmp_path_factory) -> str:
+    """Feeds in which a few customers buy tea very often on one day in May, and once in February."""
+    draw = random.Random(3)
+    keys = [draw.randbytes(16).hex() for _ in range(ROWS - 1)]
+    rows = [feeds.purchase(key, customer=f"c{n % 8}", service_fee=n / 100) for n, key in enumerate(keys)]
+    rows.append(feeds.purchase("early", time="2023-02-10 12:00:00 Z"))
+    log = [feeds.change(str(month), time=f"2023-0{month}-01 00:00:00 Z", price=month) for month in (1, 2, 3)]
+    return feeds.write(tmp_path_factory.mktemp("busy"), purchase_logs=rows, item_logs=log)
+
+
+def test_any_text_survives_packing_and_hexadecimal_ids_shrink(spark):
+    texts = [None, "", "0", "00", "0a", "0A", "abc", " ab", "ab\n", "\x01", "\x00ab", "thé", "0f" * 16]
+    packed = ids.pack_ids(spark.createDataFrame(list(enumerate(texts)), "n INT, id STRING"), ["id"])
+    assert dict(tuples(ids.unpack_ids(packed, ["id"]))) == dict(enumerate(texts))
+    assert tuples(packed, "count(DISTINCT id)", "max(length(id))") == [(len(texts) - 1, 17)]
+
+
+def test_shuffles_start_with_more_partitions_for_a_larger_feed(spark, busy_day, configure, monkeypatch):
+    configure({sizes.INITIAL_PARTITIONS_OPTION: "8"})
+    [file] = Shop.reading(spark, busy_day)[PURCHASE_LOGS].inputFiles()
+    assert spark.conf.get(sizes.INITIAL_PARTITIONS_OPTION) == "8"
+    monkeypatch.setattr(sizes, "INPUT_BYTES_PER_PARTITION", Path(urlparse(file).path).stat().st_size // 30)
+    Shop.reading(spark, busy_day).read(t.STAGED_LINES)
+    assert spark.conf.get(sizes.INITIAL_PARTITIONS_OPTION) == "30"
+
+
+def test_restating_shuffles_only_the_lines_near_a_late_version(spark, busy_day, as_if_large):
+    shop = Shop.writing(spark, busy_day)
+    build(shop.using({ITEM_LOGS: shop[ITEM_LOGS].where("log_item_id != '2'")}), [t.STAGED_LINES, t.LINE_FACT])
+    with shuffling_under(spark, 25 * ROWS):
+        moved = corrections.restate_line_fact(shop, shop[ITEM_LOGS].where("log_item_id = '2'"))
+    assert tuples(moved, "purchase_key", "old_unit_price", "new_unit_price") == [("early", 1, 2)]
+
+
+def test_restating_a_large_fact_equals_its_sql(spark, awkward_data, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(pricing, "BROADCAST_LIMIT_BYTES", 0)
+    moved = plans.restate_late_item_versions(spark, awkward_data.path, str(tmp_path))
+    assert_same_rows(moved, awkward_data.expected("restate_late_item_versions"))
+    restated = t.LINE_FACT.present(Warehouse(spark, str(tmp_path)).read(t.LINE_FACT))
+    assert_same_rows(restated, awkward_data.expected(t.LINE_FACT.name))

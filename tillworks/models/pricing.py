@@ -23,6 +23,7 @@ VERSION_COLUMNS = """
     currency weight_grams
 """.split()
 
+_IDS = "purchase_key customer_key item_key log_item_id".split()
 _VERSION_IDENTITY = "log_item_id item_key valid_from valid_to is_current".split()
 _PROMOTION_COLUMNS = "promo_type discount_percentage promo_start_date promo_end_date".split()
 _PROMOTION = f"struct({', '.join(_PROMOTION_COLUMNS)})"
@@ -64,6 +65,7 @@ class PriceTimeline:
             grid=self.grid,
             crowded=self.crowded,
             strategy=self.strategy,
+            ids=() if self.strategy == "broadcast" else _IDS,
         )
 
 

@@ -1,5 +1,6 @@
 """Half-open validity intervals: building them from a change log, settling overlaps and joining to them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import DateType
 
 from tillworks.functions.times import day_literal, day_of
 from tillworks.operators.frames import derive, project, summarize
+from tillworks.operators.ids import pack_ids, unpack_ids
 
 OPEN_END = "TIMESTAMP_LTZ'9999-12-31 00:00:00Z'"
 
@@ -131,6 +133,7 @@ def interval_join(
     how: str = "inner",
     crowded: DataFrame | None = None,
     strategy: str = "merge",
+    ids: Collection[str] = (),
 ) -> DataFrame:
     """Join each point to the intervals of its key with ``start <= at < end``, on dates or on timestamps.
 
@@ -141,7 +144,7 @@ def interval_join(
 
     The ``strategy`` isn't left to Spark, whose size estimates ignore exploded rows and would broadcast a side
     many times larger than it seems. A sort-merge join can spill; pass 'broadcast' only for intervals whose size
-    has been measured.
+    has been measured. The text columns named in ``ids``, of either side, are packed for the join.
 
     With ``how="left"`` every point is kept. With ``how="right"`` every non-empty interval is; it has a row
     without a point for each cell in which it meets none.
@@ -158,7 +161,8 @@ def interval_join(
         placed = _sliced(placed, crowded, "_point_key, _point_cell", _point_slice=_slice(f"unix_micros({at})"))
         spread = _sliced(spread, crowded, f"{key}, _cell", _slice=slices)
         meet += " AND _point_slice = _slice"
-    joined = placed.join(spread.hint(strategy), F.expr(meet), how)
+    ids = [*ids, "_point_key"] if key in ids else ids
+    joined = unpack_ids(pack_ids(placed, ids).join(pack_ids(spread, ids).hint(strategy), F.expr(meet), how), ids)
     if how == "left":
         joined = derive(joined, **{key: "_point_key"})
     return joined.drop("_point_key", "_point_cell", "_point_slice", "_cell", "_slice")

@@ -1,19 +1,22 @@
 """Repairs to stored tables. Each reports what it changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tillworks.functions.times import parse_time
-from tillworks.models import facts, staging
+from tillworks.functions.times import day_of, parse_time
+from tillworks.models import facts, pricing, staging
 from tillworks.models import tables as t
 from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.joins import changed_rows, join_null_safe, lookup
-from tillworks.operators.sieve import sift_by_keys
+from tillworks.operators.sieve import hash_of, sift, sift_by_keys
 from tillworks.plans.build import rebuild
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import ITEM_LOGS
+from tillworks.sources.folders import TemporaryFolder
 from tillworks.sources.scratch import materialize, scratch_folder
+from tillworks.sources.sizes import is_large
 
 
 def merge_purchase_updates(shop: Shop, updates: DataFrame) -> DataFrame:
@@ -71,16 +74,19 @@ def restate_line_fact(shop: Shop, late_rows: DataFrame) -> DataFrame:
 
     with scratch_folder(shop.spark) as scratch:
         # A late row can displace a twin that named another item or time.
-        rivals = lookup(shop[ITEM_LOGS], late_rows.selectExpr("log_item_id").distinct(), ["log_item_id"], "semi")
+        late_ids = materialize(late_rows.selectExpr("log_item_id").distinct(), scratch)
+        rivals = lookup(shop[ITEM_LOGS], late_ids, ["log_item_id"], "semi")
         affected = materialize(
             summarize(rivals, ["item_key"], affected_from=f"min({parse_time('time_log_created_utc')})"), scratch
         )
+        items, promotions = (rows.join(affected, "item_key", "semi") for rows in shop.read(t.ITEMS, t.PROMOTIONS))
+        items = materialize(items, scratch)
+        nearby = _near_late_versions(shop, items, late_ids, scratch)
 
         def affected_lines(lines: DataFrame) -> DataFrame:
-            return lines.join(affected, "item_key").where("time_order_received_utc >= affected_from")
+            return nearby(lines).join(affected, "item_key").where("time_order_received_utc >= affected_from")
 
-        catalog = (rows.join(affected, "item_key", "semi") for rows in shop.read(t.ITEMS, t.PROMOTIONS))
-        repriced = facts.line_items(affected_lines(shop[t.STAGED_LINES]), *catalog, shop.settings)
+        repriced = facts.line_items(affected_lines(shop[t.STAGED_LINES]), items, promotions, shop.settings)
         values = [column for column in (*table.columns, *table.internal) if column not in table.key]
         differences = changed_rows(affected_lines(warehouse.read(table)), repriced, table.key, values)
         changes = materialize(differences.where(_differs_in([*t.LINE_MONEY, *table.internal])))
@@ -99,5 +105,26 @@ def restate_line_fact(shop: Shop, late_rows: DataFrame) -> DataFrame:
     )
 
 
+def _near_late_versions(
+    shop: Shop, items: DataFrame, late_ids: DataFrame, scratch: TemporaryFolder
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that spares a large fact the comparison of lines which late log ids can't have changed.
+
+    A line changes only if such an id names its version now or did when it was priced. All lines of those items in
+    those weeks pass.
+    """
+    stored = shop.warehouse.read(t.LINE_FACT)
+    if not is_large(stored):
+        return lambda lines: lines
+    weeks = replace(pricing.trading_grid(shop.settings), width=7)
+    item_week = hash_of(["item_key", weeks.cell(day_of("time_order_received_utc", weeks.zone))])
+    versions = sift_by_keys(items, late_ids)[0].where("valid_from < valid_to")
+    in_weeks = derive(versions, week=weeks.cells_of_times("valid_from", "valid_to"))
+    now = project(in_weeks, key_hash=hash_of(["item_key", "week"]))
+    before = project(sift_by_keys(stored, late_ids)[0], key_hash=item_week)
+    wanted = materialize(stack([now, before]), scratch)
+    return lambda lines: sift(lines, item_week, wanted)[0]
+
+
 def _differs_in(columns: Sequence[str]) -> str:
     return " OR ".join(["old IS NULL", "new IS NULL", *(f"NOT old.{column} <=> new.{column}" for column in columns)])

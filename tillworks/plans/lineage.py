@@ -12,6 +12,7 @@ from tillworks.session import tune
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.feeds import ITEM_LOGS, LANDING, PROMOS, PURCHASE_LOGS, Feed, read_feed
 from tillworks.sources.scratch import materialize
+from tillworks.sources.sizes import fit_shuffles_to
 from tillworks.sources.warehouse import AUDIT_COLUMNS, Table, Warehouse
 
 
@@ -134,6 +135,8 @@ class Shop:
                     frames[table] = self.compute(table, [find(source) for source in MODELS[table].inputs])
                 else:
                     frames[table] = self.warehouse.read(table).drop(*AUDIT_COLUMNS)
+                if table is PURCHASE_LOGS:
+                    fit_shuffles_to(frames[table])
             return frames[table]
 
         return [find(table) for table in tables]

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.codegen.useIdInClassName": "false",
     # A build is a long series of writes, whose shuffle files would pile up until the JVM collects its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Lines take about ten times their stored size in memory, so the sort before a write would spill larger splits.
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 # Options for a session of the library's own.

@@ -1,5 +1,6 @@
 """Telling large inputs from small ones without running a job."""
 
+from collections.abc import Iterator
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -10,11 +11,30 @@ from tillworks.sources.folders import Folder
 # Below this size a shuffle costs less than the further scans or files that it takes to avoid one.
 LARGE_INPUT_BYTES = 16 * 2**20
 
+# The stored purchases whose lines, once widened to a mart's columns, one task can still sort in memory.
+INPUT_BYTES_PER_PARTITION = 4 * 2**20
+
+INITIAL_PARTITIONS_OPTION = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def is_large(rows: DataFrame) -> bool:
     """Whether a frame is computed from more than ``LARGE_INPUT_BYTES`` of files. No result may depend on this."""
     if rows.isStreaming:
         return False
+    return any(total > LARGE_INPUT_BYTES for total in accumulate(_file_sizes(rows)))
+
+
+def fit_shuffles_to(rows: DataFrame) -> None:
+    """Let the session's shuffles start with enough partitions for this input; Spark merges those that stay small.
+
+    With a fixed number, each task's share grows with the input until its sorts spill. The number is never lowered.
+    """
+    conf = rows.sparkSession.conf
+    needed = sum(_file_sizes(rows)) // INPUT_BYTES_PER_PARTITION
+    if needed > int(conf.get(INITIAL_PARTITIONS_OPTION, None) or conf.get("spark.sql.shuffle.partitions")):
+        conf.set(INITIAL_PARTITIONS_OPTION, needed)
+
+
+def _file_sizes(rows: DataFrame) -> Iterator[int]:
     places = (unquote(file).rpartition("/") for file in rows.inputFiles())
-    sizes = (Folder(rows.sparkSession, parent).size(name) for parent, _, name in places)
-    return any(total > LARGE_INPUT_BYTES for total in accumulate(sizes))
+    return (Folder(rows.sparkSession, parent).size(name) for parent, _, name in places)
