@@ -28,6 +28,7 @@ from tillworks.quality import checks
 from tillworks.sources import scratch, sizes
 from tillworks.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, read_feed
 from tillworks.sources.warehouse import Table, Warehouse
+from tillworks.streaming import purchases
 from tillworks.streaming.queries import stream_product_performance
 
 ROWS = 20_000
@@ -228,3 +229,16 @@ def test_restating_a_large_fact_equals_its_sql(spark, awkward_data, tmp_path, as
     assert_same_rows(moved, awkward_data.expected("restate_late_item_versions"))
     restated = t.LINE_FACT.present(Warehouse(spark, str(tmp_path)).read(t.LINE_FACT))
     assert_same_rows(restated, awkward_data.expected(t.LINE_FACT.name))
+
+
+def one_batch(spark, data_dir: str, create):
+    """A streaming job, and what its stream hands over if the whole feed comes at once."""
+    job = create(Shop.writing(spark, data_dir))
+    return job, scratch.materialize(job.track(read_feed(spark, data_dir, job.feed)))
+
+
+def test_the_monthly_stream_gathers_a_purchase_once(spark, busy_day, as_if_large):
+    job, batch = one_batch(spark, busy_day, purchases.customer_months)
+    with shuffling_under(spark, 210 * ROWS):
+        job.apply(batch)
+    assert tuples(job.warehouse.read(job.table), "sum(purchases_this_month)") == [(ROWS,)]

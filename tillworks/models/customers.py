@@ -40,6 +40,12 @@ RUNNING_TOTALS = {
     "total_courier_fees_till_date": "courier_fees_this_month",
 }
 
+# The columns of the purchase fact that monthly activity is made from.
+ACTIVITY_COLUMNS = """
+    customer_key order_date total_order_value total_basket_value total_items unique_items items_on_promotion_count
+    line_items_on_promotion promotion_discount_amount has_promotion_items service_fee courier_base_fee
+""".split()
+
 
 def customer_summary(
     purchases: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS, stored: DataFrame | None = None

@@ -21,10 +21,14 @@ FEE_MEASURES = {
 }
 
 
-def price_lines(staged_lines: DataFrame, timeline: PriceTimeline) -> DataFrame:
-    """Value lines by a price timeline. Each amount is rounded once, from the unrounded unit price."""
+def price_lines(staged_lines: DataFrame, timeline: PriceTimeline, keep_unpriced: bool = False) -> DataFrame:
+    """Value lines by a price timeline. Each amount is rounded once, from the unrounded unit price.
+
+    With ``keep_unpriced``, lines without an item version stay, and the column ``is_priced`` tells them apart.
+    """
+    lines = timeline.attach(staged_lines, "left" if keep_unpriced else "inner")
     return derive(
-        timeline.attach(staged_lines),
+        derive(lines, is_priced="price_from IS NOT NULL") if keep_unpriced else lines,
         unit_price_at_purchase=money("price_paid"),
         line_item_value_before_discount=money("try_multiply(item_count, product_price_incl_vat)"),
         line_item_value_after_discount=money("try_multiply(item_count, price_paid)"),
@@ -38,24 +42,26 @@ def line_items(
     promotions: DataFrame,
     settings: Settings = DEFAULTS,
     since: date | None = None,
+    keep_unpriced: bool = False,
 ) -> DataFrame:
     """``fact_purchase_line_items``: lines priced with the item version and promotion of their order time.
 
-    A line without an item version at that time is dropped. ``since`` promises that no line is dated earlier.
+    A line without an item version at that time is dropped, unless ``keep_unpriced`` is set as for
+    :func:`price_lines`. ``since`` promises that no line is dated earlier.
     """
-    return price_lines(staged_lines, price_timeline(items, promotions, settings, since))
+    return price_lines(staged_lines, price_timeline(items, promotions, settings, since), keep_unpriced)
 
 
-def purchases(lines: DataFrame, **measures: str) -> DataFrame:
+def purchases(lines: DataFrame, *apart: str, **measures: str) -> DataFrame:
     """``fact_purchases``: priced lines rolled up, with any further aggregates in the same pass.
 
     The header is that of the latest order time, which matters once an incremental load has left lines of a
-    purchase's earlier state in place.
+    purchase's earlier state in place. Lines that differ in an ``apart`` column are rolled up separately.
     """
     rolled_up = summarize(
         # A purchase's few lines are scattered by the item join, so aggregating before the shuffle gains nothing.
         lines.repartition("purchase_key"),
-        ["purchase_key"],
+        ["purchase_key", *apart],
         header=f"max_by(struct({', '.join(PURCHASE_HEADER)}), time_order_received_utc)",
         total_basket_value_before_discounts="sum(line_item_value_before_discount)",
         total_items="sum(item_count)",

@@ -53,8 +53,8 @@ class PriceTimeline:
         """The timeline computed once, for repeated use."""
         return replace(self, stretches=materialize(self.stretches))
 
-    def attach(self, lines: DataFrame) -> DataFrame:
-        """The lines that have a stretch at their order time, with its columns."""
+    def attach(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """The lines that have a stretch at their order time, with its columns; all lines with ``how="left"``."""
         return interval_join(
             lines.drop(*(column for column in self.stretches.columns if column != "item_key")),
             self.stretches,
@@ -63,6 +63,7 @@ class PriceTimeline:
             start="price_from",
             end="price_to",
             grid=self.grid,
+            how=how,
             crowded=self.crowded,
             strategy=self.strategy,
             ids=() if self.strategy == "broadcast" else _IDS,

@@ -10,13 +10,14 @@ The item log and the promotions are taken as they are when a job is created.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillworks.functions.times import day_of, parse_time
 from tillworks.models import customers, facts, pricing, products, sales, staging
 from tillworks.models import tables as t
-from tillworks.operators.frames import stack, summarize
+from tillworks.operators.frames import derive, stack, summarize
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import PURCHASE_LOGS
 from tillworks.sources.scratch import materialize
@@ -87,9 +88,9 @@ def customer_months(shop: Shop) -> StreamJob:
     def entries(changes: DataFrame) -> DataFrame:
         # A purchase without priced lines has no measures, but can still be its customer's first.
         lines = staging.expand_baskets(changes.where("customer_key IS NOT NULL"), shop.settings)
-        dated = lines.where("order_date IS NOT NULL").selectExpr("purchase_key", "customer_key", "order_date")
-        measures = t.PURCHASE_FACT.conform(facts.purchases(price(lines))).drop("customer_key", "order_date")
-        return dated.distinct().join(measures, "purchase_key", "left")
+        parts = facts.purchases(price(lines.where("order_date IS NOT NULL"), keep_unpriced=True), "is_priced")
+        measured = derive(parts, unique_items="IF(is_priced, unique_items, NULL)")
+        return measured.selectExpr("purchase_key", *customers.ACTIVITY_COLUMNS)
 
     def per_month(purchases: DataFrame) -> DataFrame:
         first_days = summarize(purchases, ["customer_key", _MONTH_START], first_day="min(order_date)")
@@ -189,6 +190,6 @@ def _months(changes: DataFrame) -> set[Month]:
     return {month or None for (month,) in changes.selectExpr("explode(months_seen)").distinct().collect()}
 
 
-def _pricer(shop: Shop) -> Step:
+def _pricer(shop: Shop) -> Callable[..., DataFrame]:
     timeline = pricing.price_timeline(*shop.read(t.ITEMS, t.PROMOTIONS), shop.settings).stored()
-    return lambda lines: facts.price_lines(lines, timeline)
+    return partial(facts.price_lines, timeline=timeline)

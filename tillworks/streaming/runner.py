@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.times import utc_micros
 from tillworks.sources.feeds import Feed, stream_feed
 from tillworks.sources.scratch import COMPRESSION, materialize, scratch_folder, scratch_scope
+from tillworks.sources.sizes import fit_shuffles_to
 from tillworks.sources.warehouse import Table, Warehouse
 
 # The streams keep one state row per purchase or log id, which must not have to fit on the heap.
@@ -73,6 +74,7 @@ class StreamJob:
         The deliveries are kept beside the checkpoint. A stopped or repeated backfill feeds only the rows that they
         don't hold yet, so it can also follow a feed that has grown.
         """
+        fit_shuffles_to(archive)
         root, inbox = self.warehouse.root, f"{self.table.folder}/backfill"
         deliveries, rows = root.path(f"{inbox}/[0-9]*"), archive.select(*self.feed.columns)
         with scratch_folder(self.warehouse.spark) as scratch:
