@@ -242,3 +242,10 @@ def test_the_monthly_stream_gathers_a_purchase_once(spark, busy_day, as_if_large
     with shuffling_under(spark, 210 * ROWS):
         job.apply(batch)
     assert tuples(job.warehouse.read(job.table), "sum(purchases_this_month)") == [(ROWS,)]
+
+
+def test_purchases_that_land_once_are_streamed_without_meeting_their_state(spark, busy_day, as_if_large):
+    job, batch = one_batch(spark, busy_day, purchases.line_facts)
+    with shuffling_under(spark, 25 * ROWS):
+        job.apply(batch)
+    assert batch.count() == job.warehouse.read(job.table).count() == ROWS

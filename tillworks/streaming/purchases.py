@@ -1,7 +1,7 @@
 """Tables kept current from the purchase stream, with each purchase counted once, in its latest state.
 
-Spark's state store remembers of every purchase only when it last landed and the months in which any of its
-deliveries was dated. There is no watermark, so no row is too late. A batch reopens exactly those months: all other
+Spark's state store remembers of every purchase only how often and when it last landed and the months in which its
+deliveries were dated. There is no watermark, so no row is too late. A batch reopens exactly those months: all other
 months of the line- and purchase-level tables are neither read nor written, and within a reopened month only the
 buckets of corrected purchases are rewritten. The customer tables also remember whom a purchase has ever belonged to,
 and recompute only those customers.
@@ -18,9 +18,11 @@ from tillworks.functions.times import day_of, parse_time
 from tillworks.models import customers, facts, pricing, products, sales, staging
 from tillworks.models import tables as t
 from tillworks.operators.frames import derive, stack, summarize
+from tillworks.operators.sieve import sift_by_keys
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import PURCHASE_LOGS
 from tillworks.sources.scratch import materialize
+from tillworks.sources.sizes import is_large
 from tillworks.sources.warehouse import Month, Table
 from tillworks.streaming.runner import StreamJob
 
@@ -151,7 +153,7 @@ def _customer_job(shop: Shop, table: Table, entries: Step, per_month: Step, acro
         affected, months = _from_first_reopened(table, summary, reopened, warehouse.months(totals))
         warehouse.exchange(table, touched, affected, months=months)
 
-    return _purchase_job(shop, table, apply, customers_seen="collect_set(customer_key)")
+    return _purchase_job(shop, table, apply, customers_seen="customer_key")
 
 
 def _from_first_reopened(
@@ -168,19 +170,26 @@ def _from_first_reopened(
 def _purchase_job(shop: Shop, table: Table, apply: Callable[[DataFrame], None], **remembered: str) -> StreamJob:
     """A stream that applies those rows of each batch that are their purchase's latest.
 
-    Each row comes with ``months_seen`` and any ``remembered`` aggregates over all deliveries of its purchase. The raw
-    rows bypass the state store and meet their purchases' updated state only within the batch.
+    Each row comes with ``months_seen`` and the values of any ``remembered`` expressions in all deliveries of its
+    purchase. The raw rows bypass the state store. A purchase's only delivery says all that its state does, so just
+    the rows of purchases that have landed again meet their updated state, within the batch.
     """
     order_day = day_of(parse_time("time_order_received_utc"), shop.settings.time_zone)
-    memory = {"months_seen": f"collect_set(coalesce(string(trunc({order_day}, 'MM')), ''))", **remembered}
+    memory = {"months_seen": f"coalesce(string(trunc({order_day}, 'MM')), '')", **remembered}
 
     def track(feed: DataFrame) -> DataFrame:
-        return stack([feed, summarize(feed, ["purchase_key"], landed_at="max(landed_at)", **memory)])
+        seen = {name: f"collect_set({value})" for name, value in memory.items()}
+        states = summarize(feed, ["purchase_key"], landed_at="max(landed_at)", **seen, deliveries="count(*)")
+        return stack([feed, states.where("deliveries > 1").drop("deliveries")])
 
     def apply_latest(batch: DataFrame) -> None:
         states = batch.where("months_seen IS NOT NULL").selectExpr("purchase_key", "landed_at AS last", *memory)
-        rows = staging.latest_deliveries(batch.where("months_seen IS NULL").drop(*memory))
-        apply(materialize(rows.join(states, "purchase_key").where("landed_at = last").drop("last")))
+        rows = batch.where("months_seen IS NULL AND purchase_key IS NOT NULL AND landed_at IS NOT NULL").drop(*memory)
+        rivals, *single = sift_by_keys(rows, states.selectExpr("purchase_key")) if is_large(rows) else [rows]
+        matched = staging.latest_deliveries(rivals).join(states, "purchase_key", "left")
+        latest = materialize(matched.where("last IS NULL OR landed_at = last").drop("last"))
+        seen = {name: f"coalesce({name}, array_compact(array({value})))" for name, value in memory.items()}
+        apply(derive(stack([latest, *single]), **seen))
 
     return StreamJob(shop.warehouse, table, PURCHASE_LOGS, track, apply_latest)
 
