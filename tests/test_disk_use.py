@@ -18,8 +18,9 @@ from tests.comparing import assert_same_rows, tuples
 from tests.scanning import rows_scanned
 from tillworks.mining import affinity, recommendations, votes
 from tillworks.models import pricing, staging
+from tillworks.models import queries as models
 from tillworks.models import tables as t
-from tillworks.operators import ids, sieve
+from tillworks.operators import ids, joins, sieve
 from tillworks.plans import corrections
 from tillworks.plans import queries as plans
 from tillworks.plans.build import build
@@ -249,3 +250,15 @@ def test_purchases_that_land_once_are_streamed_without_meeting_their_state(spark
     with shuffling_under(spark, 25 * ROWS):
         job.apply(batch)
     assert batch.count() == job.warehouse.read(job.table).count() == ROWS
+
+
+def test_sales_are_not_shuffled_to_meet_few_customers(spark, busy_day, as_if_large):
+    with shuffling_under(spark, 25 * ROWS):
+        assert models.mart_sales_summary(spark, busy_day).count() == ROWS
+
+
+def test_customers_beyond_the_broadcast_limit_give_the_same_sales(spark, awkward_data, built, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    shop = Shop.reading(spark, built(awkward_data))
+    assert not shop.has_few_customers
+    assert_same_rows(t.SALES.present(shop.compute(t.SALES)), awkward_data.expected(t.SALES.name))

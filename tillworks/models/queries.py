@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.models import products
 from tillworks.models import tables as t
 from tillworks.operators.frames import with_doubles
-from tillworks.plans.build import rebuild
+from tillworks.plans.build import computed_once, rebuild
 from tillworks.plans.lineage import Shop
 from tillworks.sources.warehouse import Table
 
@@ -56,7 +56,7 @@ def fact_purchases(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def mart_sales_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every priced line with its item, customer, calendar and promotion attributes."""
-    return _store(spark, data_dir, warehouse_dir, t.SALES)
+    return _store(spark, data_dir, warehouse_dir, t.SALES, t.CUSTOMERS)
 
 
 def mart_product_baskets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -99,7 +99,8 @@ def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(mart.selectExpr(*t.PRODUCT_MONTH_KEY, *t.PRODUCT_GROWTH))
 
 
-def _store(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table) -> DataFrame:
-    shop = Shop.writing(spark, data_dir, warehouse_dir)
+def _store(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table, *ahead: Table) -> DataFrame:
+    """Rebuild a table. The ``ahead`` tables are computed first, so that their size is known when they are joined."""
+    shop = computed_once(Shop.writing(spark, data_dir, warehouse_dir), *ahead)
     rebuild(shop, table)
     return table.present(shop.warehouse.read(table))

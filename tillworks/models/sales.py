@@ -6,24 +6,34 @@ from tillworks.functions import labels
 from tillworks.functions.numbers import rounded_mean
 from tillworks.models import facts
 from tillworks.models.pricing import VERSION_COLUMNS
-from tillworks.models.tables import CUSTOMER_ATTRIBUTES, DAY_ATTRIBUTES
+from tillworks.models.tables import CUSTOMER_ATTRIBUTES, DAY_ATTRIBUTES, LINE_KEY
 from tillworks.operators.frames import derive, project
+from tillworks.operators.ids import pack_ids, unpack_ids
 from tillworks.operators.joins import lookup
+from tillworks.sources.sizes import is_large
 
 
-def sales_summary(lines: DataFrame, items: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+def sales_summary(
+    lines: DataFrame, items: DataFrame, customers: DataFrame, dates: DataFrame, has_few_customers: bool = False
+) -> DataFrame:
     """``mart_sales_summary``: every priced line with its item, promotion, customer and calendar attributes.
 
     Nothing is priced again: a line carries the promotion that was applied to it and the id of its item version.
     Lines that were priced in the same plan even have that version's columns. All lines stay, also if the catalog
     has changed since they were priced.
 
-    ``is_first_purchase`` holds for all orders of a customer's first day.
+    ``is_first_purchase`` holds for all orders of a customer's first day. ``has_few_customers`` promises that the
+    customers fit a broadcast, which spares the wide lines a shuffle.
     """
     if not set(VERSION_COLUMNS) <= set(lines.columns):
         version = ["log_item_id", "item_key"]
         lines = lookup(lines, project(items, *version, *VERSION_COLUMNS, item_is_current="is_current"), version)
-    with_customers = lookup(lines, project(customers, "customer_key", *CUSTOMER_ATTRIBUTES), ["customer_key"])
+    attributes = project(customers, "customer_key", *CUSTOMER_ATTRIBUTES)
+    if has_few_customers:
+        with_customers = lines.join(attributes.hint("broadcast"), "customer_key", "left")
+    else:
+        ids = LINE_KEY if is_large(lines) else ()
+        with_customers = unpack_ids(lookup(pack_ids(lines, ids), attributes, ["customer_key"]), ids)
     return derive(
         with_calendar(with_customers, dates),
         **facts.FEE_MEASURES,
@@ -34,7 +44,7 @@ def sales_summary(lines: DataFrame, items: DataFrame, customers: DataFrame, date
 
 def with_calendar(rows: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows with the attributes of their ``order_date``, which are null outside the calendar."""
-    return rows.join(project(dates, *DAY_ATTRIBUTES, order_date="date"), "order_date", "left")
+    return rows.join(project(dates, *DAY_ATTRIBUTES, order_date="date").hint("broadcast"), "order_date", "left")
 
 
 def product_baskets(sales: DataFrame, dates: DataFrame) -> DataFrame:

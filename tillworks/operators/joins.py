@@ -16,6 +16,12 @@ def row_bytes(rows: DataFrame) -> str:
     return f"({' + '.join([f'{24 * len(rows.columns)}L', *texts])})"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether flat rows stay within ``BROADCAST_LIMIT_BYTES``. They are scanned to find out."""
+    [(size,)] = rows.selectExpr(f"coalesce(sum({row_bytes(rows)}), 0)").collect()
+    return size <= BROADCAST_LIMIT_BYTES
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with hot keys to a dimension, in a form that adaptive execution can split.
 

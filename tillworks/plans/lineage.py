@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import customers, dimensions, facts, products, sales, staging
 from tillworks.models import tables as t
+from tillworks.operators.joins import fits_broadcast
 from tillworks.session import tune
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.feeds import ITEM_LOGS, LANDING, PROMOS, PURCHASE_LOGS, Feed, read_feed
@@ -42,7 +43,7 @@ MODELS = {
     t.DATES: Model([], dimensions.calendar, ["spark", "settings"]),
     t.LINE_FACT: Model([t.STAGED_LINES, t.ITEMS, t.PROMOTIONS], facts.line_items, ["settings"]),
     t.PURCHASE_FACT: Model([t.LINE_FACT], facts.purchases),
-    t.SALES: Model([t.LINE_FACT, t.ITEMS, t.CUSTOMERS, t.DATES], sales.sales_summary),
+    t.SALES: Model([t.LINE_FACT, t.ITEMS, t.CUSTOMERS, t.DATES], sales.sales_summary, ["has_few_customers"]),
     t.BASKETS: Model([t.SALES, t.DATES], sales.product_baskets),
     t.PRODUCT_PERFORMANCE: Model([t.SALES], products.product_performance, rescans=products.SALES_COLUMNS),
     t.CUSTOMER_SUMMARY: Model([t.PURCHASE_FACT, t.CUSTOMERS], customers.customer_summary, ["settings"]),
@@ -119,6 +120,15 @@ class Shop:
         """The same shop with these frames in place of some tables."""
         return replace(self, given={**self.given, **frames})
 
+    def holds(self, table: Table) -> bool:
+        """Whether a table is given or stored, so that reading it computes nothing."""
+        return table in self.given or bool(self.warehouse.head(table))
+
+    @property
+    def has_few_customers(self) -> bool:
+        """Whether the customer dimension is at hand and measures small enough to be broadcast."""
+        return self.holds(t.CUSTOMERS) and fits_broadcast(self[t.CUSTOMERS])
+
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)[0]
 
@@ -157,4 +167,4 @@ class Shop:
 
     def for_rescans(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows of a table, made cheap to read repeatedly: unless it is stored, they are put in scratch space."""
-        return rows if table in self.given or self.warehouse.head(table) else materialize(rows)
+        return rows if self.holds(table) else materialize(rows)
