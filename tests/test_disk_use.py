@@ -262,3 +262,18 @@ def test_customers_beyond_the_broadcast_limit_give_the_same_sales(spark, awkward
     shop = Shop.reading(spark, built(awkward_data))
     assert not shop.has_few_customers
     assert_same_rows(t.SALES.present(shop.compute(t.SALES)), awkward_data.expected(t.SALES.name))
+
+
+def test_a_refresh_compares_only_the_purchases_that_drifted(spark, busy_day, as_if_large):
+    shop = Shop.writing(spark, busy_day)
+    build(shop.using({PURCHASE_LOGS: shop[PURCHASE_LOGS].where("purchase_key != 'early'")}), [t.STAGED_LINES])
+    with shuffling_under(spark, 85 * ROWS):
+        assert tuples(corrections.refresh_staged_lines(shop), "purchase_key", "drift") == [("early", "missing")]
+
+
+def test_checksums_notice_moved_nulls_swapped_values_and_missing_rows(spark):
+    before = [("same", 1, 2), ("moved", 1, None), ("swapped", 1, 2), ("swapped", 3, 4), (None, 5, 6)]
+    after = [("same", 1, 2), ("moved", None, 1), ("swapped", 1, 4), ("swapped", 3, 2)]
+    old, new = (spark.createDataFrame(rows, "k STRING, a INT, b INT") for rows in (before, after))
+    _, equal = sieve.sift(old, sieve.hash_of(["k"]), sieve.differing_hashes(old, new, ["k"], old.columns))
+    assert tuples(equal, "k") == [("same",)]

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import project, summarize
+from tillworks.operators.frames import project, stack, summarize
 
 # At most this many words of 64 bits are broadcast, however many keys there are.
 SIEVE_WORDS = 2**20
@@ -39,6 +39,19 @@ def repeated_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return summarize(rows, [f"{hash_of(key)} AS key_hash"], copies="count(*)").where("copies > 1").drop("copies")
 
 
+def differing_hashes(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``key_hash`` of each group of rows that differs between two states of a table in the given flat columns.
+
+    Only a checksum of 128 bits is shuffled per group. Neither state may hold a row twice.
+    """
+    # Spark's hashes skip nulls, and would not tell in which column a value stands.
+    values = [part for column in columns for part in (f"isnull({column})", column)]
+    halves = {name: hash_of([f"'{name}'", *values]) for name in ("high", "low")}
+    rows = stack(project(state, key_hash=hash_of(key), **halves) for state in (old, new))
+    groups = summarize(rows, ["key_hash"], **{name: f"bit_xor({name})" for name in halves})
+    return groups.where("high != 0 OR low != 0").drop(*halves)
+
+
 def _bits(key_hash: str) -> str:
     """Four bits of a word, each chosen by six of the hash's upper bits."""
     bits = (f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in range(40, 64, 6))

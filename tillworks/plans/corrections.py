@@ -10,7 +10,7 @@ from tillworks.models import facts, pricing, staging
 from tillworks.models import tables as t
 from tillworks.operators.frames import derive, project, stack, summarize
 from tillworks.operators.joins import changed_rows, join_null_safe, lookup
-from tillworks.operators.sieve import hash_of, sift, sift_by_keys
+from tillworks.operators.sieve import differing_hashes, hash_of, sift, sift_by_keys
 from tillworks.plans.build import rebuild
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import ITEM_LOGS
@@ -43,13 +43,20 @@ def merge_purchase_updates(shop: Shop, updates: DataFrame) -> DataFrame:
 
 
 def refresh_staged_lines(shop: Shop) -> DataFrame:
-    """Fully refresh the stored purchase lines and list those that were missing, extra or stale."""
+    """Fully refresh the stored purchase lines and list those that were missing, extra or stale.
+
+    Of a large table, only the lines of purchases whose checksums differ are shuffled to be compared.
+    """
     table = t.STAGED_LINES
     old = shop.warehouse.read(table)
     rebuild(shop, table)
+    new = shop.warehouse.read(table)
+    if is_large(new):
+        drifted = materialize(differing_hashes(old, new, ["purchase_key"], table.columns))
+        old, new = (sift(state, hash_of(["purchase_key"]), drifted)[0] for state in (old, new))
     values = [column for column in table.columns if column not in table.key]
     return project(
-        changed_rows(old, shop.warehouse.read(table), table.key, values),
+        changed_rows(old, new, table.key, values),
         *table.key,
         drift="CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'extra' ELSE 'stale' END",
         order_date="coalesce(new, old).order_date",
