@@ -26,6 +26,7 @@ from tillworks.plans import queries as plans
 from tillworks.plans.build import build
 from tillworks.plans.lineage import Shop
 from tillworks.quality import checks
+from tillworks.quality.queries import check_sales_and_product_marts
 from tillworks.sources import scratch, sizes
 from tillworks.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, read_feed
 from tillworks.sources.warehouse import Table, Warehouse
@@ -277,3 +278,9 @@ def test_checksums_notice_moved_nulls_swapped_values_and_missing_rows(spark):
     old, new = (spark.createDataFrame(rows, "k STRING, a INT, b INT") for rows in (before, after))
     _, equal = sieve.sift(old, sieve.hash_of(["k"]), sieve.differing_hashes(old, new, ["k"], old.columns))
     assert tuples(equal, "k") == [("same",)]
+
+
+def test_baskets_are_rolled_up_once_for_all_their_checks(spark, busy_day, as_if_large):
+    with shuffling_under(spark, 120 * ROWS):
+        results = tuples(check_sales_and_product_marts(spark, busy_day), "status")
+    assert set(results) == {("pass",)}
