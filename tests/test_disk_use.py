@@ -284,3 +284,16 @@ def test_baskets_are_rolled_up_once_for_all_their_checks(spark, busy_day, as_if_
     with shuffling_under(spark, 120 * ROWS):
         results = tuples(check_sales_and_product_marts(spark, busy_day), "status")
     assert set(results) == {("pass",)}
+
+
+def test_a_backfill_keeps_one_working_copy_of_the_lines(spark, busy_day, monkeypatch):
+    copied = []
+
+    def counting(rows, folder):
+        copy = scratch.materialize(rows, folder)
+        copied.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(plans, "materialize", counting)
+    assert plans.incremental_sales_summary(spark, busy_day, runs=plans.BACKFILL[:1]).count() == ROWS
+    assert copied == [ROWS]

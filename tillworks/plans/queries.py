@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.times import parse_time, utc_micros
 from tillworks.models import tables as t
+from tillworks.models.pricing import VERSION_COLUMNS
 from tillworks.operators.frames import project, stack, with_doubles
 from tillworks.plans import corrections, tracing
 from tillworks.plans.build import build, inventory, rebuild
@@ -22,6 +23,7 @@ from tillworks.plans.lineage import MODELS, Shop, select
 from tillworks.plans.statistics import COLUMN_STATISTICS, refresh_column_statistics
 from tillworks.sources import catalog, landing
 from tillworks.sources.feeds import ITEM_LOGS, MAIN_FEEDS, PURCHASE_LOGS, PURCHASE_UPDATES, Feed
+from tillworks.sources.folders import TemporaryFolder
 from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.warehouse import Table
 
@@ -238,9 +240,7 @@ def _backfill_feed(shop: Shop, table: Table, feed: Feed, runs: Runs) -> None:
 def _backfill_with_customers(shop: Shop, table: Table, runs: Runs) -> DataFrame:
     """Backfill a table along with the customer dimension. A purchase shows once its last state has landed."""
     with scratch_folder(shop.spark) as scratch:
-        settled = {t.STAGED_LINES: materialize(shop.compute(t.STAGED_LINES), scratch)}
-        if table is not t.CUSTOMERS:
-            settled[t.LINE_FACT] = materialize(shop.using(settled).compute(t.LINE_FACT), scratch)
+        settled = _settled_sources(shop, table, scratch)
         for run in runs:
             landed = shop.using({source: run.visible(rows) for source, rows in settled.items()})
             for target in dict.fromkeys([t.CUSTOMERS, table]):
@@ -248,6 +248,18 @@ def _backfill_with_customers(shop: Shop, table: Table, runs: Runs) -> DataFrame:
     return _loaded(shop, table)
 
 
+def _settled_sources(shop: Shop, table: Table, scratch: TemporaryFolder) -> dict[Table, DataFrame]:
+    """What the runs load a table and the customers from. One copy serves both, since it keeps the unpriced lines."""
+    staged = shop.compute(t.STAGED_LINES)
+    if table is t.CUSTOMERS:
+        return {t.STAGED_LINES: materialize(staged, scratch)}
+    lines = shop.using({t.STAGED_LINES: staged}).compute(t.LINE_FACT, keep_unpriced=True)
+    kept = ["landed_at", "is_priced"]
+    described = t.LINE_FACT.conform(lines, *kept, *VERSION_COLUMNS, "item_is_current")
+    lines = materialize(described.drop("log_item_id"), scratch)
+    return {t.STAGED_LINES: lines, t.LINE_FACT: lines.where("is_priced")}
+
+
 def _loaded(shop: Shop, table: Table) -> DataFrame:
     rows = shop.warehouse.read(table)
     return table.present(rows, *({"load_run"} & set(rows.columns)))
