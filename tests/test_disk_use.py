@@ -297,3 +297,12 @@ def test_a_backfill_keeps_one_working_copy_of_the_lines(spark, busy_day, monkeyp
     monkeypatch.setattr(plans, "materialize", counting)
     assert plans.incremental_sales_summary(spark, busy_day, runs=plans.BACKFILL[:1]).count() == ROWS
     assert copied == [ROWS]
+
+
+def test_only_the_payloads_of_twins_are_shuffled(spark, as_if_large):
+    draw, count = random.Random(4), 500
+    rows = [feeds.change(str(number), note=draw.randbytes(500).hex()) for number in range(count)]
+    log = scratch.materialize(feeds.as_frame(spark, ITEM_LOGS, [*rows, feeds.change("0", price=-1)]))
+    with shuffling_under(spark, 100 * count):
+        prices = tuples(staging.stage_items(log), "double(product_price_incl_vat)")
+    assert prices == [(1.19,)] * count

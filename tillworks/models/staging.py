@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillworks.functions.documents import parse_enveloped, unwrap
 from tillworks.functions.numbers import COUNT, money, percent, whole
 from tillworks.functions.times import day_of, parse_day, parse_time, utc_micros
-from tillworks.operators.dedup import ascending, explode_summed, keep_latest, keep_one
+from tillworks.operators.dedup import ascending, explode_summed, keep_latest, keep_one, settle_repeats
 from tillworks.operators.frames import derive, project, quoted
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.feeds import DELIVERY_COLUMN, ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed
@@ -93,14 +93,20 @@ def preferred_twins(item_logs: DataFrame) -> DataFrame:
 
     The source logs some changes twice, once with a missing or negative price. A positive price wins, then
     any price, then the later landing; the remaining criteria only make the choice independent of row order.
+    Since one of them is the whole payload, changes without a twin stay out of a large log's shuffle.
     """
     price_quality = "CASE WHEN logged_price > 0 THEN 0 WHEN logged_price IS NOT NULL THEN 1 END"
-    rows = parse_payloads(fold_new_columns(item_logs, ITEM_LOGS))
-    columns = ["item_key", "time_log_created_utc", *_present(rows, APPENDED)]
+    rows = fold_new_columns(item_logs, ITEM_LOGS)
+    columns = ["item_key", "time_log_created_utc", *_present(rows, APPENDED), "state"]
     later_delivery = (f"-{number}" for number in _present(rows, DELIVERY_COLUMN))
     ties = ["payload", "item_key", "time_log_created_utc", *later_delivery, *_present(rows, APPENDED)]
     preference = ascending(price_quality, f"-{utc_micros('landed_at')}", *ties)
-    return keep_one(rows, "log_item_id", preference, columns=[*columns, "state"])
+    return settle_repeats(
+        rows,
+        "log_item_id",
+        lambda twins: keep_one(parse_payloads(twins), "log_item_id", preference, columns=columns),
+        lambda single: parse_payloads(single).select("log_item_id", *columns),
+    )
 
 
 def flatten_payloads(changes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reducing repeated rows and entries to one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -28,15 +28,22 @@ def keep_one(rows: DataFrame, key: str, order: str, greatest: bool = False, colu
     return chosen.selectExpr(key, "winner.*")
 
 
-def keep_latest(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the greatest ``order`` for each key, where most keys have only one.
+def settle_repeats(
+    rows: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame], alone: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let ``choose`` reduce rows to one per key. ``alone`` must give the same for rows whose keys don't repeat.
 
     Of a large input, the hashes of the repeated keys are found when this is called, and other rows aren't shuffled.
     """
     if not is_large(rows):
-        return keep_one(rows, key, order, greatest=True)
+        return choose(rows)
     rivals, single = sift(rows, hash_of([key]), materialize(repeated_hashes(rows, [key])))
-    return stack([keep_one(rivals, key, order, greatest=True), single])
+    return stack([choose(rivals), alone(single)])
+
+
+def keep_latest(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the greatest ``order`` for each key, where most keys have only one."""
+    return settle_repeats(rows, key, lambda rivals: keep_one(rivals, key, order, greatest=True), lambda single: single)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
