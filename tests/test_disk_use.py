@@ -17,7 +17,7 @@ from tests import feeds
 from tests.comparing import assert_same_rows, tuples
 from tests.scanning import rows_scanned
 from tillworks.mining import affinity, recommendations, votes
-from tillworks.models import pricing, staging
+from tillworks.models import facts, pricing, staging
 from tillworks.models import queries as models
 from tillworks.models import tables as t
 from tillworks.operators import ids, joins, sieve
@@ -306,3 +306,10 @@ def test_only_the_payloads_of_twins_are_shuffled(spark, as_if_large):
     with shuffling_under(spark, 100 * count):
         prices = tuples(staging.stage_items(log), "double(product_price_incl_vat)")
     assert prices == [(1.19,)] * count
+
+
+def test_lines_are_gathered_into_purchases_with_packed_ids(spark, busy_day):
+    lines = scratch.materialize(t.LINE_FACT.conform(Shop.reading(spark, busy_day)[t.LINE_FACT]))
+    keys = tuples(lines, "purchase_key")
+    with shuffling_under(spark, 32 * ROWS):
+        assert tuples(facts.purchases(lines), "purchase_key") == keys

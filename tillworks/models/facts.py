@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillworks.functions.numbers import money, percent, quotient, sum_if
 from tillworks.models.pricing import PriceTimeline, price_timeline
 from tillworks.operators.frames import derive, summarize
+from tillworks.operators.ids import pack_ids, unpack_ids
 from tillworks.settings import DEFAULTS, Settings
 
 # What a purchase repeats on each of its lines.
@@ -58,9 +59,10 @@ def purchases(lines: DataFrame, *apart: str, **measures: str) -> DataFrame:
     The header is that of the latest order time, which matters once an incremental load has left lines of a
     purchase's earlier state in place. Lines that differ in an ``apart`` column are rolled up separately.
     """
+    # A purchase's few lines are scattered by the item join, so aggregating before the shuffle gains nothing.
+    gathered = pack_ids(lines, ["purchase_key", "customer_key", "item_key"]).repartition("purchase_key")
     rolled_up = summarize(
-        # A purchase's few lines are scattered by the item join, so aggregating before the shuffle gains nothing.
-        lines.repartition("purchase_key"),
+        unpack_ids(gathered, ["customer_key", "item_key"]),
         ["purchase_key", *apart],
         header=f"max_by(struct({', '.join(PURCHASE_HEADER)}), time_order_received_utc)",
         total_basket_value_before_discounts="sum(line_item_value_before_discount)",
@@ -72,7 +74,7 @@ def purchases(lines: DataFrame, *apart: str, **measures: str) -> DataFrame:
         **measures,
     )
     return derive(
-        rolled_up.selectExpr("* EXCEPT (header)", "header.*"),
+        unpack_ids(rolled_up, ["purchase_key"]).selectExpr("* EXCEPT (header)", "header.*"),
         **FEE_MEASURES,
         total_order_value="total_basket_value + service_fee + courier_base_fee",
         avg_item_price=quotient("total_basket_value", "total_items"),
