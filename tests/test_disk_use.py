@@ -27,7 +27,7 @@ from tillworks.plans.build import build
 from tillworks.plans.lineage import Shop
 from tillworks.quality import checks
 from tillworks.quality.queries import check_sales_and_product_marts
-from tillworks.sources import scratch, sizes
+from tillworks.sources import csv_files, scratch, sizes
 from tillworks.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, read_feed
 from tillworks.sources.warehouse import Table, Warehouse
 from tillworks.streaming import purchases
@@ -313,3 +313,10 @@ def test_lines_are_gathered_into_purchases_with_packed_ids(spark, busy_day):
     keys = tuples(lines, "purchase_key")
     with shuffling_under(spark, 32 * ROWS):
         assert tuples(facts.purchases(lines), "purchase_key") == keys
+
+
+def test_compressed_csv_files_are_smaller_and_lose_nothing(spark, tmp_path, notes):
+    rows = notes.selectExpr("k", "day", "IF(k = 1, 'two\\nlines', note) AS note")
+    csv_files.write_csv(rows, str(tmp_path / "notes"), "gzip")
+    assert sum(file.stat().st_size for file in tmp_path.glob("notes/part-*")) < 0.7 * ROWS * NOTE_BYTES
+    assert tuples(csv_files.read_csv(spark, str(tmp_path / "notes"), rows.schema)) == tuples(rows)

@@ -27,9 +27,9 @@ _MICROSECOND_TIMES = {
 _CURRENT, _REPLACED = "current", "replaced-"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as CSV files into a new folder."""
-    rows.write.options(**DIALECT, **_MICROSECOND_TIMES, header="true", lineSep="\n").csv(path)
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write rows as CSV files into a new folder. With a ``compression`` such as 'gzip', one task reads each file."""
+    rows.write.options(**DIALECT, **_MICROSECOND_TIMES, header="true", lineSep="\n").csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
