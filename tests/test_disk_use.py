@@ -320,3 +320,8 @@ def test_compressed_csv_files_are_smaller_and_lose_nothing(spark, tmp_path, note
     csv_files.write_csv(rows, str(tmp_path / "notes"), "gzip")
     assert sum(file.stat().st_size for file in tmp_path.glob("notes/part-*")) < 0.7 * ROWS * NOTE_BYTES
     assert tuples(csv_files.read_csv(spark, str(tmp_path / "notes"), rows.schema)) == tuples(rows)
+
+
+def test_baskets_are_shuffled_by_purchase_only(spark, busy_day, as_if_large):
+    with shuffling_under(spark, 70 * ROWS):
+        assert models.mart_product_baskets(spark, busy_day).count() == ROWS

@@ -61,7 +61,7 @@ def mart_sales_summary(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def mart_product_baskets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every purchase with its item and category lists, size class and category diversity."""
-    return _store(spark, data_dir, warehouse_dir, t.BASKETS)
+    return _store(spark, data_dir, warehouse_dir, t.BASKETS, t.CUSTOMERS)
 
 
 def mart_customer_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
