@@ -325,3 +325,10 @@ def test_compressed_csv_files_are_smaller_and_lose_nothing(spark, tmp_path, note
 def test_baskets_are_shuffled_by_purchase_only(spark, busy_day, as_if_large):
     with shuffling_under(spark, 70 * ROWS):
         assert models.mart_product_baskets(spark, busy_day).count() == ROWS
+
+
+def test_the_ledger_is_not_shuffled_to_find_few_customers(spark, busy_day, as_if_large):
+    job, batch = one_batch(spark, busy_day, purchases.customer_totals)
+    with shuffling_under(spark, ROWS):
+        job.apply(batch)
+    assert tuples(job.warehouse.read(job.table), "sum(purchases)") == [(ROWS,)]

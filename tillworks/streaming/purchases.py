@@ -18,6 +18,7 @@ from tillworks.functions.times import day_of, parse_time
 from tillworks.models import customers, facts, pricing, products, sales, staging
 from tillworks.models import tables as t
 from tillworks.operators.frames import derive, stack, summarize
+from tillworks.operators.joins import fits_broadcast
 from tillworks.operators.sieve import sift_by_keys
 from tillworks.plans.lineage import Shop
 from tillworks.sources.feeds import PURCHASE_LOGS
@@ -145,11 +146,12 @@ def _customer_job(shop: Shop, table: Table, entries: Step, per_month: Step, acro
     def apply(changes: DataFrame) -> None:
         reopened = _months(changes)
         owners = changes.selectExpr("purchase_key", "explode(customers_seen) AS customer_key")
-        touched = owners.selectExpr("customer_key").distinct()
+        touched = materialize(owners.selectExpr("customer_key").distinct())
+        wanted = touched.hint("broadcast") if fits_broadcast(touched) else touched
         warehouse.exchange(ledger, owners, entries(changes), months=reopened)
-        monthly = per_month(warehouse.read_matching(ledger, touched, reopened))
+        monthly = per_month(warehouse.read_matching(ledger, wanted, reopened))
         warehouse.exchange(totals, touched, monthly, months=reopened)
-        summary = table.conform(across_months(warehouse.read_matching(totals, touched)))
+        summary = table.conform(across_months(warehouse.read_matching(totals, wanted)))
         affected, months = _from_first_reopened(table, summary, reopened, warehouse.months(totals))
         warehouse.exchange(table, touched, affected, months=months)
 
