@@ -332,3 +332,8 @@ def test_the_ledger_is_not_shuffled_to_find_few_customers(spark, busy_day, as_if
     with shuffling_under(spark, ROWS):
         job.apply(batch)
     assert tuples(job.warehouse.read(job.table), "sum(purchases)") == [(ROWS,)]
+
+
+def test_a_monthly_backfill_rolls_each_purchase_up_once(spark, busy_day):
+    with shuffling_under(spark, 130 * ROWS):
+        assert tuples(plans.incremental_customer_months(spark, busy_day), "sum(purchases_this_month)") == [(ROWS,)]

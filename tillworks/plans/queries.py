@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.times import parse_time, utc_micros
+from tillworks.models import facts
 from tillworks.models import tables as t
 from tillworks.models.pricing import VERSION_COLUMNS
 from tillworks.operators.frames import project, stack, with_doubles
@@ -255,6 +256,10 @@ def _settled_sources(shop: Shop, table: Table, scratch: TemporaryFolder) -> dict
         return {t.STAGED_LINES: materialize(staged, scratch)}
     lines = shop.using({t.STAGED_LINES: staged}).compute(t.LINE_FACT, keep_unpriced=True)
     kept = ["landed_at", "is_priced"]
+    if table is t.CUSTOMER_MONTHS:
+        # A mark on purchases can't filter their lines, so every run would roll up the whole history again.
+        purchases = materialize(t.PURCHASE_FACT.conform(facts.purchases(lines, *kept), *kept), scratch)
+        return {t.STAGED_LINES: purchases, t.PURCHASE_FACT: purchases.where("is_priced")}
     described = t.LINE_FACT.conform(lines, *kept, *VERSION_COLUMNS, "item_is_current")
     lines = materialize(described.drop("log_item_id"), scratch)
     return {t.STAGED_LINES: lines, t.LINE_FACT: lines.where("is_priced")}
