@@ -337,3 +337,8 @@ def test_the_ledger_is_not_shuffled_to_find_few_customers(spark, busy_day, as_if
 def test_a_monthly_backfill_rolls_each_purchase_up_once(spark, busy_day):
     with shuffling_under(spark, 130 * ROWS):
         assert tuples(plans.incremental_customer_months(spark, busy_day), "sum(purchases_this_month)") == [(ROWS,)]
+
+
+def test_a_lifetime_backfill_rolls_each_purchase_up_once(spark, busy_day):
+    with shuffling_under(spark, 130 * ROWS):
+        assert tuples(plans.incremental_customer_summary(spark, busy_day), "sum(total_purchases)") == [(ROWS,)]

@@ -256,7 +256,7 @@ def _settled_sources(shop: Shop, table: Table, scratch: TemporaryFolder) -> dict
         return {t.STAGED_LINES: materialize(staged, scratch)}
     lines = shop.using({t.STAGED_LINES: staged}).compute(t.LINE_FACT, keep_unpriced=True)
     kept = ["landed_at", "is_priced"]
-    if table is t.CUSTOMER_MONTHS:
+    if MODELS[table].inputs[0] is t.PURCHASE_FACT:
         # A mark on purchases can't filter their lines, so every run would roll up the whole history again.
         purchases = materialize(t.PURCHASE_FACT.conform(facts.purchases(lines, *kept), *kept), scratch)
         return {t.STAGED_LINES: purchases, t.PURCHASE_FACT: purchases.where("is_priced")}
