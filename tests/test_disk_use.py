@@ -61,9 +61,14 @@ def shuffling_under(spark, limit: int):
     finally:
         context.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
-    assert stages and sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages) < limit
+    tracker, store = context.statusTracker(), context.statusStore()
+    jobs = list(tracker.getJobIdsForTag(tag))
+    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).get().stageIds()}
+    # A long session forgets its skipped stages at once. Every stage that ran must still be known.
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number).isDefined()]
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert completed >= sum(store.job(job).numCompletedStages() for job in jobs)
+    assert stages and sum(stage.shuffleWriteBytes() for stage in stages) < limit
 
 
 def test_shuffle_files_are_released_once_a_write_is_done(spark):
@@ -241,7 +246,7 @@ def one_batch(spark, data_dir: str, create):
 
 def test_the_monthly_stream_gathers_a_purchase_once(spark, busy_day, as_if_large):
     job, batch = one_batch(spark, busy_day, purchases.customer_months)
-    with shuffling_under(spark, 210 * ROWS):
+    with shuffling_under(spark, 70 * ROWS):
         job.apply(batch)
     assert tuples(job.warehouse.read(job.table), "sum(purchases_this_month)") == [(ROWS,)]
 
